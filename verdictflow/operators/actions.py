@@ -1,0 +1,32 @@
+"""Running several actions on one intermediate result."""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of the block. Lineage is kept, so lost blocks are rebuilt."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Submit independent actions at once, so that small writes do not queue behind each other.
+
+    Returns their results in order. All are finished before a failure is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [future.result() for future in futures]

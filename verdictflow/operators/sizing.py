@@ -1,0 +1,82 @@
+"""The size checks that choose between a plain plan and one that splits hot keys.
+
+Both plans give the same rows. Two session settings move the line between them:
+
+``spark.verdictflow.singleTaskBytes``
+    Input up to this size needs no splitting, since one task could take all of it.
+``spark.verdictflow.sliceRows``
+    A key with more rows than this is hot, and no slice of a hot key is meant to be smaller.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from verdictflow.functions.log import POSITION
+from verdictflow.sources.folders import materialize
+
+SINGLE_TASK_BYTES = "spark.verdictflow.singleTaskBytes"
+SLICE_ROWS = "spark.verdictflow.sliceRows"
+
+SAMPLES_PER_SLICE = 20
+
+_DEFAULTS = {SINGLE_TASK_BYTES: 32 * 2**20, SLICE_ROWS: 50_000}
+_SLICES_PER_PARTITION = 8
+
+
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that a plan reads, from file listings; runs no job.
+
+    It bounds the result of plans that filter, aggregate or look up, but not of those that explode.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the plan's whole input is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= limit
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the plan's whole input is so small that no key in it can overload a task."""
+    return input_bytes(rows) <= _setting(rows.sparkSession, SINGLE_TASK_BYTES)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle has."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def slice_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key counts as hot."""
+    return _setting(spark, SLICE_ROWS)
+
+
+def slice_limit(spark: SparkSession) -> int:
+    """The most slices worth making: several per task, so that hashing spreads them evenly."""
+    return _SLICES_PER_PARTITION * shuffle_partitions(spark)
+
+
+def in_sample(identity: Column, rows_per_slice: int) -> Column:
+    """Picks about ``SAMPLES_PER_SLICE`` rows per slice, and the same ones on every task retry."""
+    every = max(1, rows_per_slice // SAMPLES_PER_SLICE)
+    return F.pmod(F.xxhash64(identity, F.lit("sample")), F.lit(every)) == 0
+
+
+def spread(messages: DataFrame) -> DataFrame:
+    """Deal out a dump too small for Spark to split, so that all cores share its JSON work."""
+    if not fits_one_task(messages):
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, input_bytes(messages) // (256 * 2**10))
+    return messages.repartition(tasks, *POSITION) if tasks > 1 else messages
+
+
+def reused(rows: DataFrame) -> DataFrame:
+    """Store a result that is read several times, unless it is cheaper to compute it again."""
+    return rows if fits_one_task(rows) else materialize(rows)

@@ -1,0 +1,127 @@
+"""Folders on shared storage: job outputs, repeatable writes and scratch tables.
+
+Nothing is ever overwritten. The only folders removed are scratch tables made by this process.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_scoped_scratch: ContextVar[list[str] | None] = ContextVar("scoped_scratch", default=None)
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it understands it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of a folder's entries, without hidden ones; none if it does not exist."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        return []
+    names = (entry.getPath().getName() for entry in files.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, so that readers see all of its files or none."""
+    files, location = _locate(spark, source)
+    if not files.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may go without naming one."""
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="verdictflow-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def job_folder(spark: SparkSession, chosen: str | None = None) -> str:
+    """Where a job writes: the ``chosen`` folder if it is empty, else a new shared one."""
+    if chosen is None:
+        return _new_path(spark, "job")
+    if child_names(spark, chosen):
+        raise FileExistsError(f"output folder {chosen} is not empty")
+    return chosen
+
+
+def _new_path(spark: SparkSession, kind: str) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/verdictflow/{kind}-{uuid.uuid4().hex}"
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return the stored copy."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_once(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write a table unless an earlier attempt finished it, and return the stored copy.
+
+    The rows go to a hidden folder beside ``path`` that is renamed when complete. A crash leaves
+    nothing visible and a repeat changes nothing, which is what makes a batch safe to run again.
+    """
+    spark = rows.sparkSession
+    if not exists(spark, path):
+        unfinished = f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}"
+        rows.write.save(unfinished, file_format, partitionBy=list(partition_by) or None)
+        move(spark, unfinished, path)
+    return spark.read.load(path, file_format, rows.schema)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Cut lineage with a scratch table in the shared folder, where it outlives any executor.
+
+    Unlike a checkpoint, the copy has a true size for later plans and can be read by column. It is
+    removed at the end of the enclosing :func:`scratch_scope`, or else when Spark exits.
+    """
+    path = _new_path(rows.sparkSession, "scratch")
+    stored = store(rows, path)
+    scope = _scoped_scratch.get()
+    if scope is None:
+        files, location = _locate(rows.sparkSession, path)
+        files.deleteOnExit(location)
+    else:
+        scope.append(path)
+    return stored
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block, so that an endless stream leaves none."""
+    made: list[str] = []
+    token = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for path in made:
+            files, location = _locate(spark, path)
+            files.delete(location, True)
