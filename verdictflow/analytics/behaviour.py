@@ -17,8 +17,8 @@ from verdictflow.operators.ordered import (
     with_earlier,
     with_rank,
 )
-from verdictflow.operators.sizing import reused
 from verdictflow.operators.visits import MOVE_MS, TIME_ORDER, moves, user_visits
+from verdictflow.runtime.sizing import reused
 from verdictflow.sources.archive import Archive
 
 

@@ -10,8 +10,8 @@ from verdictflow.operators import changelog
 from verdictflow.operators.expiry import Expiry, sweep, with_lookups
 from verdictflow.operators.lookup import visits_per_domain
 from verdictflow.operators.ordered import total, with_earlier
-from verdictflow.operators.sizing import reused
 from verdictflow.operators.visits import dated_visits
+from verdictflow.runtime.sizing import reused
 from verdictflow.sources.archive import HISTORY_END_MS, HISTORY_START_MS, Archive
 
 CANDIDATE_TTLS_MS = (30 * MINUTE_MS, HOUR_MS, 6 * HOUR_MS, DAY_MS, 3 * DAY_MS)

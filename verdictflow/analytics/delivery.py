@@ -7,7 +7,7 @@ from verdictflow.functions.instants import MINUTE_MS, SECOND_MS, floor_to
 from verdictflow.functions.log import last_in_log
 from verdictflow.functions.text import has_text
 from verdictflow.operators.codec import accepted, decode_activities, decode_enriched
-from verdictflow.operators.sizing import spread
+from verdictflow.runtime.sizing import spread
 from verdictflow.sources.archive import Archive
 
 

@@ -9,10 +9,10 @@ from verdictflow.operators import changelog, fingerprints
 from verdictflow.operators.joins import lookup_join
 from verdictflow.operators.lookup import missed_domains, visits_per_domain
 from verdictflow.operators.similarity import one_edit_pairs, similar_sets
-from verdictflow.operators.sizing import reused
 from verdictflow.operators.visits import audiences
+from verdictflow.runtime.folders import job_folder, materialize
+from verdictflow.runtime.sizing import reused
 from verdictflow.sources.archive import Archive
-from verdictflow.sources.folders import job_folder, materialize
 
 # Sketches of 2^14 buckets: a standard error below 1%.
 _SKETCH_BITS = 14

@@ -11,8 +11,8 @@ from verdictflow.operators import changelog
 from verdictflow.operators.event_time import with_date
 from verdictflow.operators.joins import lookup_join
 from verdictflow.operators.lookup import with_cached_verdict
-from verdictflow.operators.sizing import reused
 from verdictflow.operators.visits import dated_visits, user_visits
+from verdictflow.runtime.sizing import reused
 from verdictflow.sources.archive import Archive
 
 
@@ -123,18 +123,23 @@ def exposure_by_location(activities: DataFrame, verdicts: DataFrame) -> DataFram
     visits = activities.where(has_text("domain")).select(
         *POSITION, "domain", "user_id", "location.state", "location.city", "room_number"
     )
+    # A rollup of no rows has no grand total.
+    nothing = activities.sparkSession.sql("SELECT 0L AS visits, 0L AS suspect_visits")
     return (
         with_cached_verdict(visits, changelog.current_verdicts(verdicts).where("suspect"))
         .groupBy(*places, F.expr("if(suspect, user_id, NULL) AS exposed_user"))
         .agg(F.expr("count(*) AS visits"), F.expr("count_if(suspect) AS suspect_visits"))
+        .unionByName(nothing, allowMissingColumns=True)
         .rollup(*places)
         .agg(
             F.expr("elt(bit_count(grouping_id()) + 1, 'room', 'city', 'state', 'all') AS grain"),
             F.expr("sum(visits) AS activities"),
             F.expr("sum(suspect_visits) AS suspect_activities"),
             F.expr("count(DISTINCT exposed_user) AS exposed_users"),
+            F.expr("try_divide(sum(suspect_visits), sum(visits)) AS suspect_rate"),
         )
-        .selectExpr("grain", "* EXCEPT (grain)", "suspect_activities / activities AS suspect_rate")
+        .where("activities > 0 OR grain = 'all'")
+        .selectExpr("grain", "* EXCEPT (grain)")
     )
 
 

@@ -11,12 +11,12 @@ from verdictflow.functions.instants import DAY_MS, HOUR_MS, floor_to, utc_day
 from verdictflow.functions.log import POSITION
 from verdictflow.functions.text import ascii_lower, has_text
 from verdictflow.operators import changelog
-from verdictflow.operators.actions import persisted, run_together
 from verdictflow.operators.event_time import dated
 from verdictflow.operators.joins import lookup_join
 from verdictflow.operators.lookup import with_cached_verdict
+from verdictflow.runtime.actions import persisted, run_together
+from verdictflow.runtime.folders import job_folder, materialize
 from verdictflow.sources.archive import HISTORY_END_MS, Archive
-from verdictflow.sources.folders import job_folder, materialize
 
 ACTIONS = ("view", "search", "login", "download", "upload", "post")
 HABITS = ("hour", "place", "action", "domain")

@@ -7,8 +7,8 @@ from verdictflow.functions.log import POSITION
 from verdictflow.operators import changelog, graph
 from verdictflow.operators.joins import lookup_join
 from verdictflow.operators.visits import MOVE_MS, audiences, moves, user_visits
+from verdictflow.runtime.folders import materialize
 from verdictflow.sources.archive import Archive
-from verdictflow.sources.folders import materialize
 
 
 def campaigns(activities: DataFrame, verdicts: DataFrame, min_visits: int) -> DataFrame:

@@ -10,7 +10,7 @@ from verdictflow.functions.text import has_text
 from verdictflow.operators.codec import LENIENT_JSON, decode_activities
 from verdictflow.operators.event_time import dated, with_partition_time
 from verdictflow.operators.ordered import nearest_rank, with_cumulative_counts
-from verdictflow.operators.sizing import spread
+from verdictflow.runtime.sizing import spread
 from verdictflow.schemas import ACTIVITY_MEMBERS
 from verdictflow.sources.archive import Archive
 

@@ -9,7 +9,7 @@ from verdictflow.operators import changelog
 from verdictflow.operators.expiry import Expiry
 from verdictflow.operators.joins import lookup_join
 from verdictflow.operators.ordered import greatest, total, with_earlier, with_rank
-from verdictflow.operators.sizing import reused
+from verdictflow.runtime.sizing import reused
 from verdictflow.sources.archive import Archive
 
 CALL_ORDER = ("called_ms", "call_id")

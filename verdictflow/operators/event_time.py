@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from verdictflow.functions.instants import parse_instant
 from verdictflow.functions.log import POSITION
-from verdictflow.operators import sizing
 from verdictflow.operators.joins import lookup_join
 from verdictflow.operators.ordered import greatest, with_earlier
-from verdictflow.sources.folders import materialize
+from verdictflow.runtime import sizing
+from verdictflow.runtime.folders import materialize
 
 
 def with_date(activities: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow.operators.joins import lookup_join
-from verdictflow.sources.folders import child_names
+from verdictflow.runtime.folders import child_names
 
 _MEMBERS_PER_BUCKET = 16
 _SCHEMA = "bucket int, prints binary"

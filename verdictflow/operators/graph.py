@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow.operators.joins import lookup_join
-from verdictflow.operators.sizing import reused
-from verdictflow.sources.folders import materialize
+from verdictflow.runtime.folders import materialize
+from verdictflow.runtime.sizing import reused
 
 _LEVELS_PER_TABLE = 8
 _STEPS_PER_TABLE = 2

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow.functions.log import POSITION
-from verdictflow.operators import sizing
+from verdictflow.runtime import sizing
 
 
 def lookup_join(

@@ -16,8 +16,7 @@ from verdictflow.functions.replies import Rules, reply_verdict
 from verdictflow.functions.text import has_text
 from verdictflow.operators.expiry import Expiry, lookups_from_empty, with_lookups
 from verdictflow.operators.joins import lookup_join
-from verdictflow.operators.routing import needs_verdict
-from verdictflow.sources.folders import materialize
+from verdictflow.runtime.folders import materialize
 from verdictflow.sources.service import ReputationService
 
 
@@ -40,17 +39,29 @@ def missed_domains(activities: DataFrame, cache: DataFrame, name: str = "misses"
     return visits_per_domain(activities, name).join(cache, "domain", "left_anti")
 
 
-def fetch(misses: DataFrame, service: ReputationService, rules: Rules = Rules.CORRECTED) -> DataFrame:
-    """Ask about each row's domain. Adds the reply, the ``fetched`` verdict and ``fetched_ms``."""
-    return service.ask(misses).withColumns(
+def fetch(
+    domains: DataFrame, service: ReputationService, rules: Rules = Rules.CORRECTED, only: str = "true"
+) -> DataFrame:
+    """Ask about domains. Adds the reply, the ``fetched`` verdict and the time ``fetched_ms``."""
+    return service.ask(domains, only).withColumns(
         {"fetched": reply_verdict(rules), "fetched_ms": F.expr("unix_millis(current_timestamp())")}
     )
 
 
-def answer(demand: DataFrame, service: ReputationService, rules: Rules) -> DataFrame:
-    """:func:`fetch` the domains marked ``missed`` and pass the others through."""
-    fetched = fetch(demand.where("missed"), service, rules)
-    return fetched.unionByName(demand.where("NOT missed"), allowMissingColumns=True)
+def wanted_domains(activities: DataFrame) -> DataFrame:
+    """Each ``lookup_key`` as ``domain``, with its number of ``messages``.
+
+    ``stamp_ms`` is their latest event time and ``cause`` the last one's position.
+    """
+    return (
+        activities.where("lookup_key IS NOT NULL")
+        .groupBy(F.expr("lookup_key AS domain"))
+        .agg(
+            F.expr("count(*) AS messages"),
+            F.expr("max(event_ms) AS stamp_ms"),
+            F.max(log_position()).alias("cause"),
+        )
+    )
 
 
 def as_changelog(fills: DataFrame) -> DataFrame:
@@ -73,15 +84,7 @@ class BatchCache:
     def demand(self, activities: DataFrame, cache: DataFrame) -> DataFrame:
         """One row per domain of the batch, with its ``cached`` verdict or marked ``missed``."""
         return (
-            activities.where(needs_verdict())
-            .groupBy("domain", "src_partition")
-            .agg(F.count("*").alias("n"), F.max("event_ms").alias("ms"), F.max("src_offset").alias("src_offset"))
-            .groupBy("domain")
-            .agg(
-                F.sum("n").alias("messages"),
-                F.max("ms").alias("stamp_ms"),
-                F.max(log_position()).alias("cause"),
-            )
+            wanted_domains(activities)
             .join(cache.selectExpr("domain", "suspect AS cached"), "domain", "left")
             .withColumn("missed", F.isnull("cached"))
         )
@@ -89,12 +92,12 @@ class BatchCache:
     def apply(self, activities: DataFrame, answers: DataFrame) -> DataFrame:
         """Add ``cache_hit``, ``verdict`` and ``expires_ms`` to each activity."""
         verdicts = answers.selectExpr(
-            "domain",
+            "domain AS lookup_key",
             "NOT missed AS cache_hit",
             "coalesce(cached, fetched) AS verdict",
             "CAST(NULL AS bigint) AS expires_ms",
         )
-        return lookup_join(activities, verdicts, "domain")
+        return lookup_join(activities, verdicts, "lookup_key")
 
     def fills(self, answers: DataFrame) -> DataFrame:
         """One row per verdict to be written back. Failures are never among them."""
@@ -114,8 +117,9 @@ class ArrivalCache:
 
     def demand(self, activities: DataFrame, cache: DataFrame) -> DataFrame:
         periods = (
-            activities.where(needs_verdict())
-            .groupBy("domain", self.expiry.period("record_ms").alias("period_ms"))
+            activities.where("lookup_key IS NOT NULL")
+            .withColumn("period_ms", self.expiry.period("record_ms"))
+            .groupBy(F.expr("lookup_key AS domain"), "period_ms")
             .agg(F.min(log_position()).alias("cause"), first_in_log("event_ms").alias("stamp_ms"))
             .groupBy("domain")
             .agg(
@@ -147,10 +151,12 @@ class ArrivalCache:
         )
 
     def apply(self, activities: DataFrame, answers: DataFrame) -> DataFrame:
-        plans = answers.select("domain", "cached", "cached_until", "fills", "fetched")
+        plans = answers.selectExpr(
+            "domain AS lookup_key", "cached", "cached_until", "fills", "fetched"
+        )
         here = f"struct({', '.join(LOG_ORDER)})"
         return (
-            lookup_join(activities, plans, "domain")
+            lookup_join(activities, plans, "lookup_key")
             .selectExpr("*", f"try_element_at(filter(fills, f -> f.cause <= {here}), -1) AS fill")
             .selectExpr(
                 *activities.columns,

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdictflow.functions.log import LOG_ORDER
-from verdictflow.operators import sizing
-from verdictflow.sources.folders import materialize
+from verdictflow.runtime import sizing
+from verdictflow.runtime.folders import materialize
 
 
 class Running(NamedTuple):

@@ -1,6 +1,10 @@
 """Which output a message goes to, under which key and with which value."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow.functions.log import LOG_ORDER, POSITION
@@ -9,11 +13,32 @@ from verdictflow.functions.text import has_text
 from verdictflow.functions.wire import activity_json, enriched_json
 from verdictflow.operators.codec import decode_activities
 from verdictflow.operators.event_time import with_date, with_event_time
+from verdictflow.runtime.actions import persisted
+from verdictflow.runtime.sizing import fits_one_task, reused
 
 DEST = "dest"
 RETRY = "retry"
 DLQ = "dlq"
 REJECT = "reject"
+ROUTES = (DEST, RETRY, DLQ, REJECT)
+
+
+@dataclass(frozen=True)
+class Routing:
+    """The choices that a deployment can change, each as a SQL expression.
+
+    ``lookup_key`` is what the cache and the service are asked about, such as ``lower(domain)``; an
+    activity for which it is null or blank is a dead letter. ``output_key`` keys the dest and retry
+    messages. ``trusted`` says which cache entries count as hits: ``NOT suspect`` has every suspect
+    domain checked again.
+    """
+
+    lookup_key: str = "domain"
+    output_key: str = "activity_id"
+    trusted: str = "true"
+
+
+DEFAULT_ROUTING = Routing()
 
 
 def admit(messages: DataFrame) -> DataFrame:
@@ -27,27 +52,51 @@ def require_event_time(admitted: DataFrame, carried: DataFrame | None = None) ->
     reason = """
         coalesce(reason, CASE time_source WHEN 'invalid' THEN 'invalid date'
                                           WHEN 'none' THEN 'no date and no partition time' END)"""
-    return with_event_time(admitted, carried).withColumn("reason", F.expr(reason))
+    return with_event_time(admitted, carried).withColumns(
+        {"event_ms": F.expr("if(reason IS NULL, event_ms, NULL)"), "reason": F.expr(reason)}
+    )
+
+
+@contextmanager
+def screened(admitted: DataFrame, carried: DataFrame | None = None) -> Iterator[DataFrame]:
+    """:func:`require_event_time`, cached for the block so that each message is parsed once."""
+    # A large batch is read twice on its way to event times, so it is cached before that step.
+    if fits_one_task(admitted):
+        with persisted(require_event_time(admitted, carried)) as activities:
+            yield activities
+    else:
+        with persisted(admitted):
+            yield require_event_time(admitted, carried)
 
 
-def needs_verdict() -> Column:
-    """True for activities that are neither rejected nor dead letters."""
-    return F.isnull("reason") & has_text("domain")
+def with_lookup_key(activities: DataFrame, keys: Routing = DEFAULT_ROUTING) -> DataFrame:
+    """Add ``lookup_key``, which is null for the rejects and the dead letters."""
+    key = F.expr(keys.lookup_key)
+    return activities.withColumn("lookup_key", F.when(F.isnull("reason") & has_text(key), key))
 
 
-def route(activities: DataFrame, rules: Rules = Rules.CORRECTED) -> DataFrame:
+def triage(messages: DataFrame) -> DataFrame:
+    """Just the position, ``reason``, ``event_ms`` and ``lookup_key`` of each activity message."""
+    decoded = with_date(decode_activities(messages, ["domain", "date_text"]))
+    timed = require_event_time(reused(decoded.drop("record_ms", "msg_key", "value")))
+    return with_lookup_key(timed).select(*POSITION, "reason", "event_ms", "lookup_key")
+
+
+def route(
+    activities: DataFrame, rules: Rules = Rules.CORRECTED, keys: Routing = DEFAULT_ROUTING
+) -> DataFrame:
     """Give each activity its ``route``, and the ``out_key`` and ``value`` it leaves with.
 
-    Activities come with ``reason``, ``event_ms``, ``cache_hit`` and ``verdict``. The first route
-    that applies is taken: ``reject`` if there is a reason, ``dlq`` for a blank domain, ``retry``
-    without a verdict, and otherwise ``dest``.
+    Activities come with ``reason``, ``event_ms`` and ``lookup_key``, and with what the cache added.
+    The first route that applies is taken: ``reject`` if there is a reason, ``dlq`` without a lookup
+    key, ``retry`` without a verdict, and otherwise ``dest``.
     """
-    chosen = (
-        F.when(F.isnotnull("reason"), REJECT)
-        .when(~has_text("domain"), DLQ)
-        .when(F.isnull("verdict"), RETRY)
-        .otherwise(DEST)
-    )
+    chosen = F.expr(f"""
+        CASE WHEN reason IS NOT NULL THEN '{REJECT}'
+             WHEN lookup_key IS NULL THEN '{DLQ}'
+             WHEN verdict IS NULL THEN '{RETRY}'
+             ELSE '{DEST}'
+        END""")
     applied = "cache_hit" if rules == Rules.AS_IS else "true"
     value = (
         F.when(F.expr(f"route = '{DEST}'"), enriched_json())
@@ -66,9 +115,9 @@ def route(activities: DataFrame, rules: Rules = Rules.CORRECTED) -> DataFrame:
             *POSITION,
             "record_ms",
             "route",
-            f"if(route IN ('{DEST}', '{RETRY}'), activity_id, msg_key) AS out_key",
+            f"if(route IN ('{DEST}', '{RETRY}'), {keys.output_key}, msg_key) AS out_key",
             f"if(route = '{REJECT}', NULL, domain) AS domain",
-            f"if(route = '{REJECT}', NULL, event_ms) AS event_ms",
+            "event_ms",
             "suspect",
             "lookup_complete",
             f"if(route IN ('{DEST}', '{RETRY}'), cache_hit, NULL) AS cache_hit",

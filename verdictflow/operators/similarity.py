@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from verdictflow.operators.joins import lookup_join
 from verdictflow.operators.ordered import with_rank
-from verdictflow.operators.sizing import reused
-from verdictflow.sources.folders import materialize
+from verdictflow.runtime.folders import materialize
+from verdictflow.runtime.sizing import reused
 
 _ANYWHERE = 0
 # Keeps rounding from making a filter stricter than the threshold it is derived from.

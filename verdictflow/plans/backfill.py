@@ -9,7 +9,7 @@ from verdictflow.operators.event_time import with_date, with_event_time
 from verdictflow.operators.expiry import Expiry
 from verdictflow.operators.joins import lookup_join
 from verdictflow.operators.lookup import read_through, with_cached_verdict
-from verdictflow.operators.sizing import reused
+from verdictflow.runtime.sizing import reused
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.service import RecordedService
 

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdictflow.operators import changelog, counters, lookup, routing
-from verdictflow.operators.actions import persisted, run_together
 from verdictflow.operators.codec import encode_verdicts
+from verdictflow.runtime.actions import persisted, run_together
+from verdictflow.runtime.folders import exists, write_once
 from verdictflow.settings import Clock, Settings
-from verdictflow.sources.folders import exists, write_once
 from verdictflow.sources.merge_table import SEED_VERSION, MergeTable, empty_table
 
 CACHE_ENTRY = "domain string, suspect boolean, expires_ms bigint, clock_ms bigint, version bigint"
@@ -47,25 +47,19 @@ class DecidedBatch:
     def publish(self, *state_updates: Callable[[], object]) -> DataFrame:
         """Write the five outputs and the ledger, alongside ``state_updates``; return the ledger."""
         topics = self.settings.topics
-        outputs = {
-            routing.DEST: topics.dest,
-            routing.RETRY: topics.retry,
-            routing.DLQ: topics.dlq,
-            routing.REJECT: topics.rejects,
-        }
 
         def write_ledger() -> DataFrame:
             path = f"{self.settings.state_dir}/ledger/{self.name}"
             return write_once(self.routed.drop("value"), path)
 
         def send(route: str) -> None:
-            outputs[route].publish(routing.outgoing(self.routed, route), self.name)
+            topics.outputs[route].publish(routing.outgoing(self.routed, route), self.name)
 
         def write_back() -> None:
             add = topics.writeback.append if topics.feeds_back else topics.writeback.publish
             add(encode_verdicts(self.fetched), self.name)
 
-        sends = (partial(send, route) for route in outputs)
+        sends = (partial(send, route) for route in routing.ROUTES)
         spark = self.routed.sparkSession
         return run_together(spark, write_ledger, *sends, write_back, *state_updates)[0]
 
@@ -77,10 +71,13 @@ def decide(
     """Answer and route decoded activities that have an ``event_ms`` or a ``reason``."""
     by_arrival = settings.clock == Clock.ARRIVAL
     policy = lookup.ArrivalCache(settings.expiry) if by_arrival else lookup.BatchCache()
-    answers = lookup.answer(policy.demand(activities, cache), settings.service, settings.rules)
+    activities = routing.with_lookup_key(activities, settings.routing)
+    demand = policy.demand(activities, cache.where(settings.routing.trusted))
+    answers = lookup.fetch(demand, settings.service, settings.rules, only="missed")
     answers = write_once(answers, f"{settings.state_dir}/answers/{name}")
-    fetched = lookup.as_changelog(policy.fills(answers))
-    with persisted(routing.route(policy.apply(activities, answers), settings.rules)) as routed:
+    routed = routing.route(policy.apply(activities, answers), settings.rules, settings.routing)
+    with persisted(routed):
+        fetched = lookup.as_changelog(policy.fills(answers))
         yield DecidedBatch(settings, name, answers, fetched, routed)
 
 

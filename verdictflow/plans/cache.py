@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from verdictflow import schemas
 from verdictflow.functions.instants import DAY_MS
-from verdictflow.functions.log import LOG_ORDER
+from verdictflow.functions.log import LOG_ORDER, POSITION
 from verdictflow.operators import changelog
-from verdictflow.operators.actions import run_together
 from verdictflow.operators.expiry import Expiry, sweep
+from verdictflow.runtime.actions import run_together
+from verdictflow.runtime.folders import job_folder, store
+from verdictflow.runtime.sizing import spread
 from verdictflow.sources.archive import HISTORY_END_MS, HISTORY_START_MS, Archive
-from verdictflow.sources.folders import job_folder, store
 from verdictflow.sources.merge_table import MergeTable
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,13 @@ def verdict_table(spark: SparkSession, path: str) -> MergeTable:
     return MergeTable(spark, path, schemas.CHANGELOG, changelog.latest_per_key)
 
 
+def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's last word in the raw changelog: its current verdict, or the delete that ended it."""
+    messages = spread(Archive(spark, data_dir).table("verdict_messages"))
+    latest = changelog.latest_per_key(changelog.from_messages(messages))
+    return latest.select("msg_key", *POSITION, "record_ms", "deleted", "suspect")
+
+
 def cache_expiry_sweep(
     spark: SparkSession,
     data_dir: str,

@@ -1,41 +1,17 @@
-"""The whole enrichment as a batch job: in one go, or a day at a time."""
-
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import date
-from functools import partial
+"""The whole enrichment as one batch job."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from verdictflow.functions.instants import DAY_MS, utc_day
 from verdictflow.functions.log import POSITION
-from verdictflow.functions.replies import Rules, reply_verdict
-from verdictflow.functions.text import has_text
-from verdictflow.operators import changelog, counters, routing
-from verdictflow.operators.actions import persisted
-from verdictflow.operators.codec import decode_activities
-from verdictflow.operators.event_time import with_date
-from verdictflow.operators.joins import lookup_join
-from verdictflow.operators.sizing import spread
-from verdictflow.plans.batch import State, cache_entries, decide
-from verdictflow.settings import Settings, SettingsError
+from verdictflow.functions.replies import Rules
+from verdictflow.operators import changelog, routing
+from verdictflow.plans.batch import decide
+from verdictflow.runtime.folders import job_folder, scratch_scope
+from verdictflow.runtime.sizing import spread
+from verdictflow.settings import Settings
 from verdictflow.sources.archive import Archive
-from verdictflow.sources.folders import exists, job_folder, materialize, scratch_scope, write_once
-from verdictflow.sources.merge_table import MergeTable, empty_table
-from verdictflow.sources.service import RecordedService
-
-DAY_REPORT = (
-    "run_day date, messages bigint, rejects bigint, dead_letters bigint, cache_hits bigint,"
-    " resolved bigint, retries bigint, lookups bigint, cache_size bigint"
-)
-_BOOKMARK = "src_partition int, from_offset bigint, partition_ms bigint"
-_OUTCOME = (*POSITION, "route", "out_key", "domain", "event_ms", "suspect", "lookup_complete")
-
 
-def _refuse_expiry(settings: Settings) -> None:
-    if settings.expiry is not None:
-        raise SettingsError("nothing expires in a batch run; leave out the cache settings")
+_OUTCOME = (*POSITION, "route", "out_key", "domain", "event_ms", "suspect", "lookup_complete")
 
 
 def run_backlog(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -43,13 +19,13 @@ def run_backlog(spark: SparkSession, settings: Settings) -> DataFrame:
 
     Running it again with the same state folder only completes what the first run left unfinished.
     """
-    _refuse_expiry(settings)
+    settings.require_no_expiry()
     cache = changelog.current_verdicts(changelog.from_messages(settings.topics.lookup.read(spark)))
     messages = spread(settings.topics.source.read(spark))
     with (
         scratch_scope(spark),
-        persisted(routing.admit(messages)) as admitted,
-        decide(routing.require_event_time(admitted), cache, settings, "batch=0") as batch,
+        routing.screened(routing.admit(messages)) as activities,
+        decide(activities, cache, settings, "batch=0") as batch,
     ):
         return batch.publish()
 
@@ -79,143 +55,22 @@ def enrich_activities_as_is(
     return ledger.selectExpr(*_OUTCOME, "if(cache_hit, NULL, verdict) AS written_suspect")
 
 
-def enrichment_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counters that one batch would end with under each set of rules. Publishes nothing."""
-    archive = Archive(spark, data_dir)
-    cache = changelog.current_verdicts(changelog.from_messages(archive.table("verdict_messages")))
-    messages = spread(archive.table("activity_messages"))
-    decoded = with_date(decode_activities(messages, ["domain", "date_text"]))
-    with persisted(decoded.drop("value", "msg_key", "record_ms")) as decoded:
-        tally = materialize(
-            routing.require_event_time(decoded)
-            .groupBy(
-                F.isnotnull("reason").alias("rejected"),
-                F.when(routing.needs_verdict(), F.col("domain")).alias("domain"),
-            )
-            .count()
-        )
-    misses = tally.where(has_text("domain")).join(cache, "domain", "left_anti")
-    failures = F.create_map(
-        *(item for rules in Rules for item in (F.lit(rules.value), reply_verdict(rules).isNull()))
-    )
-    asked = RecordedService(archive.table("service_replies")).ask(misses.select("domain"))
-
-    def counted(condition: str, name: str):
-        return F.expr(f"sum(if({condition}, count, 0)) AS {name}")
-
-    # The row of zeros keeps both rule sets in the report when the topic is empty.
-    return (
-        tally.unionByName(spark.range(1).selectExpr("0L AS count"), allowMissingColumns=True)
-        .join(asked.withColumn("missed", F.lit(True)), "domain", "left")
-        .select("*", F.explode(failures).alias("rule_set", "failed"))
-        .groupBy("rule_set")
-        .agg(
-            counted("true", "messages"),
-            counted("rejected", "rejects"),
-            counted("NOT rejected AND domain IS NULL", "dead_letters"),
-            counted("missed", "cache_misses"),
-            counted("missed AND failed", "retries"),
-        )
-        .withColumn("processed", F.expr("messages - rejects - dead_letters - retries"))
-    )
-
-
-def _furthest(bookmarks: DataFrame) -> DataFrame:
-    return bookmarks.groupBy("src_partition").agg(
-        F.max("from_offset").alias("from_offset"), F.max("partition_ms").alias("partition_ms")
-    )
-
-
-@contextmanager
-def _day_of_topic(
-    topic: DataFrame, start_ms: int, bookmarks: DataFrame
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The activities that arrived on a day, with event times, and the bookmarks for the next day.
-
-    Arrival times can fall as offsets rise, so a missing date may depend on a message of another
-    day. A bookmark holds a partition's first offset that a later day can need and the partition's
-    time before it. A run decodes from there to its own last message, and no further back.
-    """
-    end_ms = start_ms + DAY_MS
-    today = f"record_ms >= {start_ms} AND record_ms < {end_ms}"
-    spans = materialize(
-        topic.where(f"record_ms >= {start_ms}")
-        .groupBy("src_partition")
-        .agg(
-            F.expr(f"max(src_offset) FILTER (WHERE {today}) AS last_offset"),
-            F.expr(f"min(src_offset) FILTER (WHERE record_ms >= {end_ms}) AS later_offset"),
-        )
-        .where("last_offset IS NOT NULL")
-        .join(bookmarks.drop("partition_ms"), "src_partition", "left")
-        .selectExpr(
-            "src_partition",
-            "coalesce(from_offset, 0) AS from_offset",
-            "last_offset",
-            "least(later_offset, last_offset + 1) AS next_offset",
-        )
-    )
-    # Literal bounds reach the scan, where they skip the files of other days.
-    low, high = spans.selectExpr("nvl(min(from_offset), 0)", "nvl(max(last_offset), -1)").first()
-    near = spread(topic.where(f"src_offset BETWEEN {low} AND {high}"))
-    messages = lookup_join(near, spans, "src_partition", "inner").where(
-        "src_offset BETWEEN from_offset AND last_offset"
-    )
-    with persisted(routing.admit(messages)) as admitted:
-        moved_on = admitted.groupBy("src_partition").agg(
-            F.max("next_offset").alias("from_offset"),
-            F.expr("max(date_ms) FILTER (WHERE src_offset < next_offset) AS partition_ms"),
-        )
-        yield routing.require_event_time(admitted, bookmarks).where(today), moved_on
-
-
-def run_day(spark: SparkSession, settings: Settings, day: date) -> DataFrame:
-    """Enrich the messages that arrived on one UTC day, and return the day's report.
-
-    Days are run oldest first and hand the cache on. A finished day is not run again.
-    """
-    _refuse_expiry(settings)
-    name = f"day={day.isoformat()}"
-    report_path = f"{settings.state_dir}/reports/{name}"
-    if exists(spark, report_path):
-        return spark.read.schema(DAY_REPORT).parquet(report_path)
-
-    number = (day - date(1970, 1, 1)).days
-    state = State(spark, settings)
-    if any(version > number for version in state.cache.versions()):
-        raise ValueError(f"{day} cannot be run after a later day")
-    state.seed_cache()
-    cache = state.cache.read(before=number)
-    bookmarks = MergeTable(spark, f"{settings.state_dir}/bookmarks", _BOOKMARK, _furthest, 1)
-    topic = settings.topics.source.read(spark)
-    with (
-        scratch_scope(spark),
-        _day_of_topic(topic, number * DAY_MS, bookmarks.read(before=number)) as (today, moved_on),
-        decide(today, cache, settings, name) as batch,
-    ):
-        ledger = batch.publish(
-            partial(state.cache.upsert, cache_entries(batch.fetched, number), number),
-            partial(bookmarks.upsert, moved_on, number),
-        )
-    counts = ("messages", "rejects", "dead_letters", "cache_hits", "resolved", "retries")
-    report = ledger.agg(*counters.counters(*counts)).select(
-        F.expr(f"DATE'{day.isoformat()}' AS run_day"),
-        *counts,
-        batch.answers.selectExpr("count_if(missed)").scalar().alias("lookups"),
-        state.cache.read(before=number + 1).selectExpr("count(*)").scalar().alias("cache_size"),
-    )
-    return write_once(report, report_path)
-
-
-def enrich_daily_increments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Run the enrichment once for every day on which messages arrived, and list the reports."""
-    archive = Archive(spark, data_dir)
-    settings = Settings.for_archive(archive, job_folder(spark, output_dir))
-    calendar = F.sort_array(F.collect_set(utc_day("record_ms")))
-    days = archive.table("activity_messages").agg(calendar).first()[0]
-    if not days:
-        return empty_table(spark, DAY_REPORT)
-    for day in days:
-        run_day(spark, settings, day)
-    return spark.read.schema(DAY_REPORT).parquet(f"{settings.state_dir}/reports").drop("day")
+def _published(spark: SparkSession, data_dir: str, output_dir: str | None, route: str) -> DataFrame:
+    settings = Settings.for_archive(Archive(spark, data_dir), job_folder(spark, output_dir))
+    run_backlog(spark, settings)
+    return settings.topics.outputs[route].read(spark)
+
+
+def enriched_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Enrich in one batch and return dest as its readers get it: hits and resolved misses."""
+    return _published(spark, data_dir, output_dir, routing.DEST)
+
+
+def retry_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Enrich in one batch and return the retry topic: bare activities, keyed by activity id."""
+    return _published(spark, data_dir, output_dir, routing.RETRY)
+
+
+def dlq_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Enrich in one batch and return the dead letters: bare activities under their original key."""
+    return _published(spark, data_dir, output_dir, routing.DLQ)

@@ -6,10 +6,10 @@ from verdictflow.functions.log import POSITION
 from verdictflow.functions.wire import activity_json, enriched_json
 from verdictflow.operators import changelog, codec
 from verdictflow.operators.lookup import with_cached_verdict
-from verdictflow.operators.sizing import spread
+from verdictflow.runtime.folders import job_folder, store
+from verdictflow.runtime.sizing import spread
 from verdictflow.schemas import ENVELOPE_COLUMNS
 from verdictflow.sources.archive import Archive
-from verdictflow.sources.folders import job_folder, store
 
 
 def export_activities(

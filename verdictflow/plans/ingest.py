@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from verdictflow.functions.log import LOG_ORDER, POSITION, last_in_log
 from verdictflow.operators import codec
-from verdictflow.operators.actions import persisted, run_together
-from verdictflow.operators.sizing import spread
+from verdictflow.runtime.actions import persisted, run_together
+from verdictflow.runtime.folders import job_folder, store, write_once
+from verdictflow.runtime.sizing import spread
 from verdictflow.schemas import ACTIVITY_FIELDS
 from verdictflow.sources.archive import Archive
-from verdictflow.sources.folders import job_folder, store, write_once
 from verdictflow.sources.merge_table import MergeTable
 from verdictflow.sources.replay import MIN_SEGMENTS, log_segment
 

@@ -9,10 +9,9 @@ from verdictflow.functions.instants import format_instant
 from verdictflow.functions.replies import Rules, outcome, reply_verdict
 from verdictflow.functions.text import request_body
 from verdictflow.operators import changelog, codec, lookup, routing
-from verdictflow.operators.event_time import with_date
-from verdictflow.operators.sizing import reused, spread
+from verdictflow.runtime.folders import job_folder, store, write_once
+from verdictflow.runtime.sizing import spread
 from verdictflow.sources.archive import Archive
-from verdictflow.sources.folders import job_folder, store, write_once
 from verdictflow.sources.service import RecordedService, ReputationService, rehearsal_service
 from verdictflow.sources.topics import Topic
 
@@ -93,10 +92,8 @@ def write_back_unknown(
     ``run`` names the appended batch, like ``batch=1``. Returns one answer per domain asked about.
     """
     cache = changelog.current_verdicts(changelog.from_messages(verdicts.read(messages.sparkSession)))
-    decoded = codec.decode_activities(messages, ["domain", "date_text"]).drop("value", "msg_key")
-    activities = routing.require_event_time(reused(with_date(decoded)))
     policy = lookup.BatchCache()
-    misses = policy.demand(activities, cache).where("missed")
+    misses = policy.demand(routing.triage(messages), cache).where("missed")
     answers = write_once(lookup.fetch(misses, service), f"{state_dir}/answers/{run}")
     verdicts.append(codec.encode_verdicts(lookup.as_changelog(policy.fills(answers))), run)
     return answers

@@ -10,14 +10,14 @@ from verdictflow.functions.log import LOG_ORDER, POSITION, last_in_log
 from verdictflow.functions.text import has_text, linked_domain
 from verdictflow.functions.wire import activity_json, enriched_json
 from verdictflow.operators import changelog, codec, lookup, routing
-from verdictflow.operators.actions import persisted, run_together
 from verdictflow.operators.joins import lookup_join
-from verdictflow.operators.sizing import reused, spread
 from verdictflow.plans.batch import decide
+from verdictflow.runtime.actions import persisted, run_together
+from verdictflow.runtime.folders import job_folder, materialize, store
+from verdictflow.runtime.sizing import reused, spread
 from verdictflow.schemas import ENVELOPE_COLUMNS
 from verdictflow.settings import Settings
 from verdictflow.sources.archive import Archive
-from verdictflow.sources.folders import job_folder, materialize, store
 from verdictflow.sources.service import RecordedService, ReputationService
 
 
@@ -49,6 +49,7 @@ def run_retries(spark: SparkSession, settings: Settings) -> DataFrame:
 
     Each row also has its ``msg_key`` and the number of ``attempts`` that the topic held for it.
     """
+    settings.require_no_expiry()
     cache = changelog.current_verdicts(changelog.from_messages(settings.topics.lookup.read(spark)))
     latest = reused(latest_attempts(settings.topics.source.read(spark)))
     with (
@@ -74,23 +75,27 @@ def drain(retries: DataFrame, attempts: Sequence[ReputationService], folder: str
     ``dest``, or to ``retry`` if no attempt succeeded. Returns those that name a domain, with their
     ``verdict`` and the number of the ``attempt`` that brought it.
     """
-    with persisted(_readmit(retries)) as activities:
-        waiting = activities.where(routing.needs_verdict()).select("domain").distinct()
+    with persisted(routing.with_lookup_key(_readmit(retries))) as activities:
+        waiting = lookup.wanted_domains(activities).select("domain")
         answers = []
         for number, service in enumerate(attempts, start=1):
             replies = store(lookup.fetch(waiting, service), f"{folder}/answers/attempt={number}")
-            answers.append(replies.selectExpr("domain", "fetched AS verdict", f"{number} AS attempt"))
+            answers.append(replies.withColumn("attempt", F.lit(number)))
             waiting = replies.where("fetched IS NULL").select("domain")
-            if waiting.isEmpty():
-                break
-        verdicts = reduce(DataFrame.unionByName, answers).where("verdict IS NOT NULL")
-        decided = materialize(lookup_join(activities, verdicts, "domain"))
+        verdicts = (
+            reduce(DataFrame.unionByName, answers)
+            .where("fetched IS NOT NULL")
+            .selectExpr("domain AS lookup_key", "fetched AS verdict", "attempt")
+        )
+        decided = materialize(lookup_join(activities, verdicts, "lookup_key"))
 
     routed = routing.route(decided.selectExpr("*", "false AS cache_hit", "NULL AS expires_ms"))
-    outputs = (routing.DEST, routing.RETRY, routing.DLQ, routing.REJECT)
-    writes = (partial(store, routing.outgoing(routed, to), f"{folder}/{to}") for to in outputs)
-    run_together(retries.sparkSession, *writes)
-    return decided.where(routing.needs_verdict()).select(*POSITION, "domain", "verdict", "attempt")
+
+    def write(route: str) -> None:
+        store(routing.outgoing(routed, route), f"{folder}/{route}")
+
+    run_together(retries.sparkSession, *(partial(write, route) for route in routing.ROUTES))
+    return decided.where("lookup_key IS NOT NULL").select(*POSITION, "domain", "verdict", "attempt")
 
 
 def recorded_attempts(calls: DataFrame, attempts: int) -> list[ReputationService]:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdictflow.functions.log import POSITION
-from verdictflow.sources.folders import materialize
+from verdictflow.runtime.folders import materialize
 
 SINGLE_TASK_BYTES = "spark.verdictflow.singleTaskBytes"
 SLICE_ROWS = "spark.verdictflow.sliceRows"
@@ -33,7 +33,7 @@ def input_bytes(rows: DataFrame) -> int:
     It bounds the result of plans that filter, aggregate or look up, but not of those that explode.
     """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    return sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from verdictflow import schemas
 from verdictflow.functions.replies import Rules
 from verdictflow.operators.expiry import Expiry
+from verdictflow.operators.routing import DEFAULT_ROUTING, DEST, DLQ, REJECT, RETRY, Routing
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.clients import HttpClient
 from verdictflow.sources.service import RecordedService, RemoteService, ReputationService
@@ -55,6 +56,11 @@ class Topics:
         if len({topic.location for topic in topics.values()}) < len(topics):
             raise SettingsError("only the lookup and writeback topics may share a location")
 
+    @property
+    def outputs(self) -> dict[str, Topic]:
+        """The topic that each route leads to."""
+        return {DEST: self.dest, RETRY: self.retry, DLQ: self.dlq, REJECT: self.rejects}
+
     @property
     def feeds_back(self) -> bool:
         """Whether fetched verdicts go into the changelog that the cache is read from."""
@@ -82,6 +88,7 @@ class Settings:
     state_dir: str
     service: ReputationService
     rules: Rules = Rules.CORRECTED
+    routing: Routing = DEFAULT_ROUTING
     expiry: Expiry | None = None
     clock: Clock = Clock.WALL
     name: str | None = None
@@ -93,6 +100,11 @@ class Settings:
         if self.clock == Clock.ARRIVAL and self.expiry is None:
             raise SettingsError("the arrival clock needs a time to live and a sweep period")
 
+    def require_no_expiry(self) -> None:
+        """Refuse cache settings that a batch run would silently ignore."""
+        if self.expiry is not None:
+            raise SettingsError("nothing expires in a batch run; leave out the cache settings")
+
     @classmethod
     def for_archive(
         cls, archive: Archive, folder: str, source: Topic | None = None, **others: Any
@@ -109,7 +121,10 @@ def load_settings(spark: SparkSession, path: str) -> Settings:
     file = Path(path)
     try:
         entries = tomllib.loads(file.read_text(encoding="utf-8"))
-        _expect(entries, "", {"state_dir", "topics", "service"}, {"name", "rules", "cache"})
+        optional = {"name", "rules", "routing", "cache"}
+        _expect(entries, "", {"state_dir", "topics", "service"}, optional)
+        routing = entries.get("routing", {})
+        _expect(routing, "routing.", set(), {choice.name for choice in fields(Routing)})
         cache = dict(entries.get("cache", {}))
         if "cache" in entries:
             _expect(cache, "cache.", {"ttl_ms", "sweep_ms"}, {"clock"})
@@ -119,6 +134,7 @@ def load_settings(spark: SparkSession, path: str) -> Settings:
             state_dir=entries["state_dir"],
             service=_service(spark, entries["service"], file.parent),
             rules=Rules(entries.get("rules", Rules.CORRECTED)),
+            routing=Routing(**routing),
             expiry=Expiry(**cache) if cache else None,
             clock=clock,
             name=entries.get("name"),

@@ -37,7 +37,7 @@ class Archive:
 
     def table(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""
-        return self.spark.read.schema(TABLES[name]).parquet(self.topic(name).location)
+        return self.topic(name).read(self.spark)
 
     def history(self) -> tuple[DataFrame, DataFrame]:
         """The typed activities, and the typed verdict changelog of the same period."""

@@ -9,6 +9,8 @@ from urllib.parse import urlsplit, urlunsplit
 
 import pyarrow as pa
 
+NOT_RECORDED = "no recorded reply"
+
 
 class Client(Protocol):
     """One task's connection to the reputation service."""
@@ -59,7 +61,7 @@ class RecordedClient:
     def send(self, request: Mapping[str, Any]) -> tuple[int | None, str | None]:
         reply = request["context"]
         if reply is None:
-            raise BrokenCall("no recorded reply")
+            raise BrokenCall(NOT_RECORDED)
         if reply["error"] is not None:
             raise BrokenCall(reply["error"], reply["status"], reply["body"])
         return reply["status"], reply["body"]

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdictflow.sources.folders import child_names, write_once
+from verdictflow.runtime.folders import child_names, write_once
+from verdictflow.runtime.sizing import fits_one_task
 
 SEED_VERSION = -1
 
@@ -59,19 +60,22 @@ class MergeTable:
         if 0 < len(parts) < self.snapshot_every:
             return write_once(self.merge(rows), f"{self.path}/{_CHANGES}={version}")
         whole = self.merge(self._scan(parts).unionByName(rows) if parts else rows)
-        kept = whole if retain is None else whole.where(retain)
-        return write_once(kept, f"{self.path}/{_SNAPSHOT}={version}")
+        return self.replace(whole if retain is None else whole.where(retain), version)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, version: int) -> DataFrame:
+        """Make ``rows`` the whole table as of ``version``, unless that version is already there."""
+        return write_once(rows, f"{self.path}/{_SNAPSHOT}={version}")
+
+    def read(self, before: int | None = None, covering: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a version.
 
-        ``matching`` holds distinct values of key columns. Other keys are then dropped before the
-        merge, so that a small batch does not shuffle a large table.
+        ``covering`` holds the values of key columns that the caller needs. A large table drops the
+        other keys before the merge, so that a small batch does not shuffle all of it.
         """
         parts = self._parts(before)
         rows = self._scan(parts)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        if covering is not None and not fits_one_task(rows):
+            rows = rows.join(covering.distinct(), covering.columns, "left_semi")
         return self.merge(rows) if len(parts) > 1 else rows
 
     def _stored(self) -> list[tuple[int, str]]:

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdictflow.operators.sizing import fits_one_task, shuffle_partitions, spread
-from verdictflow.sources.folders import child_names, make_folder, move
+from verdictflow.runtime.folders import child_names, make_folder, move
+from verdictflow.runtime.sizing import fits_one_task, shuffle_partitions, spread
 from verdictflow.sources.topics import Topic
 
 MIN_SEGMENTS = 3

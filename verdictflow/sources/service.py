@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from verdictflow.functions.text import DOMAIN_PLACEHOLDER, request_body
+from verdictflow.runtime.sizing import reused
 from verdictflow.sources import clients
 
 # The task-side code travels with the task, so executors need not have the package installed.
@@ -23,10 +24,11 @@ PLAIN_TEMPLATE = f'{{"domain":"{DOMAIN_PLACEHOLDER}"}}'
 class ReputationService(Protocol):
     """Anything that can be asked about domains."""
 
-    def ask(self, domains: DataFrame) -> DataFrame:
+    def ask(self, domains: DataFrame, only: str = "true") -> DataFrame:
         """Add ``status``, ``body`` and ``error`` to rows that each name a different ``domain``.
 
-        Every action on the result asks again, so store it before using it.
+        Rows for which the condition ``only`` is false are not asked about and get nulls. Every
+        action on the result asks again, so store it before using it.
         """
 
 
@@ -36,12 +38,13 @@ class RecordedService:
 
     replies: DataFrame
 
-    def ask(self, domains: DataFrame) -> DataFrame:
+    def ask(self, domains: DataFrame, only: str = "true") -> DataFrame:
         replies = self.replies.selectExpr("domain", "status", "body", "error", "true AS recorded")
-        return (
-            domains.join(replies, "domain", "left")
-            .withColumn("error", F.expr("if(recorded, error, 'no recorded reply')"))
-            .drop("recorded")
+        return domains.join(replies, "domain", "left").selectExpr(
+            *domains.columns,
+            f"if({only}, status, NULL) AS status",
+            f"if({only}, body, NULL) AS body",
+            f"if({only}, if(recorded, error, '{clients.NOT_RECORDED}'), NULL) AS error",
         )
 
 
@@ -68,7 +71,12 @@ class RemoteService:
         if self.tasks is not None and self.tasks < 1:
             raise ValueError("tasks must be positive")
 
-    def ask(self, domains: DataFrame) -> DataFrame:
+    def ask(self, domains: DataFrame, only: str = "true") -> DataFrame:
+        domains = reused(domains)
+        replies = self._call(domains.where(only))
+        return replies.unionByName(domains.where(f"NOT ({only})"), allowMissingColumns=True)
+
+    def _call(self, domains: DataFrame) -> DataFrame:
         schema = StructType(list(domains.schema))
         schema.add("status", "integer").add("body", "string").add("error", "string")
         requests = self._with_requests(domains)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from verdictflow import schemas
-from verdictflow.sources.folders import make_folder, write_once
+from verdictflow.runtime.folders import make_folder, write_once
 
 KAFKA = "kafka"
 FORMATS = ("parquet", "orc", "json", KAFKA)

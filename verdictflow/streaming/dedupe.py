@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from verdictflow import schemas
 from verdictflow.functions.log import LOG_ORDER, POSITION
 from verdictflow.operators import codec
-from verdictflow.operators.actions import persisted, run_together
+from verdictflow.runtime.actions import persisted, run_together
+from verdictflow.runtime.folders import job_folder
 from verdictflow.sources.archive import Archive
-from verdictflow.sources.folders import job_folder
 from verdictflow.sources.replay import Replay
 from verdictflow.sources.topics import Topic
 from verdictflow.streaming.job import StreamJob, interleave, part

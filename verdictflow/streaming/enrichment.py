@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from verdictflow.functions.log import POSITION
 from verdictflow.operators import changelog, counters, routing
-from verdictflow.operators.actions import persisted, run_together
 from verdictflow.operators.codec import decode_enriched
 from verdictflow.operators.expiry import Expiry
 from verdictflow.plans.batch import DecidedBatch, State, cache_entries, decide, newest_entries
+from verdictflow.runtime.actions import run_together
+from verdictflow.runtime.folders import child_names, job_folder
 from verdictflow.settings import Clock, Settings, SettingsError, Topics
 from verdictflow.sources.archive import Archive
-from verdictflow.sources.folders import child_names, job_folder
 from verdictflow.sources.replay import Replay
 from verdictflow.sources.service import PLAIN_TEMPLATE, rehearsal_service
 from verdictflow.sources.topics import Topic
@@ -77,9 +77,9 @@ class EnrichmentService:
         if self._settings.clock == Clock.WALL:
             live = F.expr(f"suspect IS NOT NULL AND coalesce(expires_ms > {now_ms}, true)")
 
-        with persisted(routing.admit(part(rows, "activities"))) as admitted:
-            activities = routing.require_event_time(admitted, state.totals.read(before=batch_no))
-            cache = state.cache.read(batch_no, matching=admitted.select("domain").distinct())
+        admitted = routing.admit(part(rows, "activities"))
+        with routing.screened(admitted, state.totals.read(before=batch_no)) as activities:
+            cache = state.cache.read(batch_no, covering=activities.select("domain"))
             announced = self._announced(rows, batch_no, now_ms) if self._follow_lookup else None
             if announced is not None:
                 cache = newest_entries(cache.unionByName(announced))
@@ -226,14 +226,11 @@ def _read_outputs(spark: SparkSession, topics: Topics) -> DataFrame:
     def read(route: str, topic: Topic) -> DataFrame:
         reader = spark.read.schema(f"{topic.schema}, batch bigint")
         messages = reader.parquet(topic.create(spark).location)
-        return messages.drop("reason").withColumn("route", F.lit(route))
-
-    outputs = [
-        decode_enriched(read(routing.DEST, topics.dest), fields=[]),
-        read(routing.RETRY, topics.retry),
-        read(routing.DLQ, topics.dlq),
-        read(routing.REJECT, topics.rejects),
-    ]
+        if route == routing.DEST:
+            messages = decode_enriched(messages, fields=[])
+        return messages.withColumn("route", F.lit(route))
+
+    outputs = [read(route, topic) for route, topic in topics.outputs.items()]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outputs)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from verdictflow.sources.folders import scratch_scope
+from verdictflow.runtime.folders import scratch_scope
 from verdictflow.sources.replay import Replay
 
 
@@ -20,7 +20,7 @@ class StreamJob:
     """
 
     rows: DataFrame
-    handle: Callable[[DataFrame, int], None]
+    handle: Callable[[DataFrame, int], object]
     state_dir: str
     output_mode: str = "append"
     name: str | None = None

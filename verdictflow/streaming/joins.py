@@ -16,11 +16,11 @@ from verdictflow.functions.instants import HOUR_MS, floor_to
 from verdictflow.functions.log import LOG_ORDER, POSITION
 from verdictflow.functions.text import has_text
 from verdictflow.operators import changelog
-from verdictflow.operators.actions import run_together
 from verdictflow.operators.ordered import asof_join
 from verdictflow.operators.visits import dated_visits
+from verdictflow.runtime.actions import run_together
+from verdictflow.runtime.folders import job_folder
 from verdictflow.sources.archive import Archive
-from verdictflow.sources.folders import job_folder
 from verdictflow.sources.merge_table import MergeTable, keep_all
 from verdictflow.sources.replay import Replay
 from verdictflow.sources.topics import Topic
@@ -51,7 +51,7 @@ class ChangingCacheJoin:
         self._folder = folder
         self._complete_before_ms = complete_before_ms
         self._log = MergeTable(spark, f"{folder}/changelog", _CHANGE, keep_all, _APPENDS_PER_SNAPSHOT)
-        self._waiting = MergeTable(spark, f"{folder}/waiting", ARRIVAL, keep_all, snapshot_every=1)
+        self._waiting = MergeTable(spark, f"{folder}/waiting", ARRIVAL, keep_all)
         self.enriched = Topic(f"{folder}/enriched", schema=ENRICHED_ARRIVAL).create(spark)
 
     def job(self, activities: DataFrame, verdicts: DataFrame) -> StreamJob:
@@ -64,13 +64,12 @@ class ChangingCacheJoin:
 
     def _handle(self, rows: DataFrame, batch_no: int) -> None:
         spark, name = rows.sparkSession, f"batch={batch_no}"
-        arrivals, changes = part(rows, "arrivals"), part(rows, "changes")
-        ready = self._waiting.read(batch_no).unionByName(arrivals)
+        changes = part(rows, "changes")
+        waiting = self._waiting.read(batch_no).unionByName(part(rows, "arrivals"))
         frontier = self._complete_before_ms()
-        if frontier is not None:
-            ready = ready.where(f"record_ms < {frontier}")
+        ready = waiting if frontier is None else waiting.where(f"record_ms < {frontier}")
 
-        keys = ready.selectExpr("domain AS msg_key").distinct()
+        keys = ready.selectExpr("domain AS msg_key")
         history = changelog.versions(self._log.read(batch_no, keys).unionByName(changes))
         enriched = changelog.with_verdict_in_force(ready, history, "record_ms").selectExpr(
             *ready.columns,
@@ -85,7 +84,7 @@ class ChangingCacheJoin:
         # Who still waits follows from what was sent, since a repeat may see another frontier.
         sent = self.enriched.read_batch(spark, name).selectExpr("max(record_ms)").scalar()
         unsent = F.coalesce(F.col("record_ms") > sent, F.lit(True))
-        self._waiting.upsert(arrivals, batch_no, retain=unsent)
+        self._waiting.replace(waiting.where(unsent), batch_no)
 
 
 def _earliest_reports(alerts: DataFrame) -> DataFrame:
@@ -126,10 +125,10 @@ class LateVerdictAlerts:
 
         def reach(side: DataFrame, step_ms: int) -> DataFrame:
             cells = f"explode(array(cell_ms, cell_ms + {step_ms})) AS cell_ms"
-            return side.selectExpr("domain", cells).distinct()
+            return side.selectExpr("domain", cells)
 
-        near_visits = self._visits.read(batch_no, matching=reach(reports, -self._within_ms))
-        near_reports = self._reports.read(batch_no, matching=reach(visits, self._within_ms))
+        near_visits = self._visits.read(batch_no, covering=reach(reports, -self._within_ms))
+        near_reports = self._reports.read(batch_no, covering=reach(visits, self._within_ms))
         found = self._matches(visits.unionByName(near_visits), reports.unionByName(near_reports))
         run_together(
             rows.sparkSession,

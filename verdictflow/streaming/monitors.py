@@ -9,10 +9,10 @@ from verdictflow.functions.instants import MINUTE_MS, SECOND_MS, floor_to
 from verdictflow.functions.text import has_text
 from verdictflow.operators import changelog, codec
 from verdictflow.operators.joins import lookup_join
-from verdictflow.operators.sizing import reused
 from verdictflow.operators.visits import dated_visits, user_visits
+from verdictflow.runtime.folders import job_folder, write_once
+from verdictflow.runtime.sizing import reused
 from verdictflow.sources.archive import Archive
-from verdictflow.sources.folders import job_folder, write_once
 from verdictflow.sources.merge_table import SEED_VERSION, MergeTable, keep_all
 from verdictflow.sources.replay import Replay
 from verdictflow.streaming.job import StreamJob
@@ -23,7 +23,7 @@ SIGHTING = (
     "domain string, activities bigint, first_ms bigint, last_ms bigint, first_user string,"
     " is_new boolean"
 )
-HOT_DOMAIN = "domain string, estimated_messages bigint, total_messages bigint, batch_no bigint"
+HOT_DOMAIN = "domain string, estimated_messages bigint, total_messages bigint"
 _CONTACT = "user_id string, window_ms bigint, domain string, activities bigint, first_ms bigint"
 _VISIT_FIELDS = ("user_id", "domain", "date_text")
 
@@ -133,9 +133,9 @@ class BurstAlerts:
             .withColumn("window_ms", floor_to("date_ms", self._window_ms))
             .selectExpr("user_id", "window_ms", "domain", "1L AS activities", "date_ms AS first_ms")
         )
-        touched = self._contacts.upsert(contacts, batch_no).select("user_id", "window_ms").distinct()
+        touched = self._contacts.upsert(contacts, batch_no).select("user_id", "window_ms")
         bursts = (
-            self._contacts.read(batch_no + 1, matching=touched)
+            self._contacts.read(batch_no + 1, covering=touched)
             .groupBy("user_id", "window_ms")
             .agg(
                 F.count("*").alias("domains"),
@@ -218,10 +218,10 @@ class HotDomains:
     def __init__(self, spark: SparkSession, folder: str, share: float = 0.01):
         self._folder = folder
         self._share = share
-        self._table = MergeTable(spark, f"{folder}/hot", HOT_DOMAIN, keep_all, snapshot_every=1)
+        self.table = MergeTable(spark, f"{folder}/hot", HOT_DOMAIN, keep_all)
 
     def job(self, messages: DataFrame) -> StreamJob:
-        """Store the hot domains anew after each batch."""
+        """Put the hot domains so far in :attr:`table` after each batch."""
         most = math.ceil(1 / self._share)
         top = f"approx_top_k(domain, {2 * most}, {self._ITEMS_PER_HOT_DOMAIN * most})"
         hot = (
@@ -231,15 +231,7 @@ class HotDomains:
             .selectExpr("inline(top) AS (domain, estimated_messages)", "total_messages")
             .where(f"estimated_messages >= {0.9 * self._share}D * total_messages")
         )
-        return StreamJob(hot, self._handle, self._folder, "complete")
-
-    def domains(self) -> DataFrame:
-        """The hot domains as of the last batch."""
-        return self._table.read().drop("batch_no")
-
-    def _handle(self, hot: DataFrame, batch_no: int) -> None:
-        numbered = hot.selectExpr("*", f"{batch_no}L AS batch_no")
-        self._table.upsert(numbered, batch_no, retain=F.col("batch_no") == batch_no)
+        return StreamJob(hot, self.table.replace, self._folder, "complete")
 
 
 def approx_hot_domains(
@@ -250,4 +242,4 @@ def approx_hot_domains(
     replay = _replay(spark, data_dir, "activity_messages", folder, batches)
     hot = HotDomains(spark, folder)
     hot.job(replay.topic.read_stream(spark)).play(replay)
-    return hot.domains()
+    return hot.table.read()

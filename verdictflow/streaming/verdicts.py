@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from verdictflow.functions.log import LOG_ORDER, POSITION
 from verdictflow.operators import changelog, codec
-from verdictflow.operators.actions import persisted, run_together
 from verdictflow.operators.ordered import total, with_earlier, with_previous
 from verdictflow.plans.cache import verdict_table
+from verdictflow.runtime.actions import persisted, run_together
+from verdictflow.runtime.folders import job_folder, write_once
 from verdictflow.sources.archive import Archive
-from verdictflow.sources.folders import job_folder, write_once
 from verdictflow.sources.merge_table import MergeTable
 from verdictflow.sources.replay import Replay
 from verdictflow.sources.topics import Topic
@@ -90,7 +90,7 @@ class FlipDetector:
         # Each domain's remembered verdict goes in front of its new ones, with the flips so far.
         order = ["batch_no", *LOG_ORDER]
         with persisted(verdicts):
-            remembered = self._memory.read(batch_no, matching=verdicts.select("domain").distinct())
+            remembered = self._memory.read(batch_no, covering=verdicts.select("domain"))
             sequence = remembered.unionByName(
                 verdicts.selectExpr("*", f"{batch_no}L AS batch_no", "0L AS flips")
             )
