@@ -1,5 +1,7 @@
 """Models learned from the enrichment's records."""
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
@@ -168,11 +170,12 @@ def user_segments(activities: DataFrame, verdicts: DataFrame, segments: int) ->
             F.expr(f"array({shares}) AS profile"),
         )
     )
-    if users.isEmpty():
+    # K-means fails unless there are two different profiles.
+    if not users.selectExpr("min(profile) < max(profile)").first()[0]:
         return users.drop("profile").withColumn("segment", F.lit(0))
     profiles = users.withColumn("features", array_to_vector(users["profile"])).drop("profile")
     starts = [KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(_RESTARTS)]
-    models = run_together(users.sparkSession, *(lambda s=start: s.fit(profiles) for start in starts))
+    models = run_together(users.sparkSession, *(partial(start.fit, profiles) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles).drop("features")
 

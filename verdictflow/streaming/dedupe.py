@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from verdictflow import schemas
 from verdictflow.functions.log import LOG_ORDER, POSITION
 from verdictflow.operators import codec
-from verdictflow.runtime.actions import persisted, run_together
+from verdictflow.runtime.actions import run_together
 from verdictflow.runtime.folders import job_folder
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.replay import Replay
@@ -35,16 +35,15 @@ def drop_resends(messages: DataFrame, kept: Topic, quarantine: Topic, state_dir:
     )
 
     def handle(rows: DataFrame, batch_no: int) -> None:
-        with persisted(rows):
-            batch = part(rows, "messages")
-            anonymous = batch.where("reason IS NULL AND activity_id IS NULL")
-            originals = batch.join(part(rows, "firsts"), list(POSITION), "left_semi")
-            passed = originals.unionByName(anonymous).select(*schemas.ENVELOPE_COLUMNS, "value")
-            run_together(
-                rows.sparkSession,
-                partial(kept.publish, passed, f"batch={batch_no}"),
-                partial(quarantine.publish, codec.quarantined(batch), f"batch={batch_no}"),
-            )
+        batch = part(rows, "messages")
+        anonymous = batch.where("reason IS NULL AND activity_id IS NULL")
+        originals = batch.join(part(rows, "firsts"), list(POSITION), "left_semi")
+        passed = originals.unionByName(anonymous).select(*schemas.ENVELOPE_COLUMNS, "value")
+        run_together(
+            rows.sparkSession,
+            partial(kept.publish, passed, f"batch={batch_no}"),
+            partial(quarantine.publish, codec.quarantined(batch), f"batch={batch_no}"),
+        )
 
     return StreamJob(interleave(messages=decoded, firsts=firsts), handle, state_dir, "update")
 
