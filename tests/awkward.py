@@ -74,7 +74,9 @@ def awkward_tables(seed, size=600):
             "email": pick(["a@x.test", "b@x.test", "", None]),
             "domain": domain(),
             "location": pick([None, *[place | {"latitude": latitude, "longitude": longitude}] * 5]),
-            "message": pick([None, "", "http:// https://site1.test/x", "HTTP://hot.test", "é\n\x01"]),
+            "message": pick(
+                [None, "", "http:// https://site1.test/x", "HTTP://hot.test", "é\n\x01"]
+            ),
             "date_text": pick([None, pick(BAD_DATES), *[iso(moment(share))] * 12]),
             "action": pick(["view", "VIEW", "post", "login", "İ", None]),
         }
@@ -128,6 +130,13 @@ def awkward_tables(seed, size=600):
         {"msg_key": key, "suspect": suspect, "deleted": False}
         for key, suspect in ((HOT_DOMAIN, False), ("site3.test", True))
     ]
+    lures = ("site7.test", "site13.test")
+    flagged = [{"msg_key": lure, "value": json.dumps({"suspect": True})} for lure in lures]
+    spree = [
+        {"value": json.dumps({"USERID": HOT_USER, "DOMAIN": lure, "DATE": iso(START + at)})}
+        for lure in lures
+        for at in (0, 10 * MINUTE_MS - 1, 10 * MINUTE_MS)
+    ]
     asked = [HOT_DOMAIN, *DOMAINS, " "]
     burst = moment(0.3)
     calls = [
@@ -138,12 +147,14 @@ def awkward_tables(seed, size=600):
     ]
     return {
         "activity_history": positioned(size, activity, last=redirects),
-        "activity_messages": positioned(size, activity_message),
+        "activity_messages": positioned(size, activity_message, last=spree),
         "retry_messages": positioned(size // 4, activity_message),
         "enriched_messages": positioned(size // 2, enriched_message),
         "verdict_history": positioned(size // 2, verdict, last=settled),
         "verdict_messages": positioned(
-            size // 3, lambda _: message(cached_domain(), {"suspect": flag(), "domain": "other"})
+            size // 3,
+            lambda _: message(cached_domain(), {"suspect": flag(), "domain": "other"}),
+            last=flagged,
         ),
         "service_replies": [reply(HOT_DOMAIN)] + [reply(d, *pick(REPLIES)) for d in asked[4:]],
         "lookup_calls": calls + calls[::9],

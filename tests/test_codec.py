@@ -4,6 +4,7 @@ import json
 
 from tests.support import activity, frame, stored, topic, values, verdict
 from verdictflow import schemas
+from verdictflow.analytics import quality
 from verdictflow.operators import changelog, codec
 from verdictflow.plans import export, ingest
 
@@ -50,7 +51,8 @@ def test_loose_activities_are_read(spark):
         '\n{ROOMNUMBER:201,"EXTRA":{"DOMAIN":"inner"}} ',
         '{"DOMAIN":"\\u00e9\\n","LOCATION":{"LATITUDE":"1.5"}}',
     )
-    assert values(codec.decode_activities(loose), "reason", "domain", "room_number", "location") == [
+    decoded = codec.decode_activities(loose)
+    assert values(decoded, "reason", "domain", "room_number", "location") == [
         (None, None, None, None),
         (None, None, None, None),
         (None, None, "201", None),
@@ -81,11 +83,32 @@ def test_enriched_flags_default_to_false(spark):
 
 
 def test_a_filter_on_decoded_fields_does_not_parse_again(spark, sample_archive):
-    decoded = codec.decode_activities(spark.read.parquet(f"{sample_archive}/activity_messages.parquet"))
+    raw = spark.read.parquet(f"{sample_archive}/activity_messages.parquet")
+    decoded = codec.decode_activities(raw)
     plan = codec.accepted(decoded).where("domain > 'a'")._jdf.queryExecution().optimizedPlan()
     assert plan.toString().count("from_json") == 1
 
 
+def test_the_census_is_not_misled_by_texts_that_look_like_json(spark):
+    tricky = {
+        'a":"b': 'c":"d\\',
+        ":": ":",
+        "count": -1.5e-9,
+        "quoted": '7":8',
+        "list": ["x", ":", {"inner": "y"}],
+        "nothing": None,
+    }
+    raw = messages(spark, json.dumps(tricky), """{'single':'x":"y',bare:true,"last":{}}""")
+    assert {row.member_name: row.json_type for row in quality.member_census(raw).collect()} == {
+        **dict.fromkeys(['a":"b', ":", "quoted", "single"], "string"),
+        "count": "number",
+        "list": "array",
+        "nothing": "null",
+        "bare": "boolean",
+        "last": "object",
+    }
+
+
 def test_ingest_writes_a_typed_table_and_a_quarantine(spark, archive, out):
     raw = topic({"value": '{"LOCATION":{"CITY":"A"}}'}, {"value": "{cut", "msg_key": "k"})
     ingest.ingest_activities(spark, archive(activity_messages=raw), out)
@@ -97,7 +120,8 @@ def test_ingest_writes_a_typed_table_and_a_quarantine(spark, archive, out):
 def test_loading_an_increment_again_changes_nothing(spark, out):
     def delivery(offset, suspect):
         value = json.dumps({"ACTIVITY": {"ACTIVITYID": "a"}, "SUSPECT": suspect})
-        return frame(spark, topic({"src_offset": offset, "value": value}, {"value": "{}"}), schemas.MESSAGE)
+        rows = topic({"src_offset": offset, "value": value}, {"value": "{}"})
+        return frame(spark, rows, schemas.MESSAGE)
 
     table = ingest.EnrichedTable(spark, out)
     table.load(delivery(9, True), 0)
@@ -110,7 +134,8 @@ def test_loading_an_increment_again_changes_nothing(spark, out):
 def test_exported_activities_parse_back_to_their_rows(spark, awkward_archive):
     exported = values(export.export_activities(spark, awkward_archive), "msg_key", "value")
     rows = stored(f"{awkward_archive}/activity_history.parquet")
-    assert [(key, json.loads(v)) for key, v in exported] == [(r["msg_key"], wire_form(r)) for r in rows]
+    expected = [(row["msg_key"], wire_form(row)) for row in rows]
+    assert [(key, json.loads(value)) for key, value in exported] == expected
     assert not any("\n" in value for _, value in exported)
 
 
@@ -122,7 +147,9 @@ def test_exported_enriched_messages_are_the_cache_hits(any_spark, archive):
             activity("unknown.test"),
             activity(" "),
         ),
-        verdict_history=topic(verdict("bad.test", True), verdict("good.test", False), verdict(" ", True)),
+        verdict_history=topic(
+            verdict("bad.test", True), verdict("good.test", False), verdict(" ", True)
+        ),
     )
     exported = values(export.export_enriched(any_spark, folder), "out_key", "suspect", "value")
     bad, good, *_ = map(wire_form, stored(f"{folder}/activity_history.parquet"))

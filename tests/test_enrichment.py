@@ -90,7 +90,9 @@ def test_every_message_reaches_one_output_in_its_wire_form(spark, backlog, out):
         ("unanswered", {"ACTIVITYID": "unanswered", "DOMAIN": "silent.test", "DATE": iso(START)}),
     ]
     assert [row["record_ms"] for row in stored(f"{out}/retry")] == [START + 9, START]
-    assert sent(f"{out}/dlq") == [("sender", {"ACTIVITYID": "id", "DOMAIN": "\t", "DATE": iso(START)})]
+    assert sent(f"{out}/dlq") == [
+        ("sender", {"ACTIVITYID": "id", "DOMAIN": "\t", "DATE": iso(START)})
+    ]
     raw = [row["value"] for row in stored(f"{backlog}/activity_messages.parquet")]
     assert [(row["value"], row["reason"]) for row in stored(f"{out}/rejects")] == [
         (raw[0], "no date and no partition time"),
@@ -104,12 +106,16 @@ def test_every_message_reaches_one_output_in_its_wire_form(spark, backlog, out):
 
 def test_the_old_rules_lose_the_verdict_and_cache_the_error(spark, backlog, out):
     enrichment.enrich_activities_as_is(spark, backlog, out)
-    flags = [(key, value["SUSPECT"], value["lookup_complete"]) for key, value in sent(f"{out}/dest")]
-    assert flags == [("hit", True, True), *((key, False, False) for key in ("miss", None, "throttled"))]
-    assert {key: v["suspect"] for key, v in sent(f"{out}/verdicts")} == {"new.test": True, "busy.test": True}
+    flags = [(key, v["SUSPECT"], v["lookup_complete"]) for key, v in sent(f"{out}/dest")]
+    lost = [(key, False, False) for key in ("miss", None, "throttled")]
+    assert flags == [("hit", True, True), *lost]
+    cached = {key: value["suspect"] for key, value in sent(f"{out}/verdicts")}
+    assert cached == {"new.test": True, "busy.test": True}
 
 
-def test_a_second_attempt_finishes_the_first_even_if_the_service_changed(spark, backlog, out, tmp_path):
+def test_a_second_attempt_finishes_the_first_even_if_the_service_changed(
+    spark, backlog, out, tmp_path
+):
     settings = Settings.for_archive(Archive(spark, backlog), out)
     (tmp_path / "file").write_text("a file where a folder is needed")
     unwritable = replace(settings.topics, retry=Topic(f"{tmp_path}/file/retry"))
@@ -124,12 +130,17 @@ def test_a_second_attempt_finishes_the_first_even_if_the_service_changed(spark,
 
 def test_keys_and_trust_can_be_changed(spark, archive, out):
     folder = archive(
-        activity_messages=topic(*(activity_message(d, USERID="ann") for d in ("A.test", "B.test", "intranet"))),
+        activity_messages=topic(
+            *(activity_message(d, USERID="ann") for d in ("A.test", "B.test", "intranet"))
+        ),
         verdict_messages=topic(verdict_message("a.test", False), verdict_message("b.test", True)),
         service_replies=[reply("b.test")],
     )
-    choices = Routing("nullif(lower(domain), 'intranet')", output_key="user_id", trusted="NOT suspect")
-    ledger = enrichment.run_backlog(spark, Settings.for_archive(Archive(spark, folder), out, routing=choices))
+    choices = Routing(
+        "nullif(lower(domain), 'intranet')", output_key="user_id", trusted="NOT suspect"
+    )
+    settings = Settings.for_archive(Archive(spark, folder), out, routing=choices)
+    ledger = enrichment.run_backlog(spark, settings)
     assert values(ledger, "route", "out_key", "domain", "suspect", "cache_hit") == [
         ("dest", "ann", "A.test", False, True),
         ("dest", "ann", "B.test", False, False),
@@ -139,7 +150,11 @@ def test_keys_and_trust_can_be_changed(spark, archive, out):
 
 @pytest.mark.parametrize(
     ("job", "route"),
-    [(enrichment.enriched_sink, "dest"), (enrichment.retry_sink, "retry"), (enrichment.dlq_sink, "dlq")],
+    [
+        (enrichment.enriched_sink, "dest"),
+        (enrichment.retry_sink, "retry"),
+        (enrichment.dlq_sink, "dlq"),
+    ],
 )
 def test_an_output_holds_the_messages_of_its_route(spark, awkward_archive, job, route):
     def summary(message):
@@ -168,7 +183,8 @@ def test_written_back_verdicts_are_cached_and_not_asked_for_again(spark, backlog
 
     tables, log = Archive(spark, backlog), Topic(f"{out}/changelog")
     service = RecordedService(tables.table("service_replies"))
-    again = lookups.write_back_unknown(tables.table("activity_messages"), log, service, out, "batch=2")
+    waiting = tables.table("activity_messages")
+    again = lookups.write_back_unknown(waiting, log, service, out, "batch=2")
     assert sorted(row.domain for row in again.collect()) == ["busy.test", "silent.test"]
     assert values(log.read(spark), "src_offset") == [0, 1, 500, 501]
     current = changelog.current_verdicts(changelog.from_messages(log.read(spark)))

@@ -33,7 +33,8 @@ def test_distinct_counts_are_close(spark, large_archive):
 def test_a_week_spans_seven_calendar_days_and_users_may_be_missing(spark, archive):
     visits = [("a", 0, ""), ("b", 6, None), ("c", 7, None), (" ", 8, "ann")]
     history = topic(*(activity(domain, START + day * DAY_MS, user) for domain, day, user in visits))
-    assert sorted(domains.approx_distinct_domains(spark, archive(activity_history=history)).collect()) == [
+    counts = domains.approx_distinct_domains(spark, archive(activity_history=history))
+    assert sorted(counts.collect()) == [
         (date(2024, 3, 1), 1, 1, 1, 1),
         (date(2024, 3, 7), 1, 0, 2, 1),
         (date(2024, 3, 8), 1, 0, 2, 0),
@@ -57,7 +58,8 @@ def test_latency_quantiles_stand_near_their_rank(spark, large_archive):
 
 
 def test_the_prescreen_is_small_and_misses_no_suspect(any_spark, large_archive, out):
-    flagged = {row.domain: row[1:] for row in domains.suspect_prescreen(any_spark, large_archive, out).collect()}
+    screened = domains.suspect_prescreen(any_spark, large_archive, out)
+    flagged = {row.domain: row[1:] for row in screened.collect()}
     _, visited = defined("visited_domains", large_archive, "domain, activities, suspect IS TRUE")
     truth = {row[0]: row[1:] for row in visited}
     assert flagged.items() <= truth.items()
@@ -71,7 +73,8 @@ def test_the_prescreen_is_small_and_misses_no_suspect(any_spark, large_archive,
 def test_names_predict_held_out_verdicts(spark, large_archive):
     rows = learning.learn_domain_name_risk(spark, large_archive).collect()
     assert all(0 <= row.score <= 1 for row in rows)
-    held_out = [[r.score for r in rows if r.data_split == "test" and r.label is kind] for kind in (True, False)]
+    tested = [row for row in rows if row.data_split == "test"]
+    held_out = [[row.score for row in tested if row.label is kind] for kind in (True, False)]
     assert min(map(len, held_out)) >= 50
     assert share_of_ordered_pairs(*held_out) >= 0.75
 
@@ -93,13 +96,15 @@ def test_held_out_labels_do_not_move_the_scores(spark, archive):
 
 def test_the_forecast_beats_the_mean_and_never_sees_later_calls(spark, large_archive):
     cutoff = START + 12 * DAY_MS
-    _, actual, predicted = np.array(sorted(learning.forecast_lookup_load(spark, large_archive).collect())).T
+    forecast = learning.forecast_lookup_load(spark, large_archive)
+    _, actual, predicted = np.array(sorted(forecast.collect())).T
     _, calls = defined("logged_calls", large_archive, f"(called_ms - {START}) // {HOUR_MS}")
     hourly = np.bincount([hour for (hour,) in calls], minlength=336)
     assert list(actual) == list(hourly[288:336])
     assert abs(predicted - actual).mean() <= 0.4 * abs(hourly[:288].mean() - actual).mean()
 
-    earlier = spark.read.parquet(f"{large_archive}/lookup_calls.parquet").where(f"called_ms < {cutoff}")
+    logged = spark.read.parquet(f"{large_archive}/lookup_calls.parquet")
+    earlier = logged.where(f"called_ms < {cutoff}")
     blind = sorted(learning.hourly_forecast(earlier, cutoff, 48, 56).collect())
     assert np.allclose([row.predicted_calls for row in blind], predicted)
 

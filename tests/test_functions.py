@@ -64,7 +64,11 @@ def test_parents_still_hold_a_dot(spark):
 
 
 def test_the_first_real_link_gives_the_domain(spark):
-    links = {"http:// https://A-1.test/x http://b.test": "A-1.test", "HTTP://a.test": None, None: None}
+    links = {
+        "http:// https://A-1.test/x http://b.test": "A-1.test",
+        "HTTP://a.test": None,
+        None: None,
+    }
     check(spark, "m string", text.linked_domain("m"), links)
 
 

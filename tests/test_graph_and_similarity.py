@@ -21,7 +21,8 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
 def test_nearest_goal_over_a_long_chain_with_cycles_and_ties(spark):
     chain = [(f"n{hop}", f"n{hop - 1}") for hop in range(2, 12)]
     others = [("n1", "z"), ("n1", "y"), ("n3", "n9"), ("far", "n1"), ("far", "m"), ("m", "x")]
-    links = frame(spark, [*chain, *others, ("z", "x"), ("p", "q"), ("q", "p")], "node string, target string")
+    dead_ends = [("z", "x"), ("p", "q"), ("q", "p")]
+    links = frame(spark, [*chain, *others, *dead_ends], "node string, target string")
     reached = graph.nearest_goals(links, frame(spark, zip("xyz"), "node string"))
     expected = [(f"n{hop}", hop, "y") for hop in range(1, 12)] + [("m", 1, "x"), ("far", 2, "x")]
     assert_same_rows(reached.collect(), expected)
@@ -29,7 +30,7 @@ def test_nearest_goal_over_a_long_chain_with_cycles_and_ties(spark):
 
 def test_one_edit_pairs_are_all_there(any_spark):
     letters = "ab\U0001f600"
-    texts = ["".join(t) for length in (1, 2, 3, 4) for t in itertools.product(letters, repeat=length)]
+    texts = ["".join(t) for size in (1, 2, 3, 4) for t in itertools.product(letters, repeat=size)]
     originals = texts[::7]
 
     def neighbours(text):
@@ -38,7 +39,10 @@ def test_one_edit_pairs_are_all_there(any_spark):
         return edits - {text}
 
     pairs = similarity.one_edit_pairs(
-        frame(any_spark, zip(originals), "a string"), "a", frame(any_spark, zip(texts), "b string"), "b"
+        frame(any_spark, zip(originals), "a string"),
+        "a",
+        frame(any_spark, zip(texts), "b string"),
+        "b",
     )
     expected = [(a, b) for a in originals for b in neighbours(a).intersection(texts)]
     assert_same_rows(pairs.select("a", "b").collect(), expected)

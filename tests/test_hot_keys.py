@@ -35,7 +35,8 @@ def skewed_rows(seed, count=900):
 def wide_spark(split_spark):
     """The same with sixteen shuffle partitions that are not merged, to see how rows are spread."""
     session = split_spark.newSession()
-    for name in ("spark.sql.autoBroadcastJoinThreshold", sizing.SINGLE_TASK_BYTES, sizing.SLICE_ROWS):
+    limits = ("spark.sql.autoBroadcastJoinThreshold", sizing.SINGLE_TASK_BYTES, sizing.SLICE_ROWS)
+    for name in limits:
         session.conf.set(name, split_spark.conf.get(name))
     session.conf.set("spark.sql.shuffle.partitions", 16)
     session.conf.set("spark.sql.adaptive.enabled", False)
@@ -100,7 +101,13 @@ def test_percentiles_are_values_at_the_nearest_rank(any_spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(split_spark, how):
     rows = frame(split_spark, skewed_rows(seed=5), ROW)
-    entries = [("hot", 50, "x"), ("hot", 50, "y"), ("k1", 50, "z"), (None, 50, "null"), ("no", 1, "")]
+    entries = [
+        ("hot", 50, "x"),
+        ("hot", 50, "y"),
+        ("k1", 50, "z"),
+        (None, 50, "null"),
+        ("no", 1, ""),
+    ]
     table = frame(split_spark, entries, "k string, t int, found string")
     plain = rows.join(table, ["k", "t"], how)
     assert_same_rows(lookup_join(rows, table, ["k", "t"], how).collect(), plain.collect())

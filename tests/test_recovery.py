@@ -32,9 +32,10 @@ def test_a_replay_sends_each_activity_to_one_output(spark, archive, out):
         retry("d", "up.test"),
         {"msg_key": "d", "value": "{cut"},
     )
-    recovery.retry_replay(spark, archive(retry_messages=retries, service_replies=[reply("up.test")]), out)
-    outputs = {name: keys(f"{out}/{name}") for name in ("dest", "retry", "dlq", "rejects", "verdicts")}
-    assert outputs == {"dest": ["a"], "retry": ["b"], "dlq": ["c"], "rejects": ["d"], "verdicts": ["up.test"]}
+    folder = archive(retry_messages=retries, service_replies=[reply("up.test")])
+    recovery.retry_replay(spark, folder, out)
+    names = ("dest", "retry", "dlq", "rejects", "verdicts")
+    assert [keys(f"{out}/{name}") for name in names] == [["a"], ["b"], ["c"], ["d"], ["up.test"]]
 
 
 def test_draining_stops_asking_once_a_domain_is_resolved(spark, archive, out):
@@ -42,7 +43,8 @@ def test_draining_stops_asking_once_a_domain_is_resolved(spark, archive, out):
     calls = [answer | {"call_id": n, "called_ms": START} for n, answer in enumerate(answers)]
     folder = archive(
         retry_messages=topic(
-            activity_message("slow.test", ACTIVITYID="a"), activity_message("dead.test", ACTIVITYID="b")
+            activity_message("slow.test", ACTIVITYID="a"),
+            activity_message("dead.test", ACTIVITYID="b"),
         ),
         lookup_calls=[calls[0], *calls],
     )
@@ -84,7 +86,7 @@ def test_dead_letters_with_a_link_are_written_for_replay(spark, archive, out):
     )
     recovery.dead_letter_recovery(spark, archive(activity_history=history), out)
     written = {
-        name: [(row["msg_key"], json.loads(row["value"])["DOMAIN"]) for row in stored(f"{out}/{name}")]
+        name: [(r["msg_key"], json.loads(r["value"])["DOMAIN"]) for r in stored(f"{out}/{name}")]
         for name in ("rescued", "dlq")
     }
     assert written == {"rescued": [("linked", "found.test")], "dlq": [("bare", " ")]}

@@ -75,7 +75,11 @@ def test_shares_of_a_rate_never_add_up_to_more(rate, wanted_tasks):
 
 
 def test_a_rehearsal_gives_the_recorded_replies(spark):
-    recorded = [reply("a.test", MATCH), reply("cut.test", '{"mat', error="reset"), reply("n", None, None)]
+    recorded = [
+        reply("a.test", MATCH),
+        reply("cut.test", '{"mat', error="reset"),
+        reply("n", None, None),
+    ]
     replies = frame(spark, recorded, schemas.REPLY)
     domains = frame(spark, zip(["a.test", "cut.test", "n", "absent.test"]), "domain string")
     assert_same_rows(

@@ -25,7 +25,8 @@ def environment(spark, monkeypatch):
 def test_the_sample_settings_load_and_hide_their_secret(spark):
     settings = load_settings(spark, str(SAMPLE))
     assert settings.topics.feeds_back and settings.topics.rejects.format == "parquet"
-    assert settings.topics.source.options.keys() == {"kafka.bootstrap.servers", "maxOffsetsPerTrigger"}
+    source_options = settings.topics.source.options
+    assert source_options.keys() == {"kafka.bootstrap.servers", "maxOffsetsPerTrigger"}
     assert (settings.expiry, settings.service.requests_per_second) == (Expiry(), 10)
     assert {"Authorization": "Bearer made-up-token"} in settings.service.connect.args
     assert "made-up-token" not in repr(settings)
@@ -65,10 +66,13 @@ def test_incomplete_settings_objects_are_refused(spark, empty_archive, out):
 @pytest.mark.parametrize(
     "command", [["enrich"], ["retry"], ["day", "2024-03-01"], ["serve", "--until-caught-up"]]
 )
-def test_each_command_enriches_json_topics_and_feeds_the_changelog(spark, archive, tmp_path, command):
+def test_each_command_enriches_json_topics_and_feeds_the_changelog(
+    spark, archive, tmp_path, command
+):
     inputs = {"source": activity_message("a.test"), "lookup": verdict_message("a.test", None)}
     for name, row in inputs.items():
-        Topic(f"{tmp_path}/{name}", "json").publish(frame(spark, topic(row), schemas.MESSAGE), "old")
+        messages = frame(spark, topic(row), schemas.MESSAGE)
+        Topic(f"{tmp_path}/{name}", "json").publish(messages, "old")
     roles = ("source", "lookup", "dest", "retry", "dlq", "rejects")
     lines = [
         f'state_dir = "{tmp_path}/state"',

@@ -12,9 +12,9 @@ from tests.support import frame, topic, values
 from verdictflow import schemas
 from verdictflow.runtime import folders
 from verdictflow.runtime.actions import run_together
-from verdictflow.sources.merge_table import MergeTable
+from verdictflow.sources.merge_table import MergeTable, keep_all
 from verdictflow.sources.replay import Replay
-from verdictflow.sources.topics import Topic, from_kafka_records, to_kafka_records
+from verdictflow.sources.topics import Topic, fan_out, from_kafka_records, to_kafka_records
 
 
 def test_a_failed_write_leaves_nothing_and_a_finished_one_stays(spark, out):
@@ -54,7 +54,33 @@ def test_a_folder_topic_takes_each_batch_once_and_appends_at_its_end(spark, out,
     log.append(batch('é"\n', None), "batch=0")
     log.append(batch("", "last"), "batch=1")
     log.append(batch("again"), "batch=1")
-    assert values(log.read(spark), "src_offset", "value") == list(enumerate(['é"\n', None, "", "last"]))
+    in_order = list(enumerate(['é"\n', None, "", "last"]))
+    assert values(log.read(spark), "src_offset", "value") == in_order
+
+
+def test_a_fan_out_reaches_topics_of_any_format_once(spark, out):
+    def send(*routes):
+        rows = topic(*({"value": route, "route": route} for route in routes))
+        fan_out(frame(spark, rows, f"{schemas.MESSAGE}, route string"), "route", topics, "batch=0")
+
+    formats = {"moved": "parquet", "copied": "json", "idle": "parquet"}
+    topics = {name: Topic(f"{out}/{name}", file_format) for name, file_format in formats.items()}
+    send("moved", "copied", "moved")
+    send("moved", "copied", "idle")
+    received = {name: values(each.read(spark), "src_offset") for name, each in topics.items()}
+    assert received == {"moved": [0, 2], "copied": [1], "idle": []}
+    for name in ("moved", "idle"):
+        written = spark.read.parquet(f"{out}/{name}/batch=0")
+        assert written.columns == [*schemas.ENVELOPE_COLUMNS, "value"]
+
+
+def test_a_message_keeps_its_timestamp_on_the_way_through_kafka(spark):
+    sent = to_kafka_records(frame(spark, topic({"record_ms": 7}), schemas.MESSAGE))
+    foreign = sent.withColumn("headers", F.lit(None))
+    records = sent.union(foreign).selectExpr(
+        "*", "0L AS `offset`", "0 AS `partition`", "timestamp_millis(9000) AS `timestamp`"
+    )
+    assert sorted(values(from_kafka_records(records), "record_ms")) == [7, 9000]
 
 
 def test_kafka_records_map_to_messages_and_back(spark):
@@ -66,7 +92,11 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert messages.dtypes == frame(spark, topic({}), schemas.MESSAGE).dtypes
     key, value, headers = to_kafka_records(messages).first()
     assert (key, value) == ("é", None)
-    assert dict(headers) == {"src_offset": b"8589934592", "src_partition": b"2", "record_ms": b"5000"}
+    assert dict(headers) == {
+        "src_offset": b"8589934592",
+        "src_partition": b"2",
+        "record_ms": b"5000",
+    }
 
 
 def test_a_merge_table_counts_each_version_once_and_keeps_old_ones(any_spark, out):
@@ -80,13 +110,22 @@ def test_a_merge_table_counts_each_version_once_and_keeps_old_ones(any_spark, ou
     assert table.read().collect() == []
     for version in (0, 1, 1, 9, 10, 0):
         upsert(version, "each", f"only{version}")
-    assert folders.child_names(any_spark, out) == ["changes=1", "changes=10", "snapshot=0", "snapshot=9"]
+    versions = folders.child_names(any_spark, out)
+    assert versions == ["changes=1", "changes=10", "snapshot=0", "snapshot=9"]
     assert dict(table.read(before=9).collect()) == {"each": 2, "only0": 1, "only1": 1}
-    assert dict(table.read(covering=frame(any_spark, [("each",)], "k string")).collect())["each"] == 4
+    wanted = frame(any_spark, [("each",)], "k string")
+    assert dict(table.read(covering=wanted).collect())["each"] == 4
     with pytest.raises(ValueError, match="too late"):
         upsert(5, "each")
 
 
+def test_a_reader_of_a_merge_table_sees_what_its_writer_adds(spark, out):
+    writer, reader = (MergeTable(spark, out, "id bigint", keep_all) for _ in range(2))
+    for version in range(3):
+        writer.upsert(spark.range(1), version)
+        assert reader.read().count() == version + 1
+
+
 def test_a_replay_releases_log_order_even_where_offsets_tie(spark, out):
     rows = [{"src_offset": 2**33, "src_partition": n, "record_ms": 9 - n} for n in (2, 0, 1)]
     replay = Replay(frame(spark, rows, schemas.MESSAGE), out)

@@ -25,7 +25,9 @@ from tests.support import (
 from verdictflow import schemas
 from verdictflow.functions.instants import DAY_MS, HOUR_MS, MINUTE_MS
 from verdictflow.operators.expiry import Expiry
+from verdictflow.operators.routing import Routing
 from verdictflow.settings import Settings, Topics
+from verdictflow.sources.archive import Archive
 from verdictflow.sources.replay import Replay
 from verdictflow.sources.service import RecordedService
 from verdictflow.sources.topics import Topic
@@ -37,7 +39,7 @@ def replay_of(spark, rows, folder, batches, schema=schemas.MESSAGE):
 
 
 def play_with_crash(job, *replays):
-    """Play to the end, with a crash after the second batch's writes, so that it is handled twice."""
+    """Play to the end, crashing after the second batch's writes so that it is handled twice."""
 
     def crash(batch_no):
         if batch_no == 1:
@@ -51,7 +53,8 @@ def play_with_crash(job, *replays):
 def test_a_domain_fetched_in_one_batch_hits_in_all_later_ones(spark, awkward_archive, out):
     rows = enrichment.enrich_activities_stream(spark, awkward_archive, out).collect()
     columns = "src_partition, src_offset, route, out_key, domain, event_ms, suspect"
-    assert_same_rows([row[:7] for row in rows], defined("enrich_activities", awkward_archive, columns)[1])
+    _, expected = defined("enrich_activities", awkward_archive, columns)
+    assert_same_rows([row[:7] for row in rows], expected)
 
     batches = [row.batch_no for row in sorted(rows, key=lambda r: (r.src_offset, r.src_partition))]
     assert batches == sorted(batches) and set(batches) == {0, 1, 2}
@@ -66,7 +69,8 @@ def test_a_domain_fetched_in_one_batch_hits_in_all_later_ones(spark, awkward_arc
 def test_a_crash_before_the_commit_loses_and_doubles_nothing(spark, awkward_archive, out):
     rows = enrichment.enrich_stream_restart(spark, awkward_archive, out).collect()
     columns = "src_partition, src_offset, route, event_ms, suspect"
-    assert_same_rows([row[:5] for row in rows], defined("enrich_activities", awkward_archive, columns)[1])
+    _, expected = defined("enrich_activities", awkward_archive, columns)
+    assert_same_rows([row[:5] for row in rows], expected)
     assert {row.run_no for row in rows} == {1, 2}
     assert set(Counter(row["msg_key"] for row in stored(f"{out}/verdicts")).values()) == {1}
     assert sum(row["messages"] for row in stored(f"{out}/state/totals/snapshot=2")) == len(rows)
@@ -75,7 +79,7 @@ def test_a_crash_before_the_commit_loses_and_doubles_nothing(spark, awkward_arch
 def test_counters_are_published_after_every_batch(spark, archive, out):
     folder = archive(
         activity_messages=topic(
-            *(activity_message(d) for d in ("new.test", "new.test", "", "new.test", "down.test")), {}
+            *map(activity_message, ("new.test", "new.test", "", "new.test", "down.test")), {}
         ),
         service_replies=[reply("new.test")],
     )
@@ -91,6 +95,17 @@ def test_counters_are_published_after_every_batch(spark, archive, out):
     assert sorted(row["messages"] for row in stored(f"{out}/state/totals")) == [3, 6]
 
 
+def test_a_large_cache_is_probed_by_the_lookup_key(split_spark, archive, out):
+    folder = archive(verdict_messages=topic(verdict_message("a.test", True)))
+    replay = replay_of(split_spark, [activity_message("A.test")], f"{out}/source", 1)
+    settings = Settings.for_archive(
+        Archive(split_spark, folder), out, replay.topic, routing=Routing("lower(domain)")
+    )
+    service = enrichment.EnrichmentService(split_spark, settings)
+    service.job().play(replay)
+    assert values(service.state.ledger(), "cache_hit", "suspect") == [(True, True)]
+
+
 def test_by_arrival_time_an_expired_entry_stays_expired_for_late_rows(spark, archive):
     expires = START + 90 * MINUTE_MS
     folder = archive(
@@ -130,7 +145,9 @@ def test_the_live_service_follows_the_changelog_and_sweeps_by_the_wall_clock(spa
         for log, rows in ((source, [activity_message("a.test", now)]), (lookup, announced)):
             if rows:
                 log.append(frame(spark, topic(*rows), schemas.MESSAGE), f"step={number}")
-        service = enrichment.EnrichmentService(spark, settings, follow_lookup=True, now_ms=lambda: now)
+        service = enrichment.EnrichmentService(
+            spark, settings, follow_lookup=True, now_ms=lambda: now
+        )
         service.job().start(availableNow=True).awaitTermination()
         return values(service.state.ledger(), "cache_hit", "suspect")[-1]
 
@@ -143,7 +160,9 @@ def test_the_live_service_follows_the_changelog_and_sweeps_by_the_wall_clock(spa
 def test_the_rehearsal_routes_every_message(spark, archive):
     folder = archive(
         activity_messages=topic(*map(activity_message, ("new.test", "", "told.test", "down.test"))),
-        verdict_messages=topic(verdict_message("other.test", False), verdict_message("told.test", True)),
+        verdict_messages=topic(
+            verdict_message("other.test", False), verdict_message("told.test", True)
+        ),
         service_replies=[reply("new.test")],
         request_templates=[("only", '{"url": "%DOMAIN%"}')],
     )
@@ -157,23 +176,30 @@ def test_the_rehearsal_routes_every_message(spark, archive):
 
 
 def test_known_ids_survive_a_crash_and_messages_pass_unchanged(spark, tmp_path):
-    texts = [json.dumps({"ACTIVITYID": key, "N": n}) for n, key in enumerate([*"aabcba", None, None])]
+    ids = [*"aabcba", None, None]
+    texts = [json.dumps({"ACTIVITYID": key, "N": n}) for n, key in enumerate(ids)]
     rows = [{"msg_key": "k", "value": text} for text in [*texts, "made-up junk"]]
     replay = replay_of(spark, rows, tmp_path / "source", 3)
     kept, quarantine = Topic(f"{tmp_path}/kept"), Topic(f"{tmp_path}/quarantine")
     job = dedupe.drop_resends(replay.topic.read_stream(spark), kept, quarantine, str(tmp_path))
     play_with_crash(job, replay)
-    assert values(kept.read(spark), "msg_key", "value") == [("k", texts[n]) for n in (0, 2, 3, 6, 7)]
+    originals = [("k", texts[n]) for n in (0, 2, 3, 6, 7)]
+    assert values(kept.read(spark), "msg_key", "value") == originals
     assert values(quarantine.read(spark), "value") == ["made-up junk"]
 
 
 def test_an_activity_waits_for_a_verdict_that_takes_effect_before_it(spark, tmp_path):
     visits = [activity("late.test", START + 5), activity("a.test", START + 5), activity("a.test")]
-    changes = [verdict("a.test", True, START + 5), verdict("a.test", None, START + 9), verdict("late.test", True)]
+    changes = [
+        verdict("a.test", True, START + 5),
+        verdict("a.test", None, START + 9),
+        verdict("late.test", True),
+    ]
     source = replay_of(spark, visits, tmp_path / "source", 3, schemas.ACTIVITY)
     lookup = replay_of(spark, changes, tmp_path / "lookup", 3, schemas.CHANGELOG)
     join = joins.ChangingCacheJoin(spark, str(tmp_path), lookup.earliest_waiting_ms)
-    play_with_crash(join.job(source.topic.read_stream(spark), lookup.topic.read_stream(spark)), source, lookup)
+    job = join.job(source.topic.read_stream(spark), lookup.topic.read_stream(spark))
+    play_with_crash(job, source, lookup)
     assert values(join.enriched.read(spark), "suspect") == [True, True, False]
 
 
@@ -209,7 +235,8 @@ def test_hot_domains_are_found_among_more_domains_than_the_sketch_holds(spark, a
     counts = {"third.test": 10_000, "just.test": 300, "nearly.test": 239}
     counts |= {f"rare{n}.test": 1 for n in range(30_000 - sum(counts.values()))}
     domains = [*Counter(counts).elements(), " ", None]
-    rows = [{"value": json.dumps({"DOMAIN": domain})} for step in range(7) for domain in domains[step::7]]
+    mixed = [domain for step in range(7) for domain in domains[step::7]]
+    rows = [{"value": json.dumps({"DOMAIN": domain})} for domain in mixed]
     hot = monitors.approx_hot_domains(spark, archive(activity_messages=topic(*rows))).collect()
     assert {row.domain for row in hot} == {"third.test", "just.test"}
     for domain, estimate, total in hot:

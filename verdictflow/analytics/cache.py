@@ -48,7 +48,7 @@ def cache_hit_rate_hourly(
 def sizes_at_sweeps(verdicts: DataFrame, expiry: Expiry, from_ms: int, to_ms: int) -> DataFrame:
     """The entries ``kept`` and ``evicted`` at every sweep from ``from_ms`` to ``to_ms`` inclusive.
 
-    Verdicts are not paired with sweeps. Each adds one at the first sweep that keeps it and takes one
+    Verdicts are not paired with sweeps. Each adds 1 at the first sweep that keeps it and takes 1
     away at the first that does not, and a running sum over the sweeps gives the size.
     """
     first_sweep = -(-from_ms // expiry.sweep_ms) * expiry.sweep_ms
@@ -78,7 +78,10 @@ def sizes_at_sweeps(verdicts: DataFrame, expiry: Expiry, from_ms: int, to_ms: in
         per_sweep, [], ["sweep_ms"], held=total("added"), held_suspect=total("added_suspect")
     )
     return running.selectExpr(
-        "sweep_ms", "held + added AS kept", "held_suspect + added_suspect AS kept_suspect", "evicted"
+        "sweep_ms",
+        "held + added AS kept",
+        "held_suspect + added_suspect AS kept_suspect",
+        "evicted",
     )
 
 

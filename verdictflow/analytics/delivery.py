@@ -21,7 +21,9 @@ def throughput(enriched: DataFrame, window_ms: int) -> DataFrame:
     )
 
 
-def enriched_throughput(spark: SparkSession, data_dir: str, window_ms: int = MINUTE_MS) -> DataFrame:
+def enriched_throughput(
+    spark: SparkSession, data_dir: str, window_ms: int = MINUTE_MS
+) -> DataFrame:
     """Enriched messages per second, minute by minute."""
     return throughput(spread(Archive(spark, data_dir).table("enriched_messages")), window_ms)
 

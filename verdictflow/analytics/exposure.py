@@ -63,7 +63,7 @@ def exposure_by_user(activities: DataFrame, verdicts: DataFrame) -> DataFrame:
         with_cached_verdict(counted, changelog.current_verdicts(verdicts))
         .groupBy("user_id", F.expr("if(suspect, domain, NULL) AS suspect_domain"))
         .agg(
-            F.expr("max(if(email <> '', struct(src_offset, src_partition, email), NULL)) AS contact"),
+            F.max(F.when(F.col("email") != "", F.struct(*LOG_ORDER, "email"))).alias("contact"),
             F.expr("count(*) AS visits"),
             F.expr("count_if(suspect) AS suspect_visits"),
             F.expr("count_if(NOT lookup_complete) AS unknown_visits"),
@@ -104,7 +104,8 @@ def widest_reach(activities: DataFrame, verdicts: DataFrame, places: int) -> Dat
         )
     )
     # Spark applies a rank limit before the shuffle too, so a day's domains never meet in one task.
-    ranking = Window.partitionBy("event_day").orderBy(F.desc("users"), F.desc("activities"), "domain")
+    widest_first = [F.desc("users"), F.desc("activities"), "domain"]
+    ranking = Window.partitionBy("event_day").orderBy(*widest_first)
     return (
         daily.withColumn("place", F.row_number().over(ranking))
         .where(f"place <= {places}")

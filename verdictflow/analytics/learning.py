@@ -24,6 +24,12 @@ ACTIONS = ("view", "search", "login", "download", "upload", "post")
 HABITS = ("hour", "place", "action", "domain")
 
 _NAME_FEATURES = 2**15
+# What a vowel, a consonant and a digit become in the pattern of a name.
+_CHARACTER_KINDS = {
+    **dict.fromkeys("aeiou", "a"),
+    **dict.fromkeys("bcdfghjklmnpqrstvwxyz", "b"),
+    **dict.fromkeys("0123456789", "0"),
+}
 _RESTARTS = 6
 # How many activities' worth of trust the population gets against a user's own history.
 _PRIOR_WEIGHT = 5
@@ -37,8 +43,9 @@ def _with_name_features(domains: DataFrame) -> DataFrame:
         return f"transform({starts}, i -> substring({text}, i, {length}))"
 
     name = F.concat(F.lit("^"), ascii_lower("domain"), F.lit("$"))
-    pattern = F.translate("_name", "eiou" "cdfghjklmnpqrstvwxyz" "123456789", "a" * 4 + "b" * 20 + "0" * 9)
-    tokens = domains.withColumn("_name", name).withColumn("_pattern", pattern).selectExpr(
+    pattern = F.translate("_name", "".join(_CHARACTER_KINDS), "".join(_CHARACTER_KINDS.values()))
+    spelled = domains.withColumn("_name", name).withColumn("_pattern", pattern)
+    tokens = spelled.selectExpr(
         *domains.columns, f"concat({pieces('_name', 3)}, {pieces('_pattern', 4)}) AS _tokens"
     )
     hashing = HashingTF(
@@ -124,7 +131,9 @@ def hourly_forecast(calls: DataFrame, from_ms: int, hours: int, history_days: in
         .withColumn("exposure", F.expr("if(seen IS NULL, NULL, day_level)"))
         .withColumns(
             {
-                "shape": F.try_divide(F.sum("seen").over(same_hour), F.sum("exposure").over(same_hour)),
+                "shape": F.try_divide(
+                    F.sum("seen").over(same_hour), F.sum("exposure").over(same_hour)
+                ),
                 "any_level": F.avg("day_level").over(same_hour),
             }
         )
@@ -189,7 +198,7 @@ def unusual_days(activities: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Score each user's days by how much more they look like somebody else than like that user.
 
     For each habit (three-hour part of the day, place, action, domain) the user's profile is the
-    distribution of its values on all their other days, smoothed towards that of all users. A habit's
+    distribution of its values on their other days, smoothed towards that of all users. A habit's
     score is the day's mean log ratio of the population's probability to the profile's: below 0 for
     habitual behaviour, above 0 for foreign. ``score`` adds them up, damped for days with few
     activities; a user seen on one day only scores 0.

@@ -1,6 +1,6 @@
 """What the producers really send: how late, how complete and in which shape."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdictflow.functions.geo import on_globe
@@ -92,14 +92,23 @@ def activity_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_checks(Archive(spark, data_dir).table("activity_history"))
 
 
+def _outline(value: Column) -> Column:
+    """Readable JSON with the texts and numbers of its members blanked, and their types kept."""
+    # A quote after a letter ends a name, unless it stands in a single-quoted text.
+    after_name = r'":(?<=\w":)\s*+'
+    blanked = F.regexp_replace(value, after_name + r'"(?:[^"\\]++|\\.)*+"', '":""')
+    blanked = F.regexp_replace(blanked, after_name + r"-?\d[\d.eE+-]*+", '":0')
+    return F.when(value.contains("'"), value).otherwise(blanked)
+
+
 def member_census(messages: DataFrame) -> DataFrame:
     """Each top-level member name and JSON type in the readable activity messages.
 
-    Unlike the decoder, this sees unknown and null members. Messages are counted by shape first,
-    because there are few shapes and many messages.
+    Unlike the decoder, this sees unknown and null members. That takes a much slower parse, so the
+    messages are counted by outline first and only the outlines are taken apart.
     """
-    shape = """
-        array_distinct(transform(map_entries(members), member -> struct(
+    members = """
+        inline(array_distinct(transform(map_entries(members), member -> struct(
             member.key AS member_name,
             CASE substring_index(schema_of_variant(member.value), '<', 1)
                 WHEN 'STRING' THEN 'string'
@@ -108,19 +117,25 @@ def member_census(messages: DataFrame) -> DataFrame:
                 WHEN 'BOOLEAN' THEN 'boolean'
                 WHEN 'VOID' THEN 'null'
                 ELSE 'number'
-            END AS json_type))) AS shape"""
-    shapes = (
+            END AS json_type))))"""
+    tallies = [
+        F.expr("sum(messages) AS messages"),
+        F.expr("min(first_ms) AS first_ms"),
+        F.expr("max(last_ms) AS last_ms"),
+    ]
+    outlines = (
         decode_activities(messages, fields=[])
         .where("reason IS NULL")
-        .withColumn("members", F.from_json("value", "map<string, variant>", LENIENT_JSON))
-        .groupBy(F.expr(shape))
-        .agg(F.expr("count(*) AS n"), F.expr("min(record_ms) AS lo"), F.expr("max(record_ms) AS hi"))
+        .selectExpr("value", "1L AS messages", "record_ms AS first_ms", "record_ms AS last_ms")
+        .groupBy(_outline(F.col("value")).alias("outline"))
+        .agg(*tallies)
     )
     known = F.col("member_name").isin(*ACTIVITY_MEMBERS.values())
     return (
-        shapes.selectExpr("inline(shape)", "n", "lo", "hi")
+        outlines.withColumn("members", F.from_json("outline", "map<string, variant>", LENIENT_JSON))
+        .selectExpr(members, "messages", "first_ms", "last_ms")
         .groupBy("member_name", "json_type", known.alias("in_schema"))
-        .agg(F.expr("sum(n) AS messages"), F.expr("min(lo) AS first_ms"), F.expr("max(hi) AS last_ms"))
+        .agg(*tallies)
     )
 
 

@@ -33,7 +33,9 @@ def hourly_health(calls: DataFrame) -> DataFrame:
             f"count_if(answered AND status <> {TOO_MANY_REQUESTS}"
             " AND status NOT BETWEEN 200 AND 299) AS http_errors"
         ),
-        F.expr("count_if(answered AND status BETWEEN 200 AND 299 AND verdict IS NULL) AS bad_bodies"),
+        F.expr(
+            "count_if(answered AND status BETWEEN 200 AND 299 AND verdict IS NULL) AS bad_bodies"
+        ),
         F.expr("count_if(verdict IS NULL) / count(*) AS failure_rate"),
         F.expr("avg(latency_ms) AS mean_latency_ms"),
         F.expr("max(latency_ms) AS max_latency_ms"),
@@ -145,7 +147,7 @@ def redundant_lookups(spark: SparkSession, data_dir: str, ttl_ms: int = Expiry.t
 
 
 def latency_quantiles(calls: DataFrame) -> DataFrame:
-    """Latency percentiles per day and outcome, from a sketch that is off by 0.1% of ranks at most."""
+    """Latency percentiles per day and outcome, from a sketch off by at most 0.1% of the ranks."""
     return (
         distinct_calls(calls.where("latency_ms IS NOT NULL"), "latency_ms")
         .groupBy(utc_day("called_ms").alias("call_day"), outcome(F.col("verdict")).alias("outcome"))

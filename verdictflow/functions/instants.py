@@ -23,7 +23,8 @@ def parse_instant(text: Column | str) -> Column:
     """A strict ISO-8601 instant cut to milliseconds; null if it is malformed or before 1970."""
     text = _column(text)
     millis = F.when(text.rlike(_ISO_INSTANT), F.unix_millis(text.try_cast("timestamp")))
-    return F.when(millis >= 0, millis)
+    # Unlike a CASE, this names the parsed value once and so parses once.
+    return F.nullif(F.greatest(millis, F.lit(-1)), F.lit(-1))
 
 
 def format_instant(ms: Column | str) -> Column:

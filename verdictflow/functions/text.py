@@ -25,7 +25,7 @@ def normal_domain(domain: Column | str) -> Column:
 
 
 def parent_domains(domain: Column | str) -> Column:
-    """Every text after a dot that still holds a dot: ``a.b.c.test`` has ``b.c.test``, ``c.test``."""
+    """Every text after a dot that still holds a dot: ``a.b.c.d`` has ``b.c.d`` and ``c.d``."""
     labels = F.split(domain, r"\.")
     count = F.size(labels)
     depths = F.when(count > 2, F.sequence(count - 1, F.lit(2)))

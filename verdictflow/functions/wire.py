@@ -28,10 +28,10 @@ def activity_json() -> Column:
     return F.to_json(F.expr(_ACTIVITY), _WITHOUT_NULLS)
 
 
-def enriched_json() -> Column:
-    """The row's activity with its ``suspect`` and ``lookup_complete`` flags as enriched JSON."""
-    record = f"struct({_ACTIVITY} AS ACTIVITY, suspect AS SUSPECT, lookup_complete)"
-    return F.to_json(F.expr(record), _WITHOUT_NULLS)
+def enriched_json(activity: Column | str) -> Column:
+    """Activity JSON with the row's ``suspect`` and ``lookup_complete`` flags as enriched JSON."""
+    flags = """concat(',"SUSPECT":', suspect, ',"lookup_complete":', lookup_complete, '}')"""
+    return F.concat(F.lit('{"ACTIVITY":'), activity, F.expr(flags))
 
 
 def verdict_json() -> Column:

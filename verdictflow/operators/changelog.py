@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from verdictflow.functions.log import LOG_ORDER, last_in_log
 from verdictflow.operators.codec import accepted, decode_verdicts
 from verdictflow.operators.ordered import asof_join, greatest, with_earlier, with_previous
+from verdictflow.runtime.sizing import spread
 
 
 def from_messages(messages: DataFrame) -> DataFrame:
@@ -41,6 +42,11 @@ def current_verdicts(changelog: DataFrame, *columns: str) -> DataFrame:
     return entries(latest_per_key(changelog.select(*needed)), *columns)
 
 
+def cache_of(messages: DataFrame, *columns: str) -> DataFrame:
+    """The :func:`current_verdicts` of all that a raw changelog topic holds."""
+    return current_verdicts(from_messages(spread(messages)), *columns)
+
+
 def suspect_domains(changelog: DataFrame) -> DataFrame:
     """Each ``domain`` whose current verdict is suspect."""
     return current_verdicts(changelog).where("suspect").select("domain")

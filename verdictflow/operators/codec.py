@@ -46,7 +46,8 @@ def _parse(messages: DataFrame, members: str, check: str = "NULL") -> DataFrame:
     return (
         messages.select("*", F.inline_outer(F.array(parsed)))
         .selectExpr("*", reason)
-        .selectExpr("* EXCEPT (_items, _corrupt)", f"if(reason IS NULL, {_RECORD}, NULL) AS _record")
+        .withColumn("_record", F.expr(f"if(reason IS NULL, {_RECORD}, NULL)"))
+        .drop("_items", "_corrupt")
     )
 
 

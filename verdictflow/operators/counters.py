@@ -32,13 +32,13 @@ def sums(*names: str) -> list[Column]:
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
 
 
-def partition_totals(routed: DataFrame) -> DataFrame:
-    """Per source partition, all counters and the greatest event time."""
-    reached = F.max("event_ms").alias("partition_ms")
-    return routed.groupBy("src_partition").agg(reached, *counters(*COUNTERS))
+def as_partition_totals(routed: DataFrame) -> DataFrame:
+    """Each message as what it adds to the totals of its source partition."""
+    counted = (f"if({condition}, 1L, 0L) AS {name}" for name, condition in COUNTERS.items())
+    return routed.selectExpr("src_partition", "event_ms AS partition_ms", *counted)
 
 
 def merge_partition_totals(totals: DataFrame) -> DataFrame:
-    """Combine the :func:`partition_totals` of several batches."""
+    """Per source partition, the sum of each counter and the greatest event time."""
     reached = F.max("partition_ms").alias("partition_ms")
     return totals.groupBy("src_partition").agg(reached, *sums(*COUNTERS))

@@ -12,8 +12,10 @@ from verdictflow.runtime.folders import materialize
 
 
 def with_date(activities: DataFrame) -> DataFrame:
-    """Add ``date_ms``: the activity's ``date_text`` if that is a valid date, else null."""
-    return activities.withColumn("date_ms", parse_instant("date_text"))
+    """Add ``date_ms``, null unless ``date_text`` is a valid date, and whether it is ``undated``."""
+    return activities.withColumns(
+        {"date_ms": parse_instant("date_text"), "undated": F.isnull("date_text")}
+    )
 
 
 def dated(activities: DataFrame) -> DataFrame:
@@ -23,13 +25,19 @@ def dated(activities: DataFrame) -> DataFrame:
     return activities.withColumn("date_ms", date_ms).where("date_ms IS NOT NULL")
 
 
-def with_partition_time(activities: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+def with_partition_time(
+    activities: DataFrame, carried: DataFrame | None = None, stored: bool = False
+) -> DataFrame:
     """Add ``partition_ms``: the greatest ``date_ms`` at a lower offset of the same partition.
 
     ``carried`` has the ``partition_ms`` that each ``src_partition`` reached in earlier batches.
     """
     timed = with_earlier(
-        activities, ["src_partition"], ["src_offset"], partition_ms=greatest("date_ms")
+        activities,
+        ["src_partition"],
+        ["src_offset"],
+        stored=stored,
+        partition_ms=greatest("date_ms"),
     )
     if carried is None:
         return timed
@@ -47,23 +55,25 @@ def with_event_time(activities: DataFrame, carried: DataFrame | None = None) ->
     The source is ``own`` for a valid date and ``partition`` where a missing date falls back on the
     partition's time. It is ``none`` if there is nothing to fall back on and ``invalid`` for any
     other date; those two have no event time.
+
+    Large input is stored on the way. Then only positions and dates are sorted, and only the undated
+    rows are shuffled whole.
     """
     if sizing.fits_one_task(activities):
         timed = with_partition_time(activities, carried)
     else:
-        # Only positions and dates are sorted, and only the few undated rows are shuffled whole.
-        dates = activities.selectExpr(*POSITION, "date_ms", "date_text IS NULL AS undated")
-        fallback = with_partition_time(dates, carried).where("undated")
+        activities = materialize(activities)
+        dates = activities.select(*POSITION, "date_ms", "undated")
+        fallback = with_partition_time(dates, carried, stored=True).where("undated")
         fallback = materialize(fallback.select(*POSITION, "partition_ms"))
-        timed = activities.where("date_text IS NOT NULL").unionByName(
-            activities.where("date_text IS NULL").join(fallback, list(POSITION)),
-            allowMissingColumns=True,
+        timed = activities.where("NOT undated").unionByName(
+            activities.where("undated").join(fallback, list(POSITION)), allowMissingColumns=True
         )
     return timed.selectExpr(
-        "* EXCEPT (partition_ms)",
-        "if(date_text IS NULL, partition_ms, date_ms) AS event_ms",
+        "* EXCEPT (partition_ms, undated)",
+        "if(undated, partition_ms, date_ms) AS event_ms",
         """CASE WHEN date_ms IS NOT NULL THEN 'own'
-                WHEN date_text IS NOT NULL THEN 'invalid'
+                WHEN NOT undated THEN 'invalid'
                 WHEN partition_ms IS NOT NULL THEN 'partition'
                 ELSE 'none'
            END AS time_source""",

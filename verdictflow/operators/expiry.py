@@ -64,7 +64,7 @@ def with_lookups(domains: DataFrame, cached_until: str = "NULL") -> DataFrame:
                 struct(visits[i].expires_ms AS until, concat(cache.misses, array(i)) AS misses)),
             cache -> transform(
                 cache.misses,
-                (i, n) -> slice(visits, i + 1, coalesce(get(cache.misses, n + 1), size(visits)) - i))
+                (i, n) -> slice(visits, i + 1, nvl(get(cache.misses, n + 1), size(visits)) - i))
         ) AS lookups"""
     return domains.selectExpr("* EXCEPT (visits)", lookups)
 

@@ -54,7 +54,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) ->
     spark = rows.sparkSession
     limit = sizing.slice_limit(spark)
     return (
-        rows.where(sizing.in_sample(F.struct(*keys, *spread_by), sizing.slice_rows(spark)))
+        rows.where(sizing.in_sample([*keys, *spread_by], sizing.slice_rows(spark)))
         .groupBy(F.xxhash64(*keys).alias("_key"))
         .agg(F.ceil(F.count("*") / sizing.SAMPLES_PER_SLICE).alias("slices"))
         .where("slices > 1")

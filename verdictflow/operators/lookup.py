@@ -36,11 +36,16 @@ def visits_per_domain(activities: DataFrame, name: str = "activities") -> DataFr
 
 def missed_domains(activities: DataFrame, cache: DataFrame, name: str = "misses") -> DataFrame:
     """The rows of :func:`visits_per_domain` whose domain the cache does not know."""
-    return visits_per_domain(activities, name).join(cache, "domain", "left_anti")
+    # An anti join would be pushed below the count, where a busy domain's rows meet in one task.
+    visited = visits_per_domain(activities, name).join(cache, "domain", "left")
+    return visited.where("suspect IS NULL").select("domain", name)
 
 
 def fetch(
-    domains: DataFrame, service: ReputationService, rules: Rules = Rules.CORRECTED, only: str = "true"
+    domains: DataFrame,
+    service: ReputationService,
+    rules: Rules = Rules.CORRECTED,
+    only: str = "true",
 ) -> DataFrame:
     """Ask about domains. Adds the reply, the ``fetched`` verdict and the time ``fetched_ms``."""
     return service.ask(domains, only).withColumns(
@@ -51,15 +56,20 @@ def fetch(
 def wanted_domains(activities: DataFrame) -> DataFrame:
     """Each ``lookup_key`` as ``domain``, with its number of ``messages``.
 
-    ``stamp_ms`` is their latest event time and ``cause`` the last one's position.
+    ``stamp_ms`` is their latest event time, and ``cause`` the position with the highest offset.
     """
+    # Plain numbers are aggregated by hashing; the greatest of a struct would need a sort.
+    cause = F.struct(
+        F.max("src_offset").alias("src_offset"),
+        F.max_by("src_partition", "src_offset").alias("src_partition"),
+    )
     return (
         activities.where("lookup_key IS NOT NULL")
         .groupBy(F.expr("lookup_key AS domain"))
         .agg(
             F.expr("count(*) AS messages"),
             F.expr("max(event_ms) AS stamp_ms"),
-            F.max(log_position()).alias("cause"),
+            cause.alias("cause"),
         )
     )
 
@@ -182,7 +192,8 @@ def read_through(activities: DataFrame, service: ReputationService, expiry: Expi
     visits = (
         activities.groupBy("domain", "period_ms")
         .agg(F.min(F.struct("event_ms", *LOG_ORDER)).alias("first"))
-        .withColumns({"clock_ms": F.col("period_ms"), "expires_ms": expiry.due(F.col("first.event_ms"))})
+        .withColumnRenamed("period_ms", "clock_ms")
+        .withColumn("expires_ms", expiry.due(F.col("first.event_ms")))
     )
     verdicts = fetch(activities.select("domain").distinct(), service)
     verdicts = materialize(verdicts.selectExpr("domain", "fetched AS suspect").dropna())

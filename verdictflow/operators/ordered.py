@@ -9,13 +9,16 @@ Keys of ordinary size are one slice and cost one shuffle, as a plain window does
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from verdictflow.functions.log import LOG_ORDER
 from verdictflow.runtime import sizing
 from verdictflow.runtime.folders import materialize
 
+# Below this, finding the cuts takes longer than one task needs for all the rows.
+_FEWEST_SLICES = 10
+
 
 class Running(NamedTuple):
     """An aggregate that can be taken slice by slice. ``combine`` must pass over nulls."""
@@ -36,45 +39,50 @@ def total(value: Column | str) -> Running:
 
 
 def with_earlier(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **running: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    stored: bool = False,
+    **running: Running,
 ) -> DataFrame:
     """Add aggregates over the rows that have the same ``keys`` and come strictly earlier.
 
     ``order`` names columns, ascending, that no two rows of a key share. Without keys all rows are
-    one sequence.
+    one sequence. Large input is read several times, so it is stored first unless it is ``stored``.
     """
     if not keys:
         whole = rows.withColumn("_whole", F.lit(0))
-        return with_earlier(whole, ["_whole"], order, **running).drop("_whole")
+        return with_earlier(whole, ["_whole"], order, stored=stored, **running).drop("_whole")
     row_count = 0
     if not sizing.fits_one_task(rows):
-        rows = materialize(rows)
+        rows = rows if stored else materialize(rows)
         row_count = rows.count()
-    if row_count <= sizing.slice_rows(rows.sparkSession):
-        return _scan(rows, keys, order, running, lambda _: F.lit(None))
+    if row_count <= _FEWEST_SLICES * sizing.slice_rows(rows.sparkSession):
+        return _scan(rows, keys, order, running)
 
     sliced = _with_slices(rows, keys, order, row_count)
-    carried = F.broadcast(_carried_into_slices(sliced, running))
-    joined = sliced.join(carried, ["_group", "_slice"], "left")
-    scanned = _scan(joined, [*keys, "_slice"], order, running, lambda name: joined[f"_{name}"])
-    return scanned.select(*rows.columns, *running)
+    # Leading with a hash lets the sort tell most rows apart without comparing their keys.
+    lane = ["_lane", "_slice", *keys]
+    scanned = _scan(sliced, lane, order, running).withColumn("_group", F.struct(*keys))
+    carried = F.broadcast(_carried_into_slices(sliced, keys, running))
+    return scanned.join(carried, ["_slice", "_group"], "left").select(
+        *rows.columns,
+        *(each.combine(F.col(n), F.col(f"_{n}")).alias(n) for n, each in running.items()),
+    )
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[str]):
+def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    running: Mapping[str, Running],
-    carried: Callable[[str], Column],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], running: Mapping[str, Running]
 ) -> DataFrame:
     earlier = _earlier_rows(keys, order)
     return rows.withColumns(
         {
-            name: combine(aggregate(value).over(earlier), carried(name))
+            name: combine(aggregate(value).over(earlier), F.lit(None))
             for name, (value, aggregate, combine) in running.items()
         }
     )
@@ -83,7 +91,7 @@ def _scan(
 def _with_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int
 ) -> DataFrame:
-    """Add ``_group``, ``_cuts`` (null unless the key is hot) and the row's ``_slice``.
+    """Add whether the key is ``_hot``, if so the row's ``_slice``, and a hash of both as ``_lane``.
 
     Slices grow with the table, so there are about ``slice_limit`` cuts in all at any size. That
     bounds the sample, the cuts and the carried values, whichever keys are hot.
@@ -94,33 +102,41 @@ def _with_slices(
     step = sizing.SAMPLES_PER_SLICE
     place = F.struct(*order)
 
-    grouped = rows.withColumn("_group", F.struct(*keys))
-    sample = F.sort_array(F.collect_list(place))
-    cuts = (
-        grouped.where(sizing.in_sample(F.struct(*keys, *order), rows_per_slice))
-        .groupBy("_group")
+    # Keys with the same hash share their cuts, which does no harm: any cuts give the same result.
+    hashed = rows.withColumns({"_hash": F.xxhash64(*keys), "_place": place})
+    sample = F.sort_array(F.collect_list("_place"))
+    cuts = materialize(
+        hashed.where(sizing.in_sample([*keys, *order], rows_per_slice))
+        .groupBy("_hash")
         .agg(F.filter(sample, lambda _, index: index % step == step - 1).alias("_cuts"))
         .where("size(_cuts) > 0")
     )
-    sliced = grouped.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.lit(0))
+    sliced = hashed.join(F.broadcast(cuts), "_hash", "left").withColumn(
+        "_slice", F.expr("if(_cuts IS NULL, NULL, 0)")
+    )
     # A binary search for the number of cuts below the row, unrolled so that it is compiled.
-    for bit in reversed(range(limit.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        passed = F.get("_cuts", further - 1) < place
-        sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return sliced
+    for stride in (1 << bit for bit in reversed(range(limit.bit_length()))):
+        passed = f"get(_cuts, _slice + {stride - 1}) < _place"
+        sliced = sliced.withColumn("_slice", F.expr(f"if({passed}, _slice + {stride}, _slice)"))
+    return sliced.selectExpr(
+        "* EXCEPT (_hash, _place, _cuts)",
+        "_cuts IS NOT NULL AS _hot",
+        "xxhash64(_hash, _slice) AS _lane",
+    )
 
 
-def _carried_into_slices(sliced: DataFrame, running: Mapping[str, Running]) -> DataFrame:
+def _carried_into_slices(
+    sliced: DataFrame, keys: Sequence[str], running: Mapping[str, Running]
+) -> DataFrame:
     """One row per slice of a hot key, with each aggregate over the slices before it."""
-    earlier = _earlier_rows(["_group"], ["_slice"])
+    earlier = _earlier_rows(keys, ["_slice"])
     return (
-        sliced.where("_cuts IS NOT NULL")
-        .groupBy("_group", "_slice")
+        sliced.where("_hot")
+        .groupBy("_slice", *keys)
         .agg(*(each.aggregate(each.value).alias(name) for name, each in running.items()))
         .select(
-            "_group",
             "_slice",
+            F.struct(*keys).alias("_group"),
             *(each.aggregate(n).over(earlier).alias(f"_{n}") for n, each in running.items()),
         )
     )

@@ -1,7 +1,5 @@
 """Which output a message goes to, under which key and with which value."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,14 +11,14 @@ from verdictflow.functions.text import has_text
 from verdictflow.functions.wire import activity_json, enriched_json
 from verdictflow.operators.codec import decode_activities
 from verdictflow.operators.event_time import with_date, with_event_time
-from verdictflow.runtime.actions import persisted
-from verdictflow.runtime.sizing import fits_one_task, reused
+from verdictflow.runtime.folders import materialize
+from verdictflow.runtime.sizing import fits_one_task
+from verdictflow.schemas import ACTIVITY_FIELDS
 
 DEST = "dest"
 RETRY = "retry"
 DLQ = "dlq"
 REJECT = "reject"
-ROUTES = (DEST, RETRY, DLQ, REJECT)
 
 
 @dataclass(frozen=True)
@@ -41,55 +39,71 @@ class Routing:
 DEFAULT_ROUTING = Routing()
 
 
-def admit(messages: DataFrame) -> DataFrame:
-    """Decode activity messages, keeping the raw value only where it may have to be quarantined."""
-    decoded = with_date(decode_activities(messages))
-    return decoded.withColumn("value", F.expr("if(date_ms IS NULL, value, NULL)"))
+def _with_lookup_key(decoded: DataFrame, keys: Routing) -> DataFrame:
+    key = F.expr(keys.lookup_key)
+    return decoded.withColumn("lookup_key", F.when(F.isnull("reason") & has_text(key), key))
+
+
+def _pack(decoded: DataFrame, keys: Routing) -> DataFrame:
+    """Reduce an activity's fields to its ``domain``, its two keys and the JSON it leaves as."""
+    packed = {"activity_key": F.expr(keys.output_key), "activity": activity_json()}
+    unpacked = (field for field in ACTIVITY_FIELDS if field != "domain")
+    return _with_lookup_key(decoded, keys).withColumns(packed).drop(*unpacked)
 
 
-def require_event_time(admitted: DataFrame, carried: DataFrame | None = None) -> DataFrame:
-    """Add ``event_ms``, and a ``reason`` for rejection to activities that have none."""
+def _require_event_time(decoded: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     reason = """
         coalesce(reason, CASE time_source WHEN 'invalid' THEN 'invalid date'
                                           WHEN 'none' THEN 'no date and no partition time' END)"""
-    return with_event_time(admitted, carried).withColumns(
-        {"event_ms": F.expr("if(reason IS NULL, event_ms, NULL)"), "reason": F.expr(reason)}
-    )
-
+    unless_rejected = {
+        column: F.expr(f"if(reason IS NULL, {column}, NULL)")
+        for column in ("event_ms", "lookup_key")
+    }
+    judged = with_event_time(decoded, carried).withColumn("reason", F.expr(reason))
+    return judged.withColumns(unless_rejected).drop("time_source")
 
-@contextmanager
-def screened(admitted: DataFrame, carried: DataFrame | None = None) -> Iterator[DataFrame]:
-    """:func:`require_event_time`, cached for the block so that each message is parsed once."""
-    # A large batch is read twice on its way to event times, so it is cached before that step.
-    if fits_one_task(admitted):
-        with persisted(require_event_time(admitted, carried)) as activities:
-            yield activities
-    else:
-        with persisted(admitted):
-            yield require_event_time(admitted, carried)
 
+def admit(
+    messages: DataFrame, keys: Routing = DEFAULT_ROUTING, carried: DataFrame | None = None
+) -> DataFrame:
+    """Parse activity messages once, into a scratch table that the later steps read by column.
 
-def with_lookup_key(activities: DataFrame, keys: Routing = DEFAULT_ROUTING) -> DataFrame:
-    """Add ``lookup_key``, which is null for the rejects and the dead letters."""
-    key = F.expr(keys.lookup_key)
-    return activities.withColumn("lookup_key", F.when(F.isnull("reason") & has_text(key), key))
+    A message that is unreadable or has no event time gets a ``reason`` and keeps its raw ``value``.
+    The others get an ``event_ms`` and, unless they are dead letters, a ``lookup_key``. ``carried``
+    has the partition times of earlier batches.
+    """
+    packed = _pack(with_date(decode_activities(messages)), keys)
+    slim = packed.withColumn("value", F.expr("if(date_ms IS NULL, value, NULL)"))
+    admitted = _require_event_time(slim, carried)
+    # A large batch has been stored already, on its way to event times.
+    return materialize(admitted) if fits_one_task(slim) else admitted
+
+
+def readmit(retries: DataFrame, keys: Routing = DEFAULT_ROUTING) -> DataFrame:
+    """:func:`admit` for retry messages, whose timestamp is their event time already."""
+    return materialize(
+        _pack(decode_activities(retries), keys).selectExpr(
+            "* EXCEPT (value)",
+            "if(reason IS NULL, NULL, value) AS value",
+            "if(reason IS NULL, record_ms, NULL) AS event_ms",
+        )
+    )
 
 
 def triage(messages: DataFrame) -> DataFrame:
-    """Just the position, ``reason``, ``event_ms`` and ``lookup_key`` of each activity message."""
+    """Just the position, ``reason``, ``event_ms`` and ``lookup_key`` that :func:`admit` gives."""
     decoded = with_date(decode_activities(messages, ["domain", "date_text"]))
-    timed = require_event_time(reused(decoded.drop("record_ms", "msg_key", "value")))
-    return with_lookup_key(timed).select(*POSITION, "reason", "event_ms", "lookup_key")
+    keyed = _with_lookup_key(decoded, DEFAULT_ROUTING)
+    narrow = keyed.select(*POSITION, "reason", "lookup_key", "date_ms", "undated")
+    return _require_event_time(narrow).drop("date_ms")
 
 
-def route(
-    activities: DataFrame, rules: Rules = Rules.CORRECTED, keys: Routing = DEFAULT_ROUTING
-) -> DataFrame:
+def route(activities: DataFrame, rules: Rules = Rules.CORRECTED) -> DataFrame:
     """Give each activity its ``route``, and the ``out_key`` and ``value`` it leaves with.
 
-    Activities come with ``reason``, ``event_ms`` and ``lookup_key``, and with what the cache added.
-    The first route that applies is taken: ``reject`` if there is a reason, ``dlq`` without a lookup
-    key, ``retry`` without a verdict, and otherwise ``dest``.
+    Activities come from :func:`admit`, with what the cache added. The first route that applies is
+    taken: ``reject`` if there is a reason, ``dlq`` without a lookup key, ``retry`` without a
+    verdict, and otherwise ``dest``.
     """
     chosen = F.expr(f"""
         CASE WHEN reason IS NOT NULL THEN '{REJECT}'
@@ -98,11 +112,8 @@ def route(
              ELSE '{DEST}'
         END""")
     applied = "cache_hit" if rules == Rules.AS_IS else "true"
-    value = (
-        F.when(F.expr(f"route = '{DEST}'"), enriched_json())
-        .when(F.expr(f"route = '{REJECT}'"), F.col("value"))
-        .otherwise(activity_json())
-    )
+    delivered = F.expr(f"route = '{DEST}'")
+    value = F.when(delivered, enriched_json("activity")).otherwise(F.col("activity"))
     return (
         activities.withColumn("route", chosen)
         .selectExpr(
@@ -115,7 +126,7 @@ def route(
             *POSITION,
             "record_ms",
             "route",
-            f"if(route IN ('{DEST}', '{RETRY}'), {keys.output_key}, msg_key) AS out_key",
+            f"if(route IN ('{DEST}', '{RETRY}'), activity_key, msg_key) AS out_key",
             f"if(route = '{REJECT}', NULL, domain) AS domain",
             "event_ms",
             "suspect",
@@ -129,12 +140,8 @@ def route(
     )
 
 
-def outgoing(routed: DataFrame, name: str) -> DataFrame:
-    """The messages of one route, stamped with their event time. Rejects keep their arrival time."""
-    return routed.where(f"route = '{name}'").selectExpr(
-        *LOG_ORDER,
-        "coalesce(event_ms, record_ms) AS record_ms",
-        "out_key AS msg_key",
-        "value",
-        *(["reason"] if name == REJECT else []),
+def outgoing(routed: DataFrame) -> DataFrame:
+    """All but the rejects as messages stamped with their event time, each with its ``route``."""
+    return routed.where("reason IS NULL").selectExpr(
+        *LOG_ORDER, "event_ms AS record_ms", "out_key AS msg_key", "value", "route"
     )

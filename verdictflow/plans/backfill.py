@@ -9,7 +9,6 @@ from verdictflow.operators.event_time import with_date, with_event_time
 from verdictflow.operators.expiry import Expiry
 from verdictflow.operators.joins import lookup_join
 from verdictflow.operators.lookup import read_through, with_cached_verdict
-from verdictflow.runtime.sizing import reused
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.service import RecordedService
 
@@ -19,21 +18,24 @@ def _with_domain(archive: Archive) -> DataFrame:
     return activities.select(*POSITION, "activity_id", "domain")
 
 
+def _timed(archive: Archive, *columns: str) -> DataFrame:
+    activities = with_date(archive.table("activity_history"))
+    return with_event_time(activities.select(*POSITION, "date_ms", "undated", *columns))
+
+
 def _timed_visits(archive: Archive) -> DataFrame:
     # Activities with a blank domain move their partition's time too, so they are dropped last.
-    activities = archive.table("activity_history").select(*POSITION, "domain", "date_text")
-    timed = with_event_time(with_date(activities)).where("event_ms IS NOT NULL")
+    timed = _timed(archive, "domain").where("event_ms IS NOT NULL")
     return timed.where(has_text("domain")).select(*POSITION, "domain", "event_ms")
 
 
 def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived activity's event time, and where that time came from."""
-    activities = Archive(spark, data_dir).table("activity_history").select(*POSITION, "date_text")
-    return with_event_time(with_date(activities)).select(*POSITION, "event_ms", "time_source")
+    return _timed(Archive(spark, data_dir)).select(*POSITION, "event_ms", "time_source")
 
 
 def enrich_from_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark every activity that names a domain with its current verdict. The service is not asked."""
+    """Mark every activity that names a domain with its current verdict, without any lookup."""
     archive = Archive(spark, data_dir)
     cache = changelog.current_verdicts(archive.table("verdict_history"))
     return with_cached_verdict(_with_domain(archive), cache)
@@ -60,13 +62,12 @@ def cache_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = Archive(spark, data_dir)
     older = changelog.current_verdicts(archive.table("verdict_history"))
-    newest = changelog.current_verdicts(changelog.from_messages(archive.table("verdict_messages")))
+    newest = changelog.cache_of(archive.table("verdict_messages"))
     # The caches are joined to each other first, so that the activities are joined only once.
     both = older.selectExpr("domain", "true AS was_cached").join(newest, "domain", "full")
-    return (
-        lookup_join(_with_domain(archive), both, "domain")
-        .where("was_cached IS NULL")
-        .selectExpr(*POSITION, "activity_id", "domain", "suspect IS NULL AS needs_lookup", "suspect")
+    misses = lookup_join(_with_domain(archive), both, "domain").where("was_cached IS NULL")
+    return misses.selectExpr(
+        *POSITION, "activity_id", "domain", "suspect IS NULL AS needs_lookup", "suspect"
     )
 
 
@@ -76,4 +77,4 @@ def read_through_cache(
     """Enrich the history through an expiring cache: a miss fills it and later activities hit."""
     archive = Archive(spark, data_dir)
     service = RecordedService(archive.table("service_replies"))
-    return read_through(reused(_timed_visits(archive)), service, Expiry(ttl_ms, sweep_ms))
+    return read_through(_timed_visits(archive), service, Expiry(ttl_ms, sweep_ms))

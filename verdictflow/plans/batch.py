@@ -8,20 +8,19 @@ The state folder holds, per batch, ``answers`` (one row per domain) and the ``le
 message, saying what became of it), and across batches the ``cache`` and the running ``totals``.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdictflow.operators import changelog, counters, lookup, routing
-from verdictflow.operators.codec import encode_verdicts
-from verdictflow.runtime.actions import persisted, run_together
+from verdictflow.operators import changelog, codec, counters, lookup, routing
+from verdictflow.runtime.actions import run_together
 from verdictflow.runtime.folders import exists, write_once
 from verdictflow.settings import Clock, Settings
 from verdictflow.sources.merge_table import SEED_VERSION, MergeTable, empty_table
+from verdictflow.sources.topics import Topic, fan_out
 
 CACHE_ENTRY = "domain string, suspect boolean, expires_ms bigint, clock_ms bigint, version bigint"
 LEDGER = (
@@ -31,54 +30,68 @@ LEDGER = (
 )
 
 
+def send(activities: DataFrame, routed: DataFrame, outputs: Mapping[str, Topic], name: str) -> None:
+    """Publish a batch's rejects as they came, and its other messages by their route."""
+    by_route = {route: topic for route, topic in outputs.items() if route != routing.REJECT}
+    run_together(
+        routed.sparkSession,
+        partial(fan_out, routing.outgoing(routed), "route", by_route, name),
+        partial(outputs[routing.REJECT].publish, codec.quarantined(activities), name),
+    )
+
+
 @dataclass(frozen=True)
 class DecidedBatch:
-    """A batch whose domains have ``answers`` and whose messages are ``routed``.
+    """A batch whose domains have ``answers`` and whose ``activities`` are ``routed``.
 
     ``fetched`` holds the new verdicts as changelog rows.
     """
 
     settings: Settings
     name: str
+    activities: DataFrame
     answers: DataFrame
     fetched: DataFrame
     routed: DataFrame
 
-    def publish(self, *state_updates: Callable[[], object]) -> DataFrame:
-        """Write the five outputs and the ledger, alongside ``state_updates``; return the ledger."""
+    def publish(
+        self,
+        *state_updates: Callable[[], object],
+        tally: Callable[[DataFrame], object] | None = None,
+    ) -> DataFrame:
+        """Write the five outputs and the ledger, alongside ``state_updates``; return the ledger.
+
+        ``tally`` is given the ledger as soon as that is stored.
+        """
         topics = self.settings.topics
+        write_back = topics.writeback.append if topics.feeds_back else topics.writeback.publish
 
-        def write_ledger() -> DataFrame:
+        def keep_ledger() -> DataFrame:
             path = f"{self.settings.state_dir}/ledger/{self.name}"
-            return write_once(self.routed.drop("value"), path)
-
-        def send(route: str) -> None:
-            topics.outputs[route].publish(routing.outgoing(self.routed, route), self.name)
-
-        def write_back() -> None:
-            add = topics.writeback.append if topics.feeds_back else topics.writeback.publish
-            add(encode_verdicts(self.fetched), self.name)
-
-        sends = (partial(send, route) for route in routing.ROUTES)
-        spark = self.routed.sparkSession
-        return run_together(spark, write_ledger, *sends, write_back, *state_updates)[0]
-
-
-@contextmanager
-def decide(
-    activities: DataFrame, cache: DataFrame, settings: Settings, name: str
-) -> Iterator[DecidedBatch]:
-    """Answer and route decoded activities that have an ``event_ms`` or a ``reason``."""
+            ledger = write_once(self.routed.drop("value"), path)
+            if tally:
+                tally(ledger)
+            return ledger
+
+        return run_together(
+            self.routed.sparkSession,
+            keep_ledger,
+            partial(send, self.activities, self.routed, topics.outputs, self.name),
+            partial(write_back, codec.encode_verdicts(self.fetched), self.name),
+            *state_updates,
+        )[0]
+
+
+def decide(activities: DataFrame, cache: DataFrame, settings: Settings, name: str) -> DecidedBatch:
+    """Answer and route admitted activities."""
     by_arrival = settings.clock == Clock.ARRIVAL
     policy = lookup.ArrivalCache(settings.expiry) if by_arrival else lookup.BatchCache()
-    activities = routing.with_lookup_key(activities, settings.routing)
     demand = policy.demand(activities, cache.where(settings.routing.trusted))
     answers = lookup.fetch(demand, settings.service, settings.rules, only="missed")
     answers = write_once(answers, f"{settings.state_dir}/answers/{name}")
-    routed = routing.route(policy.apply(activities, answers), settings.rules, settings.routing)
-    with persisted(routed):
-        fetched = lookup.as_changelog(policy.fills(answers))
-        yield DecidedBatch(settings, name, answers, fetched, routed)
+    routed = routing.route(policy.apply(activities, answers), settings.rules)
+    fetched = lookup.as_changelog(policy.fills(answers))
+    return DecidedBatch(settings, name, activities, answers, fetched, routed)
 
 
 def cache_entries(verdicts: DataFrame, version: int, expires_ms: Column | None = None) -> DataFrame:
@@ -118,10 +131,10 @@ class State:
         """On the first run, fill the cache with the current verdicts of the lookup topic."""
         if self.cache.versions():
             return
-        log = changelog.from_messages(self._settings.topics.lookup.read(self._spark))
+        messages = self._settings.topics.lookup.read(self._spark)
         expiry = self._settings.expiry
         due = expiry.due(F.col("record_ms")) if expiry else None
-        verdicts = changelog.current_verdicts(log, "record_ms")
+        verdicts = changelog.cache_of(messages, "record_ms")
         self.cache.upsert(cache_entries(verdicts, SEED_VERSION, due), SEED_VERSION)
 
     def ledger(self) -> DataFrame:

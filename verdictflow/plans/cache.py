@@ -28,7 +28,7 @@ def verdict_table(spark: SparkSession, path: str) -> MergeTable:
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each key's last word in the raw changelog: its current verdict, or the delete that ended it."""
+    """Each key's last word in the raw changelog: its verdict, or the delete that ended it."""
     messages = spread(Archive(spark, data_dir).table("verdict_messages"))
     latest = changelog.latest_per_key(changelog.from_messages(messages))
     return latest.select("msg_key", *POSITION, "record_ms", "deleted", "suspect")
@@ -46,7 +46,8 @@ def cache_expiry_sweep(
     Writes the ``cache`` that is left, the ``evicted`` entries and a one-row ``report``.
     """
     folder = job_folder(spark, output_dir)
-    cache = changelog.current_verdicts(Archive(spark, data_dir).table("verdict_history"), "record_ms")
+    history = Archive(spark, data_dir).table("verdict_history")
+    cache = changelog.current_verdicts(history, "record_ms")
     swept = sweep(cache, now_ms, ttl_ms)
     kept, evicted = run_together(
         spark,

@@ -1,7 +1,5 @@
 """The enrichment as scheduled daily runs, each of which takes only its own day's messages."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -31,10 +29,9 @@ def _furthest(bookmarks: DataFrame) -> DataFrame:
     )
 
 
-@contextmanager
 def _day_of_topic(
-    topic: DataFrame, start_ms: int, bookmarks: DataFrame
-) -> Iterator[tuple[DataFrame, DataFrame]]:
+    topic: DataFrame, start_ms: int, bookmarks: DataFrame, keys: routing.Routing
+) -> tuple[DataFrame, DataFrame]:
     """The activities that arrived on a day, with event times, and the bookmarks for the next day.
 
     Arrival times can fall as offsets rise, so a missing date may depend on a message of another
@@ -65,12 +62,12 @@ def _day_of_topic(
     messages = lookup_join(near, spans, "src_partition", "inner").where(
         "src_offset BETWEEN from_offset AND last_offset"
     )
-    with routing.screened(routing.admit(messages), bookmarks) as activities:
-        moved_on = activities.groupBy("src_partition").agg(
-            F.max("next_offset").alias("from_offset"),
-            F.expr("max(date_ms) FILTER (WHERE src_offset < next_offset) AS partition_ms"),
-        )
-        yield activities.where(today), moved_on
+    activities = routing.admit(messages.drop("from_offset", "last_offset"), keys, bookmarks)
+    moved_on = activities.groupBy("src_partition").agg(
+        F.max("next_offset").alias("from_offset"),
+        F.expr("max(date_ms) FILTER (WHERE src_offset < next_offset) AS partition_ms"),
+    )
+    return activities.where(today), moved_on
 
 
 def run_day(spark: SparkSession, settings: Settings, day: date) -> DataFrame:
@@ -91,12 +88,10 @@ def run_day(spark: SparkSession, settings: Settings, day: date) -> DataFrame:
     state.seed_cache()
     cache = state.cache.read(before=number)
     bookmarks = MergeTable(spark, f"{settings.state_dir}/bookmarks", _BOOKMARK, _furthest, 1)
-    topic = settings.topics.source.read(spark)
-    with (
-        scratch_scope(spark),
-        _day_of_topic(topic, number * DAY_MS, bookmarks.read(before=number)) as (today, moved_on),
-        decide(today, cache, settings, name) as batch,
-    ):
+    topic, reached = settings.topics.source.read(spark), bookmarks.read(before=number)
+    with scratch_scope(spark):
+        today, moved_on = _day_of_topic(topic, number * DAY_MS, reached, settings.routing)
+        batch = decide(today, cache, settings, name)
         ledger = batch.publish(
             partial(state.cache.upsert, cache_entries(batch.fetched, number), number),
             partial(bookmarks.upsert, moved_on, number),

@@ -1,4 +1,4 @@
-"""What the enrichment would do with the waiting activities, stage by stage. Nothing is published."""
+"""What the enrichment would do with the waiting activities, stage by stage, publishing nothing."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ def _to_enrich(archive: Archive) -> DataFrame:
 
 
 def _cache(archive: Archive) -> DataFrame:
-    return changelog.current_verdicts(changelog.from_messages(archive.table("verdict_messages")))
+    return changelog.cache_of(archive.table("verdict_messages"))
 
 
 def _service(archive: Archive) -> RecordedService:
@@ -56,7 +56,7 @@ def split_hit_miss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_ok_ko(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell the missed domains whose lookup succeeds (``OK``) from those that go to retry (``KO``)."""
+    """Tell the missed domains whose lookup succeeds (``OK``) from those left to retry (``KO``)."""
     archive = Archive(spark, data_dir)
     misses = lookup.BatchCache().demand(_triaged(archive), _cache(archive)).where("missed")
     return lookup.fetch(misses, _service(archive)).selectExpr(

@@ -20,14 +20,11 @@ def run_backlog(spark: SparkSession, settings: Settings) -> DataFrame:
     Running it again with the same state folder only completes what the first run left unfinished.
     """
     settings.require_no_expiry()
-    cache = changelog.current_verdicts(changelog.from_messages(settings.topics.lookup.read(spark)))
-    messages = spread(settings.topics.source.read(spark))
-    with (
-        scratch_scope(spark),
-        routing.screened(routing.admit(messages)) as activities,
-        decide(activities, cache, settings, "batch=0") as batch,
-    ):
-        return batch.publish()
+    topics = settings.topics
+    with scratch_scope(spark):
+        activities = routing.admit(spread(topics.source.read(spark)), settings.routing)
+        cache = changelog.cache_of(topics.lookup.read(spark))
+        return decide(activities, cache, settings, "batch=0").publish()
 
 
 def enrich_activities(

@@ -45,7 +45,7 @@ def export_enriched(spark: SparkSession, data_dir: str, output_dir: str | None =
     hits = with_cached_verdict(spread(archive.table("activity_history")), cache)
     messages = (
         hits.where("lookup_complete")
-        .withColumns({"msg_key": hits["activity_id"], "value": enriched_json()})
+        .withColumns({"msg_key": hits["activity_id"], "value": enriched_json(activity_json())})
         .select(*ENVELOPE_COLUMNS, "value", "suspect")
     )
     written = store(messages, f"{job_folder(spark, output_dir)}/dest")

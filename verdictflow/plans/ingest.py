@@ -22,10 +22,14 @@ DELIVERY = (
 _DELIVERED = ("user_id", "domain", "suspect", "lookup_complete", *LOG_ORDER)
 
 
+def _without_spent_values(decoded: DataFrame) -> DataFrame:
+    """Keep the raw value only where it has to be quarantined."""
+    return decoded.withColumn("value", F.expr("if(reason IS NULL, NULL, value)"))
+
+
 def _store_apart(decoded: DataFrame, folder: str, table: str) -> list[DataFrame]:
     """Write the typed ``table`` and the quarantine from one pass, and return the stored copies."""
-    slim = decoded.withColumn("value", F.expr("if(reason IS NULL, NULL, value)"))
-    with persisted(slim):
+    with persisted(_without_spent_values(decoded)) as slim:
         return run_together(
             decoded.sparkSession,
             partial(store, codec.accepted(slim), f"{folder}/{table}"),
@@ -91,7 +95,7 @@ class EnrichedTable:
         decoded = codec.decode_enriched(messages, ["activity_id", "user_id", "domain"])
         reason = "coalesce(reason, if(activity_id IS NULL, 'no activity id', NULL))"
         checked = decoded.withColumn("reason", F.expr(reason))
-        with persisted(checked.withColumn("value", F.expr("if(reason IS NULL, NULL, value)"))) as rows:
+        with persisted(_without_spent_values(checked)) as rows:
             deliveries = codec.accepted(rows).selectExpr(
                 "activity_id", *_DELIVERED, "1L AS deliveries"
             )

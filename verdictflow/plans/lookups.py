@@ -91,7 +91,7 @@ def write_back_unknown(
 
     ``run`` names the appended batch, like ``batch=1``. Returns one answer per domain asked about.
     """
-    cache = changelog.current_verdicts(changelog.from_messages(verdicts.read(messages.sparkSession)))
+    cache = changelog.cache_of(verdicts.read(messages.sparkSession))
     policy = lookup.BatchCache()
     misses = policy.demand(routing.triage(messages), cache).where("missed")
     answers = write_once(lookup.fetch(misses, service), f"{state_dir}/answers/{run}")

@@ -11,12 +11,12 @@ from verdictflow.functions.text import has_text, linked_domain
 from verdictflow.functions.wire import activity_json, enriched_json
 from verdictflow.operators import changelog, codec, lookup, routing
 from verdictflow.operators.joins import lookup_join
-from verdictflow.plans.batch import decide
-from verdictflow.runtime.actions import persisted, run_together
+from verdictflow.plans.batch import decide, send
+from verdictflow.runtime.actions import run_together
 from verdictflow.runtime.folders import job_folder, materialize, store
 from verdictflow.runtime.sizing import reused, spread
 from verdictflow.schemas import ENVELOPE_COLUMNS
-from verdictflow.settings import Settings
+from verdictflow.settings import Settings, output_topics
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.service import RecordedService, ReputationService
 
@@ -35,29 +35,17 @@ def latest_attempts(retries: DataFrame) -> DataFrame:
     return keyed.unionByName(retries.where("msg_key IS NULL").withColumn("attempts", F.lit(1)))
 
 
-def _readmit(retries: DataFrame) -> DataFrame:
-    """Decode retry messages. Their timestamp is the event time, so dates are not checked again."""
-    return codec.decode_activities(retries).selectExpr(
-        "* EXCEPT (value)",
-        "if(reason IS NULL, NULL, value) AS value",
-        "if(reason IS NULL, record_ms, NULL) AS event_ms",
-    )
-
-
 def run_retries(spark: SparkSession, settings: Settings) -> DataFrame:
     """Enrich a retry topic, given as the source, once per activity. Returns the ledger.
 
     Each row also has its ``msg_key`` and the number of ``attempts`` that the topic held for it.
     """
     settings.require_no_expiry()
-    cache = changelog.current_verdicts(changelog.from_messages(settings.topics.lookup.read(spark)))
-    latest = reused(latest_attempts(settings.topics.source.read(spark)))
-    with (
-        persisted(_readmit(latest)) as activities,
-        decide(activities, cache, settings, "batch=0") as batch,
-    ):
-        ledger = batch.publish()
-    return ledger.join(latest.select(*POSITION, "msg_key", "attempts"), list(POSITION))
+    latest = latest_attempts(settings.topics.source.read(spark))
+    activities = routing.readmit(latest, settings.routing)
+    cache = changelog.cache_of(settings.topics.lookup.read(spark))
+    ledger = decide(activities, cache, settings, "batch=0").publish()
+    return ledger.join(activities.select(*POSITION, "msg_key", "attempts"), list(POSITION))
 
 
 def retry_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,26 +63,21 @@ def drain(retries: DataFrame, attempts: Sequence[ReputationService], folder: str
     ``dest``, or to ``retry`` if no attempt succeeded. Returns those that name a domain, with their
     ``verdict`` and the number of the ``attempt`` that brought it.
     """
-    with persisted(routing.with_lookup_key(_readmit(retries))) as activities:
-        waiting = lookup.wanted_domains(activities).select("domain")
-        answers = []
-        for number, service in enumerate(attempts, start=1):
-            replies = store(lookup.fetch(waiting, service), f"{folder}/answers/attempt={number}")
-            answers.append(replies.withColumn("attempt", F.lit(number)))
-            waiting = replies.where("fetched IS NULL").select("domain")
-        verdicts = (
-            reduce(DataFrame.unionByName, answers)
-            .where("fetched IS NOT NULL")
-            .selectExpr("domain AS lookup_key", "fetched AS verdict", "attempt")
-        )
-        decided = materialize(lookup_join(activities, verdicts, "lookup_key"))
-
+    activities = routing.readmit(spread(retries))
+    waiting = lookup.wanted_domains(activities).select("domain")
+    answers = []
+    for number, service in enumerate(attempts, start=1):
+        replies = store(lookup.fetch(waiting, service), f"{folder}/answers/attempt={number}")
+        answers.append(replies.withColumn("attempt", F.lit(number)))
+        waiting = replies.where("fetched IS NULL").select("domain")
+    verdicts = (
+        reduce(DataFrame.unionByName, answers)
+        .where("fetched IS NOT NULL")
+        .selectExpr("domain AS lookup_key", "fetched AS verdict", "attempt")
+    )
+    decided = lookup_join(activities, verdicts, "lookup_key")
     routed = routing.route(decided.selectExpr("*", "false AS cache_hit", "NULL AS expires_ms"))
-
-    def write(route: str) -> None:
-        store(routing.outgoing(routed, route), f"{folder}/{route}")
-
-    run_together(retries.sparkSession, *(partial(write, route) for route in routing.ROUTES))
+    send(activities, routed, output_topics(folder), "batch=0")
     return decided.where("lookup_key IS NOT NULL").select(*POSITION, "domain", "verdict", "attempt")
 
 
@@ -116,7 +99,8 @@ def retry_until_drained(
     """Retry failed activities against the call log until resolved or out of attempts."""
     archive = Archive(spark, data_dir)
     services = recorded_attempts(archive.table("lookup_calls"), attempts)
-    return drain(archive.table("retry_messages"), services, job_folder(spark, output_dir)).selectExpr(
+    drained = drain(archive.table("retry_messages"), services, job_folder(spark, output_dir))
+    return drained.selectExpr(
         *POSITION,
         "domain",
         "verdict IS NOT NULL AS resolved",
@@ -134,13 +118,13 @@ def repair_lost_verdicts(
     if their verdict has changed since.
     """
     archive, folder = Archive(spark, data_dir), job_folder(spark, output_dir)
-    cache = changelog.current_verdicts(changelog.from_messages(archive.table("verdict_messages")))
+    cache = changelog.cache_of(archive.table("verdict_messages"))
     decoded = codec.decode_enriched(spread(archive.table("enriched_messages")))
     open_cases = decoded.where("lookup_complete IS NOT TRUE").drop("lookup_complete")
     checked = materialize(
         lookup.with_cached_verdict(reused(open_cases.withColumnRenamed("suspect", "sent")), cache)
     )
-    repaired = checked.where("lookup_complete").withColumn("value", enriched_json())
+    repaired = checked.where("lookup_complete").withColumn("value", enriched_json(activity_json()))
     run_together(
         spark,
         partial(store, repaired.select(*ENVELOPE_COLUMNS, "value"), f"{folder}/repaired"),
@@ -168,7 +152,8 @@ def dead_letter_recovery(
     blank = reused(blank.withColumn("link", linked_domain("message")))
 
     def write(activities: DataFrame, name: str) -> None:
-        store(activities.select(*ENVELOPE_COLUMNS, activity_json().alias("value")), f"{folder}/{name}")
+        messages = activities.select(*ENVELOPE_COLUMNS, activity_json().alias("value"))
+        store(messages, f"{folder}/{name}")
 
     relinked = blank.withColumn("domain", F.col("link"))
     run_together(
@@ -176,6 +161,5 @@ def dead_letter_recovery(
         partial(write, relinked.where("link IS NOT NULL"), "rescued"),
         partial(write, blank.where("link IS NULL"), "dlq"),
     )
-    return lookup.with_cached_verdict(relinked.select(*POSITION, "msg_key", "domain"), cache).withColumnRenamed(
-        "domain", "recovered_domain"
-    )
+    checked = lookup.with_cached_verdict(relinked.select(*POSITION, "msg_key", "domain"), cache)
+    return checked.withColumnRenamed("domain", "recovered_domain")

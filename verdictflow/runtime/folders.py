@@ -43,6 +43,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
+def same_file_system(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether a folder can get from one path to the other by :func:`move`."""
+    return _locate(spark, one)[0].getUri().equals(_locate(spark, other)[0].getUri())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder, so that readers see all of its files or none."""
     files, location = _locate(spark, source)
@@ -80,9 +85,7 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_once(
-    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
-) -> DataFrame:
+def write_once(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write a table unless an earlier attempt finished it, and return the stored copy.
 
     The rows go to a hidden folder beside ``path`` that is renamed when complete. A crash leaves
@@ -91,26 +94,33 @@ def write_once(
     spark = rows.sparkSession
     if not exists(spark, path):
         unfinished = f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}"
-        rows.write.save(unfinished, file_format, partitionBy=list(partition_by) or None)
+        rows.write.save(unfinished, file_format)
         move(spark, unfinished, path)
     return spark.read.load(path, file_format, rows.schema)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut lineage with a scratch table in the shared folder, where it outlives any executor.
+def write_scratch(rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    """Write a Parquet table to a new path in the shared folder, and return that path.
 
-    Unlike a checkpoint, the copy has a true size for later plans and can be read by column. It is
-    removed at the end of the enclosing :func:`scratch_scope`, or else when Spark exits.
+    It is removed at the end of the enclosing :func:`scratch_scope`, or else when Spark exits.
     """
     path = _new_path(rows.sparkSession, "scratch")
-    stored = store(rows, path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     scope = _scoped_scratch.get()
     if scope is None:
         files, location = _locate(rows.sparkSession, path)
         files.deleteOnExit(location)
     else:
         scope.append(path)
-    return stored
+    return path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Cut lineage with a scratch table in the shared folder, where it outlives any executor.
+
+    Unlike a checkpoint, the copy has a true size for later plans and can be read by column.
+    """
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows))
 
 
 @contextmanager

@@ -8,6 +8,8 @@ Both plans give the same rows. Two session settings move the line between them:
     A key with more rows than this is hot, and no slice of a hot key is meant to be smaller.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,11 @@ SLICE_ROWS = "spark.verdictflow.sliceRows"
 
 SAMPLES_PER_SLICE = 20
 
-_DEFAULTS = {SINGLE_TASK_BYTES: 32 * 2**20, SLICE_ROWS: 50_000}
-_SLICES_PER_PARTITION = 8
+_DEFAULTS = {SINGLE_TASK_BYTES: 8 * 2**20, SLICE_ROWS: 10_000}
+_SLICES_PER_PARTITION = 16
+_MOST_SLICES = 100_000
+_LEAST_TASK_BYTES = 128 * 2**10
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def _setting(spark: SparkSession, name: str) -> int:
@@ -58,23 +63,34 @@ def slice_rows(spark: SparkSession) -> int:
 
 
 def slice_limit(spark: SparkSession) -> int:
-    """The most slices worth making: several per task, so that hashing spreads them evenly."""
-    return _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    """The most slices worth making: several per task, so that hashing spreads them evenly.
+
+    It bounds what is broadcast about hot keys. Beyond it slices get longer; no row is left out.
+    """
+    return min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MOST_SLICES)
 
 
-def in_sample(identity: Column, rows_per_slice: int) -> Column:
+def in_sample(identity: Sequence[str], rows_per_slice: int) -> Column:
     """Picks about ``SAMPLES_PER_SLICE`` rows per slice, and the same ones on every task retry."""
     every = max(1, rows_per_slice // SAMPLES_PER_SLICE)
-    return F.pmod(F.xxhash64(identity, F.lit("sample")), F.lit(every)) == 0
+    return F.pmod(F.xxhash64(*identity, F.lit("sample")), F.lit(every)) == 0
 
 
 def spread(messages: DataFrame) -> DataFrame:
-    """Deal out a dump too small for Spark to split, so that all cores share its JSON work."""
-    if not fits_one_task(messages):
+    """Deal out a dump that Spark cannot split, so that all cores share its JSON work.
+
+    Parquet splits only between row groups, and one of those can hold a million messages. A dump
+    whose scan keeps most cores busy is left as it is.
+    """
+    size, cores = input_bytes(messages), messages.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    if tasks <= 1 or size > cores * _ROW_GROUP_BYTES:
         return messages
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, input_bytes(messages) // (256 * 2**10))
-    return messages.repartition(tasks, *POSITION) if tasks > 1 else messages
+    if not fits_one_task(messages):
+        busy = messages.select(F.spark_partition_id()).distinct().count()
+        if 2 * busy > tasks:
+            return messages
+    return messages.repartition(tasks, *POSITION)
 
 
 def reused(rows: DataFrame) -> DataFrame:

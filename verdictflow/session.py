@@ -12,6 +12,10 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a call site per expression slows down plans that are rebuilt every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch compiles more than the default 100 classes, and would do so every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A batch is written to a folder per route; this spares it the sort by route.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streaming state that grows with the data has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

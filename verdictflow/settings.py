@@ -34,6 +34,16 @@ class Clock(StrEnum):
     ARRIVAL = "arrival"
 
 
+def output_topics(folder: str) -> dict[str, Topic]:
+    """A topic for each route, in a subfolder of ``folder``."""
+    return {
+        DEST: Topic(f"{folder}/dest"),
+        RETRY: Topic(f"{folder}/retry"),
+        DLQ: Topic(f"{folder}/dlq"),
+        REJECT: Topic(f"{folder}/rejects", schema=schemas.QUARANTINED_MESSAGE),
+    }
+
+
 @dataclass(frozen=True)
 class Topics:
     """The two inputs and five outputs. ``writeback`` is usually the ``lookup`` topic itself."""
@@ -69,13 +79,14 @@ class Topics:
     @classmethod
     def writing_to(cls, folder: str, source: Topic, lookup: Topic) -> "Topics":
         """Read two topics and write every output to a subfolder of ``folder``."""
+        outputs = output_topics(folder)
         return cls(
             source=source,
             lookup=lookup,
-            dest=Topic(f"{folder}/dest"),
-            retry=Topic(f"{folder}/retry"),
-            dlq=Topic(f"{folder}/dlq"),
-            rejects=Topic(f"{folder}/rejects", schema=schemas.QUARANTINED_MESSAGE),
+            dest=outputs[DEST],
+            retry=outputs[RETRY],
+            dlq=outputs[DLQ],
+            rejects=outputs[REJECT],
             writeback=Topic(f"{folder}/verdicts"),
         )
 

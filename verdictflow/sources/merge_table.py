@@ -1,12 +1,13 @@
 """A keyed Parquet table that takes numbered upserts."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdictflow.runtime.folders import child_names, write_once
+from verdictflow.operators.joins import lookup_join
+from verdictflow.runtime.folders import child_names, materialize, write_once
 from verdictflow.runtime.sizing import fits_one_task
 
 SEED_VERSION = -1
@@ -33,6 +34,8 @@ class MergeTable:
     rows are split up, as sums, extremes and last-in-log-order do. An upsert stores only its own
     keys and reads merge those with the latest snapshot. Every ``snapshot_every``-th upsert stores
     the whole table instead, which bounds what a read has to merge. Old versions stay readable.
+
+    A table has one writer, which keeps track of its versions instead of listing them per batch.
     """
 
     spark: SparkSession
@@ -40,10 +43,11 @@ class MergeTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame]
     snapshot_every: int = 10
+    _kinds: dict[int, str] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def versions(self) -> list[int]:
         """The numbers of the finished upserts, ascending."""
-        return [version for version, _ in self._stored()]
+        return [version for version, _ in self._stored(afresh=True)]
 
     def upsert(self, rows: DataFrame, version: int, retain: Column | None = None) -> DataFrame:
         """Merge ``rows`` in as ``version`` and return what was stored, which covers their keys.
@@ -56,15 +60,15 @@ class MergeTable:
             return self._scan([f"{self.path}/{stored[version]}={version}"])
         if stored and version < max(stored):
             raise ValueError(f"{self.path} is at version {max(stored)}; {version} comes too late")
-        parts = self._parts()
+        parts = self._parts(before=version)
         if 0 < len(parts) < self.snapshot_every:
-            return write_once(self.merge(rows), f"{self.path}/{_CHANGES}={version}")
+            return self._write(self.merge(rows), _CHANGES, version)
         whole = self.merge(self._scan(parts).unionByName(rows) if parts else rows)
         return self.replace(whole if retain is None else whole.where(retain), version)
 
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
         """Make ``rows`` the whole table as of ``version``, unless that version is already there."""
-        return write_once(rows, f"{self.path}/{_SNAPSHOT}={version}")
+        return self._write(rows, _SNAPSHOT, version)
 
     def read(self, before: int | None = None, covering: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a version.
@@ -75,17 +79,26 @@ class MergeTable:
         parts = self._parts(before)
         rows = self._scan(parts)
         if covering is not None and not fits_one_task(rows):
-            rows = rows.join(covering.distinct(), covering.columns, "left_semi")
+            wanted = materialize(covering.distinct())
+            rows = lookup_join(rows, wanted, wanted.columns, "left_semi", spread_by=rows.columns)
         return self.merge(rows) if len(parts) > 1 else rows
 
-    def _stored(self) -> list[tuple[int, str]]:
-        names = (name.partition("=") for name in child_names(self.spark, self.path))
-        return sorted((int(version), kind) for kind, _, version in names)
+    def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
+        stored = write_once(rows, f"{self.path}/{kind}={version}")
+        if self._kinds:
+            self._kinds[version] = kind
+        return stored
+
+    def _stored(self, afresh: bool = False) -> list[tuple[int, str]]:
+        if afresh or not self._kinds:
+            names = (name.partition("=") for name in child_names(self.spark, self.path))
+            self._kinds.update({int(version): kind for kind, _, version in names})
+        return sorted(self._kinds.items())
 
-    def _parts(self, before: int | None = None) -> list[str]:
+    def _parts(self, before: int | None) -> list[str]:
         """The latest snapshot and the changes since."""
         parts: list[str] = []
-        for version, kind in self._stored():
+        for version, kind in self._stored(afresh=before is None):
             if before is not None and version >= before:
                 break
             if kind == _SNAPSHOT:

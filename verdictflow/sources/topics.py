@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from verdictflow import schemas
-from verdictflow.runtime.folders import make_folder, write_once
+from verdictflow.runtime import folders
+from verdictflow.runtime.actions import run_together
 
 KAFKA = "kafka"
 FORMATS = ("parquet", "orc", "json", KAFKA)
@@ -36,7 +38,7 @@ class Topic:
     def create(self, spark: SparkSession) -> "Topic":
         """Make a folder topic readable before its first batch. Kafka topics are made elsewhere."""
         if self.format != KAFKA:
-            make_folder(spark, self.location)
+            folders.make_folder(spark, self.location)
         return self
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -53,7 +55,8 @@ class Topic:
 
     def _load(self, reader) -> DataFrame:
         if self.format == KAFKA:
-            options = {"startingOffsets": "earliest", **self.options, "subscribe": self.location}
+            own = {"subscribe": self.location, "includeHeaders": "true"}
+            options = {"startingOffsets": "earliest", **self.options, **own}
             return from_kafka_records(reader.load(format=KAFKA, **options))
         options = {"recursiveFileLookup": "true", **self.options}
         return reader.load(self.location, self.format, self.schema, **options)
@@ -68,7 +71,7 @@ class Topic:
             options = {**self.options, "topic": self.location}
             to_kafka_records(messages).write.save(format=KAFKA, mode="append", **options)
         else:
-            write_once(messages, f"{self.location}/{batch}", self.format)
+            folders.write_once(messages, f"{self.location}/{batch}", self.format)
 
     def append(self, messages: DataFrame, batch: str) -> None:
         """Publish a batch behind every message already there, as a changelog needs."""
@@ -80,12 +83,42 @@ class Topic:
         self.publish(messages, batch)
 
 
+def fan_out(messages: DataFrame, by: str, topics: Mapping[str, Topic], batch: str) -> None:
+    """Publish each message to the topic that its column ``by`` names, computing it only once.
+
+    The messages are written to a scratch table with one folder per topic. A Parquet topic on the
+    same file system takes its folder over as it is; the others publish a copy.
+    """
+    spark, schema = messages.sparkSession, messages.drop(by).schema
+
+    def hand_over(share: str, topic: Topic) -> None:
+        target = f"{topic.location}/{batch}"
+        movable = topic.format == "parquet" and folders.same_file_system(spark, share, target)
+        if not (movable and folders.exists(spark, share)):
+            topic.publish(Topic(share, schema=schema).create(spark).read(spark), batch)
+        elif not folders.exists(spark, target):
+            topic.create(spark)
+            folders.move(spark, share, target)
+
+    with folders.scratch_scope(spark):
+        sorted_out = folders.write_scratch(messages, partition_by=[by])
+        shares = {f"{sorted_out}/{by}={name}": topic for name, topic in topics.items()}
+        run_together(spark, *(partial(hand_over, *each) for each in shares.items()))
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as messages."""
+    """Rows of Spark's Kafka source as messages.
+
+    Spark's Kafka sink cannot set a record's timestamp, so a ``record_ms`` header goes before it.
+    """
+    stamp = "NULL"
+    if "headers" in records.columns:
+        header = "get(filter(headers, header -> header.key = 'record_ms'), 0).value"
+        stamp = f"try_cast(CAST({header} AS string) AS bigint)"
     return records.selectExpr(
         "`offset` AS src_offset",
         "`partition` AS src_partition",
-        "unix_millis(`timestamp`) AS record_ms",
+        f"coalesce({stamp}, unix_millis(`timestamp`)) AS record_ms",
         "CAST(key AS string) AS msg_key",
         "CAST(value AS string) AS value",
     )

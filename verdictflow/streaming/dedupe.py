@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdictflow import schemas
-from verdictflow.functions.log import LOG_ORDER, POSITION
+from verdictflow.functions.log import LOG_ORDER, POSITION, log_position
 from verdictflow.operators import codec
 from verdictflow.runtime.actions import run_together
 from verdictflow.runtime.folders import job_folder
+from verdictflow.runtime.sizing import reused
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.replay import Replay
 from verdictflow.sources.topics import Topic
@@ -21,31 +22,36 @@ def drop_resends(messages: DataFrame, kept: Topic, quarantine: Topic, state_dir:
 
     ``dropDuplicates`` would keep any one of a batch's copies and send them all to one task. Instead
     Spark's state store holds each id's first position, as an aggregate, and a message is kept if
-    that position is its own. Ids are remembered for good.
+    that position is its own. Ids are remembered for good. Only the aggregate parses the messages,
+    so one without an id is a group of its own there.
     """
-    decoded = codec.decode_activities(messages, ["activity_id"])
     # The batch time comes first, so that a lagging partition cannot claim an id a second time.
-    claim = F.struct("batch_time", *LOG_ORDER)
+    claim = F.struct("batch_time", *LOG_ORDER, "reason")
     firsts = (
-        decoded.where("activity_id IS NOT NULL")
+        codec.decode_activities(messages, ["activity_id"])
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy("activity_id")
+        .groupBy("activity_id", F.when(F.isnull("activity_id"), log_position()).alias("alone"))
         .agg(F.min(claim).alias("claim"))
-        .select("claim.src_partition", "claim.src_offset")
+        .select("claim.*")
     )
 
     def handle(rows: DataFrame, batch_no: int) -> None:
-        batch = part(rows, "messages")
-        anonymous = batch.where("reason IS NULL AND activity_id IS NULL")
-        originals = batch.join(part(rows, "firsts"), list(POSITION), "left_semi")
-        passed = originals.unionByName(anonymous).select(*schemas.ENVELOPE_COLUMNS, "value")
+        # Most messages pass. Joining against the few that do not spares the others a shuffle.
+        batch, position = part(rows, "messages"), list(POSITION)
+        held_back = reused(
+            batch.select(position)
+            .join(part(rows, "firsts"), position, "left")
+            .where("batch_time IS NULL OR reason IS NOT NULL")
+        )
+        passed = batch.join(held_back, position, "left_anti").select(batch.columns)
+        unreadable = codec.quarantined(batch.join(held_back, position))
         run_together(
             rows.sparkSession,
             partial(kept.publish, passed, f"batch={batch_no}"),
-            partial(quarantine.publish, codec.quarantined(batch), f"batch={batch_no}"),
+            partial(quarantine.publish, unreadable, f"batch={batch_no}"),
         )
 
-    return StreamJob(interleave(messages=decoded, firsts=firsts), handle, state_dir, "update")
+    return StreamJob(interleave(messages=messages, firsts=firsts), handle, state_dir, "update")
 
 
 def dedupe_activities_stream(
@@ -53,7 +59,8 @@ def dedupe_activities_stream(
 ) -> DataFrame:
     """Stream the activity topic through :func:`drop_resends` and list the messages it kept."""
     folder = job_folder(spark, output_dir)
-    replay = Replay(Archive(spark, data_dir).table("activity_messages"), f"{folder}/source", batches)
+    messages = Archive(spark, data_dir).table("activity_messages")
+    replay = Replay(messages, f"{folder}/source", batches)
     kept = Topic(f"{folder}/kept").create(spark)
     quarantine = Topic(f"{folder}/quarantine", schema=schemas.QUARANTINED_MESSAGE)
     drop_resends(replay.topic.read_stream(spark), kept, quarantine, folder).play(replay)

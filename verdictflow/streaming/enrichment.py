@@ -14,7 +14,7 @@ from verdictflow.operators.codec import decode_enriched
 from verdictflow.operators.expiry import Expiry
 from verdictflow.plans.batch import DecidedBatch, State, cache_entries, decide, newest_entries
 from verdictflow.runtime.actions import run_together
-from verdictflow.runtime.folders import child_names, job_folder
+from verdictflow.runtime.folders import child_names, job_folder, materialize
 from verdictflow.settings import Clock, Settings, SettingsError, Topics
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.replay import Replay
@@ -77,20 +77,22 @@ class EnrichmentService:
         if self._settings.clock == Clock.WALL:
             live = F.expr(f"suspect IS NOT NULL AND coalesce(expires_ms > {now_ms}, true)")
 
-        admitted = routing.admit(part(rows, "activities"))
-        with routing.screened(admitted, state.totals.read(before=batch_no)) as activities:
-            cache = state.cache.read(batch_no, covering=activities.select("domain"))
-            announced = self._announced(rows, batch_no, now_ms) if self._follow_lookup else None
-            if announced is not None:
-                cache = newest_entries(cache.unionByName(announced))
-            with decide(activities, cache.where(live), self._settings, f"batch={batch_no}") as batch:
-                learned = self._learned(batch, batch_no, now_ms)
-                if announced is not None:
-                    learned = learned.unionByName(announced.join(learned, "domain", "left_anti"))
-                batch.publish(
-                    partial(state.cache.upsert, learned, batch_no, live),
-                    partial(state.totals.upsert, counters.partition_totals(batch.routed), batch_no),
-                )
+        keys, reached = self._settings.routing, state.totals.read(before=batch_no)
+        activities = routing.admit(part(rows, "activities"), keys, reached)
+        cache = state.cache.read(batch_no, covering=activities.selectExpr("lookup_key AS domain"))
+        announced = self._announced(rows, batch_no, now_ms) if self._follow_lookup else None
+        if announced is not None:
+            cache = newest_entries(cache.unionByName(announced))
+
+        batch = decide(activities, cache.where(live), self._settings, f"batch={batch_no}")
+        learned = self._learned(batch, batch_no, now_ms)
+        if announced is not None:
+            learned = learned.unionByName(announced.join(learned, "domain", "left_anti"))
+
+        def tally(ledger: DataFrame) -> None:
+            state.totals.upsert(counters.as_partition_totals(ledger), batch_no)
+
+        batch.publish(partial(state.cache.upsert, learned, batch_no, live), tally=tally)
 
     def _entries(self, verdicts: DataFrame, batch_no: int, now_ms: int) -> DataFrame:
         expiry = self._settings.expiry
@@ -100,7 +102,7 @@ class EnrichmentService:
     def _announced(self, rows: DataFrame, batch_no: int, now_ms: int) -> DataFrame:
         """The cache entries that the lookup topic brought in this batch."""
         latest = changelog.latest_per_key(changelog.from_messages(part(rows, "verdicts")))
-        return self._entries(changelog.changes(latest), batch_no, now_ms)
+        return materialize(self._entries(changelog.changes(latest), batch_no, now_ms))
 
     def _learned(self, batch: DecidedBatch, batch_no: int, now_ms: int) -> DataFrame:
         """The cache entries that the batch's own lookups leave behind."""

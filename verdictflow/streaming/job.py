@@ -1,7 +1,6 @@
 """Starting, stopping and replaying a stream that is handled batch by batch."""
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from itertools import count
 
@@ -9,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from verdictflow.runtime.actions import persisted
-from verdictflow.runtime.folders import scratch_scope
+from verdictflow.runtime.folders import materialize, scratch_scope
 from verdictflow.sources.replay import Replay
 
 
@@ -19,7 +17,7 @@ class StreamJob:
     """A stream of ``rows`` and the function that is given each micro-batch with its number.
 
     After a crash Spark hands the unfinished batch over again, so ``handle`` must be repeatable.
-    Streams that aggregate use the ``update`` or ``complete`` mode, and their batches come cached.
+    Streams that aggregate use the ``update`` or ``complete`` mode, and their batches come stored.
     """
 
     rows: DataFrame
@@ -32,13 +30,11 @@ class StreamJob:
         """Start from the progress saved in the state folder. ``trigger`` goes to Spark as it is."""
 
         def handle(batch: DataFrame, batch_no: int) -> None:
-            with ExitStack() as cleanup:
-                cleanup.enter_context(scratch_scope(batch.sparkSession))
-                if self.output_mode != "append":
-                    # Spark's state advances only as rows are read, and a repeated batch whose
-                    # outputs already exist would read none.
-                    cleanup.enter_context(persisted(batch)).count()
-                self.handle(batch, batch_no)
+            # Spark's state advances as a batch is read, so that has to happen exactly once: also in
+            # a repeated batch, whose outputs exist already and would read nothing.
+            stateful = self.output_mode != "append"
+            with scratch_scope(batch.sparkSession):
+                self.handle(materialize(batch) if stateful else batch, batch_no)
 
         writer = self.rows.writeStream.foreachBatch(handle)
         return (writer.trigger(**trigger) if trigger else writer).start(

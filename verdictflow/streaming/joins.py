@@ -20,6 +20,7 @@ from verdictflow.operators.ordered import asof_join
 from verdictflow.operators.visits import dated_visits
 from verdictflow.runtime.actions import run_together
 from verdictflow.runtime.folders import job_folder
+from verdictflow.runtime.sizing import reused
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.merge_table import MergeTable, keep_all
 from verdictflow.sources.replay import Replay
@@ -37,12 +38,16 @@ _IN_CELL = "src_offset bigint, src_partition int, domain string, at_ms bigint, c
 _APPENDS_PER_SNAPSHOT = 100
 
 
+def _appended_table(spark: SparkSession, path: str, schema: str) -> MergeTable:
+    return MergeTable(spark, path, schema, keep_all, _APPENDS_PER_SNAPSHOT)
+
+
 class ChangingCacheJoin:
     """Enriches each activity with the verdict that was in force when it arrived (``record_ms``).
 
     An output row is final, so an activity waits until no changelog row can still take effect at or
     before its arrival. ``complete_before_ms`` returns the time before which the changelog is known
-    to be complete, such as the time of day less an allowance for lateness, or none once it has ended.
+    to be complete, such as the time of day less an allowance for lateness, or none after its end.
     """
 
     def __init__(
@@ -50,7 +55,7 @@ class ChangingCacheJoin:
     ):
         self._folder = folder
         self._complete_before_ms = complete_before_ms
-        self._log = MergeTable(spark, f"{folder}/changelog", _CHANGE, keep_all, _APPENDS_PER_SNAPSHOT)
+        self._log = _appended_table(spark, f"{folder}/changelog", _CHANGE)
         self._waiting = MergeTable(spark, f"{folder}/waiting", ARRIVAL, keep_all)
         self.enriched = Topic(f"{folder}/enriched", schema=ENRICHED_ARRIVAL).create(spark)
 
@@ -64,23 +69,19 @@ class ChangingCacheJoin:
 
     def _handle(self, rows: DataFrame, batch_no: int) -> None:
         spark, name = rows.sparkSession, f"batch={batch_no}"
-        changes = part(rows, "changes")
-        waiting = self._waiting.read(batch_no).unionByName(part(rows, "arrivals"))
+        self._log.upsert(part(rows, "changes"), batch_no)
+        waiting = self._waiting.read(batch_no).unionByName(reused(part(rows, "arrivals")))
         frontier = self._complete_before_ms()
         ready = waiting if frontier is None else waiting.where(f"record_ms < {frontier}")
 
         keys = ready.selectExpr("domain AS msg_key")
-        history = changelog.versions(self._log.read(batch_no, keys).unionByName(changes))
+        history = changelog.versions(self._log.read(batch_no + 1, covering=keys))
         enriched = changelog.with_verdict_in_force(ready, history, "record_ms").selectExpr(
             *ready.columns,
             "in_force.suspect <=> true AS suspect",
             "in_force IS NOT NULL AS lookup_complete",
         )
-        run_together(
-            spark,
-            partial(self.enriched.publish, enriched, name),
-            partial(self._log.upsert, changes, batch_no),
-        )
+        self.enriched.publish(enriched, name)
         # Who still waits follows from what was sent, since a repeat may see another frontier.
         sent = self.enriched.read_batch(spark, name).selectExpr("max(record_ms)").scalar()
         unsent = F.coalesce(F.col("record_ms") > sent, F.lit(True))
@@ -102,9 +103,8 @@ class LateVerdictAlerts:
     def __init__(self, spark: SparkSession, folder: str, within_ms: int = HOUR_MS):
         self._folder = folder
         self._within_ms = within_ms
-        appended = partial(MergeTable, spark, merge=keep_all, snapshot_every=_APPENDS_PER_SNAPSHOT)
-        self._visits = appended(f"{folder}/visits", f"{_IN_CELL}, user_id string")
-        self._reports = appended(f"{folder}/reports", _IN_CELL)
+        self._visits = _appended_table(spark, f"{folder}/visits", f"{_IN_CELL}, user_id string")
+        self._reports = _appended_table(spark, f"{folder}/reports", _IN_CELL)
         self.alerts = MergeTable(spark, f"{folder}/alerts", LATE_ALERT, _earliest_reports)
 
     def job(self, activities: DataFrame, verdicts: DataFrame) -> StreamJob:
@@ -121,21 +121,22 @@ class LateVerdictAlerts:
         return StreamJob(rows, self._handle, self._folder)
 
     def _handle(self, rows: DataFrame, batch_no: int) -> None:
-        visits, reports = part(rows, "visits"), part(rows, "reports")
+        run_together(
+            rows.sparkSession,
+            partial(self._visits.upsert, part(rows, "visits"), batch_no),
+            partial(self._reports.upsert, part(rows, "reports"), batch_no),
+        )
 
         def reach(side: DataFrame, step_ms: int) -> DataFrame:
             cells = f"explode(array(cell_ms, cell_ms + {step_ms})) AS cell_ms"
             return side.selectExpr("domain", cells)
 
-        near_visits = self._visits.read(batch_no, covering=reach(reports, -self._within_ms))
-        near_reports = self._reports.read(batch_no, covering=reach(visits, self._within_ms))
-        found = self._matches(visits.unionByName(near_visits), reports.unionByName(near_reports))
-        run_together(
-            rows.sparkSession,
-            partial(self.alerts.upsert, found, batch_no),
-            partial(self._visits.upsert, visits, batch_no),
-            partial(self._reports.upsert, reports, batch_no),
-        )
+        # The reports that a new visit can reach, and the new ones. Few visits are near any of them.
+        news = part(rows, "reports").select("domain", "cell_ms")
+        cells = reach(part(rows, "visits"), self._within_ms).unionByName(news)
+        reports = reused(self._reports.read(batch_no + 1, covering=cells))
+        visits = self._visits.read(batch_no + 1, covering=reach(reports, -self._within_ms))
+        self.alerts.upsert(self._matches(visits, reports), batch_no)
 
     def _matches(self, visits: DataFrame, reports: DataFrame) -> DataFrame:
         # With time running backwards, the first report after a visit is the latest one before it.

@@ -65,7 +65,8 @@ class ThroughputMonitor:
         )
         if self._max_lateness_ms is not None:
             timed = timed.withWatermark("time", f"{self._max_lateness_ms} milliseconds")
-        window = F.window("time", f"{self._window_ms} milliseconds", f"{self._slide_ms} milliseconds")
+        length, slide = f"{self._window_ms} milliseconds", f"{self._slide_ms} milliseconds"
+        window = F.window("time", length, slide)
         counts = (
             timed.groupBy(window)
             .agg(F.expr("count(*) AS messages"), F.expr("count_if(suspect) AS suspect_messages"))
@@ -112,7 +113,11 @@ class BurstAlerts:
     """
 
     def __init__(
-        self, suspects: DataFrame, folder: str, window_ms: int = 10 * MINUTE_MS, min_domains: int = 2
+        self,
+        suspects: DataFrame,
+        folder: str,
+        window_ms: int = 10 * MINUTE_MS,
+        min_domains: int = 2,
     ):
         spark = suspects.sparkSession
         self._folder = folder
@@ -149,7 +154,7 @@ class BurstAlerts:
 def suspect_burst_alerts_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
-    """Stream the activity topic and list the users who met several suspect domains in ten minutes."""
+    """Stream the activity topic and list who met several suspect domains within ten minutes."""
     folder = job_folder(spark, output_dir)
     replay = _replay(spark, data_dir, "activity_messages", folder, batches)
     verdicts = changelog.from_messages(Archive(spark, data_dir).table("verdict_messages"))
@@ -184,7 +189,8 @@ class DomainRegister:
 
     def __init__(self, history: DataFrame, folder: str):
         self._folder = folder
-        self.table = MergeTable(history.sparkSession, f"{folder}/register", SIGHTING, _merge_sightings)
+        spark = history.sparkSession
+        self.table = MergeTable(spark, f"{folder}/register", SIGHTING, _merge_sightings)
         self.table.upsert(_as_sightings(history, is_new=False), SEED_VERSION)
 
     def job(self, messages: DataFrame) -> StreamJob:
@@ -196,7 +202,7 @@ class DomainRegister:
 def domain_sightings_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
-    """Start the register of domains from the history, stream the activity topic in, and return it."""
+    """Start the register of domains from the history and stream the activity topic into it."""
     folder = job_folder(spark, output_dir)
     replay = _replay(spark, data_dir, "activity_messages", folder, batches)
     register = DomainRegister(Archive(spark, data_dir).table("activity_history"), folder)
@@ -237,7 +243,7 @@ class HotDomains:
 def approx_hot_domains(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
-    """Stream the activity topic and return the domains with 1% of it, worth pinning in the cache."""
+    """Stream the activity topic and return the domains with 1% of it, to pin in the cache."""
     folder = job_folder(spark, output_dir)
     replay = _replay(spark, data_dir, "activity_messages", folder, batches)
     hot = HotDomains(spark, folder)
