@@ -109,6 +109,19 @@ def test_the_census_is_not_misled_by_texts_that_look_like_json(spark):
     }
 
 
+def test_the_census_counts_exactly_the_messages_that_the_decoder_reads(spark):
+    intact = '{"ID":1,"CN": "a\\u00e9\\n","LOCATION":{"LATITUDE":"1.5","LONGITUDE":-0.25}}'
+    damaged = [
+        intact[:place] + junk + intact[place + 1 :]
+        for place in range(len('{"ID":1,'), len(intact))
+        for junk in ("", '"', "\\", "'", "\t", "0", "x", ":")
+    ]
+    raw = messages(spark, *damaged)
+    readable = codec.accepted(codec.decode_activities(raw)).count()
+    assert 0 < readable < len(damaged)
+    assert quality.member_census(raw).where("member_name = 'ID'").first().messages == readable
+
+
 def test_ingest_writes_a_typed_table_and_a_quarantine(spark, archive, out):
     raw = topic({"value": '{"LOCATION":{"CITY":"A"}}'}, {"value": "{cut", "msg_key": "k"})
     ingest.ingest_activities(spark, archive(activity_messages=raw), out)

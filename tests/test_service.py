@@ -5,6 +5,7 @@ import json
 import time
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -117,3 +118,14 @@ def test_the_http_client_posts_json_and_keeps_its_key_out_of_errors(monkeypatch)
         ("POST", "/check?key=made-up", "é".encode(), headers),
         "closed",
     ]
+
+
+def test_the_http_client_reconnects_once_after_a_hang_up(monkeypatch):
+    answer = SimpleNamespace(status=200, read=lambda: b"{}")
+    hang_up = http.client.RemoteDisconnected()
+    connection = Mock(**{"getresponse.side_effect": [hang_up, answer, hang_up, hang_up, answer]})
+    monkeypatch.setattr(http.client, "HTTPConnection", Mock(return_value=connection))
+    client = HttpClient("http://service.test")
+    assert client.send({"body": "{}"}) == (200, "{}")
+    with pytest.raises(BrokenCall, match="RemoteDisconnected"):
+        client.send({"body": "{}"})

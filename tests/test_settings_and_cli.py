@@ -5,7 +5,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import activity, activity_message, frame, reply, stored, topic, verdict_message
+from tests.support import (
+    activity,
+    activity_message,
+    frame,
+    reply,
+    stored,
+    topic,
+    values,
+    verdict_message,
+)
 from verdictflow import catalog, cli, schemas
 from verdictflow.operators.expiry import Expiry
 from verdictflow.settings import Clock, Settings, SettingsError, load_settings
@@ -63,12 +72,9 @@ def test_incomplete_settings_objects_are_refused(spark, empty_archive, out):
         replace(settings.topics, dlq=None)
 
 
-@pytest.mark.parametrize(
-    "command", [["enrich"], ["retry"], ["day", "2024-03-01"], ["serve", "--until-caught-up"]]
-)
-def test_each_command_enriches_json_topics_and_feeds_the_changelog(
-    spark, archive, tmp_path, command
-):
+@pytest.fixture
+def settings_file(spark, archive, tmp_path):
+    """Settings for JSON topics with one activity, whose domain is not cached but clean."""
     inputs = {"source": activity_message("a.test"), "lookup": verdict_message("a.test", None)}
     for name, row in inputs.items():
         messages = frame(spark, topic(row), schemas.MESSAGE)
@@ -80,13 +86,39 @@ def test_each_command_enriches_json_topics_and_feeds_the_changelog(
         'topics.format = "json"',
         *(f'topics.{role} = "{tmp_path}/{role}"' for role in roles),
     ]
-    (tmp_path / "settings.toml").write_text("\n".join(lines))
-    cli.main([command[0], str(tmp_path / "settings.toml"), *command[1:]])
+    file = tmp_path / "settings.toml"
+    file.write_text("\n".join(lines))
+    return file
+
+
+@pytest.mark.parametrize(
+    "command", [["enrich"], ["retry"], ["day", "2024-03-01"], ["serve", "--until-caught-up"]]
+)
+def test_each_command_enriches_json_topics_and_feeds_the_changelog(
+    spark, settings_file, tmp_path, command
+):
+    cli.main([command[0], str(settings_file), *command[1:]])
     assert Topic(f"{tmp_path}/dest", "json").read(spark).count() == 1
     written_back = Topic(f"{tmp_path}/lookup", "json").read(spark).where("src_offset = 1").first()
     assert '"suspect":false' in written_back.value
 
 
+def test_a_stopped_stream_shows_its_counters_and_its_verdicts_can_be_swept(
+    spark, settings_file, tmp_path, capsys
+):
+    cli.main(["serve", str(settings_file), "--until-caught-up"])
+    final_counters = capsys.readouterr().out
+    cli.main(["status", str(settings_file)])
+    assert capsys.readouterr().out == final_counters
+
+    with pytest.raises(SystemExit):
+        cli.main(["sweep", str(settings_file)])
+    settings_file.write_text(settings_file.read_text() + "\ncache = { ttl_ms = 1, sweep_ms = 1 }")
+    cli.main(["sweep", str(settings_file)])
+    changes = Topic(f"{tmp_path}/lookup", "json").read(spark)
+    assert values(changes, "src_offset", "msg_key", "value")[2:] == [(2, "a.test", None)]
+
+
 def test_a_job_runs_by_name_with_parameters(archive, out, capsys):
     folder = archive(activity_history=topic(activity("a.test"), activity("b.test")))
     cli.main(["run", "cache_warmup_plan", folder, "per_second=1", "--result", out])

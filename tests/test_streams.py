@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from dataclasses import replace
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -26,12 +27,13 @@ from verdictflow import schemas
 from verdictflow.functions.instants import DAY_MS, HOUR_MS, MINUTE_MS
 from verdictflow.operators.expiry import Expiry
 from verdictflow.operators.routing import Routing
-from verdictflow.settings import Settings, Topics
+from verdictflow.settings import Clock, Settings, Topics
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.replay import Replay
 from verdictflow.sources.service import RecordedService
 from verdictflow.sources.topics import Topic
 from verdictflow.streaming import dedupe, enrichment, joins, monitors, verdicts
+from verdictflow.streaming.job import StreamJob
 
 
 def replay_of(spark, rows, folder, batches, schema=schemas.MESSAGE):
@@ -76,6 +78,23 @@ def test_a_crash_before_the_commit_loses_and_doubles_nothing(spark, awkward_arch
     assert sum(row["messages"] for row in stored(f"{out}/state/totals/snapshot=2")) == len(rows)
 
 
+def test_a_stream_is_restarted_until_it_fails_too_often_in_a_row(spark, tmp_path):
+    source = Topic(f"{tmp_path}/source", options={"maxFilesPerTrigger": "1"})
+    for number in range(2):
+        source.publish(frame(spark, topic({}), schemas.MESSAGE).coalesce(1), f"batch={number}")
+    handled = []
+
+    def flaky(_rows, batch_no):
+        handled.append(batch_no)
+        if handled != [0, 0]:
+            raise RuntimeError("storage is away")
+
+    job = StreamJob(source.read_stream(spark), flaky, str(tmp_path))
+    with pytest.raises(StreamingQueryException, match="storage is away"):
+        job.run(Event(), restarts=1, pause_s=0)
+    assert handled == [0, 0, 1, 1]
+
+
 def test_counters_are_published_after_every_batch(spark, archive, out):
     folder = archive(
         activity_messages=topic(
@@ -131,6 +150,19 @@ def test_by_arrival_time_an_expired_entry_stays_expired_for_late_rows(spark, arc
     ]
 
 
+def test_expiring_entries_and_partition_times_survive_a_crash(spark, awkward_archive, out):
+    tables = Archive(spark, awkward_archive)
+    replay = Replay(tables.table("activity_messages"), f"{out}/source", 4)
+    settings = Settings.for_archive(tables, out, replay.topic, expiry=Expiry(), clock=Clock.ARRIVAL)
+    service = enrichment.EnrichmentService(spark, settings)
+    play_with_crash(service.job(), replay)
+    columns = ("src_partition", "src_offset", "suspect", "expires_ms")
+    _, expected = defined("enrich_stream_with_expiry", awkward_archive, ", ".join(columns))
+    assert_same_rows(service.state.ledger().select(*columns).collect(), expected)
+    _, fills = defined("enrich_stream_with_expiry", awkward_archive, rest="WHERE result = 'fill'")
+    assert settings.topics.writeback.read(spark).count() == len(fills)
+
+
 def test_the_live_service_follows_the_changelog_and_sweeps_by_the_wall_clock(spark, out):
     source, lookup = (Topic(f"{out}/{name}").create(spark) for name in ("source", "lookup"))
     settings = Settings(

@@ -64,4 +64,5 @@ def backlog(retries: DataFrame, enriched: DataFrame) -> DataFrame:
 def retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retry topic reconciled with the destination."""
     archive = Archive(spark, data_dir)
-    return backlog(archive.table("retry_messages"), spread(archive.table("enriched_messages")))
+    retries, enriched = archive.table("retry_messages"), archive.table("enriched_messages")
+    return backlog(spread(retries), spread(enriched))

@@ -103,7 +103,7 @@ def shared_audiences(
         .join(suspects, "set_id", "left")
         .fillna({"marked": False})
     )
-    return similar_sets(members, sets, min_similarity).selectExpr(
+    return similar_sets(members, sets, min_similarity, min_users).selectExpr(
         "marked_id AS suspect_domain", "set_id AS domain", "shared AS shared_users", "similarity"
     )
 
@@ -120,7 +120,7 @@ def prescreen(activities: DataFrame, verdicts: DataFrame, summary_path: str) ->
 
     No suspect is missed. ``confirmed`` is false for the few domains that were flagged by chance.
     """
-    suspects = materialize(changelog.suspect_domains(verdicts))
+    suspects = changelog.suspect_domains(verdicts)
     fingerprints.write_fingerprints(suspects, "domain", summary_path)
     return (
         fingerprints.screen(reused(visits_per_domain(activities)), "domain", summary_path)

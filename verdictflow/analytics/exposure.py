@@ -23,7 +23,7 @@ def _on_domains(activities: DataFrame, domains: DataFrame) -> DataFrame:
 
 def unflagged_visits(activities: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per currently suspect domain and user, the visits made while it was clean or unknown."""
-    suspects = reused(changelog.suspect_domains(verdicts))
+    suspects = changelog.suspect_domains(verdicts)
     keys = suspects.withColumnRenamed("domain", "msg_key")
     history = changelog.versions(lookup_join(verdicts, keys, "msg_key", "left_semi"))
     visits = user_visits(_on_domains(activities, suspects))

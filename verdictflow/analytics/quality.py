@@ -93,12 +93,19 @@ def activity_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outline(value: Column) -> Column:
-    """Readable JSON with the texts and numbers of its members blanked, and their types kept."""
+    """A message with the well-formed texts and numbers of its members blanked.
+
+    It has the same names and types, and is readable if and only if the message is. Quoted
+    coordinates stay, because what they spell can make a message unreadable.
+    """
     # A quote after a letter ends a name, unless it stands in a single-quoted text.
-    after_name = r'":(?<=\w":)\s*+'
-    blanked = F.regexp_replace(value, after_name + r'"(?:[^"\\]++|\\.)*+"', '":""')
-    blanked = F.regexp_replace(blanked, after_name + r"-?\d[\d.eE+-]*+", '":0')
-    return F.when(value.contains("'"), value).otherwise(blanked)
+    after_name = r'":(?<=\w":) ?'
+    text = r'(?<!TUDE":)(?<!TUDE": )"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+    number = r"-?(?:0|[1-9]\d{0,20})(?:\.\d{1,20})?(?=[,}\s])"
+    blanked = F.regexp_replace(value, after_name + text, '":""')
+    blanked = F.regexp_replace(blanked, after_name + number, '":0')
+    single_quoted = value.contains("'") & value.rlike(r"[{\[,:]\s*'")
+    return F.when(single_quoted, value).otherwise(blanked)
 
 
 def member_census(messages: DataFrame) -> DataFrame:
@@ -124,15 +131,15 @@ def member_census(messages: DataFrame) -> DataFrame:
         F.expr("max(last_ms) AS last_ms"),
     ]
     outlines = (
-        decode_activities(messages, fields=[])
-        .where("reason IS NULL")
-        .selectExpr("value", "1L AS messages", "record_ms AS first_ms", "record_ms AS last_ms")
-        .groupBy(_outline(F.col("value")).alias("outline"))
+        messages.selectExpr("*", "1L AS messages", "record_ms AS first_ms", "record_ms AS last_ms")
+        .groupBy(_outline(F.col("value")).alias("value"))
         .agg(*tallies)
     )
     known = F.col("member_name").isin(*ACTIVITY_MEMBERS.values())
     return (
-        outlines.withColumn("members", F.from_json("outline", "map<string, variant>", LENIENT_JSON))
+        decode_activities(outlines, fields=[])
+        .where("reason IS NULL")
+        .withColumn("members", F.from_json("value", "map<string, variant>", LENIENT_JSON))
         .selectExpr(members, "messages", "first_ms", "last_ms")
         .groupBy("member_name", "json_type", known.alias("in_schema"))
         .agg(*tallies)

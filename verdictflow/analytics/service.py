@@ -97,18 +97,24 @@ def service_outages(spark: SparkSession, data_dir: str, slot_ms: int = 10 * MINU
 def calls_over_limit(calls: DataFrame, per_second: int) -> DataFrame:
     """The calls that brought the count within one sliding second above ``per_second``.
 
-    Each call enters the count when it begins and leaves it a second later, so one running sum over
-    these steps gives every call's count, however dense a burst is.
+    Each call enters the count when it begins and leaves it a second later, so a running sum over
+    these steps gives every call's count, however dense a burst is. Every clock second is summed on
+    its own, starting from the calls of the second before.
     """
-    calls = reused(calls.select(*CALL_ORDER, "domain", "status").distinct())
-    entering = calls.withColumn("step", F.lit(1))
-    leaving = calls.groupBy((F.col("called_ms") + SECOND_MS).alias("called_ms")).agg(
-        F.expr("-count(*) AS step")
+    calls = calls.select(*CALL_ORDER, "domain", "status").distinct()
+    calls = reused(calls.withColumn("second_ms", floor_to("called_ms", SECOND_MS)))
+    handed_on = (
+        calls.groupBy("second_ms", "called_ms")
+        .count()
+        .selectExpr(
+            f"second_ms + {SECOND_MS} AS second_ms",
+            f"stack(2, called_ms, count, called_ms + {SECOND_MS}, -count) AS (called_ms, step)",
+        )
     )
-    steps = entering.unionByName(leaving, allowMissingColumns=True)
+    steps = calls.withColumn("step", F.lit(1)).unionByName(handed_on, allowMissingColumns=True)
     return (
-        with_earlier(steps, [], ["called_ms", "step", "call_id"], others=total("step"))
-        .where(f"step > 0 AND others >= {per_second}")
+        with_earlier(steps, ["second_ms"], CALL_ORDER, others=total("step"))
+        .where(f"call_id IS NOT NULL AND others >= {per_second}")
         .selectExpr(
             "call_id",
             "domain",

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 
 from verdictflow import catalog
 from verdictflow.operators import counters
+from verdictflow.plans.cache import append_expiries
 from verdictflow.plans.daily import run_day
 from verdictflow.plans.enrichment import run_backlog
 from verdictflow.plans.recovery import run_retries
 from verdictflow.session import build_session
 from verdictflow.settings import Clock, SettingsError, load_settings
-from verdictflow.streaming.enrichment import EnrichmentService
+from verdictflow.streaming.enrichment import EnrichmentService, wall_clock_ms
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -35,6 +36,9 @@ def _parser() -> argparse.ArgumentParser:
     serve = command("serve", _serve)
     serve.add_argument("--every", default="5 seconds", help="time between batches")
     serve.add_argument("--until-caught-up", action="store_true", help="stop at the topics' end")
+    serve.add_argument("--restarts", type=int, default=3, help="failures in a row to survive")
+    command("status", _status)
+    command("sweep", _sweep)
     command("enrich", _enrich)
     command("day", _day).add_argument("day", type=date.fromisoformat, help="like 2024-03-18")
     command("retry", _retry)
@@ -64,23 +68,34 @@ def _serve(arguments: argparse.Namespace) -> None:
     spark = build_session()
     settings = load_settings(spark, arguments.settings)
     service = EnrichmentService(spark, settings, follow_lookup=settings.clock == Clock.WALL)
-    if arguments.until_caught_up:
-        query = service.job().start(availableNow=True)
-    else:
-        query = service.job().start(processingTime=arguments.every)
+    finite = arguments.until_caught_up
+    trigger = {"availableNow": True} if finite else {"processingTime": arguments.every}
     stop = threading.Event()
     signals = (signal.SIGINT, signal.SIGTERM)
     before = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
     try:
-        while not (query.awaitTermination(1) or stop.is_set()):
-            pass
+        service.job().run(stop, arguments.restarts, **trigger)
     finally:
-        query.stop()
         for number, handler in before.items():
             signal.signal(number, handler)
     service.totals().show()
 
 
+def _status(arguments: argparse.Namespace) -> None:
+    """Show the counters of a stream, running or stopped, as of its last batch."""
+    spark = build_session()
+    EnrichmentService(spark, load_settings(spark, arguments.settings)).totals().show()
+
+
+def _sweep(arguments: argparse.Namespace) -> None:
+    """Append a delete to the lookup topic for every verdict that has expired by now."""
+    spark = build_session()
+    settings = load_settings(spark, arguments.settings)
+    if settings.expiry is None:
+        raise SettingsError("a sweep needs the cache settings")
+    append_expiries(spark, settings.topics.lookup, wall_clock_ms(), settings.expiry.ttl_ms)
+
+
 def _enrich(arguments: argparse.Namespace) -> None:
     """Enrich all that the source topic holds, as one batch."""
     spark = build_session()

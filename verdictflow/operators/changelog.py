@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from verdictflow.functions.log import LOG_ORDER, last_in_log
 from verdictflow.operators.codec import accepted, decode_verdicts
 from verdictflow.operators.ordered import asof_join, greatest, with_earlier, with_previous
-from verdictflow.runtime.sizing import spread
+from verdictflow.runtime.sizing import reused, spread
 
 
 def from_messages(messages: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ def cache_of(messages: DataFrame, *columns: str) -> DataFrame:
 
 
 def suspect_domains(changelog: DataFrame) -> DataFrame:
-    """Each ``domain`` whose current verdict is suspect."""
-    return current_verdicts(changelog).where("suspect").select("domain")
+    """Each ``domain`` whose current verdict is suspect, stored if the changelog is large."""
+    return reused(current_verdicts(changelog).where("suspect").select("domain"))
 
 
 def changes(changelog: DataFrame) -> DataFrame:

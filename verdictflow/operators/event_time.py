@@ -56,19 +56,22 @@ def with_event_time(activities: DataFrame, carried: DataFrame | None = None) ->
     partition's time. It is ``none`` if there is nothing to fall back on and ``invalid`` for any
     other date; those two have no event time.
 
-    Large input is stored on the way. Then only positions and dates are sorted, and only the undated
-    rows are shuffled whole.
+    Large input is stored on the way, with the few rows that lack a valid date apart. Then only
+    positions and dates are sorted, and only those few rows are shuffled whole.
     """
     if sizing.fits_one_task(activities):
-        timed = with_partition_time(activities, carried)
-    else:
-        activities = materialize(activities)
-        dates = activities.select(*POSITION, "date_ms", "undated")
-        fallback = with_partition_time(dates, carried, stored=True).where("undated")
-        fallback = materialize(fallback.select(*POSITION, "partition_ms"))
-        timed = activities.where("NOT undated").unionByName(
-            activities.where("undated").join(fallback, list(POSITION)), allowMissingColumns=True
-        )
+        return _settle(with_partition_time(activities, carried))
+
+    stored = materialize(activities.withColumn("_own", F.isnotnull("date_ms")), ["_own"])
+    dates = stored.select(*POSITION, "date_ms", "_own")
+    fallback = with_partition_time(dates, carried, stored=True).where("NOT _own")
+    fallback = materialize(fallback.select(*POSITION, "partition_ms"))
+    own = stored.where("_own").selectExpr("*", "date_ms AS event_ms", "'own' AS time_source")
+    others = _settle(stored.where("NOT _own").join(fallback, list(POSITION)))
+    return own.drop("undated").unionByName(others).drop("_own")
+
+
+def _settle(timed: DataFrame) -> DataFrame:
     return timed.selectExpr(
         "* EXCEPT (partition_ms, undated)",
         "if(undated, partition_ms, date_ms) AS event_ms",

@@ -17,12 +17,14 @@ from verdictflow.functions.text import has_text
 from verdictflow.operators.expiry import Expiry, lookups_from_empty, with_lookups
 from verdictflow.operators.joins import lookup_join
 from verdictflow.runtime.folders import materialize
+from verdictflow.runtime.sizing import reused
 from verdictflow.sources.service import ReputationService
 
 
 def with_cached_verdict(activities: DataFrame, cache: DataFrame) -> DataFrame:
     """Add ``suspect`` and ``lookup_complete``. On a miss both are false; domains match exactly."""
-    entries = cache.where(has_text("domain")).selectExpr("domain", "suspect AS _cached")
+    # A cache is far smaller than its changelog, which shows only once it is stored.
+    entries = reused(cache.where(has_text("domain")).selectExpr("domain", "suspect AS _cached"))
     return lookup_join(activities, entries, "domain").selectExpr(
         *activities.columns, "_cached <=> true AS suspect", "_cached IS NOT NULL AS lookup_complete"
     )

@@ -62,9 +62,7 @@ def with_earlier(
         return _scan(rows, keys, order, running)
 
     sliced = _with_slices(rows, keys, order, row_count)
-    # Leading with a hash lets the sort tell most rows apart without comparing their keys.
-    lane = ["_lane", "_slice", *keys]
-    scanned = _scan(sliced, lane, order, running).withColumn("_group", F.struct(*keys))
+    scanned = _scan(sliced, ["_slice", *keys], order, running).withColumn("_group", F.struct(*keys))
     carried = F.broadcast(_carried_into_slices(sliced, keys, running))
     return scanned.join(carried, ["_slice", "_group"], "left").select(
         *rows.columns,
@@ -91,7 +89,7 @@ def _scan(
 def _with_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int
 ) -> DataFrame:
-    """Add whether the key is ``_hot``, if so the row's ``_slice``, and a hash of both as ``_lane``.
+    """Add whether the row's key is ``_hot`` and, if so, the row's ``_slice``.
 
     Slices grow with the table, so there are about ``slice_limit`` cuts in all at any size. That
     bounds the sample, the cuts and the carried values, whichever keys are hot.
@@ -118,11 +116,7 @@ def _with_slices(
     for stride in (1 << bit for bit in reversed(range(limit.bit_length()))):
         passed = f"get(_cuts, _slice + {stride - 1}) < _place"
         sliced = sliced.withColumn("_slice", F.expr(f"if({passed}, _slice + {stride}, _slice)"))
-    return sliced.selectExpr(
-        "* EXCEPT (_hash, _place, _cuts)",
-        "_cuts IS NOT NULL AS _hot",
-        "xxhash64(_hash, _slice) AS _lane",
-    )
+    return sliced.selectExpr("* EXCEPT (_hash, _place, _cuts)", "_cuts IS NOT NULL AS _hot")
 
 
 def _carried_into_slices(

@@ -49,12 +49,14 @@ def one_edit_pairs(originals: DataFrame, original: str, others: DataFrame, other
     )
 
 
-def similar_sets(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def similar_sets(
+    members: DataFrame, sets: DataFrame, threshold: float, least_size: int = 1
+) -> DataFrame:
     """All pairs of a marked and an unmarked set whose Jaccard similarity reaches ``threshold``.
 
     ``members`` has distinct rows ``(set_id, member)``, and ``sets`` one row ``(set_id, size,
-    marked)`` for each set that takes part. Returns ``marked_id``, ``set_id``, ``shared`` and
-    ``similarity``.
+    marked)`` for each set that takes part, none smaller than ``least_size``. Returns ``marked_id``,
+    ``set_id``, ``shared`` and ``similarity``.
 
     This is prefix filtering with the positional bound of Xiao, Wang, Lin and Yu, 2008. With members
     ordered rarest first, similar sets must meet early in both. Members that are in very many sets
@@ -68,14 +70,17 @@ def similar_sets(members: DataFrame, sets: DataFrame, threshold: float) -> DataF
         ranked.selectExpr("set_id", "member", "marked", "size", "size - place + 1 AS remaining")
     )
 
-    prefixes = ranked.where(f"remaining >= {threshold - _SLACK}D * size")
+    # Two sets are similar enough if they share this part of their summed sizes.
+    overlap = f"{threshold / (1 + threshold) - _SLACK}D"
+    smallest_partner = f"greatest({threshold}D * size, {least_size})"
+    prefixes = ranked.where(f"remaining >= {overlap} * (size + {smallest_partner})")
     marked = prefixes.where("marked").selectExpr(
         "member", "set_id AS marked_id", "size AS marked_size", "remaining AS marked_remaining"
     )
-    needed = f"{threshold / (1 + threshold) - _SLACK}D * (size + marked_size)"
-    candidates = reused(
+    # Always stored: there can be more candidates than input rows, and the next join checks sizes.
+    candidates = materialize(
         lookup_join(prefixes.where("NOT marked"), marked, "member", "inner", ["set_id"])
-        .where(f"least(remaining, marked_remaining) >= {needed}")
+        .where(f"least(remaining, marked_remaining) >= {overlap} * (size + marked_size)")
         .selectExpr("marked_id", "set_id", "size + marked_size AS sizes")
         .distinct()
     )

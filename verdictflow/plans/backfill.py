@@ -9,6 +9,7 @@ from verdictflow.operators.event_time import with_date, with_event_time
 from verdictflow.operators.expiry import Expiry
 from verdictflow.operators.joins import lookup_join
 from verdictflow.operators.lookup import read_through, with_cached_verdict
+from verdictflow.runtime.sizing import reused
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.service import RecordedService
 
@@ -65,7 +66,7 @@ def cache_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = changelog.cache_of(archive.table("verdict_messages"))
     # The caches are joined to each other first, so that the activities are joined only once.
     both = older.selectExpr("domain", "true AS was_cached").join(newest, "domain", "full")
-    misses = lookup_join(_with_domain(archive), both, "domain").where("was_cached IS NULL")
+    misses = lookup_join(_with_domain(archive), reused(both), "domain").where("was_cached IS NULL")
     return misses.selectExpr(
         *POSITION, "activity_id", "domain", "suspect IS NULL AS needs_lookup", "suspect"
     )

@@ -10,11 +10,13 @@ from verdictflow.functions.instants import DAY_MS
 from verdictflow.functions.log import LOG_ORDER, POSITION
 from verdictflow.operators import changelog
 from verdictflow.operators.expiry import Expiry, sweep
+from verdictflow.operators.ordered import with_rank
 from verdictflow.runtime.actions import run_together
-from verdictflow.runtime.folders import job_folder, store
+from verdictflow.runtime.folders import job_folder, materialize, store
 from verdictflow.runtime.sizing import spread
-from verdictflow.sources.archive import HISTORY_END_MS, HISTORY_START_MS, Archive
+from verdictflow.sources.archive import CHANGELOG_END_MS, HISTORY_END_MS, HISTORY_START_MS, Archive
 from verdictflow.sources.merge_table import MergeTable
+from verdictflow.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +63,40 @@ def cache_expiry_sweep(
     return entries
 
 
+def append_expiries(spark: SparkSession, verdicts: Topic, now_ms: int, ttl_ms: int) -> str:
+    """Append a delete to a raw changelog for each verdict that has reached its time to live.
+
+    Every reader of the changelog then drops those entries. Returns the name of the appended batch.
+    """
+    cache = changelog.cache_of(verdicts.read(spark), "record_ms", *POSITION)
+    expired = sweep(cache, now_ms, ttl_ms).where("evicted")
+    # Numbered anew, or the gaps between offsets would widen with every sweep.
+    deletes = with_rank(expired, ["src_partition"], ["src_offset"], "place").selectExpr(
+        "place AS src_offset",
+        "src_partition",
+        f"{now_ms}L AS record_ms",
+        "domain AS msg_key",
+        "CAST(NULL AS string) AS value",
+    )
+    name = f"sweep={now_ms}"
+    verdicts.append(materialize(deletes), name)
+    return name
+
+
+def ttl_evict(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now_ms: int = CHANGELOG_END_MS,
+    ttl_ms: int = Expiry.ttl_ms,
+) -> DataFrame:
+    """Expire old verdicts in a working copy of the raw changelog, and list the appended deletes."""
+    working_copy = Topic(f"{job_folder(spark, output_dir)}/changelog")
+    working_copy.publish(Archive(spark, data_dir).table("verdict_messages"), "batch=0")
+    appended = append_expiries(spark, working_copy, now_ms, ttl_ms)
+    return working_copy.read_batch(spark, appended)
+
+
 def cache_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two states of a :func:`verdict_table`. A new winning row is an update."""
 

@@ -21,6 +21,7 @@ DAY_REPORT = (
     " resolved bigint, retries bigint, lookups bigint, cache_size bigint"
 )
 _BOOKMARK = "src_partition int, from_offset bigint, partition_ms bigint"
+_LEAST_OFFSET = -(2**63)
 
 
 def _furthest(bookmarks: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def _day_of_topic(
         .join(bookmarks.drop("partition_ms"), "src_partition", "left")
         .selectExpr(
             "src_partition",
-            "coalesce(from_offset, 0) AS from_offset",
+            f"coalesce(from_offset, {_LEAST_OFFSET}) AS from_offset",
             "last_offset",
             "least(later_offset, last_offset + 1) AS next_offset",
         )

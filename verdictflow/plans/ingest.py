@@ -123,5 +123,5 @@ def upsert_enriched(
     table = EnrichedTable(spark, job_folder(spark, output_dir))
     segment = log_segment(messages, increments)
     for increment in range(increments):
-        table.load(messages.where(segment == increment), increment)
+        table.load(spread(messages.where(segment == increment)), increment)
     return table.read().drop("src_partition")

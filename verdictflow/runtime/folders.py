@@ -60,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="verdictflow-"))
     return spark.sparkContext.getCheckpointDir()
@@ -115,12 +115,12 @@ def write_scratch(rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Cut lineage with a scratch table in the shared folder, where it outlives any executor.
 
     Unlike a checkpoint, the copy has a true size for later plans and can be read by column.
     """
-    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows))
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows, partition_by))
 
 
 @contextmanager

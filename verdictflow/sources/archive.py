@@ -10,6 +10,8 @@ from verdictflow.sources.topics import Topic
 # The period that jobs report on unless told otherwise: 1 March 2024 up to 15 March 2024, in UTC.
 HISTORY_START_MS = 1_709_251_200_000
 HISTORY_END_MS = 1_710_460_800_000
+# The raw changelog goes on for three more days.
+CHANGELOG_END_MS = 1_710_720_000_000
 
 TABLES = {
     "activity_messages": schemas.MESSAGE,

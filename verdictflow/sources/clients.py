@@ -42,15 +42,24 @@ class HttpClient:
         self._headers = {"Content-Type": "application/json", **(headers or {})}
 
     def send(self, request: Mapping[str, Any]) -> tuple[int, str]:
+        body = request["body"].encode()
         try:
-            self._connection.request("POST", self._target, request["body"].encode(), self._headers)
-            response = self._connection.getresponse()
-            return response.status, response.read().decode(errors="replace")
+            try:
+                return self._post(body)
+            except (ConnectionResetError, BrokenPipeError):
+                # Servers hang up on a connection that was idle, and a lookup is safe to repeat.
+                self._connection.close()
+                return self._post(body)
         except (OSError, http.client.HTTPException) as error:
             self._connection.close()
             # Only the kind of failure is kept: its text can quote the URL, and with it a key.
             raise BrokenCall(type(error).__name__) from error
 
+    def _post(self, body: bytes) -> tuple[int, str]:
+        self._connection.request("POST", self._target, body, self._headers)
+        response = self._connection.getresponse()
+        return response.status, response.read().decode(errors="replace")
+
     def close(self) -> None:
         self._connection.close()
 

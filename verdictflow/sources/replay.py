@@ -16,10 +16,13 @@ ROWS_PER_TASK = 5_000_000
 def log_segment(dump: DataFrame, segments: int) -> Column:
     """Numbers a dump's messages into that many consecutive stretches of about equal size."""
     # Rises with log order: the fraction separates the partitions at one offset.
-    place = F.expr("src_offset + src_partition / (src_partition + 1D)")
+    place = "src_offset + src_partition / (src_partition + 1D)"
     shares = [step / segments for step in range(1, segments)]
-    cuts = dump.select(F.percentile_approx(place, shares)).first()[0] if shares else None
-    return sum(((place > cut).cast("int") for cut in cuts or []), F.lit(0))
+    cuts = dump.select(F.percentile_approx(F.expr(place), shares)).first()[0] if shares else None
+    if not cuts:
+        return F.lit(0)
+    cases = " ".join(f"WHEN {place} <= {cut!r}D THEN {number}" for number, cut in enumerate(cuts))
+    return F.expr(f"CASE {cases} ELSE {len(cuts)} END")
 
 
 class Replay:

@@ -79,15 +79,12 @@ class RemoteService:
     def _call(self, domains: DataFrame) -> DataFrame:
         schema = StructType(list(domains.schema))
         schema.add("status", "integer").add("body", "string").add("error", "string")
-        requests = self._with_requests(domains)
-        tasks, interval_s = self.tasks, 0.0
+        # Requests are small but slow, so their size says nothing about how many tasks they need.
+        tasks, interval_s = self.tasks or domains.sparkSession.sparkContext.defaultParallelism, 0.0
         if self.requests_per_second is not None:
-            wanted = tasks or domains.sparkSession.sparkContext.defaultParallelism
-            tasks, interval_s = share_rate(self.requests_per_second, wanted)
-        # Without a fixed number of tasks Spark sizes them by the number of requests.
-        requests = requests.repartition(tasks, "domain") if tasks else requests.hint("rebalance")
+            tasks, interval_s = share_rate(self.requests_per_second, tasks)
         call = partial(clients.call_service, connect=self.connect, interval_s=interval_s)
-        return requests.mapInArrow(call, schema)
+        return self._with_requests(domains).repartition(tasks, "domain").mapInArrow(call, schema)
 
     def _with_requests(self, domains: DataFrame) -> DataFrame:
         columns = domains.columns

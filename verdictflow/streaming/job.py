@@ -1,9 +1,12 @@
 """Starting, stopping and replaying a stream that is handled batch by batch."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import count
+from threading import Event
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from verdictflow.runtime.folders import materialize, scratch_scope
 from verdictflow.sources.replay import Replay
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -43,6 +48,33 @@ class StreamJob:
             checkpointLocation=f"{self.state_dir}/progress",
         )
 
+    def run(self, stop: Event, restarts: int = 0, pause_s: float = 5, **trigger) -> None:
+        """Run until the stream ends or ``stop`` is set.
+
+        A failed stream is started again after a pause, up to ``restarts`` times in a row without
+        finishing a batch.
+        """
+        failures = 0
+
+        def forgive(_batch_no: int) -> None:
+            nonlocal failures
+            failures = 0
+
+        while not stop.is_set():
+            query = self.followed_by(forgive).start(**trigger)
+            try:
+                while not (query.awaitTermination(1) or stop.is_set()):
+                    pass
+                return
+            except StreamingQueryException:
+                failures += 1
+                if failures > restarts:
+                    raise
+                log.exception("The stream failed; restart %d of %d", failures, restarts)
+            finally:
+                query.stop()
+            stop.wait(pause_s)
+
     def followed_by(self, action: Callable[[int], None]) -> "StreamJob":
         """The same job, calling ``action`` after each batch's writes and before its commit."""
 

@@ -157,8 +157,8 @@ def suspect_burst_alerts_stream(
     """Stream the activity topic and list who met several suspect domains within ten minutes."""
     folder = job_folder(spark, output_dir)
     replay = _replay(spark, data_dir, "activity_messages", folder, batches)
-    verdicts = changelog.from_messages(Archive(spark, data_dir).table("verdict_messages"))
-    watch = BurstAlerts(changelog.suspect_domains(verdicts), folder)
+    cache = changelog.cache_of(Archive(spark, data_dir).table("verdict_messages"))
+    watch = BurstAlerts(cache.where("suspect"), folder)
     watch.job(replay.topic.read_stream(spark)).play(replay)
     return watch.alerts.read()
 
