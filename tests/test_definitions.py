@@ -39,7 +39,7 @@ def results(request):
         return result.columns, result.collect()
 
     cases = [i.callspec.params["case"] for i in request.session.items if i.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         case: pool.submit(run, case[0], *map(request.getfixturevalue, case[1:])) for case in cases
     }

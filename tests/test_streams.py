@@ -52,6 +52,19 @@ def play_with_crash(job, *replays):
     job.play(*replays)
 
 
+def play_with_early_crash(job, *replays):
+    """The same with the crash before the second batch has written anything."""
+
+    def crash(rows, batch_no):
+        if batch_no == 1:
+            raise RuntimeError("power cut")
+        job.handle(rows, batch_no)
+
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        replace(job, handle=crash).play(*replays)
+    job.play(*replays)
+
+
 def test_a_domain_fetched_in_one_batch_hits_in_all_later_ones(spark, awkward_archive, out):
     rows = enrichment.enrich_activities_stream(spark, awkward_archive, out).collect()
     columns = "src_partition, src_offset, route, out_key, domain, event_ms, suspect"
@@ -207,20 +220,22 @@ def test_the_rehearsal_routes_every_message(spark, archive):
     ]
 
 
-def test_known_ids_survive_a_crash_and_messages_pass_unchanged(spark, tmp_path):
+@pytest.mark.parametrize("play", [play_with_crash, play_with_early_crash])
+def test_known_ids_survive_a_crash_and_messages_pass_unchanged(spark, tmp_path, play):
     ids = [*"aabcba", None, None]
     texts = [json.dumps({"ACTIVITYID": key, "N": n}) for n, key in enumerate(ids)]
     rows = [{"msg_key": "k", "value": text} for text in [*texts, "made-up junk"]]
     replay = replay_of(spark, rows, tmp_path / "source", 3)
     kept, quarantine = Topic(f"{tmp_path}/kept"), Topic(f"{tmp_path}/quarantine")
     job = dedupe.drop_resends(replay.topic.read_stream(spark), kept, quarantine, str(tmp_path))
-    play_with_crash(job, replay)
+    play(job, replay)
     originals = [("k", texts[n]) for n in (0, 2, 3, 6, 7)]
     assert values(kept.read(spark), "msg_key", "value") == originals
     assert values(quarantine.read(spark), "value") == ["made-up junk"]
 
 
-def test_an_activity_waits_for_a_verdict_that_takes_effect_before_it(spark, tmp_path):
+@pytest.mark.parametrize("play", [play_with_crash, play_with_early_crash])
+def test_an_activity_waits_for_a_verdict_that_takes_effect_before_it(spark, tmp_path, play):
     visits = [activity("late.test", START + 5), activity("a.test", START + 5), activity("a.test")]
     changes = [
         verdict("a.test", True, START + 5),
@@ -229,12 +244,27 @@ def test_an_activity_waits_for_a_verdict_that_takes_effect_before_it(spark, tmp_
     ]
     source = replay_of(spark, visits, tmp_path / "source", 3, schemas.ACTIVITY)
     lookup = replay_of(spark, changes, tmp_path / "lookup", 3, schemas.CHANGELOG)
-    join = joins.ChangingCacheJoin(spark, str(tmp_path), lookup.earliest_waiting_ms)
+    frontier = joins.known_from(frame(spark, topic(*changes), schemas.CHANGELOG))
+    join = joins.ChangingCacheJoin(spark, str(tmp_path), frontier)
     job = join.job(source.topic.read_stream(spark), lookup.topic.read_stream(spark))
-    play_with_crash(job, source, lookup)
+    play(job, source, lookup)
     assert values(join.enriched.read(spark), "suspect") == [True, True, False]
 
 
+def test_on_a_live_changelog_activities_wait_out_the_allowed_lateness(spark, tmp_path):
+    visits = [activity("a.test", START + 9), activity("a.test", START + 10)]
+    changes = [
+        verdict("b.test", False),
+        verdict("a.test", True),
+        verdict("b.test", True, START + 15),
+    ]
+    source = replay_of(spark, visits, tmp_path / "source", 1, schemas.ACTIVITY)
+    lookup = replay_of(spark, changes, tmp_path / "lookup", 3, schemas.CHANGELOG)
+    join = joins.ChangingCacheJoin(spark, str(tmp_path), joins.allowing_lateness(5))
+    join.job(source.topic.read_stream(spark), lookup.topic.read_stream(spark)).play(source, lookup)
+    assert values(join.enriched.read(spark), "record_ms", "suspect") == [(START + 9, True)]
+
+
 def test_flips_are_numbered_across_deletes_and_a_crash(spark, tmp_path):
     flags = [False, True, None, False, False, True]
     log = [verdict_message("a.test", flag, at=100 - n) for n, flag in enumerate(flags)]

@@ -52,9 +52,8 @@ def sizes_at_sweeps(verdicts: DataFrame, expiry: Expiry, from_ms: int, to_ms: in
     away at the first that does not, and a running sum over the sweeps gives the size.
     """
     first_sweep = -(-from_ms // expiry.sweep_ms) * expiry.sweep_ms
-    held = changelog.with_end(changelog.effective_versions(verdicts)).where("suspect IS NOT NULL")
     entered = ceil_to("from_ms", expiry.sweep_ms)
-    lives = held.select(
+    lives = changelog.spans(verdicts).select(
         F.col("suspect").cast("int"),
         entered.alias("entered"),
         F.greatest(entered, expiry.due(F.col("record_ms"))).alias("overdue"),

@@ -7,9 +7,9 @@ order decides between a key's rows; timestamps can repeat and run backwards.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdictflow.functions.log import LOG_ORDER, last_in_log
+from verdictflow.functions.log import LOG_ORDER, first_in_log, last_in_log
 from verdictflow.operators.codec import accepted, decode_verdicts
-from verdictflow.operators.ordered import asof_join, greatest, with_earlier, with_previous
+from verdictflow.operators.ordered import asof_join, greatest, with_earlier
 from verdictflow.runtime.sizing import reused, spread
 
 
@@ -62,13 +62,23 @@ def changes(changelog: DataFrame) -> DataFrame:
     )
 
 
+def _successions(changelog: DataFrame) -> DataFrame:
+    """:func:`versions`, each with the ``previous`` one and the time ``previous_ms`` it began."""
+    return with_earlier(
+        changes(changelog),
+        ["domain"],
+        LOG_ORDER,
+        previous=greatest(F.struct(*LOG_ORDER, "record_ms", "suspect")),
+        previous_ms=greatest("record_ms"),
+    ).withColumn("from_ms", F.greatest("previous_ms", "record_ms"))
+
+
 def versions(changelog: DataFrame) -> DataFrame:
     """:func:`changes` with ``from_ms``, the time at which each takes effect.
 
     That is the greatest ``record_ms`` of its key so far: a row cannot act before those it follows.
     """
-    timed = with_earlier(changes(changelog), ["domain"], LOG_ORDER, from_ms=greatest("record_ms"))
-    return timed.withColumn("from_ms", F.greatest("from_ms", "record_ms"))
+    return _successions(changelog).drop("previous", "previous_ms")
 
 
 def with_verdict_in_force(rows: DataFrame, history: DataFrame, at: str) -> DataFrame:
@@ -81,29 +91,33 @@ def with_verdict_in_force(rows: DataFrame, history: DataFrame, at: str) -> DataF
     return joined.withColumn("in_force", F.expr("if(in_force.suspect IS NULL, NULL, in_force)"))
 
 
-def effective_versions(changelog: DataFrame) -> DataFrame:
-    """The :func:`versions` that were ever in force: of those taking effect together, the last."""
+def spans(changelog: DataFrame) -> DataFrame:
+    """Each verdict that was ever in force, from ``from_ms`` until ``to_ms``, null if it lasts."""
+    replaced = (
+        _successions(changelog)
+        .where("from_ms > previous_ms")
+        .selectExpr("domain", "previous AS held", "previous_ms AS from_ms", "from_ms AS to_ms")
+    )
+    last = last_in_log(F.struct(*LOG_ORDER, "record_ms", "suspect")).alias("held")
+    lasting = changes(changelog).groupBy("domain").agg(last, F.max("record_ms").alias("from_ms"))
     return (
-        versions(changelog)
-        .groupBy("domain", "from_ms")
-        .agg(last_in_log(F.struct("record_ms", "suspect")).alias("last"))
-        .select("domain", "from_ms", "last.*")
+        replaced.unionByName(lasting, allowMissingColumns=True)
+        .select("domain", "held.record_ms", "held.suspect", "from_ms", "to_ms")
+        .where("suspect IS NOT NULL")
     )
 
 
-def with_end(starts: DataFrame) -> DataFrame:
-    """Add ``to_ms``: the domain's next ``from_ms``, null for its last."""
-    backwards = starts.withColumn("countdown", -F.col("from_ms"))
-    ended = with_earlier(backwards, ["domain"], ["countdown"], to_ms=greatest("countdown"))
-    return ended.withColumn("to_ms", -F.col("to_ms")).drop("countdown")
-
-
 def periods(changelog: DataFrame) -> DataFrame:
     """The longest unbroken periods in which a domain was suspect, or was clean."""
-    steps = with_previous(effective_versions(changelog), ["domain"], ["from_ms"], "suspect")
-    turns = steps.where("NOT suspect <=> previous.suspect").select("domain", "from_ms", "suspect")
+    turns = (
+        _successions(changelog)
+        .groupBy("domain", F.expr("-from_ms AS countdown"))
+        .agg(first_in_log("previous.suspect").alias("was"), last_in_log("suspect").alias("suspect"))
+        .where("NOT suspect <=> was")
+    )
+    # With time running backwards, the turn that ends a period is the one before its own.
     return (
-        with_end(turns)
+        with_earlier(turns, ["domain"], ["countdown"], ended=greatest("countdown"))
         .where("suspect IS NOT NULL")
-        .selectExpr("domain", "from_ms AS valid_from_ms", "to_ms AS valid_to_ms", "suspect")
+        .selectExpr("domain", "-countdown AS valid_from_ms", "-ended AS valid_to_ms", "suspect")
     )

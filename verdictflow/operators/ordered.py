@@ -55,7 +55,7 @@ def with_earlier(
         whole = rows.withColumn("_whole", F.lit(0))
         return with_earlier(whole, ["_whole"], order, stored=stored, **running).drop("_whole")
     row_count = 0
-    if not sizing.fits_one_task(rows):
+    if stored or not sizing.fits_one_task(rows):
         rows = rows if stored else materialize(rows)
         row_count = rows.count()
     if row_count <= _FEWEST_SLICES * sizing.slice_rows(rows.sparkSession):

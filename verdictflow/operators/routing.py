@@ -59,8 +59,8 @@ def _require_event_time(decoded: DataFrame, carried: DataFrame | None = None) ->
         column: F.expr(f"if(reason IS NULL, {column}, NULL)")
         for column in ("event_ms", "lookup_key")
     }
-    judged = with_event_time(decoded, carried).withColumn("reason", F.expr(reason))
-    return judged.withColumns(unless_rejected).drop("time_source")
+    timed = with_event_time(decoded, carried).withColumn("reason", F.expr(reason))
+    return timed.withColumns(unless_rejected).drop("time_source")
 
 
 def admit(

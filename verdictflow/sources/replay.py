@@ -35,12 +35,12 @@ class Replay:
 
     def __init__(self, dump: DataFrame, folder: str, segments: int | None = None):
         self._spark = dump.sparkSession
-        self._waiting = Topic(f"{folder}/waiting", schema=dump.schema)
+        self._waiting = f"{folder}/waiting"
         self.topic = Topic(f"{folder}/released", schema=dump.schema)
 
         segment = log_segment(dump, segments or self._segments_for(dump))
         segmented = spread(dump).withColumn("segment", segment)
-        segmented.write.partitionBy("segment").parquet(self._waiting.location)
+        segmented.write.partitionBy("segment").parquet(self._waiting)
         make_folder(self._spark, self.topic.location)
 
     def _segments_for(self, dump: DataFrame) -> int:
@@ -51,12 +51,8 @@ class Replay:
 
     def release(self) -> bool:
         """Let the next segment appear in the topic. False if none was left."""
-        waiting = child_names(self._spark, self._waiting.location)
+        waiting = child_names(self._spark, self._waiting)
         if waiting:
             name = min(waiting, key=lambda segment: int(segment.partition("=")[2]))
-            move(self._spark, f"{self._waiting.location}/{name}", f"{self.topic.location}/{name}")
+            move(self._spark, f"{self._waiting}/{name}", f"{self.topic.location}/{name}")
         return bool(waiting)
-
-    def earliest_waiting_ms(self) -> int | None:
-        """The least ``record_ms`` still to come, or none once everything is released."""
-        return self._waiting.read(self._spark).agg(F.min("record_ms")).first()[0]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from verdictflow import schemas
 from verdictflow.functions.instants import HOUR_MS, floor_to
-from verdictflow.functions.log import LOG_ORDER, POSITION
+from verdictflow.functions.log import LOG_ORDER, POSITION, log_position
 from verdictflow.functions.text import has_text
 from verdictflow.operators import changelog
 from verdictflow.operators.ordered import asof_join
@@ -37,24 +37,41 @@ _CHANGE = f"{schemas.ENVELOPE}, suspect boolean, deleted boolean"
 _IN_CELL = "src_offset bigint, src_partition int, domain string, at_ms bigint, cell_ms bigint"
 _APPENDS_PER_SNAPSHOT = 100
 
+# From the changelog rows consumed so far to the time before which no other row can take effect, or
+# to none if there are no others.
+Frontier = Callable[[DataFrame], int | None]
+
 
 def _appended_table(spark: SparkSession, path: str, schema: str) -> MergeTable:
     return MergeTable(spark, path, schema, keep_all, _APPENDS_PER_SNAPSHOT)
 
 
+def allowing_lateness(lateness_ms: int) -> Frontier:
+    """A live changelog is complete up to its greatest timestamp so far, less an allowance."""
+    reached = f"coalesce(max(record_ms) - {lateness_ms}, 0)"
+    return lambda consumed: consumed.selectExpr(reached).first()[0]
+
+
+def known_from(dump: DataFrame) -> Frontier:
+    """A replayed changelog is complete up to the least timestamp still to come in its dump."""
+
+    def frontier(consumed: DataFrame) -> int | None:
+        ahead = log_position() > consumed.select(F.max(log_position())).scalar()
+        return dump.where(F.coalesce(ahead, F.lit(True))).agg(F.min("record_ms")).first()[0]
+
+    return frontier
+
+
 class ChangingCacheJoin:
     """Enriches each activity with the verdict that was in force when it arrived (``record_ms``).
 
-    An output row is final, so an activity waits until no changelog row can still take effect at or
-    before its arrival. ``complete_before_ms`` returns the time before which the changelog is known
-    to be complete, such as the time of day less an allowance for lateness, or none after its end.
+    An output row is final, so an activity waits until the ``frontier`` has passed its arrival. That
+    goes by what the stream has consumed, so a repeated batch decides as it did the first time.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, complete_before_ms: Callable[[], int | None]
-    ):
+    def __init__(self, spark: SparkSession, folder: str, frontier: Frontier):
         self._folder = folder
-        self._complete_before_ms = complete_before_ms
+        self._frontier = frontier
         self._log = _appended_table(spark, f"{folder}/changelog", _CHANGE)
         self._waiting = MergeTable(spark, f"{folder}/waiting", ARRIVAL, keep_all)
         self.enriched = Topic(f"{folder}/enriched", schema=ENRICHED_ARRIVAL).create(spark)
@@ -68,11 +85,11 @@ class ChangingCacheJoin:
         return StreamJob(rows, self._handle, self._folder)
 
     def _handle(self, rows: DataFrame, batch_no: int) -> None:
-        spark, name = rows.sparkSession, f"batch={batch_no}"
         self._log.upsert(part(rows, "changes"), batch_no)
+        complete_before_ms = self._frontier(self._log.read(batch_no + 1))
+        settled = "true" if complete_before_ms is None else f"record_ms < {complete_before_ms}"
         waiting = self._waiting.read(batch_no).unionByName(reused(part(rows, "arrivals")))
-        frontier = self._complete_before_ms()
-        ready = waiting if frontier is None else waiting.where(f"record_ms < {frontier}")
+        ready = waiting.where(settled)
 
         keys = ready.selectExpr("domain AS msg_key")
         history = changelog.versions(self._log.read(batch_no + 1, covering=keys))
@@ -81,11 +98,11 @@ class ChangingCacheJoin:
             "in_force.suspect <=> true AS suspect",
             "in_force IS NOT NULL AS lookup_complete",
         )
-        self.enriched.publish(enriched, name)
-        # Who still waits follows from what was sent, since a repeat may see another frontier.
-        sent = self.enriched.read_batch(spark, name).selectExpr("max(record_ms)").scalar()
-        unsent = F.coalesce(F.col("record_ms") > sent, F.lit(True))
-        self._waiting.replace(waiting.where(unsent), batch_no)
+        run_together(
+            rows.sparkSession,
+            partial(self.enriched.publish, enriched, f"batch={batch_no}"),
+            partial(self._waiting.replace, waiting.where(f"NOT {settled}"), batch_no),
+        )
 
 
 def _earliest_reports(alerts: DataFrame) -> DataFrame:
@@ -166,9 +183,9 @@ def enrich_changing_cache_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Stream both histories and enrich each activity with the cache as it was on its arrival."""
-    folder = job_folder(spark, output_dir)
-    activities, verdicts = _replay_history(Archive(spark, data_dir), folder, batches)
-    join = ChangingCacheJoin(spark, folder, verdicts.earliest_waiting_ms)
+    archive, folder = Archive(spark, data_dir), job_folder(spark, output_dir)
+    activities, verdicts = _replay_history(archive, folder, batches)
+    join = ChangingCacheJoin(spark, folder, known_from(archive.table("verdict_history")))
     job = join.job(activities.topic.read_stream(spark), verdicts.topic.read_stream(spark))
     job.play(activities, verdicts)
     return join.enriched.read(spark)
