@@ -1,6 +1,7 @@
 """Feedback, expiry, lateness and recovery in the streams."""
 
 import json
+import time
 from collections import Counter
 from dataclasses import replace
 from threading import Event
@@ -108,6 +109,20 @@ def test_a_stream_is_restarted_until_it_fails_too_often_in_a_row(spark, tmp_path
     assert handled == [0, 0, 1, 1]
 
 
+def test_a_stream_that_is_told_to_stop_commits_its_batch_first(spark, tmp_path):
+    source, target, stop = Topic(f"{tmp_path}/source"), Topic(f"{tmp_path}/target"), Event()
+    source.publish(frame(spark, topic({}), schemas.MESSAGE), "batch=0")
+
+    def interrupted(rows, batch_no):
+        stop.set()
+        time.sleep(2)
+        target.publish(rows, f"batch={batch_no}")
+
+    StreamJob(source.read_stream(spark), interrupted, str(tmp_path)).run(stop)
+    assert target.read(spark).count() == 1
+    assert (tmp_path / "progress" / "commits" / "0").exists()
+
+
 def test_counters_are_published_after_every_batch(spark, archive, out):
     folder = archive(
         activity_messages=topic(

@@ -105,13 +105,15 @@ def write_scratch(rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
     It is removed at the end of the enclosing :func:`scratch_scope`, or else when Spark exits.
     """
     path = _new_path(rows.sparkSession, "scratch")
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    scope = _scoped_scratch.get()
-    if scope is None:
-        files, location = _locate(rows.sparkSession, path)
-        files.deleteOnExit(location)
-    else:
-        scope.append(path)
+    try:
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    finally:
+        scope = _scoped_scratch.get()
+        if scope is None:
+            files, location = _locate(rows.sparkSession, path)
+            files.deleteOnExit(location)
+        else:
+            scope.append(path)
     return path
 
 

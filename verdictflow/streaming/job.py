@@ -1,6 +1,7 @@
 """Starting, stopping and replaying a stream that is handled batch by batch."""
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import count
@@ -49,7 +50,7 @@ class StreamJob:
         )
 
     def run(self, stop: Event, restarts: int = 0, pause_s: float = 5, **trigger) -> None:
-        """Run until the stream ends or ``stop`` is set.
+        """Run until the stream ends, or until ``stop`` is set and the batch in hand is committed.
 
         A failed stream is started again after a pause, up to ``restarts`` times in a row without
         finishing a batch.
@@ -65,6 +66,7 @@ class StreamJob:
             try:
                 while not (query.awaitTermination(1) or stop.is_set()):
                     pass
+                _finish_batch(query)
                 return
             except StreamingQueryException:
                 failures += 1
@@ -105,6 +107,16 @@ class StreamJob:
             query.stop()
 
 
+def _finish_batch(query: StreamingQuery) -> None:
+    def last_committed() -> int | None:
+        progress = query.lastProgress
+        return None if progress is None else progress.batchId
+
+    before = last_committed()
+    while query.isActive and query.status["isTriggerActive"] and last_committed() == before:
+        time.sleep(0.02)
+
+
 def interleave(**streams: DataFrame) -> DataFrame:
     """Several streams as one, so that they share batches and progress; see :func:`part`."""
     merged, *others = (
