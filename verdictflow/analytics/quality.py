@@ -46,7 +46,7 @@ def lateness(activities: DataFrame) -> DataFrame:
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how far out of order the archived activities arrived."""
-    return lateness(Archive(spark, data_dir).table("activity_history"))
+    return lateness(Archive(spark, data_dir).activities())
 
 
 def field_checks(activities: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def _with_domain(archive: Archive) -> DataFrame:
 
 
 def _timed(archive: Archive, *columns: str) -> DataFrame:
-    activities = with_date(archive.table("activity_history"))
+    activities = with_date(archive.activities())
     return with_event_time(activities.select(*POSITION, "date_ms", "undated", *columns))
 
 

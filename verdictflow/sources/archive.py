@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from verdictflow import schemas
+from verdictflow.runtime.sizing import fits_one_task, spread
 from verdictflow.sources.topics import Topic
 
 # The period that jobs report on unless told otherwise: 1 March 2024 up to 15 March 2024, in UTC.
@@ -41,9 +42,14 @@ class Archive:
         """A table, read with its declared schema."""
         return self.topic(name).read(self.spark)
 
+    def activities(self) -> DataFrame:
+        """The typed activities, dealt out to all cores if they are many but cannot be split."""
+        table = self.table("activity_history")
+        return table if fits_one_task(table) else spread(table)
+
     def history(self) -> tuple[DataFrame, DataFrame]:
         """The typed activities, and the typed verdict changelog of the same period."""
-        return self.table("activity_history"), self.table("verdict_history")
+        return self.activities(), self.table("verdict_history")
 
     def request_templates(self) -> dict[str, str]:
         """The request templates by name. They are settings and do not grow with the traffic."""

@@ -57,12 +57,14 @@ def drop_resends(messages: DataFrame, kept: Topic, quarantine: Topic, state_dir:
 def dedupe_activities_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
-    """Stream the activity topic through :func:`drop_resends` and list the messages it kept."""
+    """Stream the activity topic without its resends, stopping once on the way; list the rest."""
     folder = job_folder(spark, output_dir)
     messages = Archive(spark, data_dir).table("activity_messages")
     replay = Replay(messages, f"{folder}/source", batches)
     kept = Topic(f"{folder}/kept").create(spark)
     quarantine = Topic(f"{folder}/quarantine", schema=schemas.QUARANTINED_MESSAGE)
-    drop_resends(replay.topic.read_stream(spark), kept, quarantine, folder).play(replay)
+    job = drop_resends(replay.topic.read_stream(spark), kept, quarantine, folder)
+    job.play(replay, batches=1)
+    job.play(replay)
     fields = ["activity_id", "user_id", "domain"]
     return codec.decode_activities(kept.read(spark), fields).select(*POSITION, "record_ms", *fields)

@@ -172,10 +172,13 @@ def enrich_stream_with_expiry(
     """Stream the waiting activities through a cache that is swept by arrival time.
 
     Verdicts age from the event time of the activity that fetched them. ``result`` tells a ``hit``
-    from a ``fill``, the activity that had the verdict fetched, and otherwise names the route.
+    from a ``fill``, the activity that had the verdict fetched, and otherwise names the route. The
+    service is stopped after its first batch and goes on from its state folder.
     """
     cache = {"expiry": Expiry(ttl_ms, sweep_ms), "clock": Clock.ARRIVAL}
-    service = _run_to_end(spark, *_replayed(spark, data_dir, output_dir, batches, **cache))
+    settings, replay = _replayed(spark, data_dir, output_dir, batches, **cache)
+    EnrichmentService(spark, settings).job().play(replay, batches=1)
+    service = _run_to_end(spark, settings, replay)
     return service.state.ledger().selectExpr(
         *POSITION,
         f"if(route = '{routing.DEST}', if(cache_hit, 'hit', 'fill'), route) AS result",
