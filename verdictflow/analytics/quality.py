@@ -108,6 +108,29 @@ def _outline(value: Column) -> Column:
     return F.when(single_quoted, value).otherwise(blanked)
 
 
+def _members(value: Column) -> Column:
+    """The top-level members of a JSON object, each as ``key`` and a variant ``value``.
+
+    Variants refuse a name that is repeated in a nested object. Such a message is parsed again with
+    a number before every name, which is then taken off the top-level ones.
+    """
+
+    def entries(text: Column) -> Column:
+        return F.map_entries(F.from_json(text, "map<string, variant>", LENIENT_JSON))
+
+    def numbered(token: Column, place: Column) -> Column:
+        renamed = F.regexp_replace(token, F.lit("^[\"']?"), F.format_string("$0n%d_", place))
+        return F.when(token.endswith(":"), renamed).otherwise(token)
+
+    def plain(member: Column) -> Column:
+        return member.withField("key", F.regexp_replace(member["key"], r"\An\d+_", ""))
+
+    word = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|[^\s"'{}\[\],:]++"""
+    tokens = F.regexp_extract_all(value, F.lit(rf"(?s)(?:{word})(?:\s*+:)?|."), 0)
+    second_try = entries(F.array_join(F.transform(tokens, numbered), ""))
+    return F.coalesce(entries(value), F.transform(second_try, plain))
+
+
 def member_census(messages: DataFrame) -> DataFrame:
     """Each top-level member name and JSON type in the readable activity messages.
 
@@ -115,7 +138,7 @@ def member_census(messages: DataFrame) -> DataFrame:
     messages are counted by outline first and only the outlines are taken apart.
     """
     members = """
-        inline(array_distinct(transform(map_entries(members), member -> struct(
+        inline(array_distinct(transform(members, member -> struct(
             member.key AS member_name,
             CASE substring_index(schema_of_variant(member.value), '<', 1)
                 WHEN 'STRING' THEN 'string'
@@ -139,7 +162,7 @@ def member_census(messages: DataFrame) -> DataFrame:
     return (
         decode_activities(outlines, fields=[])
         .where("reason IS NULL")
-        .withColumn("members", F.from_json("value", "map<string, variant>", LENIENT_JSON))
+        .withColumn("members", _members(F.col("value")))
         .selectExpr(members, "messages", "first_ms", "last_ms")
         .groupBy("member_name", "json_type", known.alias("in_schema"))
         .agg(*tallies)

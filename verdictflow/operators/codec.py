@@ -21,6 +21,7 @@ _VERDICT = "domain: string, suspect: string, `timestamp`: string"
 
 _NO_VALUE = "no value"
 _RECORD = "_items[0]"
+_CLOSED = "size(_items) = 2 AND _end = xxhash64(value)"
 
 
 def _parse(messages: DataFrame, members: str, check: str = "NULL") -> DataFrame:
@@ -29,17 +30,18 @@ def _parse(messages: DataFrame, members: str, check: str = "NULL") -> DataFrame:
     ``check`` gives the reason, if any, to refuse a value that did parse.
     """
     # The parser stops at the closing brace; as a list item, a value with trailing text fails.
-    framed = F.expr("""concat('{"_items":[', value, ',null]}')""")
+    # A value that closes the list itself cannot also supply its own hash as the end mark.
+    framed = F.expr("""concat('{"_items":[', value, ',null],"_end":', xxhash64(value), '}')""")
     parsed = F.from_json(
         framed,
-        f"_items array<struct<{members}>>, _corrupt string",
+        f"_items array<struct<{members}>>, _end bigint, _corrupt string",
         {**LENIENT_JSON, "columnNameOfCorruptRecord": "_corrupt"},
     )
     reason = rf"""
-        CASE WHEN _corrupt IS NULL AND size(_items) = 2 AND {_RECORD} IS NOT NULL THEN {check}
+        CASE WHEN _corrupt IS NULL AND {_CLOSED} AND {_RECORD} IS NOT NULL THEN {check}
              WHEN value IS NULL OR value RLIKE r'\A([ \t\r\n]*null[ \t\r\n]*)?\z' THEN '{_NO_VALUE}'
              WHEN value NOT RLIKE r'\A\s*[{{]' THEN 'not a JSON object'
-             WHEN size(_items) = 2 THEN 'member is not an object'
+             WHEN {_CLOSED} THEN 'member is not an object'
              ELSE 'malformed JSON'
         END AS reason"""
     # No filter is pushed through a generator, so each value is parsed once whatever follows.
@@ -47,7 +49,7 @@ def _parse(messages: DataFrame, members: str, check: str = "NULL") -> DataFrame:
         messages.select("*", F.inline_outer(F.array(parsed)))
         .selectExpr("*", reason)
         .withColumn("_record", F.expr(f"if(reason IS NULL, {_RECORD}, NULL)"))
-        .drop("_items", "_corrupt")
+        .drop("_items", "_end", "_corrupt")
     )
 
 
@@ -66,8 +68,10 @@ def _coordinate(activity: str, member: str) -> str:
 
 
 def _coordinate_check(activity: str) -> str:
+    # The cast alone would also take Java's notations, such as 45d and 0x1p3.
     finite = " AND ".join(
         f"abs({_coordinate(activity, member)}) < double('infinity')"
+        f" AND coalesce({activity}.LOCATION.{member} NOT RLIKE '[dDfFxX]', true)"
         for member in ("LATITUDE", "LONGITUDE")
     )
     return f"if({finite}, NULL, 'coordinate is not a number')"
