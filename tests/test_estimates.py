@@ -105,7 +105,7 @@ def test_the_forecast_beats_the_mean_and_never_sees_later_calls(spark, large_arc
 
     logged = spark.read.parquet(f"{large_archive}/lookup_calls.parquet")
     earlier = logged.where(f"called_ms < {cutoff}")
-    blind = sorted(learning.hourly_forecast(earlier, cutoff, 48, 56).collect())
+    blind = sorted(learning.hourly_forecast(earlier, cutoff, 48).collect())
     assert np.allclose([row.predicted_calls for row in blind], predicted)
 
 

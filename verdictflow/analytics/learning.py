@@ -101,23 +101,26 @@ def learn_domain_name_risk(
     return name_risk(*Archive(spark, data_dir).history(), f"{job_folder(spark, output_dir)}/model")
 
 
-def hourly_forecast(calls: DataFrame, from_ms: int, hours: int, history_days: int) -> DataFrame:
+def hourly_forecast(calls: DataFrame, from_ms: int, hours: int) -> DataFrame:
     """Forecast the calls of each hour from ``from_ms`` on, beside the calls actually made.
 
-    The forecast is a level times a daily shape, both learned from the days before ``from_ms`` on
+    The forecast is a level times a daily shape, both learned from all days before ``from_ms`` on
     which the service was called. The level is that of a median working day, or weekend day.
     """
-    first_ms, end_ms = from_ms - history_days * DAY_MS, from_ms + hours * HOUR_MS
+    end_ms = from_ms + hours * HOUR_MS
     counts = (
-        calls.where(f"called_ms >= {first_ms} AND called_ms < {end_ms}")
+        calls.where(f"called_ms < {end_ms}")
         .groupBy((floor_to(F.col("called_ms") - from_ms, HOUR_MS) + from_ms).alias("hour_ms"))
         .agg(F.count_distinct("call_id").alias("calls"))
     )
-    # From here on there is one row per hour, however many calls there were.
+    # From here on there is one row per hour of a day with calls, however many there were.
+    first_hour = floor_to("hour_ms", DAY_MS) + from_ms % HOUR_MS
+    whole_day = F.sequence(first_hour, first_hour + DAY_MS - HOUR_MS, F.lit(HOUR_MS))
     grid = (
-        calls.sparkSession.range(first_ms, end_ms, HOUR_MS, 1)
-        .selectExpr("id AS hour_ms", "0L AS calls")
-        .union(counts)
+        counts.select("*", F.explode(whole_day).alias("id"))
+        .where(f"id < {end_ms}")
+        .selectExpr("id AS hour_ms", "if(id = hour_ms, calls, 0) AS calls")
+        .union(calls.sparkSession.range(from_ms, end_ms, HOUR_MS, 1).selectExpr("id", "0L"))
         .groupBy("hour_ms", utc_day("hour_ms").alias("day"))
         .agg(F.sum("calls").alias("actual_calls"))
         .selectExpr("*", f"if(hour_ms < {from_ms}, actual_calls, NULL) AS seen")
@@ -151,11 +154,10 @@ def forecast_lookup_load(
     data_dir: str,
     from_ms: int = HISTORY_END_MS - 2 * DAY_MS,
     hours: int = 48,
-    history_days: int = 56,
 ) -> DataFrame:
     """Hourly calls to the reputation service two days ahead, to plan its quota."""
     calls = Archive(spark, data_dir).table("lookup_calls")
-    return hourly_forecast(calls, from_ms, hours, history_days)
+    return hourly_forecast(calls, from_ms, hours)
 
 
 def user_segments(activities: DataFrame, verdicts: DataFrame, segments: int) -> DataFrame:
@@ -184,7 +186,8 @@ def user_segments(activities: DataFrame, verdicts: DataFrame, segments: int) ->
         return users.drop("profile").withColumn("segment", F.lit(0))
     profiles = users.withColumn("features", array_to_vector(users["profile"])).drop("profile")
     starts = [KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(_RESTARTS)]
-    models = run_together(users.sparkSession, *(partial(start.fit, profiles) for start in starts))
+    with persisted(profiles.select("features")) as features:
+        models = run_together(users.sparkSession, *(partial(each.fit, features) for each in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles).drop("features")
 
