@@ -15,7 +15,6 @@ from verdictflow.runtime.actions import run_together
 from verdictflow.sources.merge_table import MergeTable, keep_all
 from verdictflow.sources.replay import Replay
 from verdictflow.sources.topics import Topic, fan_out, from_kafka_records, to_kafka_records
-from verdictflow.streaming.joins import known_from
 
 
 def test_a_failed_write_leaves_nothing_and_a_finished_one_stays(spark, out):
@@ -130,10 +129,11 @@ def test_a_reader_of_a_merge_table_sees_what_its_writer_adds(spark, out):
 def test_a_replay_releases_log_order_even_where_offsets_tie(spark, out):
     rows = [{"src_offset": 2**33, "src_partition": n, "record_ms": 9 - n} for n in (2, 0, 1)]
     dump = frame(spark, rows, schemas.MESSAGE)
-    replay, earliest_to_come = Replay(dump, out), known_from(dump)
-    for released in ([0], [0, 1], [0, 1, 2]):
-        assert earliest_to_come(replay.topic.read(spark)) == 7
-        assert replay.release()
+    replay = Replay(dump, out)
+    marks = replay.progress_marks(f"{out}/marks")
+    for released, complete_ms in (([0], 7), ([0, 1], 7), ([0, 1, 2], schemas.END_OF_TIME_MS)):
+        assert replay.release() and marks.release()
+        newest = marks.topic.read(spark).groupBy("src_partition").max("complete_before_ms")
+        assert min(ms for _, ms in newest.collect()) == complete_ms
         assert values(replay.topic.read(spark), "src_partition") == released
     assert not replay.release()
-    assert earliest_to_come(replay.topic.read(spark)) is None

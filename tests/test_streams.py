@@ -259,24 +259,25 @@ def test_an_activity_waits_for_a_verdict_that_takes_effect_before_it(spark, tmp_
     ]
     source = replay_of(spark, visits, tmp_path / "source", 3, schemas.ACTIVITY)
     lookup = replay_of(spark, changes, tmp_path / "lookup", 3, schemas.CHANGELOG)
-    frontier = joins.known_from(frame(spark, topic(*changes), schemas.CHANGELOG))
-    join = joins.ChangingCacheJoin(spark, str(tmp_path), frontier)
-    job = join.job(source.topic.read_stream(spark), lookup.topic.read_stream(spark))
-    play(job, source, lookup)
+    replays = (source, lookup, lookup.progress_marks(f"{tmp_path}/lookup_marks"))
+    join = joins.ChangingCacheJoin(spark, str(tmp_path))
+    play(join.job(*(replay.topic.read_stream(spark) for replay in replays)), *replays)
     assert values(join.enriched.read(spark), "suspect") == [True, True, False]
 
 
-def test_on_a_live_changelog_activities_wait_out_the_allowed_lateness(spark, tmp_path):
+def test_neither_an_early_mark_nor_a_future_timestamp_releases_an_activity(spark, tmp_path):
     visits = [activity("a.test", START + 9), activity("a.test", START + 10)]
     changes = [
-        verdict("b.test", False),
+        verdict("b.test", False, START + 365 * DAY_MS),
         verdict("a.test", True),
         verdict("b.test", True, START + 15),
     ]
     source = replay_of(spark, visits, tmp_path / "source", 1, schemas.ACTIVITY)
     lookup = replay_of(spark, changes, tmp_path / "lookup", 3, schemas.CHANGELOG)
-    join = joins.ChangingCacheJoin(spark, str(tmp_path), joins.allowing_lateness(5))
-    join.job(source.topic.read_stream(spark), lookup.topic.read_stream(spark)).play(source, lookup)
+    mark = {"src_offset": 2, "complete_before_ms": START + 10}
+    marks = replay_of(spark, [mark], tmp_path / "lookup_marks", 1, schemas.PROGRESS_MARK)
+    join, replays = joins.ChangingCacheJoin(spark, str(tmp_path)), (source, lookup, marks)
+    join.job(*(replay.topic.read_stream(spark) for replay in replays)).play(*replays)
     assert values(join.enriched.read(spark), "record_ms", "suspect") == [(START + 9, True)]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from verdictflow.functions.instants import DAY_MS, HOUR_MS, MINUTE_MS, ceil_to, floor_to
 from verdictflow.operators import changelog
-from verdictflow.operators.expiry import Expiry, sweep, with_lookups
+from verdictflow.operators.expiry import Expiry, sweep, with_fills
 from verdictflow.operators.lookup import visits_per_domain
 from verdictflow.operators.ordered import total, with_earlier
 from verdictflow.operators.visits import dated_visits
@@ -118,25 +118,16 @@ def compare_ttls(
         )
     )
     candidates = F.lit(sorted(set(ttls_ms))).cast("array<bigint>")
-
-    def stamped(visit):
-        return visit.withField("expires_ms", ceil_to(visit["first_ms"] + F.col("ttl_ms"), sweep_ms))
-
-    timelines = (
-        periods.groupBy("domain")
-        .agg(F.expr("sort_array(collect_list(struct(* EXCEPT (domain)))) AS visits"))
-        .withColumn("ttl_ms", F.explode(candidates))
-        .withColumn("visits", F.transform("visits", stamped))
+    visits = periods.withColumn("ttl_ms", F.explode(candidates)).withColumn(
+        "expires_ms", ceil_to(F.col("first_ms") + F.col("ttl_ms"), sweep_ms)
     )
-    lookups = with_lookups(timelines).selectExpr("ttl_ms", "explode_outer(lookups) AS served")
-    tallies = lookups.selectExpr(
-        "ttl_ms", "served[0].first_truth AS fetched", "posexplode(served) AS (turn, visit)"
-    ).selectExpr(
+    served = with_fills(visits, ["domain", "ttl_ms"], "clock_ms", "clock_ms", "first_truth")
+    tallies = served.selectExpr(
         "ttl_ms",
-        "if(turn = 0, 1, 0) AS lookups",
-        "visit.suspect + visit.clean + visit.unknown AS activities",
-        "CASE fetched WHEN true THEN visit.suspect WHEN false THEN visit.clean"
-        " ELSE visit.unknown END AS accurate",
+        "if(fill.clock_ms = clock_ms, 1, 0) AS lookups",
+        "suspect + clean + unknown AS activities",
+        "CASE fill.first_truth WHEN true THEN suspect WHEN false THEN clean"
+        " ELSE unknown END AS accurate",
     )
     idle = activities.sparkSession.range(1).select(F.explode(candidates), *[F.lit(0)] * 3)
     return (

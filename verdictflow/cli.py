@@ -16,7 +16,8 @@ from verdictflow.operators import counters
 from verdictflow.plans.cache import append_expiries
 from verdictflow.plans.daily import run_day
 from verdictflow.plans.enrichment import run_backlog
-from verdictflow.plans.recovery import run_retries
+from verdictflow.plans.recovery import run_redelivery, run_retries
+from verdictflow.runtime.writers import ForeignStateError
 from verdictflow.session import build_session
 from verdictflow.settings import Clock, SettingsError, load_settings
 from verdictflow.streaming.enrichment import EnrichmentService, wall_clock_ms
@@ -42,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     command("enrich", _enrich)
     command("day", _day).add_argument("day", type=date.fromisoformat, help="like 2024-03-18")
     command("retry", _retry)
+    command("redeliver", _redeliver)
     run = command("run", _run, takes_settings=False)
     run.add_argument("job", choices=sorted(catalog.jobs()), metavar="job")
     run.add_argument("archive", help="the folder that holds the tables")
@@ -114,6 +116,12 @@ def _retry(arguments: argparse.Namespace) -> None:
     _show_counters(run_retries(spark, load_settings(spark, arguments.settings)))
 
 
+def _redeliver(arguments: argparse.Namespace) -> None:
+    """Enrich every message of a retry topic, named as the source, repeats included."""
+    spark = build_session()
+    _show_counters(run_redelivery(spark, load_settings(spark, arguments.settings)))
+
+
 def _run(arguments: argparse.Namespace) -> None:
     """Run one of the jobs on an archive."""
     job, parameters = catalog.jobs()[arguments.job], dict(arguments.parameters)
@@ -141,5 +149,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         arguments.action(arguments)
-    except SettingsError as error:
+    except (SettingsError, ForeignStateError) as error:
         parser.error(str(error))

@@ -3,14 +3,17 @@
 Reading an entry never checks its age, so it serves until the first sweep after its time to live.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdictflow.functions.instants import HOUR_MS, MINUTE_MS, ceil_to, floor_to
 
+_NEVER_CACHED = -(2**63)
+
 
 @dataclass(frozen=True)
 class Expiry:
@@ -42,39 +45,40 @@ def sweep(cache: DataFrame, now_ms: int, ttl_ms: int) -> DataFrame:
     return cache.withColumns({"age_ms": age, "evicted": age >= ttl_ms})
 
 
-def with_lookups(domains: DataFrame, cached_until: str = "NULL") -> DataFrame:
-    """Replace each domain's ``visits`` by ``lookups``: for each miss, the visits that it serves.
+def with_fills(
+    visits: DataFrame, keys: Sequence[str], order: str, *carried: str, cached_until: str = "NULL"
+) -> DataFrame:
+    """Add ``fill``: ``expires_ms`` and the ``carried`` columns of the miss that serves each visit.
 
-    Whether a visit misses depends on the miss before it, which no window can express. But entries
-    only go at sweeps, so within a sweep period only the first activity can miss. A visit therefore
-    sums up one period: the array grows with the calendar and not with the traffic, and it is folded
-    in place.
+    A visit meets its key's entry at ``clock_ms``, in the ``order`` given. If the entry has expired
+    by then, the visit is its own fill and stores one that lasts until its ``expires_ms``.
+    ``cached_until`` names the expiry of an entry held at the start, whose visits have no fill.
 
-    Visits are structs in order of processing, with the ``clock_ms`` at which they meet the cache
-    and the ``expires_ms`` of the entry they would store. ``cached_until`` names the expiry of an
-    entry held at the start; the visits that this entry serves are left out.
-    """
-    lookups = f"""
-        aggregate(
-            sequence(0, size(visits) - 1),
-            struct(CAST({cached_until} AS bigint) AS until, CAST(array() AS array<int>) AS misses),
-            (cache, i) -> if(
-                visits[i].clock_ms < cache.until,
-                cache,
-                struct(visits[i].expires_ms AS until, concat(cache.misses, array(i)) AS misses)),
-            cache -> transform(
-                cache.misses,
-                (i, n) -> slice(visits, i + 1, nvl(get(cache.misses, n + 1), size(visits)) - i))
-        ) AS lookups"""
-    return domains.selectExpr("* EXCEPT (visits)", lookups)
-
-
-def lookups_from_empty(visits: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
-    """One row per lookup that an empty cache makes, with the visits it ``served``, its own first.
-
-    ``visits`` has one row per key and sweep period, with ``clock_ms``, ``expires_ms`` and
-    ``columns``.
+    Whether a visit misses depends on the miss before it, which no window can express. So the sorted
+    visits stream past one Python loop, at constant work and memory each. Entries only go at sweeps,
+    so callers sum up each key's sweep period as one visit, and a busy key has no more than any.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("clock_ms", "expires_ms", *columns)))
-    timelines = visits.groupBy(*keys).agg(in_order.alias("visits"))
-    return with_lookups(timelines).select(*keys, F.explode_outer("lookups").alias("served"))
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        until, last_fill = _NEVER_CACHED, None
+        for batch in filter(len, batches):
+            names = ("_first", "_until", "clock_ms", "expires_ms")
+            rows = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
+            serving, fills = 0, []
+            for place, (first, held_until, clock_ms, expires_ms) in enumerate(rows, 1):
+                if first:
+                    until, serving = held_until, None
+                if clock_ms >= until:
+                    until, serving = expires_ms, place
+                fills.append(serving)
+            offers = pa.concat_arrays([last_fill or batch["fill"][:1], batch["fill"]])
+            chosen = offers.take(pa.array(fills, pa.int64()))
+            last_fill = chosen[-1:]
+            yield batch.drop_columns(["fill", "_first", "_until"]).append_column("fill", chosen)
+
+    offered = visits.withColumn("fill", F.struct("expires_ms", *carried))
+    marks = {
+        "_first": F.row_number().over(Window.partitionBy(*keys).orderBy(order)) == 1,
+        "_until": F.coalesce(F.expr(cached_until), F.lit(_NEVER_CACHED)),
+    }
+    return offered.withColumns(marks).mapInArrow(chain, offered.schema.toNullable())

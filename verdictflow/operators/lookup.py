@@ -7,19 +7,22 @@ and batch, however busy the domain is.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow.functions.instants import format_instant
 from verdictflow.functions.log import LOG_ORDER, POSITION, first_in_log, log_position
 from verdictflow.functions.replies import Rules, reply_verdict
 from verdictflow.functions.text import has_text
-from verdictflow.operators.expiry import Expiry, lookups_from_empty, with_lookups
+from verdictflow.operators.expiry import Expiry, with_fills
 from verdictflow.operators.joins import lookup_join
+from verdictflow.operators.ordered import asof_join
 from verdictflow.runtime.folders import materialize
 from verdictflow.runtime.sizing import reused
 from verdictflow.sources.service import ReputationService
 
+_ACCEPTED = "(cached IS NOT NULL AND if(cached, takes_suspect, takes_clean))"
+
 
 def with_cached_verdict(activities: DataFrame, cache: DataFrame) -> DataFrame:
     """Add ``suspect`` and ``lookup_complete``. On a miss both are false; domains match exactly."""
@@ -55,8 +58,8 @@ def fetch(
     )
 
 
-def wanted_domains(activities: DataFrame) -> DataFrame:
-    """Each ``lookup_key`` as ``domain``, with its number of ``messages``.
+def wanted_domains(activities: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each ``lookup_key`` as ``domain``, with its number of ``messages`` and ``aggregates``.
 
     ``stamp_ms`` is their latest event time, and ``cause`` the position with the highest offset.
     """
@@ -72,6 +75,7 @@ def wanted_domains(activities: DataFrame) -> DataFrame:
             F.expr("count(*) AS messages"),
             F.expr("max(event_ms) AS stamp_ms"),
             cause.alias("cause"),
+            *aggregates,
         )
     )
 
@@ -116,72 +120,85 @@ class BatchCache:
         return answers.where("fetched IS NOT NULL")
 
 
+@dataclass(frozen=True)
+class RuledCache(BatchCache):
+    """A :class:`BatchCache` whose verdicts an activity may refuse, by the routing's hit rule.
+
+    A domain is asked about if any of its activities refuses; the others keep the cached verdict.
+    """
+
+    def demand(self, activities: DataFrame, cache: DataFrame) -> DataFrame:
+        by_all = (F.bool_and(name).alias(name) for name in ("takes_suspect", "takes_clean"))
+        return (
+            wanted_domains(activities, *by_all)
+            .join(cache.selectExpr("domain", "suspect AS cached"), "domain", "left")
+            .withColumn("missed", F.expr(f"NOT {_ACCEPTED}"))
+        )
+
+    def apply(self, activities: DataFrame, answers: DataFrame) -> DataFrame:
+        verdicts = answers.selectExpr("domain AS lookup_key", "cached", "fetched")
+        return lookup_join(activities, verdicts, "lookup_key").selectExpr(
+            *activities.columns,
+            f"{_ACCEPTED} AS cache_hit",
+            f"if({_ACCEPTED}, cached, fetched) AS verdict",
+            "CAST(NULL AS bigint) AS expires_ms",
+        )
+
+
 @dataclass(frozen=True)
 class ArrivalCache:
     """Activities meet the cache one by one in log order, and entries expire between them.
 
     Each domain's clock is the latest arrival time (``record_ms``) among its activities so far. The
-    outcome therefore depends on the log alone, not on batch cuts or on when the job runs. The
-    methods are those of :class:`BatchCache`.
+    outcome therefore depends on the log alone, not on batch cuts or on when the job runs. ``visits``
+    sums up a batch by domain and sweep period. The methods answer as those of :class:`BatchCache`.
     """
 
-    expiry: Expiry
+    visits: DataFrame
 
-    def demand(self, activities: DataFrame, cache: DataFrame) -> DataFrame:
-        periods = (
-            activities.where("lookup_key IS NOT NULL")
-            .withColumn("period_ms", self.expiry.period("record_ms"))
-            .groupBy(F.expr("lookup_key AS domain"), "period_ms")
-            .agg(F.min(log_position()).alias("cause"), first_in_log("event_ms").alias("stamp_ms"))
-            .groupBy("domain")
-            .agg(
-                F.expr("sort_array(collect_list(struct(cause, stamp_ms, period_ms))) AS visits"),
-                F.max("period_ms").alias("reached_ms"),
-            )
-        )
+    @classmethod
+    def over(cls, activities: DataFrame, cache: DataFrame, expiry: Expiry) -> "ArrivalCache":
+        """Take a batch through the cache, as if every lookup succeeded."""
         entries = cache.selectExpr(
             "domain", "suspect AS cached", "expires_ms AS cached_until", "clock_ms"
         )
-
         # A visit that arrived before an earlier one hits whatever that one hit or filled, so its
         # own period serves as the clock. Only the clock of earlier batches has to be carried in.
-        def clocked(visit):
-            clock = F.greatest(visit["period_ms"], "clock_ms")
-            removal = self.expiry.removal(visit["stamp_ms"], clock)
-            return visit.withField("clock_ms", clock).withField("expires_ms", removal)
-
-        timelines = periods.join(entries, "domain", "left").withColumn(
-            "visits", F.transform("visits", clocked)
+        visits = (
+            activities.where("lookup_key IS NOT NULL")
+            .withColumn("period_ms", expiry.period("record_ms"))
+            .groupBy(F.expr("lookup_key AS domain"), "period_ms")
+            .agg(F.min(log_position()).alias("cause"), first_in_log("event_ms").alias("stamp_ms"))
+            .join(entries, "domain", "left")
+            .withColumn("clock_ms", F.greatest("period_ms", "clock_ms"))
+            .withColumn("expires_ms", expiry.removal(F.col("stamp_ms"), F.col("clock_ms")))
         )
-        return with_lookups(timelines, "cached_until").selectExpr(
-            "domain",
-            "cached",
-            "cached_until",
-            "greatest(clock_ms, reached_ms) AS clock_ms",
-            "transform(lookups, served -> served[0]) AS fills",
-            "size(lookups) > 0 AS missed",
+        served = with_fills(visits, ["domain"], "cause", "cause", cached_until="cached_until")
+        return cls(materialize(served.selectExpr("* EXCEPT (fill)", "fill.cause <=> cause missed")))
+
+    def demand(self) -> DataFrame:
+        return self.visits.groupBy("domain", "cached", "cached_until").agg(
+            F.expr("max(clock_ms) AS clock_ms"),
+            F.expr("max(expires_ms) FILTER (WHERE missed) AS filled_until"),
+            F.expr("bool_or(missed) AS missed"),
         )
 
     def apply(self, activities: DataFrame, answers: DataFrame) -> DataFrame:
-        plans = answers.selectExpr(
-            "domain AS lookup_key", "cached", "cached_until", "fills", "fetched"
+        verdicts = answers.selectExpr("domain AS lookup_key", "cached", "cached_until", "fetched")
+        misses = self.visits.where("missed").selectExpr(
+            "cause.*", "domain AS lookup_key", "cause AS place", "expires_ms"
         )
-        here = f"struct({', '.join(LOG_ORDER)})"
-        return (
-            lookup_join(activities, plans, "lookup_key")
-            .selectExpr("*", f"try_element_at(filter(fills, f -> f.cause <= {here}), -1) AS fill")
-            .selectExpr(
-                *activities.columns,
-                f"fill IS NULL OR (fetched IS NOT NULL AND fill.cause < {here}) AS cache_hit",
-                "if(fill IS NULL, cached, fetched) AS verdict",
-                "if(fill IS NULL, cached_until, fill.expires_ms) AS expires_ms",
-            )
+        placed = lookup_join(activities, verdicts, "lookup_key").withColumn("place", log_position())
+        return asof_join(placed, misses, "lookup_key", "place", "fill").selectExpr(
+            *activities.columns,
+            "fill IS NULL OR (fetched IS NOT NULL AND fill.place < place) AS cache_hit",
+            "if(fill IS NULL, cached, fetched) AS verdict",
+            "if(fill IS NULL, cached_until, fill.expires_ms) AS expires_ms",
         )
 
     def fills(self, answers: DataFrame) -> DataFrame:
-        return answers.where("fetched IS NOT NULL").selectExpr(
-            "domain", "fetched", "fetched_ms", "inline(fills)"
-        )
+        fetched = answers.where("fetched IS NOT NULL").select("domain", "fetched", "fetched_ms")
+        return self.visits.where("missed").join(fetched, "domain")
 
 
 def read_through(activities: DataFrame, service: ReputationService, expiry: Expiry) -> DataFrame:
@@ -200,14 +217,14 @@ def read_through(activities: DataFrame, service: ReputationService, expiry: Expi
     verdicts = fetch(activities.select("domain").distinct(), service)
     verdicts = materialize(verdicts.selectExpr("domain", "fetched AS suspect").dropna())
     served = (
-        lookups_from_empty(visits, ["domain"], "first")
+        with_fills(visits, ["domain"], "clock_ms", "first")
         .join(verdicts, "domain")
         .selectExpr(
             "domain",
-            "explode(served.clock_ms) AS period_ms",
+            "clock_ms AS period_ms",
             "suspect",
-            "served[0].expires_ms AS expires_ms",
-            "served[0].first AS filler",
+            "fill.expires_ms",
+            "fill.first AS filler",
         )
     )
     return lookup_join(activities, served, ["domain", "period_ms"]).selectExpr(

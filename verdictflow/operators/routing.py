@@ -28,12 +28,14 @@ class Routing:
     ``lookup_key`` is what the cache and the service are asked about, such as ``lower(domain)``; an
     activity for which it is null or blank is a dead letter. ``output_key`` keys the dest and retry
     messages. ``trusted`` says which cache entries count as hits: ``NOT suspect`` has every suspect
-    domain checked again.
+    domain checked again. ``hit_rule`` says the same for one activity, from all its fields and the
+    cached flag ``suspect``: ``suspect OR action <> 'login'``. Null refuses, like false.
     """
 
     lookup_key: str = "domain"
     output_key: str = "activity_id"
     trusted: str = "true"
+    hit_rule: str | None = None
 
 
 DEFAULT_ROUTING = Routing()
@@ -47,6 +49,12 @@ def _with_lookup_key(decoded: DataFrame, keys: Routing) -> DataFrame:
 def _pack(decoded: DataFrame, keys: Routing) -> DataFrame:
     """Reduce an activity's fields to its ``domain``, its two keys and the JSON it leaves as."""
     packed = {"activity_key": F.expr(keys.output_key), "activity": activity_json()}
+    if keys.hit_rule:
+        # The rule is asked about both verdicts now, so that the fields need not travel to the cache.
+        for name, flag in {"takes_suspect": True, "takes_clean": False}.items():
+            accepted = F.expr(keys.hit_rule).eqNullSafe(True)
+            decoded = decoded.withColumn("suspect", F.lit(flag)).withColumn(name, accepted)
+        decoded = decoded.drop("suspect")
     unpacked = (field for field in ACTIVITY_FIELDS if field != "domain")
     return _with_lookup_key(decoded, keys).withColumns(packed).drop(*unpacked)
 
@@ -64,17 +72,25 @@ def _require_event_time(decoded: DataFrame, carried: DataFrame | None = None) ->
 
 
 def admit(
-    messages: DataFrame, keys: Routing = DEFAULT_ROUTING, carried: DataFrame | None = None
+    messages: DataFrame,
+    keys: Routing = DEFAULT_ROUTING,
+    carried: DataFrame | None = None,
+    between: DataFrame | None = None,
 ) -> DataFrame:
     """Parse activity messages once, into a scratch table that the later steps read by column.
 
     A message that is unreadable or has no event time gets a ``reason`` and keeps its raw ``value``.
     The others get an ``event_ms`` and, unless they are dead letters, a ``lookup_key``. ``carried``
-    has the partition times of earlier batches.
+    has the partition times of earlier batches, and ``between`` the position and ``date_ms`` of
+    messages that lie among these but belong to other batches.
     """
     packed = _pack(with_date(decode_activities(messages)), keys)
     slim = packed.withColumn("value", F.expr("if(date_ms IS NULL, value, NULL)"))
+    if between is not None:
+        slim = slim.unionByName(between, allowMissingColumns=True)
     admitted = _require_event_time(slim, carried)
+    if between is not None:
+        admitted = admitted.where("record_ms IS NOT NULL")
     # A large batch has been stored already, on its way to event times.
     return materialize(admitted) if fits_one_task(slim) else admitted
 

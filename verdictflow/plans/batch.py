@@ -1,7 +1,7 @@
 """One batch through the enrichment. Backfills, daily runs and streams all go through here.
 
 A batch is safe to run twice. The service's answers are stored before anything is derived from
-them, and every output is written once under the batch's name. A second attempt therefore asks
+them, and every output is written once under its writer's and its own name. A second attempt asks
 nothing, reaches the same decisions and writes only what the first left unwritten.
 
 The state folder holds, per batch, ``answers`` (one row per domain) and the ``ledger`` (one row per
@@ -10,16 +10,18 @@ message, saying what became of it), and across batches the ``cache`` and the run
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdictflow.operators import changelog, codec, counters, lookup, routing
+from verdictflow.operators.joins import lookup_join
 from verdictflow.runtime.actions import run_together
 from verdictflow.runtime.folders import exists, write_once
+from verdictflow.runtime.writers import Writer
 from verdictflow.settings import Clock, Settings
-from verdictflow.sources.merge_table import SEED_VERSION, MergeTable, empty_table
+from verdictflow.sources.merge_table import SEED_VERSION, empty_table, stream_state
 from verdictflow.sources.topics import Topic, fan_out
 
 CACHE_ENTRY = "domain string, suspect boolean, expires_ms bigint, clock_ms bigint, version bigint"
@@ -30,6 +32,11 @@ LEDGER = (
 )
 
 
+def claim_state(spark: SparkSession, settings: Settings, job: str) -> Writer:
+    """The writer of a job's state folder. One of another job or source is refused."""
+    return Writer.claim(spark, settings.state_dir, job, settings.topics.source.location)
+
+
 def send(activities: DataFrame, routed: DataFrame, outputs: Mapping[str, Topic], name: str) -> None:
     """Publish a batch's rejects as they came, and its other messages by their route."""
     by_route = {route: topic for route, topic in outputs.items() if route != routing.REJECT}
@@ -48,6 +55,7 @@ class DecidedBatch:
     """
 
     settings: Settings
+    writer: Writer
     name: str
     activities: DataFrame
     answers: DataFrame
@@ -63,7 +71,7 @@ class DecidedBatch:
 
         ``tally`` is given the ledger as soon as that is stored.
         """
-        topics = self.settings.topics
+        topics, batch = self.settings.topics, self.writer.batch(self.name)
         write_back = topics.writeback.append if topics.feeds_back else topics.writeback.publish
 
         def keep_ledger() -> DataFrame:
@@ -76,22 +84,28 @@ class DecidedBatch:
         return run_together(
             self.routed.sparkSession,
             keep_ledger,
-            partial(send, self.activities, self.routed, topics.outputs, self.name),
-            partial(write_back, codec.encode_verdicts(self.fetched), self.name),
+            partial(send, self.activities, self.routed, topics.outputs, batch),
+            partial(write_back, codec.encode_verdicts(self.fetched), batch),
             *state_updates,
         )[0]
 
 
-def decide(activities: DataFrame, cache: DataFrame, settings: Settings, name: str) -> DecidedBatch:
+def decide(
+    activities: DataFrame, cache: DataFrame, settings: Settings, writer: Writer, name: str = "batch=0"
+) -> DecidedBatch:
     """Answer and route admitted activities."""
-    by_arrival = settings.clock == Clock.ARRIVAL
-    policy = lookup.ArrivalCache(settings.expiry) if by_arrival else lookup.BatchCache()
-    demand = policy.demand(activities, cache.where(settings.routing.trusted))
+    cache = cache.where(settings.routing.trusted)
+    if settings.clock == Clock.ARRIVAL:
+        policy = lookup.ArrivalCache.over(activities, cache, settings.expiry)
+        demand = policy.demand()
+    else:
+        policy = lookup.RuledCache() if settings.routing.hit_rule else lookup.BatchCache()
+        demand = policy.demand(activities, cache)
     answers = lookup.fetch(demand, settings.service, settings.rules, only="missed")
     answers = write_once(answers, f"{settings.state_dir}/answers/{name}")
     routed = routing.route(policy.apply(activities, answers), settings.rules)
     fetched = lookup.as_changelog(policy.fills(answers))
-    return DecidedBatch(settings, name, activities, answers, fetched, routed)
+    return DecidedBatch(settings, writer, name, activities, answers, fetched, routed)
 
 
 def cache_entries(verdicts: DataFrame, version: int, expires_ms: Column | None = None) -> DataFrame:
@@ -118,8 +132,10 @@ class State:
     def __init__(self, spark: SparkSession, settings: Settings):
         self._spark = spark
         self._settings = settings
-        self.cache = MergeTable(spark, f"{settings.state_dir}/cache", CACHE_ENTRY, newest_entries)
-        self.totals = MergeTable(
+        self.cache = stream_state(
+            spark, f"{settings.state_dir}/cache", CACHE_ENTRY, newest_entries, bucket_by="domain"
+        )
+        self.totals = stream_state(
             spark,
             f"{settings.state_dir}/totals",
             counters.PARTITION_TOTALS,
@@ -127,16 +143,36 @@ class State:
             snapshot_every=1,
         )
 
-    def seed_cache(self) -> None:
-        """On the first run, fill the cache with the current verdicts of the lookup topic."""
+    def seed_cache(self, now_ms: int | None = None, marked: bool = False) -> None:
+        """On the first run, fill the cache with the current verdicts of the whole lookup topic.
+
+        Given ``now_ms``, verdicts that are overdue by then serve until the next sweep. ``marked``
+        records where the topic ended, for :meth:`after_seed`.
+        """
         if self.cache.versions():
             return
         messages = self._settings.topics.lookup.read(self._spark)
-        expiry = self._settings.expiry
-        due = expiry.due(F.col("record_ms")) if expiry else None
+        if marked:
+            messages = self._with_seed_end(messages).where("src_offset <= seed_end")
+        expiry, stamp, due = self._settings.expiry, F.col("record_ms"), None
+        if expiry:
+            due = expiry.due(stamp) if now_ms is None else expiry.removal(stamp, F.lit(now_ms))
         verdicts = changelog.cache_of(messages, "record_ms")
         self.cache.upsert(cache_entries(verdicts, SEED_VERSION, due), SEED_VERSION)
 
+    def after_seed(self, messages: DataFrame) -> DataFrame:
+        """Those messages of the lookup topic that the cache was not seeded with."""
+        return self._with_seed_end(messages).where("coalesce(src_offset > seed_end, true)")
+
+    def _with_seed_end(self, messages: DataFrame) -> DataFrame:
+        return lookup_join(messages, self._seed_ends, "src_partition")
+
+    @cached_property
+    def _seed_ends(self) -> DataFrame:
+        partitions = self._settings.topics.lookup.read(self._spark).groupBy("src_partition")
+        ends = partitions.agg(F.max("src_offset").alias("seed_end"))
+        return write_once(ends, f"{self._settings.state_dir}/seed_ends")
+
     def ledger(self) -> DataFrame:
         """What became of every message of a stream so far, with its ``batch`` number."""
         path, schema = f"{self._settings.state_dir}/ledger", f"{LEDGER}, batch bigint"

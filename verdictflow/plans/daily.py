@@ -7,68 +7,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdictflow.functions.instants import DAY_MS, utc_day
+from verdictflow.functions.log import POSITION
 from verdictflow.operators import counters, routing
+from verdictflow.operators.codec import decode_activities
+from verdictflow.operators.event_time import with_date
 from verdictflow.operators.joins import lookup_join
-from verdictflow.plans.batch import State, cache_entries, decide
+from verdictflow.operators.ordered import greatest, with_earlier
+from verdictflow.plans.batch import State, cache_entries, claim_state, decide
 from verdictflow.runtime.folders import exists, job_folder, materialize, scratch_scope, write_once
 from verdictflow.runtime.sizing import spread
 from verdictflow.settings import Settings
 from verdictflow.sources.archive import Archive
-from verdictflow.sources.merge_table import MergeTable, empty_table
+from verdictflow.sources.merge_table import empty_table, keep_all, stream_state
 
 DAY_REPORT = (
     "run_day date, messages bigint, rejects bigint, dead_letters bigint, cache_hits bigint,"
     " resolved bigint, retries bigint, lookups bigint, cache_size bigint"
 )
-_BOOKMARK = "src_partition int, from_offset bigint, partition_ms bigint"
-_LEAST_OFFSET = -(2**63)
+_DATED = "src_partition int, src_offset bigint, date_ms bigint"
+_PAST_THE_END = 2**63 - 1
 
 
-def _furthest(bookmarks: DataFrame) -> DataFrame:
-    return bookmarks.groupBy("src_partition").agg(
-        F.max("from_offset").alias("from_offset"), F.max("partition_ms").alias("partition_ms")
+def _overtaken(topic: DataFrame, seen: DataFrame, end_ms: int) -> DataFrame:
+    """Position and date of the few messages of later days that lie before a ``seen`` position."""
+    reached = materialize(seen.groupBy("src_partition").agg(F.max("src_offset").alias("last")))
+    # Literal bounds reach the scan, where they skip the files of other days.
+    last = reached.selectExpr("nvl(max(last), -1)").first()[0]
+    near = topic.where(f"record_ms >= {end_ms} AND src_offset < {last}")
+    messages = lookup_join(near, reached, "src_partition", "inner").where("src_offset < last")
+    dates = with_date(decode_activities(messages, ["date_text"]))
+    return materialize(dates.select(*POSITION, "date_ms"))
+
+
+def _time_setters(dates: DataFrame, overtaken: DataFrame) -> DataFrame:
+    """Those of ``dates`` that a message of a later day can fall back on.
+
+    They hold the partition's greatest date before an overtaken message, or at its end.
+    """
+    ends = dates.select("src_partition").distinct().withColumn("src_offset", F.lit(_PAST_THE_END))
+    asking = overtaken.select(*POSITION).unionByName(ends)
+    rows = dates.where("date_ms IS NOT NULL").unionByName(asking, allowMissingColumns=True)
+    setter = F.expr("if(date_ms IS NULL, NULL, struct(date_ms, -src_offset AS earliness))")
+    return (
+        with_earlier(rows, ["src_partition"], ["src_offset"], setter=greatest(setter))
+        .where("date_ms IS NULL AND setter IS NOT NULL")
+        .selectExpr("src_partition", "-setter.earliness AS src_offset", "setter.date_ms")
+        .distinct()
     )
 
 
 def _day_of_topic(
-    topic: DataFrame, start_ms: int, bookmarks: DataFrame, keys: routing.Routing
+    topic: DataFrame, start_ms: int, setters: DataFrame, keys: routing.Routing
 ) -> tuple[DataFrame, DataFrame]:
-    """The activities that arrived on a day, with event times, and the bookmarks for the next day.
+    """The activities that arrived on a day, with event times, and the time setters for the next.
 
     Arrival times can fall as offsets rise, so a missing date may depend on a message of another
-    day. A bookmark holds a partition's first offset that a later day can need and the partition's
-    time before it. A run decodes from there to its own last message, and no further back.
+    day. Those of earlier days are known from ``setters``, so no earlier day is read again.
     """
     end_ms = start_ms + DAY_MS
-    today = f"record_ms >= {start_ms} AND record_ms < {end_ms}"
-    spans = materialize(
-        topic.where(f"record_ms >= {start_ms}")
-        .groupBy("src_partition")
-        .agg(
-            F.expr(f"max(src_offset) FILTER (WHERE {today}) AS last_offset"),
-            F.expr(f"min(src_offset) FILTER (WHERE record_ms >= {end_ms}) AS later_offset"),
-        )
-        .where("last_offset IS NOT NULL")
-        .join(bookmarks.drop("partition_ms"), "src_partition", "left")
-        .selectExpr(
-            "src_partition",
-            f"coalesce(from_offset, {_LEAST_OFFSET}) AS from_offset",
-            "last_offset",
-            "least(later_offset, last_offset + 1) AS next_offset",
-        )
-    )
-    # Literal bounds reach the scan, where they skip the files of other days.
-    low, high = spans.selectExpr("nvl(min(from_offset), 0)", "nvl(max(last_offset), -1)").first()
-    near = spread(topic.where(f"src_offset BETWEEN {low} AND {high}"))
-    messages = lookup_join(near, spans, "src_partition", "inner").where(
-        "src_offset BETWEEN from_offset AND last_offset"
-    )
-    activities = routing.admit(messages.drop("from_offset", "last_offset"), keys, bookmarks)
-    moved_on = activities.groupBy("src_partition").agg(
-        F.max("next_offset").alias("from_offset"),
-        F.expr("max(date_ms) FILTER (WHERE src_offset < next_offset) AS partition_ms"),
-    )
-    return activities.where(today), moved_on
+    today = topic.where(f"record_ms >= {start_ms} AND record_ms < {end_ms}")
+    overtaken = _overtaken(topic, today.select(*POSITION).union(setters.select(*POSITION)), end_ms)
+    between = setters.unionByName(overtaken.where("date_ms IS NOT NULL"))
+    activities = routing.admit(spread(today), keys, between=between)
+    dates = setters.unionByName(activities.select(*POSITION, "date_ms"))
+    return activities, _time_setters(dates, overtaken)
 
 
 def run_day(spark: SparkSession, settings: Settings, day: date) -> DataFrame:
@@ -77,7 +79,7 @@ def run_day(spark: SparkSession, settings: Settings, day: date) -> DataFrame:
     Days are run oldest first and hand the cache on. A finished day is not run again.
     """
     settings.require_no_expiry()
-    name = f"day={day.isoformat()}"
+    writer, name = claim_state(spark, settings, "day"), f"day={day.isoformat()}"
     report_path = f"{settings.state_dir}/reports/{name}"
     if exists(spark, report_path):
         return spark.read.schema(DAY_REPORT).parquet(report_path)
@@ -88,14 +90,14 @@ def run_day(spark: SparkSession, settings: Settings, day: date) -> DataFrame:
         raise ValueError(f"{day} cannot be run after a later day")
     state.seed_cache()
     cache = state.cache.read(before=number)
-    bookmarks = MergeTable(spark, f"{settings.state_dir}/bookmarks", _BOOKMARK, _furthest, 1)
-    topic, reached = settings.topics.source.read(spark), bookmarks.read(before=number)
+    setters = stream_state(spark, f"{settings.state_dir}/time_setters", _DATED, keep_all)
+    topic, reached = settings.topics.source.read(spark), setters.read(before=number)
     with scratch_scope(spark):
         today, moved_on = _day_of_topic(topic, number * DAY_MS, reached, settings.routing)
-        batch = decide(today, cache, settings, name)
+        batch = decide(today, cache, settings, writer, name)
         ledger = batch.publish(
             partial(state.cache.upsert, cache_entries(batch.fetched, number), number),
-            partial(bookmarks.upsert, moved_on, number),
+            partial(setters.replace, moved_on, number),
         )
     counts = ("messages", "rejects", "dead_letters", "cache_hits", "resolved", "retries")
     report = ledger.agg(*counters.counters(*counts)).select(

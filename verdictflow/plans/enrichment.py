@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from verdictflow.functions.log import POSITION
 from verdictflow.functions.replies import Rules
 from verdictflow.operators import changelog, routing
-from verdictflow.plans.batch import decide
+from verdictflow.operators.joins import lookup_join
+from verdictflow.plans.batch import claim_state, decide
 from verdictflow.runtime.folders import job_folder, scratch_scope
 from verdictflow.runtime.sizing import spread
 from verdictflow.settings import Settings
@@ -13,6 +14,9 @@ from verdictflow.sources.archive import Archive
 
 _OUTCOME = (*POSITION, "route", "out_key", "domain", "event_ms", "suspect", "lookup_complete")
 
+# A hit rule: a clean verdict is not enough for a login or an upload.
+RECHECK_SENSITIVE_ACTIONS = r"suspect OR action IS NULL OR action NOT RLIKE r'(?i)\A(login|upload)\z'"
+
 
 def run_backlog(spark: SparkSession, settings: Settings) -> DataFrame:
     """Enrich all that the source topic holds as one batch, and return the ledger.
@@ -20,11 +24,11 @@ def run_backlog(spark: SparkSession, settings: Settings) -> DataFrame:
     Running it again with the same state folder only completes what the first run left unfinished.
     """
     settings.require_no_expiry()
-    topics = settings.topics
+    topics, writer = settings.topics, claim_state(spark, settings, "enrich")
     with scratch_scope(spark):
         activities = routing.admit(spread(topics.source.read(spark)), settings.routing)
         cache = changelog.cache_of(topics.lookup.read(spark))
-        return decide(activities, cache, settings, "batch=0").publish()
+        return decide(activities, cache, settings, writer).publish()
 
 
 def enrich_activities(
@@ -52,6 +56,26 @@ def enrich_activities_as_is(
     return ledger.selectExpr(*_OUTCOME, "if(cache_hit, NULL, verdict) AS written_suspect")
 
 
+def enrich_with_hit_rule(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hit_rule: str = RECHECK_SENSITIVE_ACTIONS,
+) -> DataFrame:
+    """Enrich in one batch, asking afresh for activities whose cached verdict ``hit_rule`` refuses.
+
+    The rule is SQL over the activity's fields and the cached flag ``suspect``. A refused verdict is
+    no fallback if the lookup fails. ``cached`` says whether the domain had a verdict at all, and
+    ``cache_hit`` whether it was also accepted.
+    """
+    folder, choices = job_folder(spark, output_dir), routing.Routing(hit_rule=hit_rule)
+    settings = Settings.for_archive(Archive(spark, data_dir), folder, routing=choices)
+    ledger = run_backlog(spark, settings)
+    answers = spark.read.parquet(f"{settings.state_dir}/answers")
+    known = lookup_join(ledger, answers.selectExpr("domain", "cached IS NOT NULL cached"), "domain")
+    return known.select(*POSITION, "route", "suspect", "cached", "cache_hit")
+
+
 def _published(spark: SparkSession, data_dir: str, output_dir: str | None, route: str) -> DataFrame:
     settings = Settings.for_archive(Archive(spark, data_dir), job_folder(spark, output_dir))
     run_backlog(spark, settings)

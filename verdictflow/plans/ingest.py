@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from verdictflow.functions.log import LOG_ORDER, POSITION, last_in_log
 from verdictflow.operators import codec
-from verdictflow.runtime.actions import persisted, run_together
-from verdictflow.runtime.folders import job_folder, store, write_once
+from verdictflow.runtime.actions import run_together
+from verdictflow.runtime.folders import job_folder, materialize, scratch_scope, write_once
 from verdictflow.runtime.sizing import spread
 from verdictflow.schemas import ACTIVITY_FIELDS
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.merge_table import MergeTable
 from verdictflow.sources.replay import MIN_SEGMENTS, log_segment
+from verdictflow.sources.topics import Topic, fan_out
 
 DELIVERY = (
     "activity_id string, user_id string, domain string, suspect boolean, lookup_complete boolean,"
@@ -28,13 +29,17 @@ def _without_spent_values(decoded: DataFrame) -> DataFrame:
 
 
 def _store_apart(decoded: DataFrame, folder: str, table: str) -> list[DataFrame]:
-    """Write the typed ``table`` and the quarantine from one pass, and return the stored copies."""
-    with persisted(_without_spent_values(decoded)) as slim:
-        return run_together(
-            decoded.sparkSession,
-            partial(store, codec.accepted(slim), f"{folder}/{table}"),
-            partial(store, codec.quarantined(slim), f"{folder}/quarantine"),
-        )
+    """Write the typed ``table`` and the quarantine in one pass, and return the stored copies.
+
+    The files of each also have the other's columns, all null.
+    """
+    targets = {
+        table: Topic(f"{folder}/{table}", schema=codec.accepted(decoded).schema),
+        "quarantine": Topic(f"{folder}/quarantine", schema=codec.quarantined(decoded).schema),
+    }
+    target = F.expr(f"if(reason IS NULL, '{table}', 'quarantine')")
+    fan_out(_without_spent_values(decoded).withColumn("target", target), "target", targets, "load=0")
+    return [each.read(decoded.sparkSession) for each in targets.values()]
 
 
 def ingest_activities(
@@ -95,7 +100,8 @@ class EnrichedTable:
         decoded = codec.decode_enriched(messages, ["activity_id", "user_id", "domain"])
         reason = "coalesce(reason, if(activity_id IS NULL, 'no activity id', NULL))"
         checked = decoded.withColumn("reason", F.expr(reason))
-        with persisted(_without_spent_values(checked)) as rows:
+        with scratch_scope(messages.sparkSession):
+            rows = materialize(_without_spent_values(checked))
             deliveries = codec.accepted(rows).selectExpr(
                 "activity_id", *_DELIVERED, "1L AS deliveries"
             )
@@ -122,6 +128,9 @@ def upsert_enriched(
     messages = Archive(spark, data_dir).table("enriched_messages")
     table = EnrichedTable(spark, job_folder(spark, output_dir))
     segment = log_segment(messages, increments)
-    for increment in range(increments):
-        table.load(spread(messages.where(segment == increment)), increment)
+    bounds = messages.groupBy(segment.alias("segment")).agg(F.min("src_offset"), F.max("src_offset"))
+    for increment, low, high in sorted(bounds.collect()):
+        # Unlike the segment's own condition, literal bounds reach the scan.
+        near = messages.where(f"src_offset BETWEEN {low} AND {high}")
+        table.load(spread(near.where(segment == increment)), increment)
     return table.read().drop("src_partition")

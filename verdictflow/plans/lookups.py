@@ -11,6 +11,7 @@ from verdictflow.functions.text import request_body
 from verdictflow.operators import changelog, codec, lookup, routing
 from verdictflow.runtime.folders import job_folder, store, write_once
 from verdictflow.runtime.sizing import spread
+from verdictflow.runtime.writers import Writer
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.service import RecordedService, ReputationService, rehearsal_service
 from verdictflow.sources.topics import Topic
@@ -84,18 +85,24 @@ def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _writer(spark: SparkSession, state_dir: str) -> Writer:
+    return Writer.claim(spark, state_dir, "writeback")
+
+
 def write_back_unknown(
     messages: DataFrame, verdicts: Topic, service: ReputationService, state_dir: str, run: str
 ) -> DataFrame:
     """Resolve the domains of activity messages that ``verdicts`` lacks, and append the results.
 
-    ``run`` names the appended batch, like ``batch=1``. Returns one answer per domain asked about.
+    ``run`` names the batch within ``state_dir``, like ``batch=1``. Returns one answer per domain
+    asked about.
     """
+    batch = _writer(messages.sparkSession, state_dir).batch(run)
     cache = changelog.cache_of(verdicts.read(messages.sparkSession))
     policy = lookup.BatchCache()
     misses = policy.demand(routing.triage(messages), cache).where("missed")
     answers = write_once(lookup.fetch(misses, service), f"{state_dir}/answers/{run}")
-    verdicts.append(codec.encode_verdicts(lookup.as_changelog(policy.fills(answers))), run)
+    verdicts.append(codec.encode_verdicts(lookup.as_changelog(policy.fills(answers))), batch)
     return answers
 
 
@@ -112,8 +119,9 @@ def verdict_writeback(
     service = RecordedService(archive.table("service_replies"))
     messages = spread(archive.table("activity_messages"))
     answers = write_back_unknown(messages, working_copy, service, f"{folder}/state", "batch=1")
+    appended = _writer(spark, f"{folder}/state").batch(1)
     return (
-        codec.decode_verdicts(working_copy.read_batch(spark, "batch=1"))
+        codec.decode_verdicts(working_copy.read_batch(spark, appended))
         .join(answers.selectExpr("domain AS msg_key", "messages AS misses"), "msg_key")
         .select("msg_key", "suspect", "record_ms", "misses", "value")
     )

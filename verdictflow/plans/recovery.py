@@ -11,9 +11,9 @@ from verdictflow.functions.text import has_text, linked_domain
 from verdictflow.functions.wire import activity_json, enriched_json
 from verdictflow.operators import changelog, codec, lookup, routing
 from verdictflow.operators.joins import lookup_join
-from verdictflow.plans.batch import decide, send
+from verdictflow.plans.batch import claim_state, decide, send
 from verdictflow.runtime.actions import run_together
-from verdictflow.runtime.folders import job_folder, materialize, store
+from verdictflow.runtime.folders import job_folder, materialize, scratch_scope, store
 from verdictflow.runtime.sizing import reused, spread
 from verdictflow.schemas import ENVELOPE_COLUMNS
 from verdictflow.settings import Settings, output_topics
@@ -40,14 +40,25 @@ def run_retries(spark: SparkSession, settings: Settings) -> DataFrame:
 
     Each row also has its ``msg_key`` and the number of ``attempts`` that the topic held for it.
     """
-    settings.require_no_expiry()
     latest = latest_attempts(settings.topics.source.read(spark))
-    activities = routing.readmit(latest, settings.routing)
-    cache = changelog.cache_of(settings.topics.lookup.read(spark))
-    ledger = decide(activities, cache, settings, "batch=0").publish()
+    activities, ledger = _enrich_again(latest, settings, "retry")
     return ledger.join(activities.select(*POSITION, "msg_key", "attempts"), list(POSITION))
 
 
+def run_redelivery(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Enrich every message of a retry topic, given as the source, repeats too. Returns the ledger."""
+    with scratch_scope(spark):
+        return _enrich_again(spread(settings.topics.source.read(spark)), settings, "redeliver")[1]
+
+
+def _enrich_again(retries: DataFrame, settings: Settings, job: str) -> tuple[DataFrame, DataFrame]:
+    settings.require_no_expiry()
+    writer = claim_state(retries.sparkSession, settings, job)
+    activities = routing.readmit(retries, settings.routing)
+    cache = changelog.cache_of(settings.topics.lookup.read(retries.sparkSession))
+    return activities, decide(activities, cache, settings, writer).publish()
+
+
 def retry_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Feed the retry topic back through the enrichment. What fails again goes to a new folder."""
     archive, folder = Archive(spark, data_dir), job_folder(spark, output_dir)

@@ -1,12 +1,12 @@
 """Folders on shared storage: job outputs, repeatable writes and scratch tables.
 
-Nothing is ever overwritten. The only folders removed are scratch tables made by this process.
+Nothing is ever overwritten. The only folders removed are tables that this process wrote itself.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a folder, from the file system's metadata."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def note_once(spark: SparkSession, path: str, text: str) -> str:
+    """Write a short text file unless there is one, and return what the file says."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        unfinished = f"{path}.unfinished-{uuid.uuid4().hex}"
+        with closing(files.create(_locate(spark, unfinished)[1], False)) as stream:
+            stream.write(text.encode())
+        move(spark, unfinished, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def same_file_system(spark: SparkSession, one: str, other: str) -> bool:
     """Whether a folder can get from one path to the other by :func:`move`."""
     return _locate(spark, one)[0].getUri().equals(_locate(spark, other)[0].getUri())
@@ -93,12 +111,23 @@ def write_once(rows: DataFrame, path: str, file_format: str = "parquet") -> Data
     """
     spark = rows.sparkSession
     if not exists(spark, path):
-        unfinished = f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}"
-        rows.write.save(unfinished, file_format)
-        move(spark, unfinished, path)
+        write_new(rows, path, file_format)
     return spark.read.load(path, file_format, rows.schema)
 
 
+def write_new(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> Callable[[], object]:
+    """Write a table that appears whole at a new ``path``. Returns the only means to remove it."""
+    files, location = _locate(rows.sparkSession, path)
+    unfinished = f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}"
+    rows.write.save(unfinished, file_format, partitionBy=list(partition_by) or None)
+    if files.exists(location):
+        raise FileExistsError(f"{path} was written by someone else")
+    move(rows.sparkSession, unfinished, path)
+    return lambda: files.delete(location, True)
+
+
 def write_scratch(rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
     """Write a Parquet table to a new path in the shared folder, and return that path.
 

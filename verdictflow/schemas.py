@@ -14,7 +14,12 @@ ACTIVITY = (
 )
 CHANGELOG = f"{ENVELOPE}, domain string, suspect boolean, fetched_text string, deleted boolean"
 
+# A source's promise: after this offset, the partition has no message stamped before that time.
+PROGRESS_MARK = "src_offset bigint, src_partition int, complete_before_ms bigint"
+END_OF_TIME_MS = 2**63 - 1
+
 REPLY = "domain string, status int, body string, error string"
+REPLY_CHANGE = f"change_id bigint, from_ms bigint, {REPLY}"
 CALL = (
     "call_id bigint, domain string, called_ms bigint, latency_ms int,"
     " status int, body string, error string"

@@ -4,6 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Streaming state that grows with the data has to live off the heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # No result depends on these; they only suit the jobs' workload.
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -16,11 +24,7 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A batch is written to a folder per route; this spares it the sort by route.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Streaming state that grows with the data has to live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_STORE,
 }
 
 

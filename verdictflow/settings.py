@@ -110,6 +110,8 @@ class Settings:
             raise SettingsError(f"missing settings: {', '.join(missing)}")
         if self.clock == Clock.ARRIVAL and self.expiry is None:
             raise SettingsError("the arrival clock needs a time to live and a sweep period")
+        if self.clock == Clock.ARRIVAL and self.routing.hit_rule:
+            raise SettingsError("a hit rule cannot be used with the arrival clock")
 
     def require_no_expiry(self) -> None:
         """Refuse cache settings that a batch run would silently ignore."""

@@ -22,6 +22,7 @@ TABLES = {
     "activity_history": schemas.ACTIVITY,
     "verdict_history": schemas.CHANGELOG,
     "service_replies": schemas.REPLY,
+    "reply_changes": schemas.REPLY_CHANGE,
     "lookup_calls": schemas.CALL,
     "request_templates": schemas.TEMPLATE,
 }

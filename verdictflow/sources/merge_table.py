@@ -6,14 +6,19 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdictflow.functions.instants import DAY_MS
 from verdictflow.operators.joins import lookup_join
-from verdictflow.runtime.folders import child_names, materialize, write_once
+from verdictflow.runtime.folders import child_names, folder_bytes, materialize, write_new
 from verdictflow.runtime.sizing import fits_one_task
 
 SEED_VERSION = -1
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_SINCE = "since"
+_BUCKETS = 512
+# The bucket of all rows of a write that is too small to be worth dividing.
+_UNDIVIDED = -1
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -21,6 +26,11 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
 
 
+def by_day(column: str) -> str:
+    """A ``bucket_by`` that keeps the rows of one day of a time column together."""
+    return f"{column} div {DAY_MS}"
+
+
 def keep_all(rows: DataFrame) -> DataFrame:
     """The merge of a table that is only appended to."""
     return rows
@@ -32,10 +42,13 @@ class MergeTable:
 
     ``merge`` reduces rows of ``schema`` to one per key, and must give the same result however the
     rows are split up, as sums, extremes and last-in-log-order do. An upsert stores only its own
-    keys and reads merge those with the latest snapshot. Every ``snapshot_every``-th upsert stores
-    the whole table instead, which bounds what a read has to merge. Old versions stay readable.
+    keys, and reads merge those with the latest snapshot. When a read has ``snapshot_every`` parts,
+    the next upsert folds in the newest ones, and older ones as far as they are of like size. So the
+    whole table is written again only once its changes have grown to half of it.
 
-    A table has one writer, which keeps track of its versions instead of listing them per batch.
+    ``bucket_by`` is a SQL expression of key columns by which large parts are laid out in folders.
+    With ``history`` set, the writer removes those of its own versions that the last so many states
+    no longer need. A table has one writer, which tracks its versions instead of listing them.
     """
 
     spark: SparkSession
@@ -43,11 +56,14 @@ class MergeTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame]
     snapshot_every: int = 10
+    bucket_by: str | None = None
+    history: int | None = None
     _kinds: dict[int, str] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _own: dict[int, Callable] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def versions(self) -> list[int]:
         """The numbers of the finished upserts, ascending."""
-        return [version for version, _ in self._stored(afresh=True)]
+        return sorted(self._stored(afresh=True))
 
     def upsert(self, rows: DataFrame, version: int, retain: Column | None = None) -> DataFrame:
         """Merge ``rows`` in as ``version`` and return what was stored, which covers their keys.
@@ -55,16 +71,17 @@ class MergeTable:
         A version that is already there is left as it is. Rows that fail ``retain`` are dropped if
         this upsert writes a snapshot.
         """
-        stored = dict(self._stored())
+        stored = self._stored()
         if version in stored:
-            return self._scan([f"{self.path}/{stored[version]}={version}"])
+            return self._scan([version])
         if stored and version < max(stored):
             raise ValueError(f"{self.path} is at version {max(stored)}; {version} comes too late")
         parts = self._parts(before=version)
-        if 0 < len(parts) < self.snapshot_every:
-            return self._write(self.merge(rows), _CHANGES, version)
-        whole = self.merge(self._scan(parts).unionByName(rows) if parts else rows)
-        return self.replace(whole if retain is None else whole.where(retain), version)
+        folded = self._worth_folding(parts) if len(parts) >= self.snapshot_every else []
+        merged = self.merge(self._scan(folded).unionByName(rows) if folded else rows)
+        if folded == parts:
+            return self.replace(merged if retain is None else merged.where(retain), version)
+        return self._write(merged, f"{_SINCE}{folded[0]}" if folded else _CHANGES, version)
 
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
         """Make ``rows`` the whole table as of ``version``, unless that version is already there."""
@@ -73,40 +90,87 @@ class MergeTable:
     def read(self, before: int | None = None, covering: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a version.
 
-        ``covering`` holds the values of key columns that the caller needs. A large table drops the
-        other keys before the merge, so that a small batch does not shuffle all of it.
+        ``covering`` holds the values of key columns that the caller needs. A large table reads only
+        their buckets and drops the other keys before the merge.
         """
         parts = self._parts(before)
         rows = self._scan(parts)
         if covering is not None and not fits_one_task(rows):
             wanted = materialize(covering.distinct())
+            if self.bucket_by:
+                rows = self._scan(parts, wanted.agg(F.collect_set(self._bucket())).first()[0])
             rows = lookup_join(rows, wanted, wanted.columns, "left_semi", spread_by=rows.columns)
         return self.merge(rows) if len(parts) > 1 else rows
 
+    def _bucket(self) -> Column:
+        return F.expr(f"pmod(hash({self.bucket_by}), {_BUCKETS})")
+
+    def _worth_folding(self, parts: list[int]) -> list[int]:
+        if len(parts) <= 2:
+            return parts
+        sizes = [folder_bytes(self.spark, self._folder(version)) for version in parts]
+        first = len(parts) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return parts[first:]
+
     def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
-        stored = write_once(rows, f"{self.path}/{kind}={version}")
-        if self._kinds:
+        if version not in self._stored():
+            if self.bucket_by and fits_one_task(rows):
+                rows = rows.withColumn("bucket", F.lit(_UNDIVIDED))
+            elif self.bucket_by:
+                rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            folder, layout = f"{self.path}/{kind}={version}", ["bucket"] if self.bucket_by else []
+            remove = write_new(rows, folder, partition_by=layout)
             self._kinds[version] = kind
-        return stored
-
-    def _stored(self, afresh: bool = False) -> list[tuple[int, str]]:
+            if self.history:
+                self._own[version] = remove
+                self._retire()
+        return self._scan([version])
+
+    def _retire(self) -> None:
+        recent = sorted(self._kinds)[-self.history :]
+        for version in self._own.keys() - {*recent, *self._parts(before=recent[0])}:
+            self._own.pop(version)()
+            del self._kinds[version]
+
+    def _stored(self, afresh: bool = False) -> dict[int, str]:
         if afresh or not self._kinds:
             names = (name.partition("=") for name in child_names(self.spark, self.path))
             self._kinds.update({int(version): kind for kind, _, version in names})
-        return sorted(self._kinds.items())
+        return self._kinds
 
-    def _parts(self, before: int | None) -> list[str]:
-        """The latest snapshot and the changes since."""
-        parts: list[str] = []
-        for version, kind in self._stored(afresh=before is None):
+    def _parts(self, before: int | None) -> list[int]:
+        """The versions that make up the table: the latest snapshot and the changes since."""
+        parts: list[int] = []
+        for version, kind in sorted(self._stored(afresh=before is None).items()):
             if before is not None and version >= before:
                 break
             if kind == _SNAPSHOT:
                 parts.clear()
-            parts.append(f"{self.path}/{kind}={version}")
+            elif kind.startswith(_SINCE):
+                parts = [part for part in parts if part < int(kind.removeprefix(_SINCE))]
+            parts.append(version)
         return parts
 
-    def _scan(self, parts: list[str]) -> DataFrame:
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{self._kinds[version]}={version}"
+
+    def _scan(self, parts: list[int], buckets: list[int] | None = None) -> DataFrame:
         if not parts:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*parts)
+        if not self.bucket_by:
+            return self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
+        # Without the option, Spark refuses bucket folders that lie under several roots.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        rows = reader.schema(f"{self.schema}, bucket int").parquet(*map(self._folder, parts))
+        if buckets is not None:
+            rows = rows.where(f"bucket IN ({', '.join(map(str, [_UNDIVIDED, *buckets]))})")
+        return rows.drop("bucket")
+
+
+def stream_state(
+    spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], **options
+) -> MergeTable:
+    """A table for an endless job, which repeats one batch at most and so needs few old versions."""
+    return MergeTable(spark, path, schema, merge, history=5, **options)

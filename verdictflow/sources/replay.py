@@ -1,10 +1,13 @@
 """An archived topic played back as a live one."""
 
 import math
+from collections import defaultdict
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verdictflow import schemas
 from verdictflow.runtime.folders import child_names, make_folder, move
 from verdictflow.runtime.sizing import fits_one_task, shuffle_partitions, spread
 from verdictflow.sources.topics import Topic
@@ -30,16 +33,18 @@ class Replay:
 
     ``topic`` is the folder that they appear in. Unless their number is given, there are as many
     segments as keep a batch within ``ROWS_PER_TASK`` per shuffle partition. Every segment is
-    written and read by many tasks.
+    written and read by many tasks. ``segments`` may also be a column that numbers them.
     """
 
-    def __init__(self, dump: DataFrame, folder: str, segments: int | None = None):
+    def __init__(self, dump: DataFrame, folder: str, segments: int | Column | None = None):
         self._spark = dump.sparkSession
         self._waiting = f"{folder}/waiting"
         self.topic = Topic(f"{folder}/released", schema=dump.schema)
 
-        segment = log_segment(dump, segments or self._segments_for(dump))
-        segmented = spread(dump).withColumn("segment", segment)
+        if not isinstance(segments, Column):
+            segments = log_segment(dump, segments or self._segments_for(dump))
+        segmented = spread(dump).withColumn("segment", segments)
+        self._layout = segmented.schema
         segmented.write.partitionBy("segment").parquet(self._waiting)
         make_folder(self._spark, self.topic.location)
 
@@ -49,6 +54,33 @@ class Replay:
         rows_per_batch = ROWS_PER_TASK * shuffle_partitions(self._spark)
         return max(MIN_SEGMENTS, math.ceil(dump.count() / rows_per_batch))
 
+    def progress_marks(self, folder: str) -> "Replay":
+        """The marks that this source publishes with each segment; ask before the first release.
+
+        Each segment has one per partition, and those of the last promise that nothing follows.
+        """
+        spans = defaultdict(dict)
+        messages = self._spark.read.schema(self._layout).parquet(self._waiting)
+        cells = messages.groupBy("src_partition", "segment")
+        for partition, segment, *span in cells.agg(F.max("src_offset"), F.min("record_ms")).collect():
+            spans[partition][segment] = span
+        segments = sorted({segment for own in spans.values() for segment in own}) or [0]
+        marks = [
+            {
+                "src_offset": max((end for s, (end, _) in own.items() if s <= segment), default=-1),
+                "src_partition": partition,
+                "complete_before_ms": min(
+                    (ms for s, (_, ms) in own.items() if s > segment), default=schemas.END_OF_TIME_MS
+                ),
+                "turn": segment,
+            }
+            for partition, own in (spans or {0: {}}).items()
+            for segment in segments
+        ]
+        layout = f"{schemas.PROGRESS_MARK}, turn int"
+        table = self._spark.createDataFrame(pa.Table.from_pylist(marks), layout)
+        return Replay(table.coalesce(1), folder, F.col("turn"))
+
     def release(self) -> bool:
         """Let the next segment appear in the topic. False if none was left."""
         waiting = child_names(self._spark, self._waiting)

@@ -108,6 +108,13 @@ def share_rate(requests_per_second: float, tasks: int) -> tuple[int, float]:
     return math.floor(requests_per_second) // per_task, 1 / per_task
 
 
+def latest_replies(replies: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each domain's last changed reply, by time and then by id, or else its recorded one."""
+    last = F.expr("max_by(struct(status, body, error), struct(from_ms, change_id)) AS last")
+    changed = changes.groupBy("domain").agg(last).select("domain", "last.*")
+    return changed.unionByName(replies.join(changed, "domain", "left_anti"))
+
+
 def rehearsal_service(replies: DataFrame, template: str = PLAIN_TEMPLATE) -> RemoteService:
     """The whole calling path, request bodies included, answered from recorded replies."""
     return RemoteService(clients.RecordedClient, template, context=replies)

@@ -28,6 +28,7 @@ class Topic:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     schema: str | StructType = field(default=schemas.MESSAGE, repr=False)
+    _end_by_size: dict[int, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if not self.location:
@@ -62,7 +63,7 @@ class Topic:
         return reader.load(self.location, self.format, self.schema, **options)
 
     def publish(self, messages: DataFrame, batch: str) -> None:
-        """Add one batch of messages, named like ``batch=7``.
+        """Add one batch of messages, named by a :class:`~verdictflow.runtime.writers.Writer`.
 
         A folder takes each batch name once, however often it is published, and its messages keep
         the positions they came with. Kafka assigns positions itself and delivers at least once.
@@ -74,13 +75,23 @@ class Topic:
             folders.write_once(messages, f"{self.location}/{batch}", self.format)
 
     def append(self, messages: DataFrame, batch: str) -> None:
-        """Publish a batch behind every message already there, as a changelog needs."""
-        if self.format != KAFKA:
-            spark = messages.sparkSession
-            end = self.create(spark).read(spark).selectExpr("coalesce(max(src_offset) + 1, 0)")
-            shift = end.scalar() - messages.selectExpr("min(src_offset)").scalar()
-            messages = messages.withColumn("src_offset", F.col("src_offset") + shift)
-        self.publish(messages, batch)
+        """Publish a batch behind every message already there, as a changelog needs.
+
+        A folder's end offset is remembered with its size. So its messages are scanned only for the
+        first append, and after another writer has added to it.
+        """
+        spark, path = messages.sparkSession, f"{self.location}/{batch}"
+        if self.format == KAFKA or folders.exists(spark, path):
+            self.publish(messages, batch)
+            return
+        size = folders.folder_bytes(spark, self.create(spark).location)
+        end = self._end_by_size.get(size)
+        if end is None:
+            end = self.read(spark).selectExpr("coalesce(max(src_offset) + 1, 0)").first()[0]
+        low, high = messages.selectExpr("nvl(min(src_offset), 0)", "nvl(max(src_offset), -1)").first()
+        self.publish(messages.withColumn("src_offset", F.col("src_offset") + (end - low)), batch)
+        self._end_by_size.clear()
+        self._end_by_size[size + folders.folder_bytes(spark, path)] = end + high - low + 1
 
 
 def fan_out(messages: DataFrame, by: str, topics: Mapping[str, Topic], batch: str) -> None:
@@ -97,7 +108,7 @@ def fan_out(messages: DataFrame, by: str, topics: Mapping[str, Topic], batch: st
         if not (movable and folders.exists(spark, share)):
             topic.publish(Topic(share, schema=schema).create(spark).read(spark), batch)
         elif not folders.exists(spark, target):
-            topic.create(spark)
+            folders.make_folder(spark, target.rpartition("/")[0])
             folders.move(spark, share, target)
 
     with folders.scratch_scope(spark):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from verdictflow.runtime.folders import job_folder
+from verdictflow.runtime.writers import Writer
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.replay import Replay
 from verdictflow.sources.topics import Topic
@@ -11,9 +12,10 @@ from verdictflow.streaming.job import StreamJob
 
 def copy_topic(spark: SparkSession, source: Topic, target: Topic, state_dir: str) -> StreamJob:
     """Copy every message once, with its position, timestamp and key, and its value unparsed."""
+    writer = Writer.claim(spark, state_dir, "copy", source.location)
 
     def handle(messages: DataFrame, batch_no: int) -> None:
-        target.publish(messages, f"batch={batch_no}")
+        target.publish(messages, writer.batch(batch_no))
 
     return StreamJob(source.read_stream(spark), handle, state_dir)
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdictflow import schemas
-from verdictflow.functions.log import LOG_ORDER, POSITION, log_position
+from verdictflow.functions.log import LOG_ORDER, POSITION
 from verdictflow.operators import codec
 from verdictflow.runtime.actions import run_together
-from verdictflow.runtime.folders import job_folder
+from verdictflow.runtime.folders import job_folder, materialize
 from verdictflow.runtime.sizing import reused
+from verdictflow.runtime.writers import Writer
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.replay import Replay
 from verdictflow.sources.topics import Topic
@@ -22,33 +23,31 @@ def drop_resends(messages: DataFrame, kept: Topic, quarantine: Topic, state_dir:
 
     ``dropDuplicates`` would keep any one of a batch's copies and send them all to one task. Instead
     Spark's state store holds each id's first position, as an aggregate, and a message is kept if
-    that position is its own. Ids are remembered for good. Only the aggregate parses the messages,
-    so one without an id is a group of its own there.
+    that position is its own. Ids are remembered for good, and a message without one adds no state.
     """
+    writer = Writer.claim(messages.sparkSession, state_dir, "dedupe")
     # The batch time comes first, so that a lagging partition cannot claim an id a second time.
-    claim = F.struct("batch_time", *LOG_ORDER, "reason")
     firsts = (
         codec.decode_activities(messages, ["activity_id"])
+        .where("activity_id IS NOT NULL")
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy("activity_id", F.when(F.isnull("activity_id"), log_position()).alias("alone"))
-        .agg(F.min(claim).alias("claim"))
+        .groupBy("activity_id")
+        .agg(F.min(F.struct("batch_time", *LOG_ORDER)).alias("claim"))
         .select("claim.*")
     )
 
     def handle(rows: DataFrame, batch_no: int) -> None:
-        # Most messages pass. Joining against the few that do not spares the others a shuffle.
+        # Most messages are firsts. Only the others are parsed again, and joining against the few
+        # that are held back spares the rest a shuffle.
         batch, position = part(rows, "messages"), list(POSITION)
-        held_back = reused(
-            batch.select(position)
-            .join(part(rows, "firsts"), position, "left")
-            .where("batch_time IS NULL OR reason IS NOT NULL")
-        )
+        unclaimed = reused(batch.select(position).join(part(rows, "firsts"), position, "left_anti"))
+        others = codec.decode_activities(batch.join(unclaimed, position), ["activity_id"])
+        held_back = materialize(others.where("activity_id IS NOT NULL OR reason IS NOT NULL"))
         passed = batch.join(held_back, position, "left_anti").select(batch.columns)
-        unreadable = codec.quarantined(batch.join(held_back, position))
         run_together(
             rows.sparkSession,
-            partial(kept.publish, passed, f"batch={batch_no}"),
-            partial(quarantine.publish, unreadable, f"batch={batch_no}"),
+            partial(kept.publish, passed, writer.batch(batch_no)),
+            partial(quarantine.publish, codec.quarantined(held_back), writer.batch(batch_no)),
         )
 
     return StreamJob(interleave(messages=messages, firsts=firsts), handle, state_dir, "update")

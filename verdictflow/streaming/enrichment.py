@@ -12,13 +12,21 @@ from verdictflow.functions.log import POSITION
 from verdictflow.operators import changelog, counters, routing
 from verdictflow.operators.codec import decode_enriched
 from verdictflow.operators.expiry import Expiry
-from verdictflow.plans.batch import DecidedBatch, State, cache_entries, decide, newest_entries
+from verdictflow.plans.batch import (
+    DecidedBatch,
+    State,
+    cache_entries,
+    claim_state,
+    decide,
+    newest_entries,
+)
 from verdictflow.runtime.actions import run_together
 from verdictflow.runtime.folders import child_names, job_folder, materialize
+from verdictflow.runtime.writers import Writer
 from verdictflow.settings import Clock, Settings, SettingsError, Topics
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.replay import Replay
-from verdictflow.sources.service import PLAIN_TEMPLATE, rehearsal_service
+from verdictflow.sources.service import rehearsal_service
 from verdictflow.sources.topics import Topic
 from verdictflow.streaming.job import StreamJob, interleave, part
 
@@ -35,8 +43,8 @@ class EnrichmentService:
     what it fetched, and reads only what earlier batches appended. Partition times and counters
     travel the same way, which is why a restart needs nothing but the state folder.
 
-    The cache starts as the lookup topic's current verdicts. With ``follow_lookup`` that topic is
-    streamed as well, and its verdicts and deletes apply before the activities of the same batch.
+    The cache starts as the current verdicts of the whole lookup topic. With ``follow_lookup`` that
+    topic is streamed as well, and what it gains applies before the activities of the same batch.
     """
 
     def __init__(
@@ -56,20 +64,20 @@ class EnrichmentService:
 
     def job(self) -> StreamJob:
         """The service, ready to start or to go on where it stopped."""
-        topics = self._settings.topics
+        topics, writer = self._settings.topics, claim_state(self._spark, self._settings, "serve")
+        started_ms = self._now_ms() if self._settings.clock == Clock.WALL else None
+        self.state.seed_cache(started_ms, marked=self._follow_lookup)
         streams = {"activities": topics.source.read_stream(self._spark)}
         if self._follow_lookup:
             streams["verdicts"] = topics.lookup.read_stream(self._spark)
-        else:
-            self.state.seed_cache()
-        rows = interleave(**streams)
-        return StreamJob(rows, self._handle, self._settings.state_dir, name=self._settings.name)
+        rows, handle = interleave(**streams), partial(self._handle, writer)
+        return StreamJob(rows, handle, self._settings.state_dir, name=self._settings.name)
 
     def totals(self, *names: str) -> DataFrame:
         """The running counters as of the last batch, in one row."""
         return self.state.totals.read().agg(*counters.sums(*(names or counters.COUNTERS)))
 
-    def _handle(self, rows: DataFrame, batch_no: int) -> None:
+    def _handle(self, writer: Writer, rows: DataFrame, batch_no: int) -> None:
         state, now_ms = self.state, self._now_ms()
         # By the wall clock, an entry is out of sight from its sweep on and is dropped for good with
         # the next snapshot. By arrival time, expired entries still carry their domain's clock.
@@ -84,7 +92,7 @@ class EnrichmentService:
         if announced is not None:
             cache = newest_entries(cache.unionByName(announced))
 
-        batch = decide(activities, cache.where(live), self._settings, f"batch={batch_no}")
+        batch = decide(activities, cache.where(live), self._settings, writer, f"batch={batch_no}")
         learned = self._learned(batch, batch_no, now_ms)
         if announced is not None:
             learned = learned.unionByName(announced.join(learned, "domain", "left_anti"))
@@ -101,7 +109,8 @@ class EnrichmentService:
 
     def _announced(self, rows: DataFrame, batch_no: int, now_ms: int) -> DataFrame:
         """The cache entries that the lookup topic brought in this batch."""
-        latest = changelog.latest_per_key(changelog.from_messages(part(rows, "verdicts")))
+        news = self.state.after_seed(part(rows, "verdicts"))
+        latest = changelog.latest_per_key(changelog.from_messages(news))
         return materialize(self._entries(changelog.changes(latest), batch_no, now_ms))
 
     def _learned(self, batch: DecidedBatch, batch_no: int, now_ms: int) -> DataFrame:
@@ -111,7 +120,7 @@ class EnrichmentService:
         return batch.answers.selectExpr(
             "domain",
             "coalesce(fetched, cached) AS suspect",
-            "if(fetched IS NULL, cached_until, element_at(fills, -1).expires_ms) AS expires_ms",
+            "if(fetched IS NULL, cached_until, filled_until) AS expires_ms",
             "clock_ms",
             f"CAST({batch_no} AS bigint) AS version",
         )
@@ -214,7 +223,7 @@ def enrich_stream_restart(
     except StreamingQueryException as failure:
         if PlannedCrash.__name__ not in str(failure):
             raise
-    first_run_batches = len(child_names(spark, settings.topics.dest.location))
+    first_run_batches = len(child_names(spark, f"{settings.state_dir}/ledger"))
     _run_to_end(spark, settings, replay)
     return _read_outputs(spark, settings.topics).selectExpr(
         *POSITION,
@@ -240,30 +249,41 @@ def _read_outputs(spark: SparkSession, topics: Topics) -> DataFrame:
 
 
 def enrich_stream_live_service(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int | None = None,
+    template_name: str | None = None,
+    now_ms: int | None = None,
 ) -> DataFrame:
     """Rehearse the endless service on the archive, and return its ledger.
 
-    It runs as it would in production: both topics are streamed, requests are built from a template
-    and sent by a client on the executors, and one-hour verdicts are swept every half hour by the
-    wall clock. Only the client answers from recorded replies, and the topics come to an end.
+    It runs as it would in production: it starts from the whole changelog and then follows it,
+    requests are built from a template and sent by a client on the executors, and one-hour verdicts
+    are swept every half hour by the wall clock. Only the client answers from recorded replies, and
+    the topics come to an end. ``template_name`` chooses the archive's request template, by default
+    the first by name; a missing one is refused. ``now_ms`` holds the clock still.
     """
     archive, folder = Archive(spark, data_dir), job_folder(spark, output_dir)
-    activities, verdicts = run_together(
+    templates = archive.request_templates()
+    chosen = min(templates, default=None) if template_name is None else template_name
+    if chosen not in templates:
+        raise SettingsError(f"no such request template; the archive has {sorted(templates)}")
+    lookup = Topic(f"{folder}/lookup")
+    activities, _ = run_together(
         spark,
         partial(Replay, archive.table("activity_messages"), f"{folder}/source", batches),
-        partial(Replay, archive.table("verdict_messages"), f"{folder}/lookup", batches),
+        partial(lookup.publish, archive.table("verdict_messages"), "writer=old/batch=0"),
     )
-    templates = archive.request_templates()
-    template = templates[min(templates)] if templates else PLAIN_TEMPLATE
     settings = Settings(
-        topics=Topics.writing_to(folder, activities.topic, verdicts.topic),
+        topics=Topics.writing_to(folder, activities.topic, lookup),
         state_dir=f"{folder}/state",
-        service=rehearsal_service(archive.table("service_replies"), template),
+        service=rehearsal_service(archive.table("service_replies"), templates[chosen]),
         expiry=Expiry(),
     )
-    service = EnrichmentService(spark, settings, follow_lookup=True)
-    service.job().play(activities, verdicts)
+    clock = wall_clock_ms if now_ms is None else lambda: now_ms
+    service = EnrichmentService(spark, settings, follow_lookup=True, now_ms=clock)
+    service.job().play(activities)
     return service.state.ledger().selectExpr(
         *POSITION,
         "route",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from verdictflow.runtime.folders import materialize, scratch_scope
+from verdictflow.session import STATE_STORE
 from verdictflow.sources.replay import Replay
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,10 @@ class StreamJob:
     name: str | None = None
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start from the progress saved in the state folder. ``trigger`` goes to Spark as it is."""
+        """Start from the progress saved in the state folder. ``trigger`` goes to Spark as it is.
+
+        Unless the session names a state store, a stream that aggregates sets it to RocksDB.
+        """
 
         def handle(batch: DataFrame, batch_no: int) -> None:
             # Spark's state advances as a batch is read, so that has to happen exactly once: also in
@@ -42,6 +46,10 @@ class StreamJob:
             with scratch_scope(batch.sparkSession):
                 self.handle(materialize(batch) if stateful else batch, batch_no)
 
+        conf = self.rows.sparkSession.conf
+        for name, value in STATE_STORE.items():
+            if self.output_mode != "append" and conf.get(name, None) is None:
+                conf.set(name, value)
         writer = self.rows.writeStream.foreachBatch(handle)
         return (writer.trigger(**trigger) if trigger else writer).start(
             outputMode=self.output_mode,

@@ -5,15 +5,14 @@ jobs need just one partner per activity, so they keep both sides in stored table
 an as-of join in each batch.
 """
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdictflow import schemas
 from verdictflow.functions.instants import HOUR_MS, floor_to
-from verdictflow.functions.log import LOG_ORDER, POSITION, log_position
+from verdictflow.functions.log import LOG_ORDER, POSITION
 from verdictflow.functions.text import has_text
 from verdictflow.operators import changelog
 from verdictflow.operators.ordered import asof_join
@@ -21,8 +20,9 @@ from verdictflow.operators.visits import dated_visits
 from verdictflow.runtime.actions import run_together
 from verdictflow.runtime.folders import job_folder
 from verdictflow.runtime.sizing import reused
+from verdictflow.runtime.writers import Writer
 from verdictflow.sources.archive import Archive
-from verdictflow.sources.merge_table import MergeTable, keep_all
+from verdictflow.sources.merge_table import by_day, keep_all, stream_state
 from verdictflow.sources.replay import Replay
 from verdictflow.sources.topics import Topic
 from verdictflow.streaming.job import StreamJob, interleave, part
@@ -35,59 +35,67 @@ LATE_ALERT = (
 )
 _CHANGE = f"{schemas.ENVELOPE}, suspect boolean, deleted boolean"
 _IN_CELL = "src_offset bigint, src_partition int, domain string, at_ms bigint, cell_ms bigint"
-_APPENDS_PER_SNAPSHOT = 100
+_PROGRESS = f"{schemas.PROGRESS_MARK}, consumed bigint"
+_BEGINNING_OF_TIME_MS = -(2**63)
 
-# From the changelog rows consumed so far to the time before which no other row can take effect, or
-# to none if there are no others.
-Frontier = Callable[[DataFrame], int | None]
 
+def _progress(rows: DataFrame) -> DataFrame:
+    """Per partition: the marks still ahead of the ``consumed`` offset, and the best one reached.
 
-def _appended_table(spark: SparkSession, path: str, schema: str) -> MergeTable:
-    return MergeTable(spark, path, schema, keep_all, _APPENDS_PER_SNAPSHOT)
-
-
-def allowing_lateness(lateness_ms: int) -> Frontier:
-    """A live changelog is complete up to its greatest timestamp so far, less an allowance."""
-    reached = f"coalesce(max(record_ms) - {lateness_ms}, 0)"
-    return lambda consumed: consumed.selectExpr(reached).first()[0]
-
-
-def known_from(dump: DataFrame) -> Frontier:
-    """A replayed changelog is complete up to the least timestamp still to come in its dump."""
-
-    def frontier(consumed: DataFrame) -> int | None:
-        ahead = log_position() > consumed.select(F.max(log_position())).scalar()
-        return dump.where(F.coalesce(ahead, F.lit(True))).agg(F.min("record_ms")).first()[0]
-
-    return frontier
+    That one has the offset -1, like a mark that needs no message to be consumed first.
+    """
+    consumed = F.coalesce(F.max("consumed").over(Window.partitionBy("src_partition")), F.lit(-1))
+    return (
+        rows.withColumn("consumed", consumed)
+        .withColumn("src_offset", F.expr("if(src_offset > consumed, src_offset, -1)"))
+        .groupBy(*LOG_ORDER)
+        .agg(*(F.max(column).alias(column) for column in ("complete_before_ms", "consumed")))
+    )
 
 
 class ChangingCacheJoin:
     """Enriches each activity with the verdict that was in force when it arrived (``record_ms``).
 
-    An output row is final, so an activity waits until the ``frontier`` has passed its arrival. That
-    goes by what the stream has consumed, so a repeated batch decides as it did the first time.
+    An output row is final, so an activity waits until the changelog is complete up to its arrival.
+    Timestamps cannot tell that, as any row may be stamped late or far ahead. The changelog's source
+    says it, in a stream of marks (``schemas.PROGRESS_MARK``) whose first batch names all partitions.
+    A mark counts once the changelog has been consumed up to its offset, so either stream may lag.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, frontier: Frontier):
+    def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._frontier = frontier
-        self._log = _appended_table(spark, f"{folder}/changelog", _CHANGE)
-        self._waiting = MergeTable(spark, f"{folder}/waiting", ARRIVAL, keep_all)
+        self._writer = Writer.claim(spark, folder, "join")
+        self._log = stream_state(spark, f"{folder}/changelog", _CHANGE, keep_all, bucket_by="msg_key")
+        self._marks = stream_state(spark, f"{folder}/marks", _PROGRESS, _progress, snapshot_every=1)
+        self._waiting = stream_state(spark, f"{folder}/waiting", ARRIVAL, keep_all)
         self.enriched = Topic(f"{folder}/enriched", schema=ENRICHED_ARRIVAL).create(spark)
 
-    def job(self, activities: DataFrame, verdicts: DataFrame) -> StreamJob:
+    def job(self, activities: DataFrame, verdicts: DataFrame, marks: DataFrame) -> StreamJob:
         """Append each activity that names a domain to :attr:`enriched` once."""
         rows = interleave(
             arrivals=activities.where(has_text("domain")).select(*POSITION, "domain", "record_ms"),
             changes=verdicts.select(*schemas.ENVELOPE_COLUMNS, "suspect", "deleted"),
+            marks=marks.select(*LOG_ORDER, "complete_before_ms"),
         )
         return StreamJob(rows, self._handle, self._folder)
 
+    def _complete_before_ms(self, rows: DataFrame, batch_no: int) -> int:
+        changes = part(rows, "changes").groupBy("src_partition")
+        consumed = changes.agg(F.max("src_offset").alias("consumed"))
+        news = part(rows, "marks").unionByName(consumed, allowMissingColumns=True)
+        reached = F.expr("max(complete_before_ms) FILTER (WHERE src_offset = -1) AS ms")
+        partitions = self._marks.upsert(news, batch_no).groupBy("src_partition").agg(reached)
+        least = partitions.selectExpr("if(count(ms) = count(*), min(ms), NULL)").first()[0]
+        return _BEGINNING_OF_TIME_MS if least is None else least
+
     def _handle(self, rows: DataFrame, batch_no: int) -> None:
-        self._log.upsert(part(rows, "changes"), batch_no)
-        complete_before_ms = self._frontier(self._log.read(batch_no + 1))
-        settled = "true" if complete_before_ms is None else f"record_ms < {complete_before_ms}"
+        complete_before_ms, _ = run_together(
+            rows.sparkSession,
+            partial(self._complete_before_ms, rows, batch_no),
+            partial(self._log.upsert, part(rows, "changes"), batch_no),
+        )
+        ended = complete_before_ms == schemas.END_OF_TIME_MS
+        settled = "true" if ended else f"record_ms < {complete_before_ms}"
         waiting = self._waiting.read(batch_no).unionByName(reused(part(rows, "arrivals")))
         ready = waiting.where(settled)
 
@@ -100,7 +108,7 @@ class ChangingCacheJoin:
         )
         run_together(
             rows.sparkSession,
-            partial(self.enriched.publish, enriched, f"batch={batch_no}"),
+            partial(self.enriched.publish, enriched, self._writer.batch(batch_no)),
             partial(self._waiting.replace, waiting.where(f"NOT {settled}"), batch_no),
         )
 
@@ -120,9 +128,10 @@ class LateVerdictAlerts:
     def __init__(self, spark: SparkSession, folder: str, within_ms: int = HOUR_MS):
         self._folder = folder
         self._within_ms = within_ms
-        self._visits = _appended_table(spark, f"{folder}/visits", f"{_IN_CELL}, user_id string")
-        self._reports = _appended_table(spark, f"{folder}/reports", _IN_CELL)
-        self.alerts = MergeTable(spark, f"{folder}/alerts", LATE_ALERT, _earliest_reports)
+        filed = partial(stream_state, spark, merge=keep_all, bucket_by=by_day("cell_ms"))
+        self._visits = filed(f"{folder}/visits", f"{_IN_CELL}, user_id string")
+        self._reports = filed(f"{folder}/reports", _IN_CELL)
+        self.alerts = stream_state(spark, f"{folder}/alerts", LATE_ALERT, _earliest_reports)
 
     def job(self, activities: DataFrame, verdicts: DataFrame) -> StreamJob:
         """Keep one row per alerted activity in :attr:`alerts`, with its earliest report."""
@@ -185,9 +194,9 @@ def enrich_changing_cache_stream(
     """Stream both histories and enrich each activity with the cache as it was on its arrival."""
     archive, folder = Archive(spark, data_dir), job_folder(spark, output_dir)
     activities, verdicts = _replay_history(archive, folder, batches)
-    join = ChangingCacheJoin(spark, folder, known_from(archive.table("verdict_history")))
-    job = join.job(activities.topic.read_stream(spark), verdicts.topic.read_stream(spark))
-    job.play(activities, verdicts)
+    replays = (activities, verdicts, verdicts.progress_marks(f"{folder}/lookup_marks"))
+    join = ChangingCacheJoin(spark, folder)
+    join.job(*(replay.topic.read_stream(spark) for replay in replays)).play(*replays)
     return join.enriched.read(spark)
 
 

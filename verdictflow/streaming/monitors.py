@@ -13,7 +13,7 @@ from verdictflow.operators.visits import dated_visits, user_visits
 from verdictflow.runtime.folders import job_folder, write_once
 from verdictflow.runtime.sizing import reused
 from verdictflow.sources.archive import Archive
-from verdictflow.sources.merge_table import SEED_VERSION, MergeTable, keep_all
+from verdictflow.sources.merge_table import SEED_VERSION, by_day, keep_all, stream_state
 from verdictflow.sources.replay import Replay
 from verdictflow.streaming.job import StreamJob
 
@@ -56,7 +56,7 @@ class ThroughputMonitor:
         self._window_ms = window_ms
         self._slide_ms = slide_ms
         self._max_lateness_ms = max_lateness_ms
-        self._windows = MergeTable(spark, f"{folder}/windows", WINDOW_COUNTS, _latest_counts)
+        self._windows = stream_state(spark, f"{folder}/windows", WINDOW_COUNTS, _latest_counts)
 
     def job(self, messages: DataFrame) -> StreamJob:
         """Upsert the windows that each batch changes."""
@@ -124,8 +124,10 @@ class BurstAlerts:
         self._window_ms = window_ms
         self._min_domains = min_domains
         self._suspects = write_once(suspects.select("domain"), f"{folder}/suspects")
-        self._contacts = MergeTable(spark, f"{folder}/contacts", _CONTACT, _merge_contacts)
-        self.alerts = MergeTable(spark, f"{folder}/alerts", BURST, _latest_alerts)
+        self._contacts = stream_state(
+            spark, f"{folder}/contacts", _CONTACT, _merge_contacts, bucket_by=by_day("window_ms")
+        )
+        self.alerts = stream_state(spark, f"{folder}/alerts", BURST, _latest_alerts)
 
     def job(self, messages: DataFrame) -> StreamJob:
         """Keep one row per user and window in :attr:`alerts`; late activities update it."""
@@ -190,7 +192,7 @@ class DomainRegister:
     def __init__(self, history: DataFrame, folder: str):
         self._folder = folder
         spark = history.sparkSession
-        self.table = MergeTable(spark, f"{folder}/register", SIGHTING, _merge_sightings)
+        self.table = stream_state(spark, f"{folder}/register", SIGHTING, _merge_sightings)
         self.table.upsert(_as_sightings(history, is_new=False), SEED_VERSION)
 
     def job(self, messages: DataFrame) -> StreamJob:
@@ -224,7 +226,7 @@ class HotDomains:
     def __init__(self, spark: SparkSession, folder: str, share: float = 0.01):
         self._folder = folder
         self._share = share
-        self.table = MergeTable(spark, f"{folder}/hot", HOT_DOMAIN, keep_all)
+        self.table = stream_state(spark, f"{folder}/hot", HOT_DOMAIN, keep_all)
 
     def job(self, messages: DataFrame) -> StreamJob:
         """Put the hot domains so far in :attr:`table` after each batch."""

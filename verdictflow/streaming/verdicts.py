@@ -11,8 +11,9 @@ from verdictflow.operators.ordered import total, with_earlier, with_previous
 from verdictflow.plans.cache import verdict_table
 from verdictflow.runtime.actions import persisted, run_together
 from verdictflow.runtime.folders import job_folder, write_once
+from verdictflow.runtime.writers import Writer
 from verdictflow.sources.archive import Archive
-from verdictflow.sources.merge_table import MergeTable
+from verdictflow.sources.merge_table import stream_state
 from verdictflow.sources.replay import Replay
 from verdictflow.sources.topics import Topic
 from verdictflow.streaming.job import StreamJob
@@ -78,7 +79,10 @@ class FlipDetector:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._memory = MergeTable(spark, f"{folder}/last_verdicts", _LAST_VERDICT, _last_verdicts)
+        self._writer = Writer.claim(spark, folder, "flips")
+        self._memory = stream_state(
+            spark, f"{folder}/last_verdicts", _LAST_VERDICT, _last_verdicts, bucket_by="domain"
+        )
         self.flips = Topic(f"{folder}/flips", schema=FLIP).create(spark)
 
     def job(self, messages: DataFrame) -> StreamJob:
@@ -110,7 +114,7 @@ class FlipDetector:
             )
             run_together(
                 verdicts.sparkSession,
-                partial(self.flips.publish, flips, f"batch={batch_no}"),
+                partial(self.flips.publish, flips, self._writer.batch(batch_no)),
                 partial(self._memory.upsert, counted.drop("previous_ms", "step"), batch_no),
             )
 
