@@ -29,6 +29,13 @@ _SHINGLES_PER_POSTING = 8
 # A shingle in more texts than this is crowded.
 _CROWD = 8
 _LEADERS_TRIED = 3
+# 16 words of 64 bits, of which each shingle flips one. Two sets differ in at least as many shingles
+# as their sketches do in bits.
+_SKETCH = """
+    transform(sequence(0, 15), word -> aggregate(shared, 0L, (bits, shingle) ->
+        if(shiftrightunsigned(shingle, 60) = word,
+           bits ^ shiftleft(1L, int(shiftright(shingle, 54) & 63)),
+           bits)))"""
 
 
 def near_duplicate_classes(
@@ -177,22 +184,50 @@ class _PrefixJoin:
     def links(self, sets: DataFrame) -> DataFrame:
         """All links (node, other, overlap, similarity) between sets of different ``class``.
 
-        A text first probes the classes, each indexed as one, and then the members of only those
-        classes in which it found its matches.
+        Texts are paired only at the shingles where their classes meet, the class with fewer texts
+        first. A pair is no hit if its positions or its parity sketches rule out a link.
         """
         postings = stored(self._prefixes(sets, "class"))
-        probes = postings.where(self._covers("rest + matches", "size"))
-        # Only the smaller text of a pair is looked up, so it must reach a partner of its own size.
-        index = postings.where(self._suffices(f"rest + {_MOST_MATCHES}", "2 * size")).selectExpr(
-            "shingle", "class other_class", "node other", "size other_size", "rest other_rest"
+        meetings = stored(self._meetings(postings))
+        sketches = self.sets.selectExpr("node", "size(shared) AS count", f"{_SKETCH} AS sketch")
+        ours = stored(postings.join(meetings, "shingle", "left_semi").join(sketches, "node"))
+        theirs = ours.select(
+            "shingle",
+            F.col("class").alias("other_class"),
+            F.struct("node", "size", "matches", "rest", "count", "sketch").alias("other"),
         )
-        class_index = index.groupBy("shingle", "other_class").agg(
-            F.expr("min(other_size) other_size"), F.expr("max(other_rest) other_rest")
+        differing = " + ".join(f"bit_count(sketch[{w}] ^ other.sketch[{w}])" for w in range(16))
+        # The larger text of a pair is the one that probes, so its number of matches holds.
+        asked = "if((size, node) > (other.size, other.node), matches, other.matches)"
+        return self._verified(
+            meetings.join(ours, ["shingle", "class"])
+            .join(theirs, ["shingle", "other_class"])
+            .where(self._suffices(f"least(rest, other.rest) + {asked}", "size + other.size"))
+            .where(self._suffices(f"(count + other.count - ({differing})) div 2", "size + other.size"))
+            .groupBy("node", F.expr("other.node AS other"), F.expr(f"{asked} AS asked"))
+            .agg(F.count("*").alias("found"))
+            .where("found >= asked")
+        )
+
+    def _meetings(self, postings: DataFrame) -> DataFrame:
+        """Each ``shingle`` at which a text of ``class`` may match one of the larger ``other_class``."""
+        cells = postings.groupBy("shingle", "class").agg(
+            F.count("*").alias("texts"),
+            F.min("size").alias("size"),
+            F.max("rest").alias("rest"),
+            F.max("matches").alias("matches"),
+        )
+        probes = cells.where(self._covers("rest + matches", "size"))
+        # Only the smaller text of a pair is looked up, so it must reach a partner of its own size.
+        index = cells.where(self._suffices(f"rest + {_MOST_MATCHES}", "2 * size"))
+        both = "struct(texts, class), struct(other.texts, other.class)"
+        return (
+            probes.join(index.select("shingle", F.struct("*").alias("other")), "shingle")
+            .where("class <> other.class")
+            .where(self._suffices("least(rest, other.rest) + matches", "size + other.size"))
+            .selectExpr("shingle", f"least({both}).class class", f"greatest({both}).class other_class")
+            .distinct()
         )
-        hits = probes.withColumn("reach", F.col("size")).join(class_index, "shingle")
-        promising = stored(self._matched(hits, "other_class"))
-        hits = probes.join(promising, "node").join(index, ["shingle", "other_class"])
-        return self._verified(self._matched(hits, "other"))
 
     def _covers(self, overlap: str, size: str) -> str:
         """Whether ``overlap`` is at least the threshold's share of ``size``."""
@@ -212,18 +247,6 @@ class _PrefixJoin:
             .selectExpr("node", "size", "matches", carried, "shingle", "count - place - 1 AS rest")
         )
 
-    def _matched(self, hits: DataFrame, partner: str) -> DataFrame:
-        """Each ``node`` and ``partner`` with enough matches, and the most they can still share."""
-        possible = "least(rest + matches, other_rest + matches, reach)"
-        return (
-            hits.where("class <> other_class AND (other_size, other_class) < (size, class)")
-            .where(self._suffices(possible, "size + other_size"))
-            .groupBy("node", "matches", partner)
-            .agg(F.count("*").alias("found"), F.expr("max(rest) + 1 AS reach"))
-            .where("found >= matches")
-            .select("node", partner, "reach")
-        )
-
     def _leader_pairs(self) -> DataFrame:
         """Pair each text with the texts that lead most of the crowded shingles in its prefix.
 
