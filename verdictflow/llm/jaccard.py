@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdictflow.llm.batches import whole_text
+from verdictflow.llm.components import components
 from verdictflow.llm.frames import attach, let, row_key, stored, stored_alone, unused_name
 from verdictflow.llm.shingles import shared_shingles, shingle_summary
-from verdictflow.operators.graph import connected_components
 from verdictflow.operators.joins import lookup_join
 
 _MOST_MATCHES = 6
@@ -117,9 +117,9 @@ def _classes(docs: DataFrame, threshold: float, width: int) -> DataFrame:
 
     def build() -> DataFrame:
         texts, members = _distinct_texts(docs, width)
-        components = stored(_PrefixJoin.over(texts, threshold, width).components())
+        linked = _PrefixJoin.over(texts, threshold, width).components()
         members = stored(
-            lookup_join(members, components, "node", spread_by=["doc"]).withColumn(
+            lookup_join(members, linked, "node", spread_by=["doc"]).withColumn(
                 "component", F.coalesce("component", "node")
             )
         )
@@ -176,10 +176,10 @@ class _PrefixJoin:
 
     def components(self) -> DataFrame:
         """The ``component`` of every ``node`` that has a link."""
-        crowds = stored(connected_components(self._verified(self._leader_pairs())))
+        crowds = components(self._verified(self._leader_pairs()))
         sets = self.sets.join(crowds, "node", "left")
         links = self.links(sets.withColumn("class", F.coalesce("component", "node")))
-        return connected_components(links.select("node", "other").union(crowds))
+        return components(links.select("node", "other").union(crowds))
 
     def links(self, sets: DataFrame) -> DataFrame:
         """All links (node, other, overlap, similarity) between sets of different ``class``.
