@@ -1,9 +1,15 @@
-"""Finding benchmark passages in documents with one Aho-Corasick automaton."""
+"""Finding benchmark passages in documents with one Aho-Corasick automaton.
+
+An automaton over every run of ten words would hold each word of an item ten times. This one holds
+runs of half that length, spaced so that each full run contains one, and a match is confirmed by
+looking up the few full runs around it.
+"""
 
 import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
@@ -29,7 +35,7 @@ def find_benchmark_overlap(
     items: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 2**19,
+    automaton_bytes: int = 2**22,
     into: str = "overlap",
 ) -> DataFrame:
     """Add ``into``: ``n_words``, ``n_hit``, the sorted ``item_ids`` met, and the ``spans`` hit.
@@ -44,7 +50,7 @@ def find_benchmark_overlap(
     not listed, and a repeated id is listed once. Each row of ``docs`` is scanned whole and on its
     own. Without items nothing is hit.
 
-    The documents are scanned once and not shuffled. An automaton takes some hundred times its
+    The documents are scanned once and not shuffled. An automaton takes up to a hundred times its
     text in memory, so items beyond ``automaton_bytes`` are dealt to further automata, with one
     scan each and the same result.
     """
@@ -59,7 +65,7 @@ def find_benchmark_overlap(
     docs = docs.withColumn(name, F.lit(None).cast(StructType.fromDDL(OVERLAP)))
     for number in range(passes):
         share = texts.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number).distinct()
-        scan = partial(_scan_all, _automaton(share.collect(), window))
+        scan = partial(_scan_all, _Matcher.of(share.collect(), window))
         found = describe_texts(scan, OVERLAP, whole_text(), F.col(name))
         docs = (stored(docs) if number else docs).withColumn(name, found)
     return docs.withColumn(into, F.col(name)).drop(name)
@@ -76,37 +82,61 @@ def _spaced(words: Sequence[bytes]) -> str:
     return b" ".join((b"", *words, b"")).decode("latin-1")
 
 
-def _automaton(items: Iterable[tuple], window: int) -> ahocorasick.Automaton | None:
-    """Finds the items' runs of words. A run's value is its length in words and its item ids."""
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = bytes(text).translate(ALPHANUMERIC).split()
-        for start in range(max(len(words) - window + 1, min(len(words), 1))):
-            owners[_spaced(words[start : start + window])].add(item_id)
-    if not owners:
-        return None
-    automaton = ahocorasick.Automaton()
-    for run, item_ids in owners.items():
-        automaton.add_word(run, (run.count(" ") - 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
+@dataclass(frozen=True)
+class _Matcher:
+    """The item ids of each full run, and an automaton whose values say which runs to look up."""
+
+    owners: dict[bytes, frozenset]
+    automaton: ahocorasick.Automaton | None
+
+    @staticmethod
+    def of(items: Iterable[tuple], window: int) -> "_Matcher":
+        owners, widths = defaultdict(set), defaultdict(set)
+        for item_id, text in items:
+            if not (words := bytes(text).translate(ALPHANUMERIC).split()):
+                continue
+            width = min(len(words), window)
+            for start in range(len(words) - width + 1):
+                owners[b" ".join(words[start : start + width])].add(item_id)
+            length = width if len(words) == width else (width + 1) // 2
+            for start in range(0, len(words) - length + 1, width - length + 1):
+                widths[_spaced(words[start : start + length])].add(width)
+        automaton = ahocorasick.Automaton()
+        for pattern, around in widths.items():
+            automaton.add_word(pattern, (pattern.count(" ") - 1, tuple(around)))
+        automaton.make_automaton()
+        # Most runs of an item have the same owners, and share one set.
+        sets = {ids: ids - {None} for ids in map(frozenset, owners.values())}
+        shared = {run: sets[frozenset(ids)] for run, ids in owners.items()}
+        return _Matcher(shared, automaton if widths else None)
+
+    def runs(self, words: Sequence[bytes]) -> dict[tuple[int, int], frozenset]:
+        """The first word and end of each full run that stands in a text, with its item ids."""
+        if not (matches := self.automaton and list(self.automaton.iter(_spaced(words)))):
+            return {}
+        spaces = accumulate(len(word) + 1 for word in words)
+        words_before = {space: count for count, space in enumerate(spaces, 1)}
+        found = {}
+        for space, (length, widths) in matches:
+            end = words_before[space]
+            for width in widths:
+                for first in range(max(end - width, 0), min(end - length, len(words) - width) + 1):
+                    if (ids := self.owners.get(b" ".join(words[first : first + width]))) is not None:
+                        found[first, first + width] = ids
+        return found
 
 
-def _scan_all(
-    automaton: ahocorasick.Automaton | None, texts: Sequence[bytes], earlier: pa.Array
-) -> list[tuple]:
-    return [_scan(automaton, *row) for row in zip(texts, earlier.to_pylist())]
+def _scan_all(matcher: _Matcher, texts: Sequence[bytes], earlier: pa.Array) -> list[tuple]:
+    return [_scan(matcher, *row) for row in zip(texts, earlier.to_pylist())]
 
 
-def _scan(automaton: ahocorasick.Automaton | None, text: bytes, earlier: dict | None) -> tuple:
+def _scan(matcher: _Matcher, text: bytes, earlier: dict | None) -> tuple:
     words = text.translate(ALPHANUMERIC).split()
-    runs = [(span["first_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
-    item_ids = set(earlier["item_ids"] if earlier else ())
-    if matches := automaton and list(automaton.iter(_spaced(words))):
-        spaces = accumulate(len(word) + 1 for word in words)
-        words_before = {space: count for count, space in enumerate(spaces, 1)}
-        runs += [(words_before[end] - length, words_before[end]) for end, (length, _) in matches]
-        item_ids.update(*{owners for _, (_, owners) in matches})
+    found = matcher.runs(words)
+    runs, item_ids = list(found), set().union(*set(found.values()))
+    if earlier:
+        runs += [(span["first_word"], span["end_word"]) for span in earlier["spans"]]
+        item_ids.update(earlier["item_ids"])
     if not runs:
         return len(words), 0, [], []
     offsets = [word.span() for word in _WORD.finditer(text.decode())]
