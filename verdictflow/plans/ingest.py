@@ -31,15 +31,13 @@ def _without_spent_values(decoded: DataFrame) -> DataFrame:
 def _store_apart(decoded: DataFrame, folder: str, table: str) -> list[DataFrame]:
     """Write the typed ``table`` and the quarantine in one pass, and return the stored copies.
 
-    The files of each also have the other's columns, all null.
+    The typed table's files also have the columns ``value`` and ``reason``, all null.
     """
-    targets = {
-        table: Topic(f"{folder}/{table}", schema=codec.accepted(decoded).schema),
-        "quarantine": Topic(f"{folder}/quarantine", schema=codec.quarantined(decoded).schema),
-    }
-    target = F.expr(f"if(reason IS NULL, '{table}', 'quarantine')")
-    fan_out(_without_spent_values(decoded).withColumn("target", target), "target", targets, "load=0")
-    return [each.read(decoded.sparkSession) for each in targets.values()]
+    typed = Topic(f"{folder}/{table}", schema=codec.accepted(decoded).schema)
+    quarantine = Topic(f"{folder}/quarantine", schema=codec.quarantined(decoded).schema)
+    rows = _without_spent_values(decoded).withColumn("readable", F.isnull("reason"))
+    fan_out(rows, "readable", {"true": typed, "false": quarantine}, "loaded", [quarantine])
+    return [each.read(decoded.sparkSession) for each in (typed, quarantine)]
 
 
 def ingest_activities(

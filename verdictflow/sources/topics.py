@@ -1,6 +1,6 @@
 """Message topics, kept in Kafka or in a folder of files."""
 
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -94,19 +94,27 @@ class Topic:
         self._end_by_size[size + folders.folder_bytes(spark, path)] = end + high - low + 1
 
 
-def fan_out(messages: DataFrame, by: str, topics: Mapping[str, Topic], batch: str) -> None:
+def fan_out(
+    messages: DataFrame,
+    by: str,
+    topics: Mapping[str, Topic],
+    batch: str,
+    narrower: Container[Topic] = (),
+) -> None:
     """Publish each message to the topic that its column ``by`` names, computing it only once.
 
     The messages are written to a scratch table with one folder per topic. A Parquet topic on the
-    same file system takes its folder over as it is; the others publish a copy.
+    same file system takes its folder over as it is; the others publish a copy. So do the
+    ``narrower`` topics, which take only the columns of their own schema.
     """
     spark, schema = messages.sparkSession, messages.drop(by).schema
 
     def hand_over(share: str, topic: Topic) -> None:
         target = f"{topic.location}/{batch}"
         movable = topic.format == "parquet" and folders.same_file_system(spark, share, target)
-        if not (movable and folders.exists(spark, share)):
-            topic.publish(Topic(share, schema=schema).create(spark).read(spark), batch)
+        if topic in narrower or not (movable and folders.exists(spark, share)):
+            columns = topic.schema if topic in narrower else schema
+            topic.publish(Topic(share, schema=columns).create(spark).read(spark), batch)
         elif not folders.exists(spark, target):
             folders.make_folder(spark, target.rpartition("/")[0])
             folders.move(spark, share, target)
