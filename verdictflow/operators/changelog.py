@@ -81,13 +81,16 @@ def versions(changelog: DataFrame) -> DataFrame:
     return _successions(changelog).drop("previous", "previous_ms")
 
 
-def with_verdict_in_force(rows: DataFrame, history: DataFrame, at: str) -> DataFrame:
+def with_verdict_in_force(
+    rows: DataFrame, history: DataFrame, at: str, stored: bool = False
+) -> DataFrame:
     """Add ``in_force``: the row of :func:`versions` that held for the ``domain`` at time ``at``.
 
     It is null if there was none or if it was a delete, which never revives an older verdict.
+    ``stored`` says that large ``rows`` come straight from a scratch table and need no second one.
     """
     marks = history.withColumnsRenamed({"record_ms": "stamp_ms"}).withColumnRenamed("from_ms", at)
-    joined = asof_join(rows, marks, "domain", at, "in_force")
+    joined = asof_join(rows, marks, "domain", at, "in_force", stored)
     return joined.withColumn("in_force", F.expr("if(in_force.suspect IS NULL, NULL, in_force)"))
 
 

@@ -149,20 +149,25 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     return counted.withColumn(name, F.col(name) + 1)
 
 
-def asof_join(rows: DataFrame, versions: DataFrame, on: str, at: str, name: str) -> DataFrame:
+def asof_join(
+    rows: DataFrame, versions: DataFrame, on: str, at: str, name: str, stored: bool = False
+) -> DataFrame:
     """Give each row its key's latest version at or before the time ``at``, as the struct ``name``.
 
     Both sides have the columns ``on`` and ``at`` and a log position; of versions with the same
     time the last in log order wins. The sides are merged into one sequence, so the work grows with
-    their sum and not with rows times versions.
+    their sum and not with rows times versions. Large ``rows`` are stored unless they are ``stored``.
     """
+    stored = stored and not sizing.fits_one_task(rows)
+    versions = sizing.reused(versions) if stored else versions
     order = [at, *LOG_ORDER]
     payload = [column for column in versions.columns if column not in (on, *order)]
     marks = versions.select(
         on, *order, F.lit(False).alias("_asks"), F.struct(*order, *payload).alias("_mark")
     )
     merged = rows.withColumn("_asks", F.lit(True)).unionByName(marks, allowMissingColumns=True)
-    scanned = with_earlier(merged, [on], [at, "_asks", *LOG_ORDER], **{name: greatest("_mark")})
+    latest = {name: greatest("_mark")}
+    scanned = with_earlier(merged, [on], [at, "_asks", *LOG_ORDER], stored=stored, **latest)
     return scanned.where("_asks").drop("_asks", "_mark")
 
 

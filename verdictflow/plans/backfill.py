@@ -46,7 +46,8 @@ def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every activity with the verdict that was in force at its event time."""
     archive = Archive(spark, data_dir)
     history = changelog.versions(archive.table("verdict_history"))
-    return changelog.with_verdict_in_force(_timed_visits(archive), history, "event_ms").selectExpr(
+    visits = _timed_visits(archive)
+    return changelog.with_verdict_in_force(visits, history, "event_ms", stored=True).selectExpr(
         *POSITION,
         "domain",
         "event_ms",
