@@ -1,5 +1,6 @@
 """Folders, topics, merge tables and replays."""
 
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,7 +13,7 @@ from tests.support import frame, topic, values
 from verdictflow import schemas
 from verdictflow.runtime import folders
 from verdictflow.runtime.actions import run_together
-from verdictflow.sources.merge_table import MergeTable, keep_all
+from verdictflow.sources.merge_table import MergeTable, keep_all, stream_state
 from verdictflow.sources.replay import Replay
 from verdictflow.sources.topics import Topic, fan_out, from_kafka_records, to_kafka_records
 
@@ -137,3 +138,21 @@ def test_a_replay_releases_log_order_even_where_offsets_tie(spark, out):
         assert min(ms for _, ms in newest.collect()) == complete_ms
         assert values(replay.topic.read(spark), "src_partition") == released
     assert not replay.release()
+
+
+def test_thirty_small_upserts_neither_rewrite_nor_scan_a_large_table(spark, split_spark, out, capsys):
+    def table(session):
+        return stream_state(session, out, "id bigint, noise bigint", keep_all, bucket_by="id % 4")
+
+    table(split_spark).upsert(split_spark.range(100_000).withColumn("noise", F.xxhash64("id")), 0)
+    writer = table(spark)
+    for version in range(1, 31):
+        writer.upsert(frame(spark, [(version, 0)], writer.schema), version)
+    versions = folders.child_names(spark, out)
+    assert len(versions) <= 15 and [name for name in versions if "snapshot" in name] == ["snapshot=0"]
+    assert writer.read().count() == 100_030 and writer.read(before=30).count() == 100_029
+
+    probed = table(split_spark).read(covering=split_spark.range(7, 8))
+    assert probed.count() == 2
+    probed.explain("formatted")
+    assert re.search(r"PartitionFilters: \[bucket#\d+ IN \(-1,\d+\)\]", capsys.readouterr().out)

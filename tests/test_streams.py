@@ -24,14 +24,15 @@ from tests.support import (
     verdict,
     verdict_message,
 )
+from tests.test_service import logging_client, requests_in
 from verdictflow import schemas
 from verdictflow.functions.instants import DAY_MS, HOUR_MS, MINUTE_MS
 from verdictflow.operators.expiry import Expiry
 from verdictflow.operators.routing import Routing
-from verdictflow.settings import Clock, Settings, Topics
+from verdictflow.settings import Clock, Settings, SettingsError, Topics
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.replay import Replay
-from verdictflow.sources.service import RecordedService
+from verdictflow.sources.service import RecordedService, RemoteService
 from verdictflow.sources.topics import Topic
 from verdictflow.streaming import dedupe, enrichment, joins, monitors, verdicts
 from verdictflow.streaming.job import StreamJob
@@ -247,6 +248,7 @@ def test_known_ids_survive_a_crash_and_messages_pass_unchanged(spark, tmp_path,
     originals = [("k", texts[n]) for n in (0, 2, 3, 6, 7)]
     assert values(kept.read(spark), "msg_key", "value") == originals
     assert values(quarantine.read(spark), "value") == ["made-up junk"]
+    assert spark.read.format("statestore").load(f"{tmp_path}/progress").count() == len("abc")
 
 
 @pytest.mark.parametrize("play", [play_with_crash, play_with_early_crash])
@@ -319,3 +321,51 @@ def test_hot_domains_are_found_among_more_domains_than_the_sketch_holds(spark, a
     assert {row.domain for row in hot} == {"third.test", "just.test"}
     for domain, estimate, total in hot:
         assert total == 30_000 and abs(estimate - counts[domain]) <= 0.001 * total
+
+
+@pytest.mark.parametrize("batches", [1, 3, 7])
+def test_the_live_service_starts_from_the_whole_changelog(spark, awkward_archive, batches):
+    now_ms = START + 900 * DAY_MS
+    ledger = enrichment.enrich_stream_live_service(spark, awkward_archive, None, batches, None, now_ms)
+    columns = ("src_partition", "src_offset", "route", "suspect")
+    _, expected = defined("enrich_activities", awkward_archive, ", ".join(columns))
+    assert_same_rows(ledger.select(*columns).collect(), expected)
+
+
+def test_the_live_service_refuses_a_missing_template(spark, awkward_archive, empty_archive):
+    for folder, name in ((awkward_archive, "no such name"), (empty_archive, None)):
+        with pytest.raises(SettingsError, match="no such request template"):
+            enrichment.enrich_stream_live_service(spark, folder, template_name=name)
+
+
+def test_a_restart_repeats_no_finished_call(spark, empty_archive, tmp_path, out):
+    rows = map(activity_message, ("a.test", "b.test", "a.test", "c.test", "b.test", "c.test"))
+    replay = replay_of(spark, rows, tmp_path / "source", 3)
+    service = RemoteService(logging_client(str(tmp_path)), "%DOMAIN%", tasks=1)
+    settings = Settings.for_archive(Archive(spark, empty_archive), out, replay.topic, service=service)
+    play_with_crash(enrichment.EnrichmentService(spark, settings).job(), replay)
+    assert sorted(body for _, body in requests_in(tmp_path)) == ["a.test", "b.test", "c.test"]
+
+
+@pytest.mark.parametrize("play", [play_with_crash, play_with_early_crash])
+def test_late_verdict_alerts_survive_a_crash_whichever_side_is_late(spark, tmp_path, play):
+    times = [START + 1, START + HOUR_MS + 1, START]
+    reports = [verdict("a.test", True, at) for at in (START + HOUR_MS + 1, START, START + HOUR_MS)]
+    visits = [activity("a.test", at) for at in times]
+    source = replay_of(spark, visits, tmp_path / "source", 3, schemas.ACTIVITY)
+    lookup = replay_of(spark, reports, tmp_path / "lookup", 3, schemas.CHANGELOG)
+    watch = joins.LateVerdictAlerts(spark, str(tmp_path))
+    play(watch.job(source.topic.read_stream(spark), lookup.topic.read_stream(spark)), source, lookup)
+    alerts = values(watch.alerts.read(), "event_ms", "verdict_ms")
+    assert alerts == [(START + 1, START + HOUR_MS), (START, START + HOUR_MS)]
+
+
+@pytest.mark.parametrize("play", [play_with_crash, play_with_early_crash])
+def test_a_burst_is_completed_by_a_late_row_and_counted_once(spark, tmp_path, play):
+    end = START + 10 * MINUTE_MS
+    visits = [("a", START + 5), ("b", end), ("a", START), ("b", START + DAY_MS), ("b", end - 1)]
+    rows = [activity_message(domain, at, USERID="ann") for domain, at in visits]
+    replay = replay_of(spark, rows, tmp_path / "source", 3)
+    watch = monitors.BurstAlerts(frame(spark, [("a",), ("b",)], "domain string"), str(tmp_path))
+    play(watch.job(replay.topic.read_stream(spark)), replay)
+    assert watch.alerts.read().collect() == [("ann", START, 2, 3, START)]
