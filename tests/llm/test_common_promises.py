@@ -1,6 +1,7 @@
 """What all operators promise: other columns pass through, and odd or empty tables do no harm."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ def outcomes(spark):
         return docs.collect(), result.collect()
 
     with ThreadPoolExecutor(6) as pool:
-        yield {(name, table): pool.submit(run, name, table) for name in OPERATORS for table in TABLES}
+        yield {case: pool.submit(run, *case) for case in product(OPERATORS, TABLES)}
 
 
 @pytest.mark.parametrize("table", TABLES)

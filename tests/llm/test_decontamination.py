@@ -49,9 +49,11 @@ def test_hits_equal_a_brute_force_search(spark, automaton_bytes):
 
 def test_spans_point_into_the_original_text(spark):
     text = "😀 Größe: ** Forty -\n TWO, forty two ** and forty two"
-    found = find_benchmark_overlap(documents(spark, [text]), frame(spark, ITEMS, SCHEMA), ["answer"])
+    found = find_benchmark_overlap(
+        documents(spark, [text]), frame(spark, ITEMS, SCHEMA), ["answer"]
+    )
     (overlap,) = results(found, "overlap")
-    assert [(span.first_word, span.end_word, text[span.start : span.end]) for span in overlap.spans] == [
+    assert [(*span[:2], text[span.start : span.end]) for span in overlap.spans] == [
         (2, 6, "Forty -\n TWO, forty two"),
         (7, 9, "forty two"),
     ]

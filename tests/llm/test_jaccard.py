@@ -38,7 +38,9 @@ def changed(rng, text, changes):
     words = text.split()
     for _ in range(changes):
         at = rng.randrange(len(words))
-        words[at : at + rng.randrange(2)] = rng.choices(["x", "y", f"z{rng.random()}"], k=rng.randrange(3))
+        words[at : at + rng.randrange(2)] = rng.choices(
+            ["x", "y", f"z{rng.random()}"], k=rng.randrange(3)
+        )
     return " ".join(words)
 
 

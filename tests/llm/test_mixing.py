@@ -50,7 +50,9 @@ def test_nested_budgets_meet_their_targets_with_a_hot_source(any_spark):
 
 
 def test_the_mix_repeats_rows_and_ignores_partitioning(spark):
-    docs = documents(spark, [{"text": "one two", "source": "ab"[n < 20]} for n in range(200)] + [""])
+    docs = documents(
+        spark, [{"text": "one two", "source": "ab"[n < 20]} for n in range(200)] + [""]
+    )
     weights = frame(spark, [("a", 3.0), ("b", 1.0), (None, 1.0)], WEIGHTS)
     first, second = (
         sorted(mixed_documents(rows, weights).select("source", "doc_id", "copy").collect())

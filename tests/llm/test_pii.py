@@ -15,16 +15,18 @@ from verdictflow.llm.pii import pseudonymize, restore
 KEY = "made up for the test"
 VALUES = {
     "card": ["4111111111111111", "4111-1111-1111-1111", "3782 822463 10005", "4222222222222"],
-    "iban": ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"],
+    "iban": [
+        "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    ],
     "phone": ["+1 (017) 555-7713", "017-555-7713", "+44 20 7946 0958", "+10175557713"],
     "date": ["2024-02-29", "29.02.2024", "02/29/2024", "1900-01-01", "2100-05-01"],
     "ssn": ["123-45-6789", "667-01-0001", "899-99-9999"],
     "ip": ["192.0.2.17", "10.255.0.99"],
     "email": ["jo.81@mail.example.com", "JO.81@mail.example.com", "4111111111111111@example.org"],
 }
-INVALID = """4111111111111112 9111111111111110 DE88370400440532013000 2023-02-29 1899-12-31 13/13/2020
+INVALID = """4111111111111112 9111111111111110 DE88370400440532013000 2023-02-29 1899-12-31
     666-45-6789 123-00-6789 256.1.1.1 01.2.3.4 1.2.3.4.5 x4111111111111111 555-7713 jo@localhost
-    0.4111111111111111 ..@example.com"""
+    13/13/2020 0.4111111111111111 ..@example.com"""
 
 
 def digits(value):

@@ -9,7 +9,9 @@ from tests.llm.support import COMMON_WORDS, ODD_TEXTS, blank_words, documents, p
 from verdictflow.llm import jobs
 from verdictflow.llm.quality import jensen_shannon, judge_quality, learn_references
 
-CLEAN = [{"text": prose(n, 50 + 9 * n, lang), "lang": lang} for lang in COMMON_WORDS for n in range(30)]
+CLEAN = [
+    {"text": prose(n, 50 + 9 * n, lang), "lang": lang} for lang in COMMON_WORDS for n in range(30)
+]
 
 
 def brute_force(text):
@@ -31,7 +33,9 @@ def brute_force(text):
 def test_counts_equal_a_brute_force_version(spark):
     numbers = [str(number) for number in range(100)]
     on_the_line = [" ".join(numbers[:count] + ["a"] * 30) for count in (30, 29)]
-    texts = [*ODD_TEXTS, *on_the_line, "a b c", "a b c", " ".join(numbers[:49]), " ".join(numbers[:50])]
+    texts = [
+        *ODD_TEXTS, *on_the_line, "a b c", "a b c", " ".join(numbers[:49]), " ".join(numbers[:50])
+    ]
     found = results(judge_quality(documents(spark, texts), references=[]), "quality")
     assert [row[:6] for row in found] == list(map(brute_force, texts))
     assert all(row.kept != row.base_failed and row.char_distance is None for row in found)
@@ -76,7 +80,7 @@ def test_references_hold_the_common_words_of_each_language(spark):
 
 def test_verdicts_agree_with_the_labels_of_the_sample(spark, large_archive):
     labels = spark.read.parquet(f"{large_archive}/labels.parquet")
-    judged = jobs.quality_verdicts(spark, large_archive).where("NOT base_failed").join(labels, "doc_id")
-    counts = Counter(judged.select("quality", "kept").collect())
+    judged = jobs.quality_verdicts(spark, large_archive).join(labels, "doc_id")
+    counts = Counter(judged.where("NOT base_failed").select("quality", "kept").collect())
     assert counts[1, False] < 0.005 * counts[1, True]
     assert counts[0, True] < 0.1 * counts[0, False]

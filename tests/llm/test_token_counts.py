@@ -10,7 +10,7 @@ from verdictflow.llm.token_counts import Tokenizer, apply_edits, count_tokens
 from verdictflow.llm.token_tree import Edit, TokenTree, edited
 
 EDITS = "doc_id bigint, start bigint, deleted bigint, inserted string"
-PIECES = [" ", " ", "\n", "\r\n", "\x1c", "\xa0", "the", "ing", "'", "s", "ll", "1", ".", ",", "_", "語。😀"]
+PIECES = [*"  \n\x1c\xa0's1.,_", "\r\n", "the", "ing", "ll", "語。😀"]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
 
 
@@ -64,7 +64,8 @@ def test_odd_edits_have_defined_results(any_spark, tokenizer):
     ]
     counted = count_tokens(documents(any_spark, ["one two three", None, "same", None]), tokenizer)
     found = apply_edits(counted, frame(any_spark, edits, EDITS), tokenizer).orderBy("doc_id")
-    assert found.select("text", "tokens.n_tokens", "tokens.n_applied", "tokens.n_rejected").collect() == [
+    columns = ("text", "tokens.n_tokens", "tokens.n_applied", "tokens.n_rejected")
+    assert found.select(*columns).collect() == [
         ("ONE two ", 3, 2, 2),
         ("a", 1, 1, 1),
         ("same", 1, 0, 298),

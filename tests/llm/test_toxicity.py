@@ -70,7 +70,8 @@ def test_neighbours_are_the_nearest_by_cosine(spark, examples, model):
         return weights / np.linalg.norm(weights)
 
     texts = [f"{prose('query', 40)} {' '.join(INSULTS[:count])} grubnik" for count in (1, 2, 4)]
-    for text, row in zip(texts, results(score_toxicity(documents(spark, texts), model), "toxicity")):
+    scored = results(score_toxicity(documents(spark, texts), model), "toxicity")
+    for text, row in zip(texts, scored):
         cosines = {number: vector(text) @ vector(examples[number]) for number in model.doc_ids}
         found = [neighbour.cosine for neighbour in row.neighbours]
         assert found == pytest.approx(sorted(cosines.values(), reverse=True)[:10])

@@ -59,8 +59,9 @@ def test_pages_come_back_byte_for_byte(any_spark, out):
         revisit = html == repeated and page_id != 200
         ending = ("revisit", None, 200) if revisit else ("response", payload, None)
         expected.append((page_id, urls.get(url, url), size, digest, None, *ending))
-    columns = "page_id url payload_bytes payload_digest problem record_type payload original_page_id"
-    assert_same_rows(read_warc(any_spark, out).select(*columns.split()).collect(), expected)
+    columns = "page_id url payload_bytes payload_digest problem record_type payload".split()
+    found = read_warc(any_spark, out).select(*columns, "original_page_id")
+    assert_same_rows(found.collect(), expected)
 
     plain = b"".join(gzip.decompress(file.read_bytes()) for file in Path(out).glob("*.warc.gz"))
     assert plain.startswith(b"WARC/1.1\r\n") and plain.count(b"WARC-Type: continuation") > 1_000

@@ -29,7 +29,7 @@ class BlockMaxIndex:
     def of(
         vectors: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, block: int = 32
     ) -> "BlockMaxIndex":
-        """Index entries (vector, term, weight). Bounds are tightest if like vectors are adjacent."""
+        """Index entries (vector, term, weight). Like vectors should be adjacent."""
         order = np.lexsort((vectors, terms))
         vectors, terms, weights = vectors[order], terms[order], weights[order]
         cells, starts = np.unique(terms << 32 | vectors // block, return_index=True)

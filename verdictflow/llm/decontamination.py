@@ -121,7 +121,8 @@ class _Matcher:
             end = words_before[space]
             for width in widths:
                 for first in range(max(end - width, 0), min(end - length, len(words) - width) + 1):
-                    if (ids := self.owners.get(b" ".join(words[first : first + width]))) is not None:
+                    ids = self.owners.get(b" ".join(words[first : first + width]))
+                    if ids is not None:
                         found[first, first + width] = ids
         return found
 

@@ -109,7 +109,8 @@ def _distinct_texts(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     )
     rows = docs.groupBy(row_key().alias("doc"), digest).agg(F.count("*").alias("repeats"))
     nodes = texts.select("digest", "node", "size")
-    return texts, stored(lookup_join(stored(rows), nodes, "digest", spread_by=["doc"]).drop("digest"))
+    members = lookup_join(stored(rows), nodes, "digest", spread_by=["doc"])
+    return texts, stored(members.drop("digest"))
 
 
 def _classes(docs: DataFrame, threshold: float, width: int) -> DataFrame:
@@ -197,20 +198,21 @@ class _PrefixJoin:
             F.struct("node", "size", "matches", "rest", "count", "sketch").alias("other"),
         )
         differing = " + ".join(f"bit_count(sketch[{w}] ^ other.sketch[{w}])" for w in range(16))
+        most_shared = f"(count + other.count - ({differing})) div 2"
         # The larger text of a pair is the one that probes, so its number of matches holds.
         asked = "if((size, node) > (other.size, other.node), matches, other.matches)"
         return self._verified(
             meetings.join(ours, ["shingle", "class"])
             .join(theirs, ["shingle", "other_class"])
             .where(self._suffices(f"least(rest, other.rest) + {asked}", "size + other.size"))
-            .where(self._suffices(f"(count + other.count - ({differing})) div 2", "size + other.size"))
+            .where(self._suffices(most_shared, "size + other.size"))
             .groupBy("node", F.expr("other.node AS other"), F.expr(f"{asked} AS asked"))
             .agg(F.count("*").alias("found"))
             .where("found >= asked")
         )
 
     def _meetings(self, postings: DataFrame) -> DataFrame:
-        """Each ``shingle`` at which a text of ``class`` may match one of the larger ``other_class``."""
+        """Each ``shingle`` at which a text of ``class`` may match one of ``other_class``."""
         cells = postings.groupBy("shingle", "class").agg(
             F.count("*").alias("texts"),
             F.min("size").alias("size"),
@@ -225,7 +227,9 @@ class _PrefixJoin:
             probes.join(index.select("shingle", F.struct("*").alias("other")), "shingle")
             .where("class <> other.class")
             .where(self._suffices("least(rest, other.rest) + matches", "size + other.size"))
-            .selectExpr("shingle", f"least({both}).class class", f"greatest({both}).class other_class")
+            .selectExpr(
+                "shingle", f"least({both}).class class", f"greatest({both}).class other_class"
+            )
             .distinct()
         )
 
@@ -253,7 +257,9 @@ class _PrefixJoin:
         A shingle's leader has the fewest rarer shingles, and so the least that sets it apart.
         """
         crowded = stored(self._prefixes(self.sets, "crowded").where("rest < crowded"))
-        leaders = crowded.groupBy("shingle").agg(F.expr("min(struct(size - rest, node)).node other"))
+        leaders = crowded.groupBy("shingle").agg(
+            F.expr("min(struct(size - rest, node)).node other")
+        )
         rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "other"))
         return (
             lookup_join(crowded, leaders, "shingle", "inner", spread_by=["node"])

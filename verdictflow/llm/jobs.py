@@ -114,7 +114,9 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str, key: str | None = No
     """
     key = key or spark.conf.get(PSEUDONYM_SECRET, None)
     if not key:
-        warnings.warn(f"{PSEUDONYM_SECRET} is not set: anyone can undo the pseudonyms", stacklevel=2)
+        warnings.warn(
+            f"{PSEUDONYM_SECRET} is not set: anyone can undo the pseudonyms", stacklevel=2
+        )
     return pseudonymize(Corpus(spark, data_dir).documents(), key or _PUBLIC_KEY).selectExpr(
         "doc_id",
         "pii.text",
@@ -137,7 +139,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines of each document stand in ten or more, and a digest of the text without them."""
+    """How many lines of each document stand in ten or more, and a digest of the rest."""
     return dedupe_lines(Corpus(spark, data_dir).documents()).selectExpr(
         "doc_id", "lines.n_lines", "lines.n_dropped", "sha2(lines.text, 256) AS kept_sha256"
     )

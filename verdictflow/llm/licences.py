@@ -37,7 +37,7 @@ def scan_licences(
     min_coverage: float = 0.8,
     into: str = "licences",
 ) -> DataFrame:
-    """Add ``into``: ``n_words``, the sorted distinct ``labels``, the best ``score`` and ``matches``.
+    """Add ``into``: ``n_words``, the sorted ``labels``, the best ``score`` and ``matches``.
 
     Texts are compared as words, with A to Z lowered and every ASCII character but a letter or digit
     taken as a space, so comment marks and line breaks do not matter. A match has the template's key
@@ -74,7 +74,8 @@ class _Wording:
         matched = sum(block.size for block in blocks)
         if matched < len(self.words) - self.slack:
             return None
-        return first + blocks[0].a, first + blocks[-1].a + blocks[-1].size, matched / len(self.words)
+        end = first + blocks[-1].a + blocks[-1].size
+        return first + blocks[0].a, end, matched / len(self.words)
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,7 @@ def dedupe_lines(
     Only 128-bit hashes and positions are counted and joined; a line that is everywhere is salted.
     """
     drops = stored_alone(docs.sparkSession, lambda: _dropped_positions(docs, min_docs, min_chars))
-    # The drops grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
+    # The drops grow with the corpus, so are never broadcast. A hash join spares the texts a sort.
     return attach(docs, into, row_key(), drops.hint("shuffle_hash"), _reassembled)
 
 

@@ -108,7 +108,9 @@ def cycling_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> Data
     """Give the sources, in code point order with null last, the weights of ``cycle`` in turn."""
     sources = stored(docs.select("source").distinct())
     numbered = stored(
-        sources.orderBy(F.asc_nulls_last("source")).withColumn("id", F.monotonically_increasing_id())
+        sources.orderBy(F.asc_nulls_last("source")).withColumn(
+            "id", F.monotonically_increasing_id()
+        )
     ).withColumn("part", F.shiftright("id", _ROW_BITS))
     # Only one row per partition passes through the window, however many sources there are.
     before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
@@ -126,7 +128,7 @@ def _source_key() -> Column:
 def _quotas(
     sized: DataFrame, weights: DataFrame, budgets: Sequence[float], max_repeats: float
 ) -> DataFrame:
-    """Per source and budget: the ``target``, as whole ``epochs`` and what it will still ``need``."""
+    """Per source and budget: the ``target``, as whole ``epochs`` and the remaining ``need``."""
     weights = weights.groupBy(_source_key()).agg(F.max("weight").cast("double").alias("weight"))
     sources = stored(
         sized.groupBy("key")

@@ -111,7 +111,9 @@ def _card() -> Format:
         valid=lambda value: value.rlike("^[2-6]") & (luhn(value) == 0),
         leading=lambda _: F.lit(1),
         trailing=1,
-        mend=lambda value: F.overlay(value, F.pmod(-luhn(value), 10).cast("string"), F.length(value)),
+        mend=lambda value: F.overlay(
+            value, F.pmod(-luhn(value), 10).cast("string"), F.length(value)
+        ),
     )
 
 

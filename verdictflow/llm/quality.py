@@ -280,7 +280,8 @@ def _divergence(
     """The fields on the nearest reference, and whether characters and words are too far from it."""
     if not references:
         nulls, never = [None] * len(chars), np.zeros(len(chars), bool)
-        return dict.fromkeys(("nearest_lang", "char_distance", "word_distance"), nulls), never, never
+        fields = dict.fromkeys(("nearest_lang", "char_distance", "word_distance"), nulls)
+        return fields, never, never
     names = [reference.lang for reference in references]
     comparable = np.array([lang is None or lang in names for lang in langs.to_pylist()])
     by_chars, by_words = _distances(references, words, chars)

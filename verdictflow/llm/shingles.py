@@ -53,7 +53,9 @@ def shared_shingles(texts: DataFrame, width: int) -> DataFrame:
     )
     return (
         texts.select("node", F.col("text").cast("binary"))
-        .mapInArrow(partial(_deal, width, buckets, hot), "bucket int, nodes binary, shingles binary")
+        .mapInArrow(
+            partial(_deal, width, buckets, hot), "bucket int, nodes binary, shingles binary"
+        )
         .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda packs: _count(hot, packs), "node long, shingle long, frequency long")

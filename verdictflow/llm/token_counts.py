@@ -108,7 +108,9 @@ def _patches(docs: DataFrame, edits: DataFrame) -> DataFrame:
     inside = "start >= 0 AND deleted >= 0 AND try_add(start, deleted) <= length"
     return (
         lookup_join(edits, lengths, "doc_id", "inner", spread_by=["start", "deleted", "inserted"])
-        .selectExpr("doc_id", f"if({inside}, struct(start, start + deleted end, inserted), NULL) edit")
+        .selectExpr(
+            "doc_id", f"if({inside}, struct(start, start + deleted end, inserted), NULL) edit"
+        )
         .groupBy("doc_id", "edit.start")
         .agg(F.min("edit").alias("edit"), F.count("*").alias("sent"))
         .groupBy("doc_id")
@@ -140,5 +142,7 @@ def _patch(
         encoded = tree.edit(text, edits, tokenizer.count, tokenizer.leaf_chars)
         rejected = patch["sent"] - len(edits) if patch else 0
         new = edited(text, edits, 0, len(text)) if edits else None
-        results.append((tree.tokens[1], encoded, len(edits), rejected, tree.chars, tree.tokens, new))
+        results.append(
+            (tree.tokens[1], encoded, len(edits), rejected, tree.chars, tree.tokens, new)
+        )
     return results

@@ -117,7 +117,7 @@ class TokenTree:
 
 
 def edited(text: str, edits: Iterable[Edit], start: int, end: int) -> str:
-    """The part of ``text`` from ``start`` up to ``end``, after ordered, disjoint edits within it."""
+    """The part of ``text`` from ``start`` up to ``end``, after ordered, disjoint edits."""
     pieces = []
     for edit in edits:
         pieces += text[start : edit.start], edit.inserted

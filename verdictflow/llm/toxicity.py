@@ -137,9 +137,10 @@ def _words(texts: Sequence[bytes]) -> Words:
 def _profile(texts: Sequence[bytes]) -> dict:
     words = _words(texts)
     rows, codes, counts = tally(words.rows, words.codes)
+    sets = words.shingle_sets(_FAMILY_WORDS)
     return {
         # Two texts share their least shingle with a probability equal to their Jaccard similarity.
-        "family": [int(found[0]) if len(found) else 0 for found in words.shingle_sets(_FAMILY_WORDS)],
+        "family": [int(found[0]) if len(found) else 0 for found in sets],
         "n_words": words.counts,
         "term": lists_by_row(rows, len(texts), words.vocabulary.take(codes)),
         "count": lists_by_row(rows, len(texts), counts.astype(np.int32)),
@@ -200,7 +201,9 @@ def _telling_terms(
 ) -> tuple[pa.StringArray, np.ndarray]:
     """The terms to keep, most telling first, and the number of examples with each."""
     n, toxic, z2 = F.col("n"), F.col("toxic"), _STANDARD_ERRORS**2
-    counted = postings.groupBy("term").agg(F.count("*").alias("n"), F.count_if(toxic).alias("toxic"))
+    counted = postings.groupBy("term").agg(
+        F.count("*").alias("n"), F.count_if(toxic).alias("toxic")
+    )
     if ratio is not None:
         # Wilson's interval for the toxic share of the examples that have the term.
         middle = (toxic + z2 / 2) / (n + z2)

@@ -71,7 +71,7 @@ def write_warc(pages: DataFrame, folder: str, layout: Layout | None = None) -> N
         raise FileExistsError(f"{folder} exists")
     captures = pages.select(
         F.col("page_id").cast("long"),
-        F.coalesce(F.make_valid_utf8(F.col("url").cast("string")), F.lit("about:blank")).alias("url"),
+        F.when(F.isnull("url"), "about:blank").otherwise(whole_text("url")).alias("url"),
         whole_text("html").cast("binary").alias("payload"),
     ).withColumn("digest", F.sha1("payload"))
     unfinished = f"{folder}.unfinished-{uuid.uuid4().hex}"
@@ -158,7 +158,12 @@ def _uri(url: str) -> str:
 
 
 def _page_records(
-    layout: Layout, payload: bytes, page_id: int | None, url: str, digest: str, original: dict | None
+    layout: Layout,
+    payload: bytes,
+    page_id: int | None,
+    url: str,
+    digest: str,
+    original: dict | None,
 ) -> Iterator[tuple[dict, bytes]]:
     shared = {
         "WARC-Date": f"{layout.captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}",
@@ -342,7 +347,9 @@ def _reassembled(segments: DataFrame, max_bytes: int) -> DataFrame:
 
 def _resolved(revisits: DataFrame, others: DataFrame) -> DataFrame:
     """Give revisits the size, digest and page of the sound records that they refer to."""
-    original = F.struct(F.col("page_id").alias("original_page_id"), "payload_bytes", "payload_digest")
+    original = F.struct(
+        F.col("page_id").alias("original_page_id"), "payload_bytes", "payload_digest"
+    )
     originals = stored(
         others.where("problem IS NULL")
         .select(F.col("record_id").alias("refers_to"), original.alias("original"))

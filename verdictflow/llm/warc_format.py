@@ -65,7 +65,7 @@ def records(pieces: Iterable[bytes], max_bytes: int) -> Iterator[tuple[dict, byt
 
 
 def http_payload(block: bytes, max_bytes: int) -> tuple[int, bytes]:
-    """The status of an HTTP response, and its body without chunk framing or gzip transfer coding."""
+    """The status of an HTTP response, and its body without any transfer coding."""
     stream = io.BytesIO(block)
     if not (status := _STATUS.match(stream.readline())):
         raise Damaged("bad_http")
