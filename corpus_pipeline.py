@@ -24,12 +24,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines found in ten or more documents. Every row stays, if need be with empty text."""
+    """Take out lines found in ten or more documents. Every row stays, even if it is emptied."""
     return without_frequent_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each group of copies and near copies. Wordless texts all stay."""
+    """Keep the least ``doc_id`` of each group of near copies. Wordless texts all stay."""
     return drop_near_duplicates(docs)
 
 
