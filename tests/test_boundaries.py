@@ -86,7 +86,9 @@ def test_an_entry_is_evicted_once_and_not_after_it_was_replaced(spark, archive):
     log = [verdict("due", True), verdict("renewed", False), verdict("renewed", False, START + 1)]
     folder = archive(verdict_history=topic(*log))
     sweeps = sorted(cache.cache_size_by_sweep(spark, folder).collect())
-    assert [row[1:] for row in sweeps[:5]] == [(2, 1, 0), (2, 1, 0), (1, 0, 1), (0, 0, 1), (0, 0, 0)]
+    assert [row[1:] for row in sweeps[:5]] == [
+        (2, 1, 0), (2, 1, 0), (1, 0, 1), (0, 0, 1), (0, 0, 0)
+    ]
 
 
 def test_a_gap_of_exactly_half_an_hour_starts_a_session(spark, archive):
@@ -138,7 +140,9 @@ def test_a_call_exactly_a_second_earlier_does_not_count_against_the_limit(spark,
 
 def test_an_outage_needs_more_than_half_of_a_slots_calls_to_fail(spark, archive):
     slot = 10 * MINUTE_MS
-    outcomes = [(slot - 1, 500), (slot, 500), (slot, 500), (slot, 200), (2 * slot, 500), (2 * slot, 200)]
+    outcomes = [
+        (slot - 1, 500), (slot, 500), (slot, 500), (slot, 200), (2 * slot, 500), (2 * slot, 200)
+    ]
     folder = archive(
         lookup_calls=[call(n, at, status=status) for n, (at, status) in enumerate(outcomes)],
         verdict_history=topic(verdict("in", True, 0), verdict("after", True, 2 * slot)),
@@ -184,4 +188,6 @@ def test_a_repeated_nested_name_hides_no_member(spark, archive):
     texts = ['{"DOMAIN":"a","X":{"k":1,"k":2}}', r'{n1_y : [{k:"\":", "k" :2}], "a b":null}']
     folder = archive(activity_messages=topic(*({"value": text} for text in texts)))
     found = quality.message_schema_drift(spark, folder).select("member_name", "json_type")
-    assert dict(found.collect()) == {"DOMAIN": "string", "X": "object", "n1_y": "array", "a b": "null"}
+    assert dict(found.collect()) == {
+        "DOMAIN": "string", "X": "object", "n1_y": "array", "a b": "null"
+    }

@@ -24,7 +24,7 @@ NO_NUMBERS = [f'{{"LOCATION":{{"LATITUDE":"{text}"}}}}' for text in ("45d", "12F
         (verdict_cache_stream, []),
     ],
 )
-def test_the_quarantine_holds_each_unreadable_value_with_its_reason(spark, archive, out, job, located):
+def test_each_unreadable_value_is_held_with_its_reason(spark, archive, out, job, located):
     reasons = UNREADABLE | dict.fromkeys(located, "coordinate is not a number")
     readable = '{"LOCATION":{"LATITUDE":"-4.5e1"}}'
     rows = topic(*({"msg_key": "k", "value": text} for text in (readable, *reasons)))

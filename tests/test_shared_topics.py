@@ -29,7 +29,8 @@ def serve(spark, settings):
 
 
 def test_each_job_delivers_once_and_refuses_the_state_of_another(spark, out):
-    lookup, old = Topic(f"{out}/lookup"), filled(spark, f"{out}/old", verdict_message("known", True))
+    lookup = Topic(f"{out}/lookup")
+    old = filled(spark, f"{out}/old", verdict_message("known", True))
     copy_topic(spark, old, lookup, f"{out}/copy").start(availableNow=True).awaitTermination()
     jobs = {"enrich": run_backlog, "retry": run_retries, "serve": serve}
     service = RecordedService(frame(spark, [reply(name) for name in jobs], schemas.REPLY))
@@ -66,10 +67,13 @@ def test_a_refused_verdict_is_fetched_afresh_and_is_no_fallback(spark, archive):
     visits.append(("bad", "login"))
     folder = archive(
         activity_messages=topic(*(activity_message(name, ACTION=act) for name, act in visits)),
-        verdict_messages=topic(*(verdict_message(d, d == "bad") for d in ("turned", "down", "bad"))),
+        verdict_messages=topic(
+            *(verdict_message(d, d == "bad") for d in ("turned", "down", "bad"))
+        ),
         service_replies=[reply("turned", MATCH), reply("bad")],
     )
-    assert values(enrich_with_hit_rule(spark, folder), "route", "suspect", "cached", "cache_hit") == [
+    ledger = enrich_with_hit_rule(spark, folder)
+    assert values(ledger, "route", "suspect", "cached", "cache_hit") == [
         ("dest", True, True, False),
         ("dest", False, True, True),
         ("dest", False, True, True),

@@ -140,7 +140,7 @@ def test_a_replay_releases_log_order_even_where_offsets_tie(spark, out):
     assert not replay.release()
 
 
-def test_thirty_small_upserts_neither_rewrite_nor_scan_a_large_table(spark, split_spark, out, capsys):
+def test_small_upserts_neither_rewrite_nor_scan_a_large_table(spark, split_spark, out, capsys):
     def table(session):
         return stream_state(session, out, "id bigint, noise bigint", keep_all, bucket_by="id % 4")
 
@@ -149,7 +149,8 @@ def test_thirty_small_upserts_neither_rewrite_nor_scan_a_large_table(spark, spli
     for version in range(1, 31):
         writer.upsert(frame(spark, [(version, 0)], writer.schema), version)
     versions = folders.child_names(spark, out)
-    assert len(versions) <= 15 and [name for name in versions if "snapshot" in name] == ["snapshot=0"]
+    assert len(versions) <= 15
+    assert [name for name in versions if "snapshot" in name] == ["snapshot=0"]
     assert writer.read().count() == 100_030 and writer.read(before=30).count() == 100_029
 
     probed = table(split_spark).read(covering=split_spark.range(7, 8))

@@ -326,7 +326,9 @@ def test_hot_domains_are_found_among_more_domains_than_the_sketch_holds(spark, a
 @pytest.mark.parametrize("batches", [1, 3, 7])
 def test_the_live_service_starts_from_the_whole_changelog(spark, awkward_archive, batches):
     now_ms = START + 900 * DAY_MS
-    ledger = enrichment.enrich_stream_live_service(spark, awkward_archive, None, batches, None, now_ms)
+    ledger = enrichment.enrich_stream_live_service(
+        spark, awkward_archive, None, batches, None, now_ms
+    )
     columns = ("src_partition", "src_offset", "route", "suspect")
     _, expected = defined("enrich_activities", awkward_archive, ", ".join(columns))
     assert_same_rows(ledger.select(*columns).collect(), expected)
@@ -342,7 +344,9 @@ def test_a_restart_repeats_no_finished_call(spark, empty_archive, tmp_path, out)
     rows = map(activity_message, ("a.test", "b.test", "a.test", "c.test", "b.test", "c.test"))
     replay = replay_of(spark, rows, tmp_path / "source", 3)
     service = RemoteService(logging_client(str(tmp_path)), "%DOMAIN%", tasks=1)
-    settings = Settings.for_archive(Archive(spark, empty_archive), out, replay.topic, service=service)
+    settings = Settings.for_archive(
+        Archive(spark, empty_archive), out, replay.topic, service=service
+    )
     play_with_crash(enrichment.EnrichmentService(spark, settings).job(), replay)
     assert sorted(body for _, body in requests_in(tmp_path)) == ["a.test", "b.test", "c.test"]
 
@@ -355,7 +359,9 @@ def test_late_verdict_alerts_survive_a_crash_whichever_side_is_late(spark, tmp_p
     source = replay_of(spark, visits, tmp_path / "source", 3, schemas.ACTIVITY)
     lookup = replay_of(spark, reports, tmp_path / "lookup", 3, schemas.CHANGELOG)
     watch = joins.LateVerdictAlerts(spark, str(tmp_path))
-    play(watch.job(source.topic.read_stream(spark), lookup.topic.read_stream(spark)), source, lookup)
+    play(
+        watch.job(source.topic.read_stream(spark), lookup.topic.read_stream(spark)), source, lookup
+    )
     alerts = values(watch.alerts.read(), "event_ms", "verdict_ms")
     assert alerts == [(START + 1, START + HOUR_MS), (START, START + HOUR_MS)]
 

@@ -150,7 +150,7 @@ class ArrivalCache:
     """Activities meet the cache one by one in log order, and entries expire between them.
 
     Each domain's clock is the latest arrival time (``record_ms``) among its activities so far. The
-    outcome therefore depends on the log alone, not on batch cuts or on when the job runs. ``visits``
+    outcome therefore depends on the log alone, not on batch cuts or on when it runs. ``visits``
     sums up a batch by domain and sweep period. The methods answer as those of :class:`BatchCache`.
     """
 

@@ -156,7 +156,7 @@ def asof_join(
 
     Both sides have the columns ``on`` and ``at`` and a log position; of versions with the same
     time the last in log order wins. The sides are merged into one sequence, so the work grows with
-    their sum and not with rows times versions. Large ``rows`` are stored unless they are ``stored``.
+    their sum and not with rows times versions. Large ``rows`` are stored, if not ``stored``.
     """
     stored = stored and not sizing.fits_one_task(rows)
     versions = sizing.reused(versions) if stored else versions

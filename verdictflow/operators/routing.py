@@ -50,7 +50,7 @@ def _pack(decoded: DataFrame, keys: Routing) -> DataFrame:
     """Reduce an activity's fields to its ``domain``, its two keys and the JSON it leaves as."""
     packed = {"activity_key": F.expr(keys.output_key), "activity": activity_json()}
     if keys.hit_rule:
-        # The rule is asked about both verdicts now, so that the fields need not travel to the cache.
+        # The rule is asked about both verdicts now, so the fields need not travel to the cache.
         for name, flag in {"takes_suspect": True, "takes_clean": False}.items():
             accepted = F.expr(keys.hit_rule).eqNullSafe(True)
             decoded = decoded.withColumn("suspect", F.lit(flag)).withColumn(name, accepted)

@@ -91,7 +91,11 @@ class DecidedBatch:
 
 
 def decide(
-    activities: DataFrame, cache: DataFrame, settings: Settings, writer: Writer, name: str = "batch=0"
+    activities: DataFrame,
+    cache: DataFrame,
+    settings: Settings,
+    writer: Writer,
+    name: str = "batch=0",
 ) -> DecidedBatch:
     """Answer and route admitted activities."""
     cache = cache.where(settings.routing.trusted)

@@ -15,7 +15,7 @@ from verdictflow.sources.archive import Archive
 _OUTCOME = (*POSITION, "route", "out_key", "domain", "event_ms", "suspect", "lookup_complete")
 
 # A hit rule: a clean verdict is not enough for a login or an upload.
-RECHECK_SENSITIVE_ACTIONS = r"suspect OR action IS NULL OR action NOT RLIKE r'(?i)\A(login|upload)\z'"
+RECHECK_SENSITIVE = r"suspect OR action IS NULL OR action NOT RLIKE r'(?i)\A(login|upload)\z'"
 
 
 def run_backlog(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -60,7 +60,7 @@ def enrich_with_hit_rule(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    hit_rule: str = RECHECK_SENSITIVE_ACTIONS,
+    hit_rule: str = RECHECK_SENSITIVE,
 ) -> DataFrame:
     """Enrich in one batch, asking afresh for activities whose cached verdict ``hit_rule`` refuses.
 

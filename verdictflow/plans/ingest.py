@@ -126,7 +126,9 @@ def upsert_enriched(
     messages = Archive(spark, data_dir).table("enriched_messages")
     table = EnrichedTable(spark, job_folder(spark, output_dir))
     segment = log_segment(messages, increments)
-    bounds = messages.groupBy(segment.alias("segment")).agg(F.min("src_offset"), F.max("src_offset"))
+    bounds = messages.groupBy(segment.alias("segment")).agg(
+        F.min("src_offset"), F.max("src_offset")
+    )
     for increment, low, high in sorted(bounds.collect()):
         # Unlike the segment's own condition, literal bounds reach the scan.
         near = messages.where(f"src_offset BETWEEN {low} AND {high}")

@@ -46,7 +46,7 @@ def run_retries(spark: SparkSession, settings: Settings) -> DataFrame:
 
 
 def run_redelivery(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Enrich every message of a retry topic, given as the source, repeats too. Returns the ledger."""
+    """Enrich every message of a retry topic, given as the source, and return the ledger."""
     with scratch_scope(spark):
         return _enrich_again(spread(settings.topics.source.read(spark)), settings, "redeliver")[1]
 

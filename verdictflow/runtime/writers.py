@@ -25,7 +25,7 @@ class Writer:
 
     @classmethod
     def claim(cls, spark: SparkSession, state_dir: str, job: str, source: str = "") -> "Writer":
-        """Take a new state folder for ``job`` on ``source``, or resume one that is already theirs."""
+        """Take a new state folder for ``job`` on ``source``, or resume their own."""
         ours = {"job": job, "source": source, "name": f"{job}-{uuid.uuid4().hex[:16]}"}
         owner = json.loads(note_once(spark, f"{state_dir}/_owner.json", json.dumps(ours)))
         if (owner["job"], owner["source"]) != (job, source):

@@ -62,7 +62,8 @@ class Replay:
         spans = defaultdict(dict)
         messages = self._spark.read.schema(self._layout).parquet(self._waiting)
         cells = messages.groupBy("src_partition", "segment")
-        for partition, segment, *span in cells.agg(F.max("src_offset"), F.min("record_ms")).collect():
+        extremes = cells.agg(F.max("src_offset"), F.min("record_ms"))
+        for partition, segment, *span in extremes.collect():
             spans[partition][segment] = span
         segments = sorted({segment for own in spans.values() for segment in own}) or [0]
         marks = [
@@ -70,7 +71,8 @@ class Replay:
                 "src_offset": max((end for s, (end, _) in own.items() if s <= segment), default=-1),
                 "src_partition": partition,
                 "complete_before_ms": min(
-                    (ms for s, (_, ms) in own.items() if s > segment), default=schemas.END_OF_TIME_MS
+                    (ms for s, (_, ms) in own.items() if s > segment),
+                    default=schemas.END_OF_TIME_MS,
                 ),
                 "turn": segment,
             }

@@ -28,7 +28,9 @@ class Topic:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     schema: str | StructType = field(default=schemas.MESSAGE, repr=False)
-    _end_by_size: dict[int, int] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _end_by_size: dict[int, int] = field(
+        default_factory=dict, init=False, repr=False, compare=False
+    )
 
     def __post_init__(self) -> None:
         if not self.location:
@@ -88,7 +90,8 @@ class Topic:
         end = self._end_by_size.get(size)
         if end is None:
             end = self.read(spark).selectExpr("coalesce(max(src_offset) + 1, 0)").first()[0]
-        low, high = messages.selectExpr("nvl(min(src_offset), 0)", "nvl(max(src_offset), -1)").first()
+        bounds = messages.selectExpr("nvl(min(src_offset), 0)", "nvl(max(src_offset), -1)")
+        low, high = bounds.first()
         self.publish(messages.withColumn("src_offset", F.col("src_offset") + (end - low)), batch)
         self._end_by_size.clear()
         self._end_by_size[size + folders.folder_bytes(spark, path)] = end + high - low + 1
