@@ -58,14 +58,16 @@ class ChangingCacheJoin:
 
     An output row is final, so an activity waits until the changelog is complete up to its arrival.
     Timestamps cannot tell that, as any row may be stamped late or far ahead. The changelog's source
-    says it, in a stream of marks (``schemas.PROGRESS_MARK``) whose first batch names all partitions.
+    says it, in a stream of marks (``schemas.PROGRESS_MARK``) that at first names all partitions.
     A mark counts once the changelog has been consumed up to its offset, so either stream may lag.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._writer = Writer.claim(spark, folder, "join")
-        self._log = stream_state(spark, f"{folder}/changelog", _CHANGE, keep_all, bucket_by="msg_key")
+        self._log = stream_state(
+            spark, f"{folder}/changelog", _CHANGE, keep_all, bucket_by="msg_key"
+        )
         self._marks = stream_state(spark, f"{folder}/marks", _PROGRESS, _progress, snapshot_every=1)
         self._waiting = stream_state(spark, f"{folder}/waiting", ARRIVAL, keep_all)
         self.enriched = Topic(f"{folder}/enriched", schema=ENRICHED_ARRIVAL).create(spark)
