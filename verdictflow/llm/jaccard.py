@@ -206,7 +206,13 @@ class _PrefixJoin:
             .join(theirs, ["shingle", "other_class"])
             .where(self._suffices(f"least(rest, other.rest) + {asked}", "size + other.size"))
             .where(self._suffices(most_shared, "size + other.size"))
-            .groupBy("node", F.expr("other.node AS other"), F.expr(f"{asked} AS asked"))
+            # Which class has fewer texts varies by shingle, so a pair's hits come both ways round.
+            .selectExpr(
+                "least(node, other.node) AS node",
+                "greatest(node, other.node) AS other",
+                f"{asked} AS asked",
+            )
+            .groupBy("node", "other", "asked")
             .agg(F.count("*").alias("found"))
             .where("found >= asked")
         )
