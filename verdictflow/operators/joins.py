@@ -18,13 +18,23 @@ def lookup_join(
 ) -> DataFrame:
     """Equi-join ``rows`` to ``table`` without sending all rows of a hot key to one task.
 
-    A table of checked size is broadcast. Otherwise the rows of hot keys are salted by
-    ``spread_by``, columns that tell the rows of one key apart, and the table's rows for just those
-    keys are copied once per salt. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    A table of checked size is broadcast; any other goes through :func:`salted_join`. ``how`` is
+    ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if sizing.fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how, spread_by)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """Equi-join with the hot keys of ``rows`` split; fit for a table that outgrows its input.
+
+    The rows of hot keys are salted by ``spread_by``, columns that tell the rows of one key apart,
+    and the table's rows for just those keys are copied once per salt.
+    """
     if sizing.fits_one_task(rows):
         return rows.join(table, keys, how)
 
