@@ -1,6 +1,7 @@
 """The prefix join finds exactly the links that comparing all pairs finds."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -9,6 +10,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, blank_words, documents, prose, results
 from verdictflow.llm import jaccard
 from verdictflow.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similar_pairs
+from verdictflow.operators import joins
 
 
 def shingles(text, width=5):
@@ -91,6 +93,22 @@ def test_a_crowd_is_not_verified_pair_by_pair(spark, monkeypatch):
     assert sum(verified) < 6 * len(crowd)
 
 
+def test_the_leader_and_the_shingles_of_a_crowd_are_salted(split_spark, monkeypatch):
+    rng, salts, find = random.Random(3), Counter(), joins._hot_keys
+
+    def watching(rows, keys, spread_by):
+        hot = find(rows, keys, spread_by)
+        salts[" ".join(keys)] += sum(row["_salts"] for row in hot.collect())
+        return hot
+
+    monkeypatch.setattr(joins, "_hot_keys", watching)
+    crowd = [f"{prose('crowd', 80)} end{number}" for number in range(200)]
+    crowd += [changed(rng, prose("crowd", 80), 3) for _ in range(20)]
+    found = near_duplicate_classes(documents(split_spark, crowd))
+    assert results(found, "duplicates") == all_classes(crowd)
+    assert min(salts[keys] for keys in ("other", "shingle class", "shingle other_class")) >= 5
+
+
 def test_one_row_of_each_class_stays(spark):
     on_the_line, just_below = (" ".join(map(str, range(count))) for count in (7, 6))
     rows = [

@@ -8,7 +8,8 @@ fewer candidates. Every text picks the ``m`` with the least estimated cost (afte
 
 Copies are joined as one text. For classes, texts in a crowd are first tried against a few central
 members only; the full join then passes over all pairs within a class that this has formed. A group
-of near copies therefore costs work in proportion to its size, not to its pairs.
+of near copies therefore costs work in proportion to its size, not to its pairs. Its shingles and
+its central members are hot keys, and are salted in every join that they meet.
 """
 
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from verdictflow.llm.batches import whole_text
 from verdictflow.llm.components import components
 from verdictflow.llm.frames import attach, let, row_key, stored, stored_alone, unused_name
 from verdictflow.llm.shingles import shared_shingles, shingle_summary
-from verdictflow.operators.joins import lookup_join
+from verdictflow.operators.joins import lookup_join, salted_join
 
 _MOST_MATCHES = 6
 # Verifying a candidate costs about as much as reading one posting for every so many shingles.
@@ -191,7 +192,8 @@ class _PrefixJoin:
         postings = stored(self._prefixes(sets, "class"))
         meetings = stored(self._meetings(postings))
         sketches = self.sets.selectExpr("node", "size(shared) AS count", f"{_SKETCH} AS sketch")
-        ours = stored(postings.join(meetings, "shingle", "left_semi").join(sketches, "node"))
+        met = salted_join(postings, meetings, ["shingle"], "left_semi", spread_by=["node"])
+        ours = stored(met.join(sketches, "node"))
         theirs = ours.select(
             "shingle",
             F.col("class").alias("other_class"),
@@ -201,9 +203,9 @@ class _PrefixJoin:
         most_shared = f"(count + other.count - ({differing})) div 2"
         # The larger text of a pair is the one that probes, so its number of matches holds.
         asked = "if((size, node) > (other.size, other.node), matches, other.matches)"
+        probes = salted_join(ours, meetings, ["shingle", "class"], "inner", spread_by=["node"])
         return self._verified(
-            meetings.join(ours, ["shingle", "class"])
-            .join(theirs, ["shingle", "other_class"])
+            salted_join(theirs, probes, ["shingle", "other_class"], "inner", spread_by=["other"])
             .where(self._suffices(f"least(rest, other.rest) + {asked}", "size + other.size"))
             .where(self._suffices(most_shared, "size + other.size"))
             # Which class has fewer texts varies by shingle, so a pair's hits come both ways round.
@@ -277,12 +279,13 @@ class _PrefixJoin:
         )
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that link. One text may be the partner of a whole crowd."""
         pairs = stored(candidates.select("node", "other"))
         sets = self.sets.select("node", "size", "shared")
         others = sets.toDF("other", "other_size", "other_shared")
+        halves = salted_join(pairs, sets, ["node"], "inner", spread_by=["other"])
         return (
-            pairs.join(sets, "node")
-            .join(others, "other")
+            salted_join(halves, others, ["other"], "inner", spread_by=["node"])
             .withColumn("overlap", F.size(F.array_intersect("shared", "other_shared")).cast("long"))
             .where(self._suffices("overlap", "size + other_size"))
             .withColumn("similarity", F.expr("overlap / (size + other_size - overlap)"))
