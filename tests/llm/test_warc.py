@@ -75,6 +75,19 @@ def test_no_pages_give_no_records_and_nothing_is_overwritten(spark, out):
         write_warc(pages, out)
 
 
+def test_a_plain_archive_is_streamed_unsplit_however_large(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    blocks = {f"r{number}": record("inner", CHUNKED) * number for number in range(1, 40)}
+    archive = b"".join(record(name, block, "resource") for name, block in blocks.items())
+    (tmp_path / "large.warc").write_bytes(archive)
+    (tmp_path / "empty.warc").write_bytes(b"")
+    found = read_warc(session, str(tmp_path)).select("record_id", "payload")
+    assert_same_rows(found.collect(), blocks.items())
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1000"
+
+
 def test_segments_are_joined_across_files_and_damage_is_named(spark, tmp_path):
     # The damage below is deliberate.
     whole = segments("whole")

@@ -18,7 +18,8 @@ _STORING = {
 
 
 @contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give session settings these values for the length of the block."""
     before = {name: spark.conf.get(name) for name in values}
     changed = [name for name in values if before[name] != values[name]]
     for name in changed:
@@ -32,7 +33,7 @@ def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Run a step into the shared folder, where it outlives any executor, and free its shuffles."""
-    with _settings(rows.sparkSession, _STORING):
+    with settings(rows.sparkSession, _STORING):
         return materialize(rows, partition_by)
 
 

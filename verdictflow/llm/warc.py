@@ -1,7 +1,7 @@
 """Writing pages to web archives, and reading archives back with segmented records made whole.
 
 Files are written and read by Spark's own text source, so they can lie in any store that Spark
-reaches, a lost task leaves no file behind, and a compressed archive is never in memory as a whole.
+reaches, a lost task leaves no file behind, and an archive is never in memory as a whole.
 """
 
 import re
@@ -15,14 +15,14 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from verdictflow.llm import warc_format
 from verdictflow.llm.batches import SLICE_BYTES, describe_texts, slices, whole_text
-from verdictflow.llm.frames import attach, stored
+from verdictflow.llm.frames import attach, settings, stored
 from verdictflow.operators.joins import lookup_join
 from verdictflow.runtime import folders
 
@@ -102,7 +102,8 @@ def read_warc(spark: SparkSession, folder: str, max_bytes: int = 2**27) -> DataF
     ``wrong_total_length``, ``too_large`` (over ``max_bytes``), ``bad_http``, ``bad_chunks``,
     ``bad_coding``, ``wrong_digest`` or ``missing_original``.
     """
-    found = stored(_records(spark, folder, max_bytes), partition_by=["segmented"])
+    with settings(spark, _unsplit(spark, folder)):
+        found = stored(_records(spark, folder, max_bytes), partition_by=["segmented"])
     joined = stored(_reassembled(found.where("segmented = 1"), max_bytes))
     records = (
         found.where("segmented = 0")
@@ -200,20 +201,26 @@ def _page_records(
         yield fields, block[start : start + layout.segment_bytes]
 
 
-def _records(spark: SparkSession, folder: str, max_bytes: int) -> DataFrame:
-    """The records as they lie in the files. A segment's ``payload`` is still its raw block."""
+def _files(spark: SparkSession, pattern: str) -> DataFrameReader:
+    return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+
 
-    def files(pattern: str):
-        return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+def _unsplit(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The settings under which Spark does not cut a plain archive in the middle of a record."""
+    plain = _files(spark, "*.warc").load(folder, "binaryFile")
+    largest = plain.agg(F.max("length")).first()[0]
+    limits = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    return dict.fromkeys(limits, str(largest)) if largest else {}
 
-    compressed = files("*.warc.gz").text(folder, lineSep=_PIECE_END)
-    compressed = compressed.select("_metadata.file_path", F.concat("value", F.lit(_PIECE_END)))
-    # Spark would split a plain text file in the middle of a record, so these are read whole.
-    plain = files("*.warc").format("binaryFile").load(folder).select("path", "content")
-    columns = ("archive", "piece")
-    pieces = compressed.toDF(*columns).withColumn("piece", F.col("piece").cast("binary"))
+
+def _records(spark: SparkSession, folder: str, max_bytes: int) -> DataFrame:
+    """The records as they lie in the files. A segment's ``payload`` is still its raw block."""
+    piece = F.when(F.col("_metadata.file_block_start") == 0, F.concat("value", F.lit(_PIECE_END)))
+    piece = piece.otherwise(F.raise_error("an archive was split between tasks")).cast("binary")
     return (
-        pieces.union(plain.toDF(*columns))
+        _files(spark, "*.{warc,warc.gz}")
+        .text(folder, lineSep=_PIECE_END)
+        .select(F.col("_metadata.file_path").alias("archive"), piece.alias("piece"))
         .mapInArrow(partial(_decode, to_arrow_type(StructType.fromDDL(_FOUND)), max_bytes), _FOUND)
         .selectExpr(
             """struct(
