@@ -7,11 +7,11 @@ an as-of join in each batch.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdictflow import schemas
-from verdictflow.functions.instants import HOUR_MS, floor_to
+from verdictflow.functions.instants import DAY_MS, HOUR_MS, floor_to
 from verdictflow.functions.log import LOG_ORDER, POSITION
 from verdictflow.functions.text import has_text
 from verdictflow.operators import changelog
@@ -22,7 +22,7 @@ from verdictflow.runtime.folders import job_folder
 from verdictflow.runtime.sizing import reused
 from verdictflow.runtime.writers import Writer
 from verdictflow.sources.archive import Archive
-from verdictflow.sources.merge_table import by_day, keep_all, stream_state
+from verdictflow.sources.merge_table import by_day, empty_table, keep_all, stream_state
 from verdictflow.sources.replay import Replay
 from verdictflow.sources.topics import Topic
 from verdictflow.streaming.job import StreamJob, interleave, part
@@ -37,6 +37,12 @@ _CHANGE = f"{schemas.ENVELOPE}, suspect boolean, deleted boolean"
 _IN_CELL = "src_offset bigint, src_partition int, domain string, at_ms bigint, cell_ms bigint"
 _PROGRESS = f"{schemas.PROGRESS_MARK}, consumed bigint"
 _BEGINNING_OF_TIME_MS = -(2**63)
+# A longer stretch of days would touch most buckets anyway.
+_MOST_DAYS_PICKED = 366
+
+
+def _arrived_before(ms: int) -> Column:
+    return F.lit(True) if ms == schemas.END_OF_TIME_MS else F.col("record_ms") < ms
 
 
 def _progress(rows: DataFrame) -> DataFrame:
@@ -60,16 +66,23 @@ class ChangingCacheJoin:
     Timestamps cannot tell that, as any row may be stamped late or far ahead. The changelog's source
     says it, in a stream of marks (``schemas.PROGRESS_MARK``) that at first names all partitions.
     A mark counts once the changelog has been consumed up to its offset, so either stream may lag.
+
+    Waiting activities are filed by day. A batch adds its own, and reads only the days over which it
+    moves the frontier, the time before which all activities have been released.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._folder = folder
         self._writer = Writer.claim(spark, folder, "join")
         self._log = stream_state(
             spark, f"{folder}/changelog", _CHANGE, keep_all, bucket_by="msg_key"
         )
         self._marks = stream_state(spark, f"{folder}/marks", _PROGRESS, _progress, snapshot_every=1)
-        self._waiting = stream_state(spark, f"{folder}/waiting", ARRIVAL, keep_all)
+        self._frontier = stream_state(spark, f"{folder}/frontier", "before_ms bigint", keep_all)
+        self._waiting = stream_state(
+            spark, f"{folder}/waiting", f"{ARRIVAL}, day_ms bigint", keep_all, bucket_by="day_ms"
+        )
         self.enriched = Topic(f"{folder}/enriched", schema=ENRICHED_ARRIVAL).create(spark)
 
     def job(self, activities: DataFrame, verdicts: DataFrame, marks: DataFrame) -> StreamJob:
@@ -90,16 +103,33 @@ class ChangingCacheJoin:
         least = partitions.selectExpr("if(count(ms) = count(*), min(ms), NULL)").first()[0]
         return _BEGINNING_OF_TIME_MS if least is None else least
 
+    def _released_before_ms(self, batch_no: int) -> int:
+        stored = self._frontier.read(batch_no).first()
+        return stored.before_ms if stored else _BEGINNING_OF_TIME_MS
+
+    def _waiting_between(self, from_ms: int, before_ms: int, batch_no: int) -> DataFrame:
+        if from_ms == before_ms:
+            return empty_table(self._spark, ARRIVAL)
+        days = None
+        if before_ms - from_ms <= _MOST_DAYS_PICKED * DAY_MS:
+            days = self._spark.range(from_ms - from_ms % DAY_MS, before_ms, DAY_MS).toDF("day_ms")
+        waiting = self._waiting.read(batch_no, covering=days).drop("day_ms")
+        return waiting.where(~_arrived_before(from_ms) & _arrived_before(before_ms))
+
     def _handle(self, rows: DataFrame, batch_no: int) -> None:
-        complete_before_ms, _ = run_together(
+        released_ms, complete_ms, _ = run_together(
             rows.sparkSession,
+            partial(self._released_before_ms, batch_no),
             partial(self._complete_before_ms, rows, batch_no),
             partial(self._log.upsert, part(rows, "changes"), batch_no),
         )
-        ended = complete_before_ms == schemas.END_OF_TIME_MS
-        settled = "true" if ended else f"record_ms < {complete_before_ms}"
-        waiting = self._waiting.read(batch_no).unionByName(reused(part(rows, "arrivals")))
-        ready = waiting.where(settled)
+        frontier_ms = max(released_ms, complete_ms)
+        frontier = self._spark.sql("SELECT CAST(? AS bigint) AS before_ms", [frontier_ms])
+        arrivals, settled = reused(part(rows, "arrivals")), _arrived_before(frontier_ms)
+        held = arrivals.where(~settled).withColumn("day_ms", floor_to("record_ms", DAY_MS))
+        ready = arrivals.where(settled).unionByName(
+            self._waiting_between(released_ms, frontier_ms, batch_no)
+        )
 
         keys = ready.selectExpr("domain AS msg_key")
         history = changelog.versions(self._log.read(batch_no + 1, covering=keys))
@@ -111,7 +141,8 @@ class ChangingCacheJoin:
         run_together(
             rows.sparkSession,
             partial(self.enriched.publish, enriched, self._writer.batch(batch_no)),
-            partial(self._waiting.replace, waiting.where(f"NOT {settled}"), batch_no),
+            partial(self._waiting.upsert, held, batch_no, retain=~settled),
+            partial(self._frontier.replace, frontier, batch_no),
         )
 
 
