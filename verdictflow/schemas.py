@@ -25,6 +25,7 @@ CALL = (
     " status int, body string, error string"
 )
 TEMPLATE = "template_name string, template_text string"
+BATCH_TIME = "clock_ms bigint"
 
 # Column of an activity -> its member name in activity JSON.
 ACTIVITY_MEMBERS = {

@@ -17,6 +17,7 @@ CHANGELOG_END_MS = 1_710_720_000_000
 TABLES = {
     "activity_messages": schemas.MESSAGE,
     "verdict_messages": schemas.MESSAGE,
+    "verdict_updates": schemas.MESSAGE,
     "enriched_messages": schemas.MESSAGE,
     "retry_messages": schemas.MESSAGE,
     "activity_history": schemas.ACTIVITY,
@@ -25,6 +26,7 @@ TABLES = {
     "reply_changes": schemas.REPLY_CHANGE,
     "lookup_calls": schemas.CALL,
     "request_templates": schemas.TEMPLATE,
+    "batch_clock": schemas.BATCH_TIME,
 }
 
 
@@ -55,3 +57,7 @@ class Archive:
     def request_templates(self) -> dict[str, str]:
         """The request templates by name. They are settings and do not grow with the traffic."""
         return dict(self.table("request_templates").collect())
+
+    def batch_times(self) -> list[int]:
+        """When the batches of a recorded run began, ascending. They do not grow with traffic."""
+        return sorted(row.clock_ms for row in self.table("batch_clock").collect())

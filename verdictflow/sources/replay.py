@@ -1,7 +1,9 @@
 """An archived topic played back as a live one."""
 
+import json
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,19 @@ def log_segment(dump: DataFrame, segments: int) -> Column:
     return F.expr(f"CASE {cases} ELSE {len(cuts)} END")
 
 
+def due_segment(dump: DataFrame, times_ms: Sequence[int]) -> Column:
+    """Numbers each message by the first of the ascending times at which it has arrived.
+
+    A message arrives at its timestamp, but not before a lower offset of its partition. The last
+    time takes all later ones too. Only one offset per partition and time is gathered for this.
+    """
+    later = (F.min(F.when(F.col("record_ms") > ms, F.col("src_offset"))) for ms in times_ms[:-1])
+    found = dict(dump.groupBy("src_partition").agg(F.array(*later)).collect())
+    cuts = F.from_json(F.lit(json.dumps(found)), "map<string, array<bigint>>")
+    own = cuts[F.col("src_partition").cast("string")]
+    return F.size(F.filter(own, lambda cut: cut <= F.col("src_offset")))
+
+
 class Replay:
     """Cuts a dump into consecutive stretches of log order and releases them one at a time.
 
@@ -83,10 +98,43 @@ class Replay:
         table = self._spark.createDataFrame(pa.Table.from_pylist(marks), layout)
         return Replay(table.coalesce(1), folder, F.col("turn"))
 
+    def upcoming(self) -> int | None:
+        """The number of the next segment, if any is left. Empty segments are passed over."""
+        names = child_names(self._spark, self._waiting)
+        return min((int(name.partition("=")[2]) for name in names), default=None)
+
     def release(self) -> bool:
         """Let the next segment appear in the topic. False if none was left."""
-        waiting = child_names(self._spark, self._waiting)
-        if waiting:
-            name = min(waiting, key=lambda segment: int(segment.partition("=")[2]))
-            move(self._spark, f"{self._waiting}/{name}", f"{self.topic.location}/{name}")
-        return bool(waiting)
+        if (number := self.upcoming()) is None:
+            return False
+        name = f"segment={number}"
+        move(self._spark, f"{self._waiting}/{name}", f"{self.topic.location}/{name}")
+        return True
+
+
+class ClockedReplay:
+    """Releases replays that were cut by :func:`due_segment` in step, and tells the time.
+
+    The clock starts at the first time and skips those at which nothing is due. ``played_ms`` has
+    the time of each release so far.
+    """
+
+    def __init__(self, times_ms: Sequence[int], *replays: Replay):
+        self._times_ms = times_ms
+        self._replays = replays
+        self.played_ms: list[int] = []
+
+    def now_ms(self) -> int:
+        """The time of the last release."""
+        return self.played_ms[-1] if self.played_ms else self._times_ms[0]
+
+    def release(self) -> bool:
+        """Move on to the next time at which messages are due. False if none was left."""
+        upcoming = [replay.upcoming() for replay in self._replays]
+        if (turn := min(set(upcoming) - {None}, default=None)) is None:
+            return False
+        self.played_ms.append(self._times_ms[turn])
+        for replay, number in zip(self._replays, upcoming):
+            if number == turn:
+                replay.release()
+        return True

@@ -48,6 +48,19 @@ class RecordedService:
         )
 
 
+@dataclass(frozen=True)
+class ChangingService:
+    """Answers from recorded replies as their ``changes`` had left them at the time of asking."""
+
+    replies: DataFrame
+    changes: DataFrame
+    now_ms: Callable[[], int]
+
+    def ask(self, domains: DataFrame, only: str = "true") -> DataFrame:
+        so_far = self.changes.where(F.col("from_ms") <= self.now_ms())
+        return RecordedService(latest_replies(self.replies, so_far)).ask(domains, only)
+
+
 @dataclass(frozen=True)
 class RemoteService:
     """Sends one request per domain from the executors. A broken call becomes a row.

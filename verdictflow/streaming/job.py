@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from verdictflow.runtime.folders import materialize, scratch_scope
 from verdictflow.session import STATE_STORE
-from verdictflow.sources.replay import Replay
+from verdictflow.sources.replay import ClockedReplay, Replay
 
 log = logging.getLogger(__name__)
 
@@ -94,7 +94,7 @@ class StreamJob:
 
         return replace(self, handle=handle)
 
-    def play(self, *replays: Replay, batches: int | None = None) -> None:
+    def play(self, *replays: Replay | ClockedReplay, batches: int | None = None) -> None:
         """Run until the replayed topics are used up, or for ``batches`` batches, then stop.
 
         Each batch releases the next segments before it ends. Spark is not listing files then, so it
