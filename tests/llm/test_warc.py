@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, TABLES
 from tests.support import assert_same_rows, frame
+from verdictflow.llm import warc_format
 from verdictflow.llm.warc import Layout, read_warc, write_warc
 
 CHUNKED = (
@@ -104,6 +105,7 @@ def test_segments_are_joined_across_files_and_damage_is_named(spark, tmp_path):
         record("base32", CHUNKED, Payload_Digest=f"sha1:{digest}"),
         record("tampered", CHUNKED, Payload_Digest=f"sha1:{'0' * 40}"),
         record("cut chunk", CHUNKED[:-25]),
+        record("overrun", CHUNKED, length=len(CHUNKED) + 30),
         record("zipped", zipped),
         record("cut zip", zipped[:-5]),
         record("no http", b"hello"),
@@ -127,9 +129,29 @@ def test_segments_are_joined_across_files_and_damage_is_named(spark, tmp_path):
         ("no http", "bad_http"),
         ("no length", "bad_length"),
         ("orphan", "missing_original"),
+        ("overrun", "bad_length"),
         ("tampered", "wrong_digest"),
         ("unfinished", "missing_segment"),
         ("whole", PAYLOAD),
         ("zipped", PAYLOAD),
     ]
     assert all(row.payload is None for row in found if row.problem)
+
+
+@pytest.mark.parametrize("piece_bytes", [7, 2**20])
+@pytest.mark.parametrize("length", [1, 4, 6, 9, 301, 100_001, 10**6])
+def test_a_wrong_length_costs_no_other_record(length, piece_bytes):
+    # The length is deliberately wrong: too short, into later records, or past the end of the file.
+    sound = [record(f"{number:04d}", b"hello") for number in range(1_000)]
+    archive = b"".join([record("wrong", b"hello", length=length), *sound] * 2)
+    pieces = (archive[at : at + piece_bytes] for at in range(0, len(archive), piece_bytes))
+    found = warc_format.records(pieces, max_bytes=2**20)
+    assert [(fields["warc-record-id"], problem or block) for fields, block, problem in found] == [
+        ("wrong", "bad_length"),
+        *((f"{number:04d}", b"hello") for number in range(1_000)),
+    ] * 2
+
+
+def test_a_wrong_length_does_not_pass_for_a_large_record():
+    found = warc_format.records([record("wrong", b"hello", length=10**12)], max_bytes=100)
+    assert [problem for *_, problem in found] == ["bad_length"]

@@ -100,7 +100,8 @@ def read_warc(spark: SparkSession, folder: str, max_bytes: int = 2**27) -> DataF
     often as its first segment occurs. No damaged record is dropped: it has a null payload and a
     problem. That is ``bad_length``, ``missing_segment``, ``conflicting_segments``,
     ``wrong_total_length``, ``too_large`` (over ``max_bytes``), ``bad_http``, ``bad_chunks``,
-    ``bad_coding``, ``wrong_digest`` or ``missing_original``.
+    ``bad_coding``, ``wrong_digest`` or ``missing_original``. Records that another's wrong length
+    runs over are still read, unless that length is over ``max_bytes`` or ends at a blank line.
     """
     with settings(spark, _unsplit(spark, folder)):
         found = stored(_records(spark, folder, max_bytes), partition_by=["segmented"])

@@ -44,9 +44,12 @@ def chunked(payload: bytes, chunk_bytes: int) -> bytes:
 def records(pieces: Iterable[bytes], max_bytes: int) -> Iterator[tuple[dict, bytes, str | None]]:
     """The fields, block and problem of each record of a file that arrives in arbitrary pieces.
 
-    After a damaged record, reading goes on at the next line that starts one.
+    After a wrong length, reading goes on at the first line past that header that starts a record,
+    so those that the length overran are still found. Only a length over ``max_bytes`` cannot be
+    taken back, since what it covers is skipped without being held.
     """
-    stream = io.BufferedReader(_Joined(iter(pieces)), 2**16)
+    source = _Joined(iter(pieces))
+    stream = io.BufferedReader(source, 2**16)
     while line := stream.readline(_LONGEST_LINE):
         if not line.startswith(b"WARC/"):
             continue
@@ -57,11 +60,16 @@ def records(pieces: Iterable[bytes], max_bytes: int) -> Iterator[tuple[dict, byt
         elif (left := int(length)) > max_bytes:
             while left and (skipped := stream.read(min(left, _LONGEST_LINE))):
                 left -= len(skipped)
-            yield fields, b"", "too_large"
-        else:
-            block = stream.read(left)
             closed = stream.read(len(END_OF_RECORD)) == END_OF_RECORD
-            yield fields, block, None if closed else "bad_length"
+            yield fields, b"", "too_large" if closed else "bad_length"
+        else:
+            block, end = stream.read(left), stream.read(len(END_OF_RECORD))
+            if end == END_OF_RECORD:
+                yield fields, block, None
+            else:
+                buffered = stream.read(len(stream.peek()))
+                source.put_back(block + end + buffered)
+                yield fields, b"", "bad_length"
 
 
 def http_payload(block: bytes, max_bytes: int) -> tuple[int, bytes]:
@@ -131,6 +139,9 @@ class _Joined(io.RawIOBase):
     def readable(self) -> bool:
         return True
 
+    def put_back(self, read: bytes) -> None:
+        self._rest = memoryview(read + self._rest)
+
     def readinto(self, buffer: memoryview) -> int:
         rest = self._rest or memoryview(next(self._pieces, b""))
         count = min(len(buffer), len(rest))
