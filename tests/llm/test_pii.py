@@ -73,6 +73,24 @@ def test_a_value_stays_linked_across_notations(pseudonyms):
     assert len(set(map(datetime.strptime, pseudonyms["date"], layouts))) == 1
 
 
+def test_a_printed_account_ends_at_the_length_of_its_country(spark):
+    accounts = [
+        "BE68 5390 0754 7034",
+        "ES91 2100 0418 4502 0005 1332",
+        "NO93 8601 1117 947",
+        "FR14 2004 1010 0505 0001 3M02 606",
+        "MT84 MALT 0110 0001 2345 MTLC AST0 01S",
+    ]
+    cases = [(account, after) for account in accounts for after in ("", " 12", " 2024", " BANK")]
+    texts = [account + after for account, after in cases]
+    hidden = rewritten(spark, texts)
+    for (account, after), row in zip(cases, hidden):
+        ((kind, new),) = row.replaced
+        assert (kind, shape(new), row.text) == ("iban", shape(account), new + after)
+        assert new != account
+    assert [row.text for row in rewritten(spark, [row.text for row in hidden], restore)] == texts
+
+
 def test_a_whole_domain_is_permuted(spark):
     addresses = [".".join(f"{number:04d}") for number in range(10_000)]
     (found,) = rewritten(spark, [" ".join(addresses)], kinds=["ip"])

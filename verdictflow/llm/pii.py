@@ -24,8 +24,28 @@ _ROUNDS = 10
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (270, 271)
 # By number of digits: the least octet of an IPv4 address, and how many there are.
 _LEAST_OCTET, _OCTETS = (0, 10, 100), (10, 90, 156)
-
-# Patterns tell characters apart only by class, so a pseudonym is found just where its original was.
+# The countries by the length of their IBANs, from the ISO 13616 registry.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
+# Patterns know what is permuted only by its class, so a pseudonym is found where its original was.
 _NUMBER_START = r"(?<![A-Za-z0-9])(?<!\d[.-])"
 _NUMBER_END = r"(?:(?![A-Za-z0-9]|[.-]\d)|(?=T\d\d:))"
 _MAILBOX = "[A-Za-z0-9._%+-]"
@@ -118,7 +138,16 @@ def _card() -> Format:
 
 
 def _iban() -> Format:
-    """Bank accounts that pass the check modulo 97. The country and other letters stay."""
+    """Bank accounts that pass the check modulo 97. The country and other letters stay.
+
+    Only its country's length tells where one printed in groups ends and the next word begins. For
+    an unlisted country the end is guessed from where the digits stop.
+    """
+
+    def in_groups(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last = rf" [A-Z\d]{{{rest}}}" if rest else ""
+        return rf"(?:{'|'.join(countries.split())})\d\d(?: [A-Z\d]{{4}}){{{groups}}}{last}"
 
     def remainder(value: Column) -> Column:
         rotated = F.concat(F.substr(value, F.lit(5)), F.left(value, F.lit(4)))
@@ -131,9 +160,11 @@ def _iban() -> Format:
         check = 98 - remainder(F.overlay(value, F.lit("00"), 3))
         return F.overlay(value, F.format_string("%02d", check), 3)
 
+    listed = "|".join(in_groups(*entry) for entry in _IBAN_COUNTRIES.items())
+    other = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2}(?: [A-Z\d]{3}\d){0,5}(?: \d{1,3})?)"
     return _digit_format(
         "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2}(?: [A-Z\d]{3}\d){0,5}(?: \d{1,3})?)",
+        rf"(?=[A-Z]{{2}}\d)(?:{listed}|{other})",
         valid=lambda value: mend(value) == value,
         leading=lambda _: F.lit(2),
         mend=mend,
@@ -274,6 +305,7 @@ def pseudonymize(
     ``kinds`` chooses among card, date, email, iban, ip, phone and ssn; the default is all. A value
     that fails its check (a wrong check digit, 30 February) is left alone, as is all other text, so
     every offset stays what it was. Like any permutation, it may by chance leave a value as it is.
+    A card number in groups is missed if another group of four digits stands right before it.
 
     A null text stays null and an empty one empty, with nothing replaced. Each row is handled whole
     and on its own, in time linear in its length, and nothing is shuffled.
