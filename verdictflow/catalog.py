@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,13 +12,19 @@ from verdictflow import analytics, plans, streaming
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that starts with the parameters ``spark`` and ``data_dir``, by name."""
+    """The batch jobs, streams and reports, by name."""
     found = {}
     for package in (plans, streaming, analytics):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if not name.startswith("_") and parameters[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(entry.name))
     return found
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function that starts with the parameters ``spark`` and ``data_dir``, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -6,7 +6,7 @@ import json
 import logging
 import signal
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -27,11 +27,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("verdictflow", description="Enrich activities with verdicts.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action, takes_settings: bool = True) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        subparser.set_defaults(action=action)
-        if takes_settings:
-            subparser.add_argument("settings", help="a TOML file like conf/enrichment.toml")
+    def command(name: str, action) -> argparse.ArgumentParser:
+        subparser = _add_command(commands, name, action)
+        subparser.add_argument("settings", help="a TOML file like conf/enrichment.toml")
         return subparser
 
     serve = command("serve", _serve)
@@ -44,13 +42,32 @@ def _parser() -> argparse.ArgumentParser:
     command("day", _day).add_argument("day", type=date.fromisoformat, help="like 2024-03-18")
     command("retry", _retry)
     command("redeliver", _redeliver)
-    run = command("run", _run, takes_settings=False)
-    run.add_argument("job", choices=sorted(catalog.jobs()), metavar="job")
+    _add_job_commands(commands, catalog.jobs())
+    return parser
+
+
+def job_parser(
+    program: str, description: str, jobs: Mapping[str, Callable[..., DataFrame]]
+) -> argparse.ArgumentParser:
+    """A command line, for :func:`execute`, that only lists and runs the given jobs."""
+    parser = argparse.ArgumentParser(program, description=description)
+    _add_job_commands(parser.add_subparsers(required=True), jobs)
+    return parser
+
+
+def _add_command(commands, name: str, action, **defaults) -> argparse.ArgumentParser:
+    subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+    subparser.set_defaults(action=action, **defaults)
+    return subparser
+
+
+def _add_job_commands(commands, jobs: Mapping[str, Callable[..., DataFrame]]) -> None:
+    run = _add_command(commands, "run", _run, jobs=jobs)
+    run.add_argument("job", choices=sorted(jobs), metavar="job")
     run.add_argument("archive", help="the folder that holds the tables")
     run.add_argument("parameters", nargs="*", type=_parameter, metavar="name=value")
     run.add_argument("--result", help="a new folder for the whole result, as Parquet")
-    command("jobs", _jobs, takes_settings=False)
-    return parser
+    _add_command(commands, "jobs", _jobs, jobs=jobs)
 
 
 def _parameter(text: str) -> tuple[str, object]:
@@ -124,7 +141,7 @@ def _redeliver(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run one of the jobs on an archive."""
-    job, parameters = catalog.jobs()[arguments.job], dict(arguments.parameters)
+    job, parameters = arguments.jobs[arguments.job], dict(arguments.parameters)
     known = list(inspect.signature(job).parameters)[2:]
     if not set(parameters) <= set(known):
         raise SettingsError(f"{arguments.job} takes: {', '.join(known) or 'no parameters'}")
@@ -135,17 +152,21 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show()
 
 
-def _jobs(_arguments: argparse.Namespace) -> None:
+def _jobs(arguments: argparse.Namespace) -> None:
     """List the jobs."""
-    for name, job in catalog.jobs().items():
+    for name, job in arguments.jobs.items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command of the enrichment's command line."""
+    execute(_parser(), argv)
+
+
+def execute(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
     """Run one command. Faulty settings end it with a message and status 2."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("verdictflow").setLevel(logging.INFO)
-    parser = _parser()
     arguments = parser.parse_args(argv)
     try:
         arguments.action(arguments)
