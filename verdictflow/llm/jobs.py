@@ -15,6 +15,7 @@ from verdictflow.llm.line_dedup import dedupe_lines
 from verdictflow.llm.mixing import cycling_weights, mix_sources, word_count
 from verdictflow.llm.pii import pseudonymize
 from verdictflow.llm.quality import judge_quality
+from verdictflow.llm.token_counts import Tokenizer, apply_edits, count_tokens
 from verdictflow.llm.toxicity import fit_toxicity, score_toxicity
 from verdictflow.llm.warc import Layout, read_warc, write_warc
 from verdictflow.runtime.folders import job_folder
@@ -101,6 +102,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(docs).select("doc_id", "duplicates.*")
 
 
+def token_counts(
+    spark: SparkSession, data_dir: str, edits: str | None = None, ranks: str | None = None
+) -> DataFrame:
+    """The documents with their ``tokens``: the count, and the tree that keeps it current.
+
+    ``edits`` is the path of a Parquet table (doc_id, start, deleted, inserted) to apply, and
+    ``ranks`` that of a ``.tiktoken`` vocabulary.
+    """
+    tokenizer = Tokenizer.load(ranks)
+    counted = count_tokens(Corpus(spark, data_dir).documents(), tokenizer)
+    return apply_edits(counted, spark.read.parquet(edits), tokenizer) if edits else counted
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distances from the nearest language, and whether it is kept."""
     return judge_quality(Corpus(spark, data_dir).documents()).select("doc_id", "quality.*")
