@@ -15,7 +15,7 @@ from verdictflow.llm.jaccard import drop_near_duplicates
 from verdictflow.llm.line_dedup import without_frequent_lines
 from verdictflow.llm.mixing import cycling_weights, mixed_documents
 from verdictflow.llm.quality import drop_low_quality
-from verdictflow.runtime.folders import exists, job_folder, scratch_scope, write_once
+from verdictflow.runtime.folders import exists, job_folder, note_once, scratch_scope, write_once
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +60,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the corpus's documents, and return the last one's stored result.
 
     Each is written as Parquet under ``output_dir``, by default a new folder in the shared one. A
-    run with the ``output_dir`` of an interrupted one goes on after the last finished stage.
+    run with the ``output_dir`` of an interrupted one goes on after the last finished stage. A
+    folder that was begun for another corpus is refused, since its stages would pass for this one's.
     """
-    folder = output_dir or job_folder(spark)
+    folder, corpus = output_dir or job_folder(spark), sf_dir.rstrip("/")
     docs = Corpus(spark, sf_dir).documents()
+    if (begun_for := note_once(spark, f"{folder}/_corpus", corpus)) != corpus:
+        raise FileExistsError(f"{folder} holds the stages of {begun_for}, not of {corpus}")
     for name, stage in STAGES:
         path = f"{folder}/{name}"
         if not exists(spark, path):

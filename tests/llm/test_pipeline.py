@@ -47,6 +47,14 @@ def test_each_stage_takes_effect_and_a_second_run_repeats_nothing(spark, corpus,
     assert run(spark, corpus, out).count() == len(mix) and sorted(Path(out).rglob("*")) == files
 
 
+def test_the_folder_of_another_corpus_is_refused(spark, corpus, out, tmp_path, monkeypatch):
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("copy", lambda spark, docs, folder: docs)])
+    count = run(spark, corpus, out).count()
+    with pytest.raises(FileExistsError, match="holds the stages of"):
+        run(spark, write_corpus(tmp_path / "other"), out)
+    assert run(spark, f"{corpus}/", out).count() == count
+
+
 @pytest.mark.parametrize("count", [0, 2])
 def test_stages_take_empty_tables_nulls_repeats_and_clashing_columns(spark, corpus, count, out):
     rows = [{"doc_id": None, "text": prose(1, 60), "lang": None}, None, ""] * count
