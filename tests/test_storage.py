@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, topic, values
 from verdictflow import schemas
-from verdictflow.runtime import folders
+from verdictflow.runtime import folders, sizing
 from verdictflow.runtime.actions import run_together
 from verdictflow.sources.merge_table import MergeTable, keep_all, stream_state
 from verdictflow.sources.replay import Replay
@@ -157,3 +157,19 @@ def test_small_upserts_neither_rewrite_nor_scan_a_large_table(spark, split_spark
     assert probed.count() == 2
     probed.explain("formatted")
     assert re.search(r"PartitionFilters: \[bucket#\d+ IN \(-1,\d+\)\]", capsys.readouterr().out)
+
+
+def test_a_part_has_as_many_folders_as_its_size_calls_for(spark, out):
+    session = spark.newSession()
+    table = stream_state(session, out, "id bigint", keep_all, bucket_by="id")
+    rows = folders.materialize(session.range(40))
+    size = sizing.input_bytes(rows)
+    for version, share in enumerate((size, size - 1, size // 3, -1)):
+        session.conf.set(sizing.SINGLE_TASK_BYTES, share)
+        table.upsert(rows, version)
+    parts = ("snapshot=0", "changes=1", "changes=2")
+    assert [len(folders.child_names(session, f"{out}/{part}")) for part in parts] == [1, 2, 4]
+
+    reader = stream_state(session, out, "id bigint", keep_all, bucket_by="id")
+    for key in range(4):
+        assert reader.read(covering=session.range(key, key + 1)).collect() == [(key,)] * 4

@@ -62,6 +62,8 @@ def with_earlier(
         return _scan(rows, keys, order, running)
 
     sliced = _with_slices(rows, keys, order, row_count)
+    if sliced is None:
+        return _scan(rows, keys, order, running)
     scanned = _scan(sliced, ["_slice", *keys], order, running).withColumn("_group", F.struct(*keys))
     carried = F.broadcast(_carried_into_slices(sliced, keys, running))
     return scanned.join(carried, ["_slice", "_group"], "left").select(
@@ -88,8 +90,8 @@ def _scan(
 
 def _with_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int
-) -> DataFrame:
-    """Add whether the row's key is ``_hot`` and, if so, the row's ``_slice``.
+) -> DataFrame | None:
+    """Add whether the row's key is ``_hot`` and, if so, the row's ``_slice``. None if no key is.
 
     Slices grow with the table, so there are about ``slice_limit`` cuts in all at any size. That
     bounds the sample, the cuts and the carried values, whichever keys are hot.
@@ -109,6 +111,8 @@ def _with_slices(
         .agg(F.filter(sample, lambda _, index: index % step == step - 1).alias("_cuts"))
         .where("size(_cuts) > 0")
     )
+    if cuts.isEmpty():
+        return None
     sliced = hashed.join(F.broadcast(cuts), "_hash", "left").withColumn(
         "_slice", F.expr("if(_cuts IS NULL, NULL, 0)")
     )

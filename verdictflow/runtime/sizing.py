@@ -52,6 +52,15 @@ def fits_one_task(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _setting(rows.sparkSession, SINGLE_TASK_BYTES)
 
 
+def shares_needed(rows: DataFrame, most: int) -> int:
+    """The least power of two, up to ``most``, that cuts a plan's input into a task's shares."""
+    size, share = input_bytes(rows), _setting(rows.sparkSession, SINGLE_TASK_BYTES)
+    shares = 1
+    while shares < most and shares * share < size:
+        shares *= 2
+    return min(shares, most)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle has."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

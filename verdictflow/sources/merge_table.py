@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from verdictflow.functions.instants import DAY_MS
 from verdictflow.operators.joins import lookup_join
 from verdictflow.runtime.folders import child_names, folder_bytes, materialize, write_new
-from verdictflow.runtime.sizing import fits_one_task
+from verdictflow.runtime.sizing import fits_one_task, shares_needed
 
 SEED_VERSION = -1
 
@@ -36,6 +36,20 @@ def keep_all(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _bucket_count(bucket: int) -> int:
+    """The number of buckets in a part that has this one.
+
+    A part with all ``_BUCKETS`` numbers them from 0. One with ``n`` of them, a lower power of two,
+    numbers them downwards from ``-n``. So any folder's name tells how its part is divided.
+    """
+    return _BUCKETS if bucket >= 0 else 1 << ((-bucket).bit_length() - 1)
+
+
+def _bucket_among(count: int, finest: Column | int) -> Column | int:
+    """Which of ``count`` buckets holds the rows of one of all ``_BUCKETS``."""
+    return finest if count == _BUCKETS else -count - finest % count
+
+
 @dataclass(frozen=True)
 class MergeTable:
     """State that is carried from batch to batch.
@@ -47,6 +61,7 @@ class MergeTable:
     whole table is written again only once its changes have grown to half of it.
 
     ``bucket_by`` is a SQL expression of key columns by which large parts are laid out in folders.
+    A part gets as many as its size calls for, since the driver has to list and track every file.
     With ``history`` set, the writer removes those of its own versions that the last so many states
     no longer need. A table has one writer, which tracks its versions instead of listing them.
     """
@@ -98,13 +113,22 @@ class MergeTable:
         if covering is not None and not fits_one_task(rows):
             wanted = materialize(covering.distinct())
             if self.bucket_by:
-                rows = self._scan(parts, wanted.agg(F.collect_set(self._bucket())).first()[0])
+                touched = wanted.agg(F.collect_set(self._bucket())).first()[0]
+                rows = self._scan(parts, self._buckets_holding(touched, parts))
             rows = lookup_join(rows, wanted, wanted.columns, "left_semi", spread_by=rows.columns)
         return self.merge(rows) if len(parts) > 1 else rows
 
     def _bucket(self) -> Column:
         return F.expr(f"pmod(hash({self.bucket_by}), {_BUCKETS})")
 
+    def _buckets_holding(self, finest: list[int], parts: list[int]) -> list[int]:
+        counts = {
+            _bucket_count(int(name.partition("=")[2]))
+            for version in parts
+            for name in child_names(self.spark, self._folder(version))[:1]
+        }
+        return sorted({_bucket_among(count, each) for count in counts - {1} for each in finest})
+
     def _worth_folding(self, parts: list[int]) -> list[int]:
         if len(parts) <= 2:
             return parts
@@ -119,7 +143,8 @@ class MergeTable:
             if self.bucket_by and fits_one_task(rows):
                 rows = rows.withColumn("bucket", F.lit(_UNDIVIDED))
             elif self.bucket_by:
-                rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+                bucket = _bucket_among(shares_needed(rows, _BUCKETS), self._bucket())
+                rows = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
             folder, layout = f"{self.path}/{kind}={version}", ["bucket"] if self.bucket_by else []
             remove = write_new(rows, folder, partition_by=layout)
             self._kinds[version] = kind

@@ -11,6 +11,7 @@ from verdictflow.operators.ordered import total, with_earlier, with_previous
 from verdictflow.plans.cache import verdict_table
 from verdictflow.runtime.actions import persisted, run_together
 from verdictflow.runtime.folders import job_folder, write_once
+from verdictflow.runtime.sizing import reused
 from verdictflow.runtime.writers import Writer
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.merge_table import stream_state
@@ -104,7 +105,7 @@ class FlipDetector:
                 "previous.record_ms AS previous_ms",
                 "flips + if(suspect <> previous.suspect, 1, 0) AS step",
             )
-            counted = (
+            counted = reused(
                 with_earlier(compared, ["domain"], order, flips=total("step"))
                 .where(f"batch_no = {batch_no}")
                 .withColumn("flips", F.expr("flips + step"))
