@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
 from verdictflow.operators import ordered
+from verdictflow.operators.event_time import with_event_time
 from verdictflow.operators.joins import lookup_join
 from verdictflow.runtime import sizing
 
@@ -129,3 +130,21 @@ def test_a_table_is_broadcast_only_within_the_threshold(spark, sample_archive):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
     assert sizing.fits_broadcast(table)
     assert not sizing.fits_broadcast(table.union(table))
+
+
+def test_partition_time_reaches_across_long_stretches_without_a_date(split_spark):
+    rng, carried = random.Random(7), {1: 4_000}
+    rows, expected, reached = [], [], dict(carried)
+    for offset in sorted(rng.sample(range(9_000), 900)):
+        partition, undated = offset % 3, offset % 3_000 < 700 or rng.random() < 0.3
+        date_ms = None if undated else offset + rng.randrange(500)
+        rows.append((partition, offset, date_ms, undated))
+        expected.append((offset, reached.get(partition) if undated else date_ms))
+        if not undated:
+            reached[partition] = max(date_ms, reached.get(partition, 0))
+    layout = "src_partition int, src_offset bigint, date_ms bigint, undated boolean"
+    timed = with_event_time(
+        frame(split_spark, rows, layout),
+        frame(split_spark, carried.items(), "src_partition int, partition_ms bigint"),
+    )
+    assert_same_rows(timed.select("src_offset", "event_ms").collect(), expected)

@@ -4,9 +4,16 @@ import re
 
 import pytest
 
-from verdictflow import catalog
+from tests.support import START, activity_message, frame, reply, topic, values
+from verdictflow import catalog, schemas
+from verdictflow.functions.instants import HOUR_MS
+from verdictflow.operators import lookup, routing
+from verdictflow.operators.expiry import Expiry
+from verdictflow.plans.batch import CACHE_ENTRY
 from verdictflow.runtime import sizing
 from verdictflow.sources.archive import Archive
+from verdictflow.sources.merge_table import empty_table
+from verdictflow.sources.service import RecordedService
 
 
 @pytest.fixture
@@ -47,3 +54,16 @@ def test_only_a_dump_that_cannot_be_split_is_dealt_out(spark, large_archive, out
     many_files = session.read.parquet(out)
     assert len(many_files.inputFiles()) >= min(cores, 8)
     assert sizing.spread(many_files) is many_files
+
+
+def test_outputs_share_one_pass_through_the_expiring_cache(split_spark, capsys):
+    times = [START, None, START + 2 * HOUR_MS]
+    rows = topic(*(activity_message("a.test", at) for at in times))
+    activities = routing.admit(frame(split_spark, rows, schemas.MESSAGE))
+    cache = lookup.ArrivalCache.over(activities, empty_table(split_spark, CACHE_ENTRY), Expiry())
+    service = RecordedService(frame(split_spark, [reply("a.test")], schemas.REPLY))
+    served = cache.apply(activities, lookup.fetch(cache.demand(), service))
+    assert values(served, "cache_hit") == [False, True, False]
+    for shared in (activities, served):
+        shared.explain()
+        assert not re.search("Exchange|Join", capsys.readouterr().out)

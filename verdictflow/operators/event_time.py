@@ -1,15 +1,18 @@
 """When an activity happened: by its own date or, lacking one, by its partition's time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdictflow.functions.instants import parse_instant
+from verdictflow.functions.instants import floor_to, parse_instant
 from verdictflow.functions.log import POSITION
 from verdictflow.operators.joins import lookup_join
 from verdictflow.operators.ordered import greatest, with_earlier
 from verdictflow.runtime import sizing
 from verdictflow.runtime.folders import materialize
 
+# A block spans the offsets of this many slices, so one task can sort it however dense the log is.
+_SLICES_PER_BLOCK = 10
+
 
 def with_date(activities: DataFrame) -> DataFrame:
     """Add ``date_ms``, null unless ``date_text`` is a valid date, and whether it is ``undated``."""
@@ -25,19 +28,13 @@ def dated(activities: DataFrame) -> DataFrame:
     return activities.withColumn("date_ms", date_ms).where("date_ms IS NOT NULL")
 
 
-def with_partition_time(
-    activities: DataFrame, carried: DataFrame | None = None, stored: bool = False
-) -> DataFrame:
+def with_partition_time(activities: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     """Add ``partition_ms``: the greatest ``date_ms`` at a lower offset of the same partition.
 
     ``carried`` has the ``partition_ms`` that each ``src_partition`` reached in earlier batches.
     """
     timed = with_earlier(
-        activities,
-        ["src_partition"],
-        ["src_offset"],
-        stored=stored,
-        partition_ms=greatest("date_ms"),
+        activities, ["src_partition"], ["src_offset"], partition_ms=greatest("date_ms")
     )
     if carried is None:
         return timed
@@ -62,13 +59,34 @@ def with_event_time(activities: DataFrame, carried: DataFrame | None = None) ->
     if sizing.fits_one_task(activities):
         return _settle(with_partition_time(activities, carried))
 
-    stored = materialize(activities.withColumn("_own", F.isnotnull("date_ms")), ["_own"])
-    dates = stored.select(*POSITION, "date_ms", "_own")
-    fallback = with_partition_time(dates, carried, stored=True).where("NOT _own")
-    fallback = materialize(fallback.select(*POSITION, "partition_ms"))
-    own = stored.where("_own").selectExpr("*", "date_ms AS event_ms", "'own' AS time_source")
-    others = _settle(stored.where("NOT _own").join(fallback, list(POSITION)))
-    return own.drop("undated").unionByName(others).drop("_own")
+    stored = materialize(activities)
+    own = stored.where("date_ms IS NOT NULL").selectExpr(
+        "* EXCEPT (undated)", "date_ms AS event_ms", "'own' AS time_source"
+    )
+    return own.unionByName(materialize(_settle(_lacking_a_date(stored, carried))))
+
+
+def _lacking_a_date(activities: DataFrame, carried: DataFrame | None) -> DataFrame:
+    """The rows of :func:`with_partition_time` that have no ``date_ms``.
+
+    Each block of offsets is sorted on its own, behind a row with the time reached before it.
+    """
+    block = floor_to("src_offset", _SLICES_PER_BLOCK * sizing.slice_rows(activities.sparkSession))
+    blocks = activities.groupBy("src_partition", block.alias("src_offset"))
+    latest = materialize(blocks.agg(F.max("date_ms").alias("date_ms")))
+    starts = with_partition_time(latest, carried).selectExpr(
+        "src_partition", "src_offset AS _block", "partition_ms AS date_ms"
+    )
+    whole = F.when(F.isnull("date_ms"), F.struct(*activities.columns))
+    dates = activities.select(*POSITION, block.alias("_block"), "date_ms", whole.alias("_row"))
+    in_block = Window.partitionBy("_block", "src_partition").orderBy("src_offset")
+    reached = F.max("date_ms").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        dates.unionByName(starts, allowMissingColumns=True)
+        .withColumn("partition_ms", reached)
+        .where("_row IS NOT NULL")
+        .select("_row.*", "partition_ms")
+    )
 
 
 def _settle(timed: DataFrame) -> DataFrame:

@@ -184,17 +184,22 @@ class ArrivalCache:
         )
 
     def apply(self, activities: DataFrame, answers: DataFrame) -> DataFrame:
-        verdicts = answers.selectExpr("domain AS lookup_key", "cached", "cached_until", "fetched")
-        misses = self.visits.where("missed").selectExpr(
-            "cause.*", "domain AS lookup_key", "cause AS place", "expires_ms"
+        # The entry held at the start has no place, which puts it before all fills and activities.
+        held = answers.selectExpr(
+            "domain AS lookup_key", "cached AS verdict", "cached_until AS expires_ms"
         )
-        placed = lookup_join(activities, verdicts, "lookup_key").withColumn("place", log_position())
-        return asof_join(placed, misses, "lookup_key", "place", "fill").selectExpr(
+        misses = self.visits.where("missed").join(answers.select("domain", "fetched"), "domain")
+        entries = misses.selectExpr(
+            "cause.*", "domain AS lookup_key", "cause AS place", "fetched AS verdict", "expires_ms"
+        ).unionByName(held, allowMissingColumns=True)
+        placed = activities.withColumn("place", log_position())
+        served = asof_join(placed, entries, "lookup_key", "place", "met", stored=True).selectExpr(
             *activities.columns,
-            "fill IS NULL OR (fetched IS NOT NULL AND fill.place < place) AS cache_hit",
-            "if(fill IS NULL, cached, fetched) AS verdict",
-            "if(fill IS NULL, cached_until, fill.expires_ms) AS expires_ms",
+            "met.place IS NULL OR (met.verdict IS NOT NULL AND met.place < place) AS cache_hit",
+            "met.verdict",
+            "met.expires_ms",
         )
+        return reused(served)
 
     def fills(self, answers: DataFrame) -> DataFrame:
         fetched = answers.where("fetched IS NOT NULL").select("domain", "fetched", "fetched_ms")
