@@ -229,3 +229,19 @@ def test_merging_never_revives_a_key_and_may_be_repeated(spark, out):
     for version, row in enumerate([delete, older, older]):
         table.upsert(frame(spark, [row], schemas.CHANGELOG), version)
     assert changelog.entries(table.read()).collect() == []
+
+
+def test_a_day_sorts_only_the_dates_behind_an_overtaken_message(any_spark, monkeypatch):
+    sorted_rows, with_earlier = [], daily.with_earlier
+
+    def counting(rows, *order, **running):
+        sorted_rows.append(rows.count())
+        return with_earlier(rows, *order, **running)
+
+    monkeypatch.setattr(daily, "with_earlier", counting)
+    layout = "src_partition int, src_offset bigint, date_ms bigint"
+    dates = [(part, offset, offset // 2) for part in (0, 1) for offset in range(99) if offset != 96]
+    overtaken = frame(any_spark, [(0, 96, None)], layout)
+    setters = daily._time_setters(frame(any_spark, dates, layout), overtaken)
+    assert sorted(setters.collect()) == [(0, 94, 47), (0, 98, 49), (1, 98, 49)]
+    assert sorted_rows == [7]

@@ -15,7 +15,7 @@ from verdictflow.operators.joins import lookup_join
 from verdictflow.operators.ordered import greatest, with_earlier
 from verdictflow.plans.batch import State, cache_entries, claim_state, decide
 from verdictflow.runtime.folders import exists, job_folder, materialize, scratch_scope, write_once
-from verdictflow.runtime.sizing import spread
+from verdictflow.runtime.sizing import reused, spread
 from verdictflow.settings import Settings
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.merge_table import empty_table, keep_all, stream_state
@@ -39,14 +39,28 @@ def _overtaken(topic: DataFrame, seen: DataFrame, end_ms: int) -> DataFrame:
     return materialize(dates.select(*POSITION, "date_ms"))
 
 
+def _candidates(dates: DataFrame, overtaken: DataFrame) -> DataFrame:
+    """The valid ``dates``, with just the greatest of those that no overtaken message precedes."""
+    firsts = overtaken.groupBy("src_partition").agg(F.min("src_offset").alias("first"))
+    dates = lookup_join(dates.where("date_ms IS NOT NULL"), materialize(firsts), "src_partition")
+    best = (
+        dates.where("first IS NULL OR src_offset < first")
+        .groupBy("src_partition")
+        .agg(F.expr("max(struct(date_ms, -src_offset AS earliness)) AS best"))
+        .selectExpr("src_partition", "-best.earliness AS src_offset", "best.date_ms")
+    )
+    return reused(best.unionByName(dates.where("src_offset >= first").drop("first")))
+
+
 def _time_setters(dates: DataFrame, overtaken: DataFrame) -> DataFrame:
     """Those of ``dates`` that a message of a later day can fall back on.
 
     They hold the partition's greatest date before an overtaken message, or at its end.
     """
+    dates = _candidates(dates, overtaken)
     ends = dates.select("src_partition").distinct().withColumn("src_offset", F.lit(_PAST_THE_END))
     asking = overtaken.select(*POSITION).unionByName(ends)
-    rows = dates.where("date_ms IS NOT NULL").unionByName(asking, allowMissingColumns=True)
+    rows = dates.unionByName(asking, allowMissingColumns=True)
     setter = F.expr("if(date_ms IS NULL, NULL, struct(date_ms, -src_offset AS earliness))")
     return (
         with_earlier(rows, ["src_partition"], ["src_offset"], setter=greatest(setter))
