@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from statistics import fmean
 
 from tests.support import assert_same_rows, frame
 from verdictflow.operators import graph, similarity
@@ -63,3 +64,24 @@ def test_similar_sets_are_all_there_also_with_a_member_in_every_set(spark):
             if a % 3 == 0 and b % 3 != 0
         ]
         assert_same_rows(found.collect(), [pair for pair in pairs if pair[3] >= threshold])
+
+
+def test_scores_spread_past_hubs_with_no_broadcast_in_a_step(split_spark, capsys):
+    rng = random.Random(2)
+    edges = {(visitor, node) for visitor in range(70) for node in (0, rng.randrange(50))}
+    edges |= {(0, node) for node in range(50)}
+    known = {node: float(node % 2) for node in range(1, 20)}
+    scores = {node: known.get(node, 0.0) for node in range(50)}
+    audiences = {node: [v for v, n in edges if n == node] for node in scores.keys() - known}
+    for _ in range(2):
+        visitors = [fmean(scores[n] for v, n in edges if v == visitor) for visitor in range(70)]
+        scores |= {node: fmean(visitors[v] for v in own) for node, own in audiences.items()}
+
+    spread = graph.spread_scores(
+        frame(split_spark, edges, "visitor int, node int"),
+        frame(split_spark, known.items(), "node int, score double"),
+        steps=2,
+    )
+    spread.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert_same_rows(spread.collect(), [(n, len(own), scores[n]) for n, own in audiences.items()])

@@ -1,21 +1,20 @@
 """Iterative graph algorithms as joins and aggregations.
 
 Each step is stored in the shared folder. That keeps plans short, and a lost executor costs one step
-at most. Joins along edges go through :func:`lookup_join`, since one node may hold many of them.
+at most. Joins along edges are salted, since one node may hold many of them.
 """
 
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from verdictflow.operators.joins import lookup_join
 from verdictflow.runtime.folders import materialize
-from verdictflow.runtime.sizing import reused
+from verdictflow.runtime.sizing import reused, slice_limit, slice_rows
 
 _LEVELS_PER_TABLE = 8
-_STEPS_PER_TABLE = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -102,27 +101,31 @@ def spread_scores(edges: DataFrame, known: DataFrame, steps: int) -> DataFrame:
     the mean of their nodes, then each unknown node the mean of its visitors. Returns the unknown
     nodes with their number of ``visitors`` and their ``score``.
     """
-    labelled = lookup_join(reused(edges), known, "node", spread_by=["visitor"])
-    labelled = reused(labelled)
+    edges, spark = reused(edges), edges.sparkSession
+    # The edges never change, so both of their ends are salted once, by their exact degrees.
+    salts = f"CAST(least(ceil(count(*) / {slice_rows(spark)}), {slice_limit(spark)}) AS int)"
+    nodes = edges.groupBy("node").agg(F.expr(f"{salts} AS node_salts")).join(known, "node", "left")
+    labelled = reused(lookup_join(edges, reused(nodes), "node", spread_by=["visitor"]))
     # What the known nodes give a visitor never changes, so only edges to unknown ones take part.
     settled = labelled.groupBy("visitor").agg(
-        F.count("*").alias("degree"), F.expr("coalesce(sum(score), 0D) AS settled")
+        F.count("*").alias("degree"),
+        F.expr("coalesce(sum(score), 0D) AS settled"),
+        F.expr(f"{salts} AS visitor_salts"),
     )
-    unknown = labelled.where("score IS NULL").select("visitor", "node")
+    unknown = labelled.where("score IS NULL").select("visitor", "node", "node_salts")
     open_edges = materialize(lookup_join(unknown, settled, "visitor", "inner", ["node"]))
 
-    scores = open_edges.groupBy("node").agg(F.count("*").alias("visitors"), F.expr("0D AS score"))
-    for step in range(steps):
-        if step and step % _STEPS_PER_TABLE == 0:
-            scores = materialize(scores)
-        visitors = (
-            lookup_join(open_edges, scores, "node", "inner", spread_by=["visitor"])
-            .groupBy("visitor")
-            .agg(F.expr("(max(settled) + sum(score)) / max(degree) AS score"))
+    def along_edges(scores: DataFrame, start: str, end: str) -> GroupedData:
+        each_salt = f"explode(sequence(0, {start}_salts - 1)) AS salt"
+        salted = open_edges.selectExpr("*", f"pmod(hash({end}), {start}_salts) AS salt")
+        passed = salted.join(scores.selectExpr(start, "score", each_salt), [start, "salt"])
+        return passed.groupBy(end, f"{end}_salts")
+
+    audience = F.count("*").alias("visitors")
+    scores = open_edges.groupBy("node", "node_salts").agg(audience, F.expr("0D AS score"))
+    for _ in range(steps):
+        visitors = along_edges(materialize(scores), "node", "visitor").agg(
+            F.expr("(max(settled) + sum(score)) / max(degree) AS score")
         )
-        scores = (
-            lookup_join(open_edges, visitors, "visitor", "inner", spread_by=["node"])
-            .groupBy("node")
-            .agg(F.count("*").alias("visitors"), F.avg("score").alias("score"))
-        )
-    return scores
+        scores = along_edges(visitors, "visitor", "node").agg(audience, F.expr("avg(score) score"))
+    return scores.drop("node_salts")
