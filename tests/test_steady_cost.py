@@ -117,3 +117,23 @@ def test_burst_alerts_read_only_the_days_of_the_batch(split_spark, tmp_path, buc
     watch = monitors.BurstAlerts(frame(split_spark, [("a",)], "domain string"), str(tmp_path))
     watch.job(replay.topic.read_stream(split_spark)).play(replay)
     assert {reads[-1] for reads in buckets_read.values()} == {2}
+
+
+def test_a_large_batch_of_visits_asks_for_reports_by_time_alone(split_spark, tmp_path, monkeypatch):
+    asked, read = {}, MergeTable.read
+
+    def counting(table, before=None, covering=None):
+        if covering is not None:
+            asked[Path(table.path).name] = covering.distinct().count()
+        return read(table, before, covering)
+
+    monkeypatch.setattr(MergeTable, "read", counting)
+    visits = [activity(f"{number}.test") for number in range(30)]
+    reports = [verdict(domain, True, START + 1) for domain in ("7.test", "unvisited.test")]
+    source = replay_of(split_spark, visits, tmp_path / "source", 1, schemas.ACTIVITY)
+    lookup = replay_of(split_spark, reports, tmp_path / "lookup", 1, schemas.CHANGELOG)
+    streams = (replay.topic.read_stream(split_spark) for replay in (source, lookup))
+    watch = joins.LateVerdictAlerts(split_spark, str(tmp_path))
+    watch.job(*streams).play(source, lookup)
+    assert values(watch.alerts.read(), "domain") == ["7.test"]
+    assert asked["reports"] == 2

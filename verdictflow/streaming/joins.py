@@ -19,7 +19,7 @@ from verdictflow.operators.ordered import asof_join
 from verdictflow.operators.visits import dated_visits
 from verdictflow.runtime.actions import run_together
 from verdictflow.runtime.folders import job_folder
-from verdictflow.runtime.sizing import reused
+from verdictflow.runtime.sizing import fits_one_task, reused
 from verdictflow.runtime.writers import Writer
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.merge_table import by_day, empty_table, keep_all, stream_state
@@ -180,7 +180,7 @@ class LateVerdictAlerts:
         return StreamJob(rows, self._handle, self._folder)
 
     def _handle(self, rows: DataFrame, batch_no: int) -> None:
-        run_together(
+        new_visits, new_reports = run_together(
             rows.sparkSession,
             partial(self._visits.upsert, part(rows, "visits"), batch_no),
             partial(self._reports.upsert, part(rows, "reports"), batch_no),
@@ -191,8 +191,11 @@ class LateVerdictAlerts:
             return side.selectExpr("domain", cells)
 
         # The reports that a new visit can reach, and the new ones. Few visits are near any of them.
-        news = part(rows, "reports").select("domain", "cell_ms")
-        cells = reach(part(rows, "visits"), self._within_ms).unionByName(news)
+        news = new_reports.select("domain", "cell_ms")
+        cells = reach(new_visits, self._within_ms).unionByName(news)
+        if not fits_one_task(cells):
+            # By domain, a large batch would name about twice as many cells as it has visits.
+            cells = cells.drop("domain")
         reports = reused(self._reports.read(batch_no + 1, covering=cells))
         visits = self._visits.read(batch_no + 1, covering=reach(reports, -self._within_ms))
         self.alerts.upsert(self._matches(visits, reports), batch_no)
