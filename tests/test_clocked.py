@@ -2,6 +2,7 @@
 
 import json
 import random
+from pathlib import Path
 
 import pytest
 
@@ -12,9 +13,12 @@ from tests.support import (
     activity_message,
     assert_same_rows,
     reply,
+    topic,
+    values,
     verdict_message,
 )
 from verdictflow.functions.instants import HOUR_MS, MINUTE_MS
+from verdictflow.runtime import sizing
 from verdictflow.settings import SettingsError
 from verdictflow.streaming.clocked import enrich_stream_by_clock
 
@@ -110,3 +114,15 @@ def test_no_messages_give_no_rows_and_no_clock_is_refused(spark, archive):
     assert enrich_stream_by_clock(spark, archive(batch_clock=[(START,)])).collect() == []
     with pytest.raises(SettingsError, match="no batch times"):
         enrich_stream_by_clock(spark, archive())
+
+
+def test_a_modest_cache_leaves_each_batch_few_files_to_open(spark, archive, out):
+    session = spark.newSession()
+    session.conf.set(sizing.SINGLE_TASK_BYTES, 2_000)
+    folder = archive(
+        activity_messages=topic(activity_message("7.test")),
+        verdict_messages=topic(*(verdict_message(f"{n}.test", n == 7) for n in range(200))),
+        batch_clock=[(START,)],
+    )
+    assert values(enrich_stream_by_clock(session, folder, out), "suspect") == [True]
+    assert 1 < len(list(Path(out, "state/cache").rglob("*.parquet"))) <= 32
