@@ -11,6 +11,7 @@ from verdictflow.operators import lookup, routing
 from verdictflow.operators.expiry import Expiry
 from verdictflow.plans.batch import CACHE_ENTRY
 from verdictflow.runtime import sizing
+from verdictflow.runtime.folders import materialize
 from verdictflow.sources.archive import Archive
 from verdictflow.sources.merge_table import empty_table
 from verdictflow.sources.service import RecordedService
@@ -67,3 +68,18 @@ def test_outputs_share_one_pass_through_the_expiring_cache(split_spark, capsys):
     for shared in (activities, served):
         shared.explain()
         assert not re.search("Exchange|Join", capsys.readouterr().out)
+
+
+def test_answers_reach_their_messages_without_sorting_them(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    position = ("0 AS src_partition", "id AS src_offset")
+    activities = materialize(session.range(30_000).selectExpr(*position, "id % 9 AS lookup_key"))
+    flags = ("false AS missed", "true AS cached", "false AS fetched")
+    answers = materialize(session.range(3).selectExpr("id AS domain", *flags))
+    for share, join in ((sizing.input_bytes(answers), "ShuffledHashJoin"), (1, "SortMergeJoin")):
+        session.conf.set(sizing.SINGLE_TASK_BYTES, share)
+        served = lookup.BatchCache().apply(activities, answers)
+        served.explain()
+        assert join in capsys.readouterr().out
+        assert dict(served.groupBy("verdict").count().collect()) == {True: 10_002, None: 19_998}

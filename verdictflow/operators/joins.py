@@ -15,25 +15,33 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "left",
     spread_by: Sequence[str] = POSITION,
+    unique: bool = False,
 ) -> DataFrame:
     """Equi-join ``rows`` to ``table`` without sending all rows of a hot key to one task.
 
     A table of checked size is broadcast; any other goes through :func:`salted_join`. ``how`` is
-    ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``left``, ``inner``, ``left_semi`` or ``left_anti``. If the table's keys are ``unique`` and
+    its size allows, each task hashes its share of it, so that ``rows`` need no sorting.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if sizing.fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how, spread_by)
+    return salted_join(rows, table, keys, how, spread_by, unique and sizing.fits_hash_join(table))
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str,
+    spread_by: Sequence[str],
+    hashed: bool = False,
 ) -> DataFrame:
     """Equi-join with the hot keys of ``rows`` split; fit for a table that outgrows its input.
 
     The rows of hot keys are salted by ``spread_by``, columns that tell the rows of one key apart,
-    and the table's rows for just those keys are copied once per salt.
+    and the table's rows for just those keys are copied once per salt. A ``hashed`` table is held
+    in memory, a share per task.
     """
     if sizing.fits_one_task(rows):
         return rows.join(table, keys, how)
@@ -48,6 +56,8 @@ def salted_join(
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     salted = with_salts(rows).withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copies = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if hashed:
+        copies = copies.hint("shuffle_hash")
     return (
         salted.drop("_key", "_salts")
         .join(copies.drop("_key", "_salts"), [*keys, "_salt"], how)

@@ -113,7 +113,7 @@ class BatchCache:
             "coalesce(cached, fetched) AS verdict",
             "CAST(NULL AS bigint) AS expires_ms",
         )
-        return lookup_join(activities, verdicts, "lookup_key")
+        return lookup_join(activities, verdicts, "lookup_key", unique=True)
 
     def fills(self, answers: DataFrame) -> DataFrame:
         """One row per verdict to be written back. Failures are never among them."""
@@ -137,7 +137,7 @@ class RuledCache(BatchCache):
 
     def apply(self, activities: DataFrame, answers: DataFrame) -> DataFrame:
         verdicts = answers.selectExpr("domain AS lookup_key", "cached", "fetched")
-        return lookup_join(activities, verdicts, "lookup_key").selectExpr(
+        return lookup_join(activities, verdicts, "lookup_key", unique=True).selectExpr(
             *activities.columns,
             f"{_ACCEPTED} AS cache_hit",
             f"if({_ACCEPTED}, cached, fetched) AS verdict",

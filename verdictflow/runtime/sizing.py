@@ -52,6 +52,12 @@ def fits_one_task(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _setting(rows.sparkSession, SINGLE_TASK_BYTES)
 
 
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Whether an even share of the plan's input is small enough for a task's hash table."""
+    spark = rows.sparkSession
+    return input_bytes(rows) <= _setting(spark, SINGLE_TASK_BYTES) * shuffle_partitions(spark)
+
+
 def shares_needed(rows: DataFrame, most: int) -> int:
     """The least power of two, up to ``most``, that cuts a plan's input into a task's shares."""
     size, share = input_bytes(rows), _setting(rows.sparkSession, SINGLE_TASK_BYTES)

@@ -115,7 +115,7 @@ class MergeTable:
             if self.bucket_by:
                 touched = wanted.agg(F.collect_set(self._bucket())).first()[0]
                 rows = self._scan(parts, self._buckets_holding(touched, parts))
-            rows = lookup_join(rows, wanted, wanted.columns, "left_semi", spread_by=rows.columns)
+            rows = lookup_join(rows, wanted, wanted.columns, "left_semi", rows.columns, unique=True)
         return self.merge(rows) if len(parts) > 1 else rows
 
     def _bucket(self) -> Column:
