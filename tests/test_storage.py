@@ -173,3 +173,12 @@ def test_a_part_has_as_many_folders_as_its_size_calls_for(spark, out):
     reader = stream_state(session, out, "id bigint", keep_all, bucket_by="id")
     for key in range(4):
         assert reader.read(covering=session.range(key, key + 1)).collect() == [(key,)] * 4
+
+
+def test_a_repeated_fan_out_computes_nothing(spark, out):
+    topics = {name: Topic(f"{out}/{name}") for name in ("busy", "idle")}
+    rows = frame(spark, topic({"value": "v", "route": "busy"}), f"{schemas.MESSAGE}, route string")
+    fan_out(rows, "route", topics, "batch=0")
+    explosive = rows.withColumn("value", F.raise_error("computed again").cast("string"))
+    fan_out(explosive, "route", topics, "batch=0")
+    assert [values(each.read(spark), "value") for each in topics.values()] == [["v"], []]

@@ -56,6 +56,10 @@ class Topic:
         """The messages that a folder topic took under one batch name."""
         return replace(self, location=f"{self.location}/{batch}").read(spark)
 
+    def has_batch(self, spark: SparkSession, batch: str) -> bool:
+        """Whether a folder topic has taken a batch of this name. Kafka keeps no such record."""
+        return self.format != KAFKA and folders.exists(spark, f"{self.location}/{batch}")
+
     def _load(self, reader) -> DataFrame:
         if self.format == KAFKA:
             own = {"subscribe": self.location, "includeHeaders": "true"}
@@ -108,9 +112,12 @@ def fan_out(
 
     The messages are written to a scratch table with one folder per topic. A Parquet topic on the
     same file system takes its folder over as it is; the others publish a copy. So do the
-    ``narrower`` topics, which take only the columns of their own schema.
+    ``narrower`` topics, which take only the columns of their own schema. Nothing is computed for a
+    batch that every topic has taken already.
     """
     spark, schema = messages.sparkSession, messages.drop(by).schema
+    if all(topic.has_batch(spark, batch) for topic in topics.values()):
+        return
 
     def hand_over(share: str, topic: Topic) -> None:
         target = f"{topic.location}/{batch}"
