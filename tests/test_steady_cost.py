@@ -137,3 +137,14 @@ def test_a_large_batch_of_visits_asks_for_reports_by_time_alone(split_spark, tmp
     watch.job(*streams).play(source, lookup)
     assert values(watch.alerts.read(), "domain") == ["7.test"]
     assert asked["reports"] == 2
+
+
+def test_a_modest_changelog_is_kept_in_few_files(spark, archive, out):
+    session = spark.newSession()
+    session.conf.set(sizing.SINGLE_TASK_BYTES, 1_000)
+    folder = archive(
+        activity_history=topic(activity("7.test")),
+        verdict_history=topic(*(verdict(f"{number}.test", number == 7) for number in range(200))),
+    )
+    assert values(joins.enrich_changing_cache_stream(session, folder, out, 1), "suspect") == [True]
+    assert 1 < len(list(Path(out, "changelog").rglob("*.parquet"))) <= 32
