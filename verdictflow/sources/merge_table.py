@@ -40,14 +40,16 @@ def _bucket_count(bucket: int) -> int:
     """The number of buckets in a part that has this one.
 
     A part with all ``_BUCKETS`` numbers them from 0. One with ``n`` of them, a lower power of two,
-    numbers them downwards from ``-n``. So any folder's name tells how its part is divided.
+    numbers them from ``_BUCKETS + n``. So any folder's name tells how its part is divided.
     """
-    return _BUCKETS if bucket >= 0 else 1 << ((-bucket).bit_length() - 1)
+    if bucket == _UNDIVIDED:
+        return 1
+    return _BUCKETS if bucket < _BUCKETS else 1 << ((bucket - _BUCKETS).bit_length() - 1)
 
 
 def _bucket_among(count: int, finest: Column | int) -> Column | int:
     """Which of ``count`` buckets holds the rows of one of all ``_BUCKETS``."""
-    return finest if count == _BUCKETS else -count - finest % count
+    return finest if count == _BUCKETS else _BUCKETS + count + finest % count
 
 
 @dataclass(frozen=True)
