@@ -5,6 +5,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     CLEAN,
@@ -12,14 +13,21 @@ from tests.support import (
     START,
     activity_message,
     assert_same_rows,
+    frame,
     reply,
     topic,
     values,
     verdict_message,
 )
+from verdictflow import schemas
 from verdictflow.functions.instants import HOUR_MS, MINUTE_MS
+from verdictflow.plans.batch import CACHE_ENTRY, newest_entries
 from verdictflow.runtime import sizing
+from verdictflow.runtime.folders import store
 from verdictflow.settings import SettingsError
+from verdictflow.sources.merge_table import MergeTable, keep_all
+from verdictflow.sources.replay import Replay, due_segment
+from verdictflow.sources.service import latest_replies
 from verdictflow.streaming.clocked import enrich_stream_by_clock
 
 SWEEP_MS = 30 * MINUTE_MS
@@ -126,3 +134,52 @@ def test_a_modest_cache_leaves_each_batch_few_files_to_open(spark, archive, out)
     )
     assert values(enrich_stream_by_clock(session, folder, out), "suspect") == [True]
     assert 1 < len(list(Path(out, "state/cache").rglob("*.parquet"))) <= 32
+
+
+def test_a_batch_from_one_file_of_an_ordered_dump_is_shared_by_tasks(spark, tmp_path):
+    files, rows_each = spark.sparkContext.defaultParallelism, 80_000
+    log = spark.range(files * rows_each, numPartitions=files).selectExpr(
+        "id AS src_offset", "0 AS src_partition", "id AS record_ms", "sha2(string(id), 256) value"
+    )
+    dump = store(log, f"{tmp_path}/dump")
+    times = [rows_each - 1, files * rows_each]
+    replay = Replay(dump, f"{tmp_path}/source", due_segment(dump, times))
+    replay.release()
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    shares = dict(replay.topic.read(reader).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(shares.values()) == rows_each
+    assert max(shares.values()) < rows_each / 2
+
+
+def test_the_cache_is_merged_without_a_sort(spark, capsys):
+    deleted, kept = ("a.test", None, None, None, 1), ("b.test", False, 9, 3, 0)
+    entries = [("a.test", True, 5, 2, -1), deleted, ("a.test", False, 7, 4, 0), kept]
+    merged = newest_entries(frame(spark, entries, CACHE_ENTRY))
+    merged.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert_same_rows(merged.collect(), [deleted, kept])
+
+
+def test_changed_replies_take_over_in_one_sort(split_spark, capsys):
+    replies = frame(split_spark, [reply("a.test"), reply("b.test")], schemas.REPLY)
+    broken = {"change_id": 1, "from_ms": START, **reply("a.test", None, None, "timeout")}
+    latest = latest_replies(replies, frame(split_spark, [broken], schemas.REPLY_CHANGE))
+    latest.explain()
+    assert capsys.readouterr().out.count("Sort") == 1
+    expected = [("a.test", None, None, "timeout"), ("b.test", 200, CLEAN, None)]
+    assert_same_rows(latest.collect(), expected)
+
+
+def test_state_is_read_whole_only_by_a_batch_of_about_its_size(spark, tmp_path):
+    def keys(count):
+        rows = spark.range(count).selectExpr("sha2(string(id), 256) AS key")
+        return store(rows, f"{tmp_path}/keys-{count}")
+
+    table = MergeTable(spark, f"{tmp_path}/table", "key string", keep_all)
+    table.upsert(keys(40_000), 0)
+    table.upsert(keys(200_000), 1)
+    batch = keys(20_000)
+    assert table.is_better_read_whole(batch, before=1)
+    assert not table.is_better_read_whole(keys(100), before=1)
+    assert not table.is_better_read_whole(batch)

@@ -126,8 +126,9 @@ def cache_entries(verdicts: DataFrame, version: int, expires_ms: Column | None =
 
 def newest_entries(entries: DataFrame) -> DataFrame:
     """Each domain's entry of the highest version."""
-    newest = F.expr("max_by(struct(suspect, expires_ms, clock_ms, version), version) AS newest")
-    return entries.groupBy("domain").agg(newest).select("domain", "newest.*")
+    # Plain values are aggregated by hashing; a struct of them would need a sort.
+    values = ("suspect", "expires_ms", "clock_ms", "version")
+    return entries.groupBy("domain").agg(*(F.max_by(c, "version").alias(c) for c in values))
 
 
 class State:

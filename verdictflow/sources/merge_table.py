@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from verdictflow.functions.instants import DAY_MS
 from verdictflow.operators.joins import lookup_join
 from verdictflow.runtime.folders import child_names, folder_bytes, materialize, write_new
-from verdictflow.runtime.sizing import fits_one_task, shares_needed
+from verdictflow.runtime.sizing import fits_one_task, input_bytes, shares_needed
 
 SEED_VERSION = -1
 
@@ -19,6 +19,9 @@ _SINCE = "since"
 _BUCKETS = 512
 # The bucket of all rows of a write that is too small to be worth dividing.
 _UNDIVIDED = -1
+# A batch of at least this size may read a table of up to so many times its own size whole.
+_LARGE_BATCH_BYTES = 2**20
+_MOST_TIMES_THE_BATCH = 4
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -120,6 +123,16 @@ class MergeTable:
             rows = lookup_join(rows, wanted, wanted.columns, "left_semi", rows.columns, unique=True)
         return self.merge(rows) if len(parts) > 1 else rows
 
+    def is_better_read_whole(self, batch: DataFrame, before: int | None = None) -> bool:
+        """Whether picking out the keys of ``batch`` would cost more than it saves.
+
+        That takes a shuffle of both sides, and a batch of about the table's size needs much of it
+        anyway. A table that has outgrown its batches is never better read whole.
+        """
+        if (size := input_bytes(batch)) < _LARGE_BATCH_BYTES:
+            return False
+        return input_bytes(self._scan(self._parts(before))) <= _MOST_TIMES_THE_BATCH * size
+
     def _bucket(self) -> Column:
         return F.expr(f"pmod(hash({self.bucket_by}), {_BUCKETS})")
 

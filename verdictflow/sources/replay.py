@@ -17,6 +17,10 @@ from verdictflow.sources.topics import Topic
 MIN_SEGMENTS = 3
 ROWS_PER_TASK = 5_000_000
 
+# A stretch of an ordered dump lies in few files, and Spark splits a file only between row groups.
+# In groups this small, a dictionary is not worth building.
+_SPLITTABLE = {"parquet.block.size": 2**20, "parquet.enable.dictionary": False}
+
 
 def log_segment(dump: DataFrame, segments: int) -> Column:
     """Numbers a dump's messages into that many consecutive stretches of about equal size."""
@@ -60,7 +64,7 @@ class Replay:
             segments = log_segment(dump, segments or self._segments_for(dump))
         segmented = spread(dump).withColumn("segment", segments)
         self._layout = segmented.schema
-        segmented.write.partitionBy("segment").parquet(self._waiting)
+        segmented.write.options(**_SPLITTABLE).partitionBy("segment").parquet(self._waiting)
         make_folder(self._spark, self.topic.location)
 
     def _segments_for(self, dump: DataFrame) -> int:

@@ -7,7 +7,7 @@ from functools import partial
 from typing import Protocol
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -123,9 +123,14 @@ def share_rate(requests_per_second: float, tasks: int) -> tuple[int, float]:
 
 def latest_replies(replies: DataFrame, changes: DataFrame) -> DataFrame:
     """Each domain's last changed reply, by time and then by id, or else its recorded one."""
-    last = F.expr("max_by(struct(status, body, error), struct(from_ms, change_id)) AS last")
-    changed = changes.groupBy("domain").agg(last).select("domain", "last.*")
-    return changed.unionByName(replies.join(changed, "domain", "left_anti"))
+    merged = changes.withColumn("changed", F.lit(True)).unionByName(
+        replies.withColumn("changed", F.lit(False)), allowMissingColumns=True
+    )
+    # This leaves the rows shuffled and sorted by domain, as the join to the questions needs them.
+    newest_first = (F.desc(column) for column in ("changed", "from_ms", "change_id"))
+    newer = F.lag("changed").over(Window.partitionBy("domain").orderBy(*newest_first))
+    latest = merged.withColumn("newer", newer).where("newer IS NULL")
+    return latest.select("domain", "status", "body", "error")
 
 
 def rehearsal_service(replies: DataFrame, template: str = PLAIN_TEMPLATE) -> RemoteService:

@@ -86,9 +86,14 @@ class EnrichmentService:
             live = F.expr(f"suspect IS NOT NULL AND coalesce(expires_ms > {now_ms}, true)")
 
         keys, reached = self._settings.routing, state.totals.read(before=batch_no)
-        activities = routing.admit(part(rows, "activities"), keys, reached)
-        cache = state.cache.read(batch_no, covering=activities.selectExpr("lookup_key AS domain"))
-        announced = self._announced(rows, batch_no, now_ms) if self._follow_lookup else None
+        activities, announced = run_together(
+            rows.sparkSession,
+            partial(routing.admit, part(rows, "activities"), keys, reached),
+            partial(self._announced, rows, batch_no, now_ms),
+        )
+        domains = activities.selectExpr("lookup_key AS domain")
+        whole = state.cache.is_better_read_whole(domains, batch_no)
+        cache = state.cache.read(batch_no, covering=None if whole else domains)
         if announced is not None:
             cache = newest_entries(cache.unionByName(announced))
 
@@ -107,8 +112,10 @@ class EnrichmentService:
         removal = expiry.removal(F.col("record_ms"), F.lit(now_ms)) if expiry else None
         return cache_entries(verdicts, batch_no, removal)
 
-    def _announced(self, rows: DataFrame, batch_no: int, now_ms: int) -> DataFrame:
-        """The cache entries that the lookup topic brought in this batch."""
+    def _announced(self, rows: DataFrame, batch_no: int, now_ms: int) -> DataFrame | None:
+        """The cache entries that the lookup topic brought in this batch, if it is followed."""
+        if not self._follow_lookup:
+            return None
         news = self.state.after_seed(part(rows, "verdicts"))
         latest = changelog.latest_per_key(changelog.from_messages(news))
         return materialize(self._entries(changelog.changes(latest), batch_no, now_ms))
