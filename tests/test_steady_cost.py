@@ -13,6 +13,8 @@ from tests.support import (
     START,
     activity,
     activity_message,
+    assert_same_rows,
+    defined,
     frame,
     reply,
     stored,
@@ -148,3 +150,27 @@ def test_a_modest_changelog_is_kept_in_few_files(spark, archive, out):
     )
     assert values(joins.enrich_changing_cache_stream(session, folder, out, 1), "suspect") == [True]
     assert 1 < len(list(Path(out, "changelog").rglob("*.parquet"))) <= 32
+
+
+def test_a_large_batch_meets_its_changelog_with_one_copy_of_each(spark, archive, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(sizing.SINGLE_TASK_BYTES, 500_000)
+    session.conf.set(sizing.SLICE_ROWS, 1_000)
+    domains = [sha256(b"%d" % n).hexdigest() if n % 4 else "hot.test" for n in range(30_000)]
+    visits = [activity(domain, START + n) for n, domain in enumerate([*domains, " ", None])]
+    changes = [
+        verdict(domain, (True, False, None)[n % 3], START + n + n % 11 - 5)
+        for n, domain in enumerate(domains)
+    ]
+    folder = archive(activity_history=topic(*visits), verdict_history=topic(*changes))
+    copied, write_scratch = [], folders.write_scratch
+
+    def counting(rows, partition_by=()):
+        path = write_scratch(rows, partition_by)
+        copied.append(session.read.schema(rows.schema).parquet(path).count())
+        return path
+
+    monkeypatch.setattr(folders, "write_scratch", counting)
+    enriched = joins.enrich_changing_cache_stream(session, folder, batches=1)
+    assert_same_rows(enriched.collect(), defined("enrich_changing_cache_stream", folder)[1])
+    assert sum(copied) < 1.01 * (len(visits) + len(changes))

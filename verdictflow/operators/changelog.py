@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from verdictflow.functions.log import LOG_ORDER, first_in_log, last_in_log
 from verdictflow.operators.codec import accepted, decode_verdicts
 from verdictflow.operators.ordered import asof_join, greatest, with_earlier
-from verdictflow.runtime.sizing import reused, spread
+from verdictflow.runtime.sizing import fits_one_task, reused, spread
 
 
 def from_messages(messages: DataFrame) -> DataFrame:
@@ -62,23 +62,25 @@ def changes(changelog: DataFrame) -> DataFrame:
     )
 
 
-def _successions(changelog: DataFrame) -> DataFrame:
+def _successions(changelog: DataFrame, stored: bool = False) -> DataFrame:
     """:func:`versions`, each with the ``previous`` one and the time ``previous_ms`` it began."""
     return with_earlier(
         changes(changelog),
         ["domain"],
         LOG_ORDER,
+        stored=stored and not fits_one_task(changelog),
         previous=greatest(F.struct(*LOG_ORDER, "record_ms", "suspect")),
         previous_ms=greatest("record_ms"),
     ).withColumn("from_ms", F.greatest("previous_ms", "record_ms"))
 
 
-def versions(changelog: DataFrame) -> DataFrame:
+def versions(changelog: DataFrame, stored: bool = False) -> DataFrame:
     """:func:`changes` with ``from_ms``, the time at which each takes effect.
 
     That is the greatest ``record_ms`` of its key so far: a row cannot act before those it follows.
+    ``stored`` says that a large changelog comes straight from a table and needs no scratch copy.
     """
-    return _successions(changelog).drop("previous", "previous_ms")
+    return _successions(changelog, stored).drop("previous", "previous_ms")
 
 
 def with_verdict_in_force(

@@ -64,7 +64,10 @@ def with_earlier(
     sliced = _with_slices(rows, keys, order, row_count)
     if sliced is None:
         return _scan(rows, keys, order, running)
-    scanned = _scan(sliced, ["_slice", *keys], order, running).withColumn("_group", F.struct(*keys))
+    # A sort is quick as far as its first column tells rows apart, and most rows have no slice.
+    hashed = sliced.withColumn("_lead", F.xxhash64("_slice", *keys))
+    scanned = _scan(hashed, ["_lead", "_slice", *keys], order, running)
+    scanned = scanned.withColumn("_group", F.struct(*keys))
     carried = F.broadcast(_carried_into_slices(sliced, keys, running))
     return scanned.join(carried, ["_slice", "_group"], "left").select(
         *rows.columns,

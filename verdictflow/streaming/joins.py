@@ -88,14 +88,15 @@ class ChangingCacheJoin:
     def job(self, activities: DataFrame, verdicts: DataFrame, marks: DataFrame) -> StreamJob:
         """Append each activity that names a domain to :attr:`enriched` once."""
         rows = interleave(
-            arrivals=activities.where(has_text("domain")).select(*POSITION, "domain", "record_ms"),
+            arrivals=activities.select(*POSITION, "domain", "record_ms"),
             changes=verdicts.select(*schemas.ENVELOPE_COLUMNS, "suspect", "deleted"),
             marks=marks.select(*LOG_ORDER, "complete_before_ms"),
         )
         return StreamJob(rows, self._handle, self._folder)
 
-    def _complete_before_ms(self, rows: DataFrame, batch_no: int) -> int:
-        changes = part(rows, "changes").groupBy("src_partition")
+    def _consume_changelog(self, rows: DataFrame, batch_no: int) -> int:
+        """Store a batch's changes and marks; return the time before which the log is complete."""
+        changes = self._log.upsert(part(rows, "changes"), batch_no).groupBy("src_partition")
         consumed = changes.agg(F.max("src_offset").alias("consumed"))
         news = part(rows, "marks").unionByName(consumed, allowMissingColumns=True)
         reached = F.expr("max(complete_before_ms) FILTER (WHERE src_offset = -1) AS ms")
@@ -117,23 +118,26 @@ class ChangingCacheJoin:
         return waiting.where(~_arrived_before(from_ms) & _arrived_before(before_ms))
 
     def _handle(self, rows: DataFrame, batch_no: int) -> None:
-        released_ms, complete_ms, _ = run_together(
+        released_ms, complete_ms, arrivals = run_together(
             rows.sparkSession,
             partial(self._released_before_ms, batch_no),
-            partial(self._complete_before_ms, rows, batch_no),
-            partial(self._log.upsert, part(rows, "changes"), batch_no),
+            partial(self._consume_changelog, rows, batch_no),
+            partial(reused, part(rows, "arrivals").where(has_text("domain"))),
         )
         frontier_ms = max(released_ms, complete_ms)
         frontier = self._spark.sql("SELECT CAST(? AS bigint) AS before_ms", [frontier_ms])
-        arrivals, settled = reused(part(rows, "arrivals")), _arrived_before(frontier_ms)
+        settled = _arrived_before(frontier_ms)
         held = arrivals.where(~settled).withColumn("day_ms", floor_to("record_ms", DAY_MS))
         ready = arrivals.where(settled).unionByName(
             self._waiting_between(released_ms, frontier_ms, batch_no)
         )
 
         keys = ready.selectExpr("domain AS msg_key")
-        history = changelog.versions(self._log.read(batch_no + 1, covering=keys))
-        enriched = changelog.with_verdict_in_force(ready, history, "record_ms").selectExpr(
+        whole = self._log.is_better_read_whole(keys, batch_no + 1)
+        log = self._log.read(batch_no + 1, covering=None if whole else keys)
+        history = changelog.versions(log, stored=whole).drop("record_ms")
+        joined = changelog.with_verdict_in_force(ready, history, "record_ms", stored=True)
+        enriched = joined.selectExpr(
             *ready.columns,
             "in_force.suspect <=> true AS suspect",
             "in_force IS NOT NULL AS lookup_complete",
@@ -214,9 +218,12 @@ class LateVerdictAlerts:
         ).where(f"verdict_ms - event_ms <= {self._within_ms}")
 
 
-def _replay_history(archive: Archive, folder: str, batches: int | None) -> list[Replay]:
+def _replay_history(
+    archive: Archive, folder: str, batches: int | None, *fields: str
+) -> list[Replay]:
+    """Both histories as topics, the activities with just the ``fields`` that the job reads."""
     activities, verdicts = archive.history()
-    narrow = activities.select(*POSITION, "record_ms", "user_id", "domain", "date_text")
+    narrow = activities.select(*POSITION, "record_ms", *fields)
     return run_together(
         archive.spark,
         partial(Replay, narrow, f"{folder}/source", batches),
@@ -229,7 +236,7 @@ def enrich_changing_cache_stream(
 ) -> DataFrame:
     """Stream both histories and enrich each activity with the cache as it was on its arrival."""
     archive, folder = Archive(spark, data_dir), job_folder(spark, output_dir)
-    activities, verdicts = _replay_history(archive, folder, batches)
+    activities, verdicts = _replay_history(archive, folder, batches, "domain")
     replays = (activities, verdicts, verdicts.progress_marks(f"{folder}/lookup_marks"))
     join = ChangingCacheJoin(spark, folder)
     join.job(*(replay.topic.read_stream(spark) for replay in replays)).play(*replays)
@@ -244,8 +251,8 @@ def late_verdict_alerts_stream(
     within_ms: int = HOUR_MS,
 ) -> DataFrame:
     """Stream both histories and list the activities whose domain turned out suspect soon after."""
-    folder = job_folder(spark, output_dir)
-    activities, verdicts = _replay_history(Archive(spark, data_dir), folder, batches)
+    folder, fields = job_folder(spark, output_dir), ("user_id", "domain", "date_text")
+    activities, verdicts = _replay_history(Archive(spark, data_dir), folder, batches, *fields)
     watch = LateVerdictAlerts(spark, folder, within_ms)
     job = watch.job(activities.topic.read_stream(spark), verdicts.topic.read_stream(spark))
     job.play(activities, verdicts)
